@@ -4,27 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_MIN_BLOCK = 32
 
-_BLOCK = 256
 
+def accumulate(values: str, step: Callable[[str, str], str]) -> str:
+    """SQL for the integer state after each element, starting from 0, like `itertools.accumulate`.
 
-def accumulate(values: Column | str, step: Callable[[Column, Column], Column]) -> Column:
-    """The integer state after each element, starting from 0, like `itertools.accumulate`.
-
-    Appending to an array copies it, so the states are gathered in short blocks that are joined
-    once at the end. Otherwise the cost would grow with the square of the array's length.
+    `values` names an array, and `step` gives the SQL for the next state from that of a state and
+    an element. Spark's `aggregate` copies its accumulator at every step, so gathering all states
+    in one array would take quadratic time. Instead one pass notes the state at the start of each
+    short block, and a second fills the blocks in.
     """
-
-    def advance(seen: Column, value: Column) -> Column:
-        state = step(F.coalesce(F.try_element_at(seen["block"], F.lit(-1)), F.lit(0)), value)
-        return F.when(
-            F.size(seen["block"]) < _BLOCK,
-            F.struct(seen["full"].alias("full"), F.concat(seen["block"], F.array(state)).alias("block")),
-        ).otherwise(
-            F.struct(F.concat(seen["full"], F.array(seen["block"])).alias("full"), F.array(state).alias("block"))
-        )
-
-    nothing = F.struct(F.array().cast("array<array<int>>").alias("full"), F.array().cast("array<int>").alias("block"))
-    return F.aggregate(values, nothing, advance, lambda seen: F.concat(F.flatten(seen["full"]), seen["block"]))
+    size = f"size({values})"
+    width = f"greatest({_MIN_BLOCK}, int(cbrt({size})))"
+    indexes = f"sequence(_block * {width}, least({size}, (_block + 1) * {width}) - 1)"
+    element, last = f"{values}[_index]", "element_at(_states, -1)"
+
+    block_end = f"aggregate({indexes}, {last}, (_state, _index) -> {step('_state', element)})"
+    block_starts = f"""if({size} <= {width}, array(0), aggregate(
+        sequence(0, int(({size} - 1) div {width}) - 1), array(0), (_states, _block) -> _states || array({block_end})
+    ))"""
+    block_states = f"""aggregate(
+        {indexes}, cast(array() AS array<int>),
+        (_states, _index) -> _states || array({step(f"if(size(_states) = 0, _start, {last})", element)})
+    )"""
+    return f"if({size} = 0, array(), flatten(transform({block_starts}, (_start, _block) -> {block_states})))"

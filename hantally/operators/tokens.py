@@ -110,6 +110,7 @@ def _find_patterns(
     arrays = {"_found": F.concat(*words, *(pattern.tokens("_text") for pattern in han_patterns))}
     if positions:
         advances = F.array(*(pattern.advances("_text") for pattern in (*ALPHANUMERIC_PATTERNS, *han_patterns)))
-        ends = F.transform(advances, lambda steps: accumulate(steps, lambda end, step: end + F.length(step)))
-        arrays["_found_end"] = F.flatten(ends)
+        texts = texts.withColumn("_advances", advances)
+        ends = accumulate("_pieces", lambda end, piece: f"{end} + length({piece})")
+        arrays["_found_end"] = F.expr(f"flatten(transform(_advances, _pieces -> {ends}))")
     return texts.withColumn("_alphanumeric", alphanumeric_part("_text")).withColumns(arrays), list(arrays)

@@ -27,6 +27,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spread(_scan(spark, path).select(decode_utf8(F.col("value")).alias("text")))
 
 
+def read_word_list(spark: SparkSession, path: str) -> DataFrame:
+    """The `word` column of a path ending in `.parquet`, or else of text with one word per line."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path).select("word")
+    return _scan(spark, path).select(decode_utf8(F.col("value")).alias("word"))
+
+
 def read_numbered_lines(spark: SparkSession, path: str, per_file: bool = True) -> DataFrame:
     """`file_path`, `line_no` and `text` of every line, blank ones included.
 

@@ -5,7 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 from tests.compare import read_rows
-from tests.naive import HAN, Splitter, is_han, normalize
+from tests.naive import HAN, Splitter, is_han, normalize, usable
 
 BOM = b"\xef\xbb\xbf"
 
@@ -139,6 +139,24 @@ def reestimated_word_counts(folder):
     return [(piece, cnt) for piece, cnt in counts.items() if cnt >= 0.01]
 
 
+def counts_with_live_dictionaries(folder):
+    """Replay edits and lines in order of time; an edit applies to a line of the same moment."""
+    splitter, counts = splitter_of(folder), Counter()
+    lists = {"lexicon": splitter.lexicon, "unit_words": splitter.units, "stop_words": splitter.stop_words}
+    edits = sorted(read_rows(folder, "dictionary_edits"), key=lambda edit: (edit["edited_at"], edit["edit_id"]))
+    for line in sorted(read_rows(folder, "corpus_lines"), key=lambda row: row["received_at"]):
+        while edits and edits[0]["edited_at"] <= line["received_at"]:
+            edit = edits.pop(0)
+            words = {normalize(edit["word"])} if edit["dict_name"] == "stop_words" else usable([edit["word"]])
+            splitter.lengths |= set(map(len, words))
+            if edit["dict_name"] in lists and edit["op"] == "add":
+                lists[edit["dict_name"]] |= words
+            elif edit["dict_name"] in lists and edit["op"] == "remove":
+                lists[edit["dict_name"]] -= words
+        counts.update(splitter.count([line["text"]]))
+    return counts
+
+
 REPORTS = (
     audit_text_files,
     longest_match_counts,
