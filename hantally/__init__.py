@@ -1,5 +1,9 @@
 """Word-frequency analytics for Chinese and mixed-script text on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from hantally.operators.counts import count_words, invert, merge_counts, summarize, with_length, word_frequencies
 from hantally.operators.dictionary import Dictionary
 from hantally.operators.lines import drop_blank, to_lines
@@ -8,6 +12,9 @@ from hantally.operators.tokens import tokenize
 from hantally.session import get_session
 from hantally.sources.text import read_lines
 
+# The few helpers that run in Python tasks travel with the task, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "Dictionary",
     "count_words",

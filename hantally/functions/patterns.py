@@ -16,11 +16,12 @@ from hantally.functions.alphabet import CONNECTORS, HAN, LETTERS, NUMERALS
 
 @dataclass(frozen=True)
 class TokenPattern:
-    """A regular expression whose first group is the token.
+    """A regular expression that matches at every character of the class `start`; its first group is the token.
 
     A match in which that group takes no part is text to step over; it shows as an empty token.
     """
 
+    start: str
     regex: str
 
     def tokens(self, text: Column | str) -> Column:
@@ -28,22 +29,27 @@ class TokenPattern:
         return F.regexp_extract_all(text, F.lit(self.regex), 1)
 
     def advances(self, text: Column | str) -> Column:
-        """For every match, the text from the end of the previous match to its own end."""
-        return F.regexp_extract_all(text, F.lit(rf"(?s)\G.*?(?:{self.regex})"), 0)
+        """The text cut after every match, so that the lengths of the pieces add up to where the matches end."""
+        return F.regexp_extract_all(text, F.lit(rf"[^{self.start}]*(?:\z|{self.regex})"), 0)
 
 
 _DECIMAL = r"[0-9]++(?:\.[0-9]++)*+"
 _IN_COMPOUND = f"[{LETTERS}0-9{CONNECTORS}]"
-
-LETTER_RUN = TokenPattern(f"([{LETTERS}]++)")
-NUMBER = TokenPattern("([0-9]++(?:[.,][0-9]++)*+)")
-# The comma-separated pieces of a number: those after a comma, or the one before the first comma.
-NUMBER_PIECE = TokenPattern(rf"(?=[0-9])((?<=[0-9],){_DECIMAL}|(?<![0-9])(?<![0-9]\.){_DECIMAL}(?=,[0-9]))")
+# Java tries the members of a class one by one. The range in front rules most characters out at once.
+_NUMERAL = f"[〇-四百零&&[{NUMERALS}]]"
+_OTHER_HAN = f"[{HAN}&&[^{_NUMERAL}]]"
+
+LETTER_RUN = TokenPattern(LETTERS, f"([{LETTERS}]++)")
+NUMBER = TokenPattern("0-9", "([0-9]++(?:[.,][0-9]++)*+)")
+# The comma-separated pieces of a number: decimals with a comma and a digit on either side.
+NUMBER_PIECE = TokenPattern("0-9", f"(?=[0-9])(?:((?<=[0-9],){_DECIMAL}|{_DECIMAL}(?=,[0-9]))|{_DECIMAL})")
 # Letters and digits joined by connectors. Plain words and plain decimals are stepped over.
-COMPOUND = TokenPattern(f"(?:[{LETTERS}]++|{_DECIMAL})(?!{_IN_COMPOUND})|([{LETTERS}0-9]{_IN_COMPOUND}*+)")
-NUMERAL_STRETCH = TokenPattern(f"([{NUMERALS}]++)")
+COMPOUND = TokenPattern(
+    f"{LETTERS}0-9", f"(?:[{LETTERS}]++|{_DECIMAL})(?!{_IN_COMPOUND})|([{LETTERS}0-9]{_IN_COMPOUND}*+)"
+)
+NUMERAL_STRETCH = TokenPattern(_NUMERAL, f"({_NUMERAL}{_NUMERAL}*+)")
 # What is left of Chinese text when there is no dictionary entry to cover it.
-LONE_HAN = TokenPattern(f"([{HAN}&&[^{NUMERALS}]])")
+LONE_HAN = TokenPattern(_OTHER_HAN, f"({_OTHER_HAN})")
 
 ALPHANUMERIC_PATTERNS = (LETTER_RUN, NUMBER, NUMBER_PIECE, COMPOUND)
 

@@ -15,7 +15,9 @@ HAN_BYTES = 3
 
 def fold_width(text: Column | str) -> Column:
     """Map full-width forms to ASCII and the ideographic space to a space."""
-    return F.translate(text, FULL_WIDTH, HALF_WIDTH)
+    # Searching is several times cheaper than translating, and many texts need no change.
+    folded = F.when(_finds(text, r"[\uFF01-\uFF5E\u3000]"), F.translate(text, FULL_WIDTH, HALF_WIDTH))
+    return F.coalesce(folded, text)
 
 
 def lowercase(text: Column | str) -> Column:

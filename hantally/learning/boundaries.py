@@ -107,9 +107,9 @@ def _describe_gaps(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
     opened = cursors.open_cursors(lines, text, max(dictionary.longest_entry, 2), keep=["line_id"])
     # A cursor reports to the gap before it, the gap after it, and every other gap that its match touches.
     features = {
-        "starting": "if(step = 0, least(size, 3), 0)",
-        "spanning": "if(step > 0 AND step < size, least(size, 4), 0)",
-        "ending": "if(step = size, least(size, 3), 0)",
+        "starting": "if(step = match_offset, least(size, 3), 0)",
+        "spanning": "if(step > match_offset AND step < match_offset + size, least(size, 4), 0)",
+        "ending": "if(step = match_offset + size, least(size, 3), 0)",
         "characters": f"if(step = 1, xxhash64({peek(0, 2)}), NULL)",
         "near_classes": f"if(step = 1, xxhash64({_class_of(peek(0))}, {_class_of(peek(1))}), NULL)",
         "far_classes": f"if(step = 1, xxhash64({_class_of(peek(-1))}, {_class_of(peek(2))}), NULL)",
@@ -118,7 +118,7 @@ def _describe_gaps(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
     return (
         attach_matches(opened, dictionary)
         .selectExpr("*", "coalesce(length(match), 0) AS size")
-        .selectExpr("*", "explode(if(size = 0, array(1), sequence(0, size))) AS step")
+        .selectExpr("*", "explode(if(size = 0, array(1), sequence(match_offset, match_offset + size))) AS step")
         .groupBy("line_id", F.expr("start_pos + step - 1 AS position"))
         .agg(*(F.expr(f"max({feature}) AS {name}") for name, feature in features.items()))
         .where("position > 0")

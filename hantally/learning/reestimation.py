@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hantally.functions.text import han_runs, han_slice, is_han_word
@@ -27,6 +28,7 @@ from hantally.sources.storage import checkpoint
 _SEPARATOR = "、"
 # Keeps the logarithm finite for a piece whose count has underflowed.
 _SMALLEST_COUNT = 1e-280
+_STRETCHES_PER_TASK = 1 << 14
 
 
 def expected_counts(lines: DataFrame, lexicon: DataFrame, iterations: int = 3) -> DataFrame:
@@ -50,7 +52,7 @@ def _independent_stretches(lines: DataFrame, pieces: Dictionary) -> DataFrame:
     )
     opened = open_cursors(texts, F.col("runs")[0], pieces.longest_entry, keep=["line_id", "copies"], riders=["runs"])
     return (
-        drop_continuations(opened.selectExpr("*", "string(NULL) AS match"), pieces)
+        drop_continuations(opened, pieces)
         .groupBy("line_id", "copies")
         .agg(F.max("runs").cast("binary").alias("runs"), F.sort_array(F.collect_list("start_pos")).alias("starts"))
         .selectExpr("*", "posexplode(starts) AS (index, start)")
@@ -67,42 +69,39 @@ def _reestimate(lattice: DataFrame, counts: Lookup) -> DataFrame:
     return (
         counts.view(lambda table: table.select("word", log_p))
         .join(lattice, ["word"])
-        .groupBy("stretch", "weight")
-        .agg(F.expr("collect_list(struct(word, start_pos - 1 AS start, start_pos - 1 + length(word) AS end, log_p)) AS arcs"))
-        .select("weight", "arcs.word", _arc_shares("arcs.start", "arcs.end", "arcs.log_p").alias("share"))
-        .selectExpr("weight", "inline(arrays_zip(word, share))")
+        .groupBy(F.expr(f"stretch div {_STRETCHES_PER_TASK}"))
+        .applyInArrow(_expected_uses, "word string, uses double")
         .groupBy("word")
-        .agg(F.expr("sum(weight * share) AS expected_cnt"))
+        .agg(F.sum("uses").alias("expected_cnt"))
     )
 
 
-def _arc_shares(starts: str, ends: str, log_ps: str) -> Column:
-    """For each piece in a stretch, the probability that a cut of the stretch uses it.
+def _expected_uses(arcs: pa.Table) -> pa.Table:
+    """How often each piece is expected to be used in cutting some stretches, given every place it stands in them.
 
-    This is the forward-backward algorithm in log space, run on all stretches of a batch at once.
+    This is the forward-backward algorithm in log space, run on all the stretches at once.
     """
-
-    def sweep(order: np.ndarray, sources: np.ndarray, targets: np.ndarray, log_p: np.ndarray, mass: np.ndarray) -> None:
-        arcs = np.argsort(order, kind="stable")
-        for step in np.split(arcs, np.flatnonzero(np.diff(order[arcs])) + 1):
+    words = arcs["word"].combine_chunks().dictionary_encode()
+    start, log_p = arcs["start_pos"].to_numpy() - 1, arcs["log_p"].to_numpy()
+    end = start + pc.utf8_length(arcs["word"]).to_numpy()
+    stretches, stretch = np.unique(arcs["stretch"].to_numpy(), return_inverse=True)
+
+    # The gaps of all stretches are numbered through, each stretch from `first` to `last`.
+    lengths = np.zeros(len(stretches), np.int64)
+    np.maximum.at(lengths, stretch, end)
+    last = np.cumsum(lengths + 1) - 1
+    first = last - lengths
+    tail, head = first[stretch] + start, first[stretch] + end
+
+    def sweep(origins: np.ndarray, order: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        mass = np.full(last[-1] + 1, -np.inf)
+        mass[origins] = 0.0
+        in_order = np.argsort(order, kind="stable")
+        for step in np.split(in_order, np.flatnonzero(np.diff(order[in_order])) + 1):
             np.logaddexp.at(mass, targets[step], mass[sources[step]] + log_p[step])
+        return mass
 
-    @F.arrow_udf("array<double>")
-    def shares(start_lists: pa.Array, end_lists: pa.Array, log_p_lists: pa.Array) -> pa.Array:
-        start, end, log_p = (lists.flatten().to_numpy() for lists in (start_lists, end_lists, log_p_lists))
-        n_arcs = start_lists.value_lengths().to_numpy()
-        bounds = np.concatenate([[0], np.cumsum(n_arcs)])
-        # The gaps of all stretches are numbered through, each stretch from `first` to `last`.
-        lengths = np.maximum.reduceat(end, bounds[:-1])
-        last = np.cumsum(lengths + 1) - 1
-        first = last - lengths
-        tail, head = np.repeat(first, n_arcs) + start, np.repeat(first, n_arcs) + end
-
-        forward, backward = np.full((2, last[-1] + 1), -np.inf)
-        forward[first] = backward[last] = 0.0
-        sweep(end, tail, head, log_p, forward)
-        sweep(-start, head, tail, log_p, backward)
-        share = np.exp(forward[tail] + log_p + backward[head] - np.repeat(forward[last], n_arcs))
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), share)
-
-    return shares(starts, ends, log_ps)
+    forward, backward = sweep(first, end, tail, head), sweep(last, -start, head, tail)
+    share = np.exp(forward[tail] + log_p + backward[head] - forward[last][stretch])
+    uses = np.bincount(words.indices.to_numpy(), weights=share * arcs["weight"].to_numpy())
+    return pa.table({"word": words.dictionary, "uses": uses})

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hantally.operators.joins import Lookup
-from hantally.operators.ranking import first_rows
 from hantally.sources.storage import checkpoint
 from hantally.sources.tables import spread
 
@@ -31,26 +30,25 @@ class ThemeModel:
         cls,
         counts: DataFrame,
         n_themes: int = 6,
-        n_terms: int = 20_000,
+        one_in: int = 100_000,
         max_file_share: float = 0.5,
         iterations: int = 20,
         seed: int = 0,
     ) -> ThemeModel | None:
         """Fit to a checkpointed frequency table by `file_path`; none if no word can tell files apart.
 
-        Themes are made of the `n_terms` most widespread words of two characters or more that are in
-        several files, but in no more than `max_file_share` of them. The model's size depends on
-        that number and `n_themes` alone.
+        Themes are made of the words that can link files: those of two characters or more that are in
+        several files and make up one in `one_in` rows of the table, but are in no more than
+        `max_file_share` of the files. There are at most `one_in` such words, which bounds the model.
         """
-        n_files = counts.agg(F.count_distinct("file_path")).first()[0]
+        n_files, n_rows = counts.agg(F.count_distinct("file_path"), F.count("*")).first()
         telling = (
             counts.where("length(word) > 1")
             .groupBy("word")
             .agg(F.count("*").alias("n_files"))
-            .where(F.col("n_files").between(2, max(2, int(max_file_share * n_files))))
+            .where(F.col("n_files").between(max(2, n_rows / one_in), max(2, max_file_share * n_files)))
         )
-        ranked = first_rows(telling, [F.desc("n_files"), "word"], n_terms)
-        vocabulary = Lookup.measure(ranked.selectExpr("word", "int(rank_no - 1) AS term"))
+        vocabulary = Lookup.measure(telling.selectExpr("word", "row_number() OVER (ORDER BY word) - 1 AS term"))
         size = vocabulary.table.count()
         if size == 0:
             return None

@@ -23,6 +23,8 @@ from hantally.operators.overlaps import mark_nested, placed_tokens
 from hantally.operators.ranking import first_rows, top_n
 from hantally.sources.storage import checkpoint
 
+_WORDS_PER_STEP = 256
+
 
 def count_contexts(lines: DataFrame, dictionary: Dictionary, window: int = 3) -> DataFrame:
     """How often `context` stands within `window` tokens of `word`. A null context counts the word itself.
@@ -32,8 +34,8 @@ def count_contexts(lines: DataFrame, dictionary: Dictionary, window: int = 3) ->
     in_line = Window.partitionBy("line_id").orderBy("start_pos")
     near = (F.lead("word", step).over(in_line) for step in range(-window, window + 1) if step)
     return (
-        mark_nested(placed_tokens(lines, dictionary))
-        .where("NOT is_nested AND length(word) > 1")
+        mark_nested(placed_tokens(lines, dictionary, shortest=2))
+        .where("NOT is_nested")
         .select("word", "copies", F.array(F.lit(None), *near).alias("near"))
         .selectExpr("word", "copies", "posexplode(near) AS (index, context)")
         .where("index = 0 OR context IS NOT NULL")
@@ -72,15 +74,16 @@ def learn_vectors(contexts: DataFrame, dimensions: int = 48, n_contexts: int = 5
     return profiles.select("word", "cnt", project("cells.col", "cells.value").alias("vector"))
 
 
-def nearest_neighbours(vectors: DataFrame, n_words: int = 1000, limit: int = 10) -> DataFrame:
-    """For the `n_words` most frequent words, the `limit` words of the whole vocabulary closest by cosine.
+def nearest_neighbours(vectors: DataFrame, one_in: int = 10_000, limit: int = 10) -> DataFrame:
+    """For every frequent word, the `limit` words of the whole vocabulary that are closest by cosine.
 
-    Those words' vectors are broadcast. Each task scores them against its share of the vocabulary
-    with one matrix product and passes on only its best, so the search is exact. `vectors` is read twice.
+    A word is frequent if it makes up one in `one_in` occurrences, so there are at most `one_in` such
+    words and their vectors are safe to broadcast. Each task scores them against its share of the
+    vocabulary and passes on only its best, so the search is exact. `vectors` is read more than once.
     """
-    if min(n_words, limit) < 1:
-        raise ValueError("n_words and limit must be positive")
-    frequent = top_n(vectors, n_words).select("word", "vector").collect()
+    if min(one_in, limit) < 1:
+        raise ValueError("one_in and limit must be positive")
+    frequent = vectors.where(F.col("cnt") >= grand_total(vectors) / one_in).select("word", "vector").collect()
     queries = vectors.sparkSession.sparkContext.broadcast(
         (np.array([row.word for row in frequent], dtype=object), np.array([row.vector for row in frequent]))
     )
@@ -88,20 +91,16 @@ def nearest_neighbours(vectors: DataFrame, n_words: int = 1000, limit: int = 10)
     def best_of_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, matrix = queries.value
         for batch in batches:
-            batch = batch.sort_values("word")
-            cosines = np.round(matrix @ np.stack(batch["vector"]).T, 9)
+            neighbours, others = batch["word"].to_numpy(), np.stack(batch["vector"]).T
             # One more than the limit, as a word may meet itself.
-            best = np.argsort(-cosines, axis=1, kind="stable")[:, : limit + 1]
-            yield pd.DataFrame(
-                {
-                    "word": np.repeat(words, best.shape[1]),
-                    "neighbour": batch["word"].to_numpy()[best.ravel()],
-                    "cosine": np.take_along_axis(cosines, best, axis=1).ravel(),
-                }
-            )
-
-    candidates = vectors.select("word", "vector").mapInPandas(best_of_batch, "word string, neighbour string, cosine double")
-    ranked = first_rows(candidates.where("word != neighbour"), [F.desc("cosine"), "neighbour"], limit, by=["word"])
+            last = -min(limit + 1, len(batch))
+            for start in range(0, len(words), _WORDS_PER_STEP):
+                cosines = np.round(matrix[start : start + _WORDS_PER_STEP] @ others, 9)
+                row, col = np.nonzero(cosines >= np.partition(cosines, last)[:, last, None])
+                yield pd.DataFrame({"word": words[start + row], "neighbour": neighbours[col], "cosine": cosines[row, col]})
+
+    best = vectors.select("word", "vector").mapInPandas(best_of_batch, "word string, neighbour string, cosine double")
+    ranked = first_rows(best.where("word != neighbour"), [F.desc("cosine"), "neighbour"], limit, by=["word"])
     return ranked.select("word", "rank_no", "neighbour", "cosine")
 
 

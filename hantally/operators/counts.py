@@ -25,7 +25,8 @@ def word_frequencies(
     lines: DataFrame, dictionary: Dictionary = Dictionary(), by: Sequence[str] = (), length: int = 0
 ) -> DataFrame:
     """Tokenize and count in one pass, keeping only words of `length` characters unless it is 0."""
-    return count_words(with_length(tokenize(lines, dictionary, keep=by), length), by)
+    check_not_negative(length=length)
+    return count_words(tokenize(lines, dictionary, keep=by, shortest=length, longest=length or None), by)
 
 
 def word_and_line_frequencies(lines: DataFrame, dictionary: Dictionary, by: Sequence[str] = ()) -> DataFrame:

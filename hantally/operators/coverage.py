@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hantally.functions.text import normalize
 from hantally.operators.counts import count_words
-from hantally.operators.cursors import PLACE, decode, is_digit, is_han, is_numeral, open_cursors, peek
+from hantally.operators.cursors import decode, is_digit, is_han, is_numeral, open_cursors, peek
 from hantally.operators.dictionary import LEXICON, STOP_WORDS, UNIT_WORDS, Dictionary
 from hantally.operators.joins import grand_total, join_null_safe
 from hantally.operators.lines import distinct_lines
@@ -24,7 +24,7 @@ def count_uncovered(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Per Han character that some span fails to cover: how often (`cnt`), out of `total_cnt`."""
     return (
         _sieve_characters(lines, dictionary)
-        .groupBy("_character")
+        .groupBy(F.expr(f"{peek()} AS _character"))
         .agg(
             F.expr(f"count_if(_depth = {_OUTSIDE_SPANS}) AS cnt"),
             F.expr(f"count_if(_depth = {_ANY}) AS total_cnt"),
@@ -102,18 +102,14 @@ def count_stopped(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
 
 
 def _sieve_characters(lines: DataFrame, dictionary: Dictionary, keep: Sequence[str] = ()) -> DataFrame:
-    """A row for every Han `_character` at each `_depth` that it falls through to, in one pass."""
+    """A cursor for every Han character at each `_depth` that it falls through to, in one pass."""
     rows = open_cursors(lines, normalize("text"), dictionary.longest_entry, keep).where(is_han(peek()))
-    rows = rows.selectExpr("*", f"{peek()} AS _character", f"{_ANY} AS _depth")
-    rows = drop_covered(_go_deeper(rows), dictionary.only(LEXICON))
-    rows = _go_deeper(rows).where(f"{PLACE} IS NULL OR NOT {is_numeral('_character')}")
-    return drop_covered(rows, dictionary.only(UNIT_WORDS))
-
-
-def _go_deeper(rows: DataFrame) -> DataFrame:
-    """Leave a copy of each cursor row, without its cursor, and move the cursor to the next depth."""
-    return (
-        rows.selectExpr("*", f"explode(if({PLACE} IS NULL, array(0), array(0, 1))) AS _deeper")
-        .withColumns({"_depth": F.expr("_depth + _deeper"), PLACE: F.expr(f"if(_deeper = 1, {PLACE}, NULL)")})
-        .drop("_deeper")
-    )
+    rows = rows.selectExpr("*", f"explode(array({_ANY}, {_OUTSIDE_LEXICON})) AS _depth")
+    rows = drop_covered(rows, dictionary.only(LEXICON), only=f"_depth = {_OUTSIDE_LEXICON}")
+    deeper = f"""
+        CASE WHEN _depth = {_ANY} THEN array({_ANY})
+             WHEN {is_numeral(peek())} THEN array({_OUTSIDE_LEXICON})
+             ELSE array({_OUTSIDE_LEXICON}, {_OUTSIDE_SPANS}) END
+    """
+    rows = rows.withColumn("_depth", F.explode(F.expr(deeper)))
+    return drop_covered(rows, dictionary.only(UNIT_WORDS), only=f"_depth = {_OUTSIDE_SPANS}")

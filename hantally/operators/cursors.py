@@ -53,7 +53,9 @@ def is_between(character: str, first: str, last: str) -> str:
 
 
 def is_one_of(character: str, choices: str) -> str:
-    return f"({character} IN ({', '.join(map(_literal, choices))}))"
+    # Spark searches a set of byte strings by comparing, but a set of numbers by hashing. No two characters share a hash.
+    hashes = ", ".join(f"hash({_literal(choice)})" for choice in choices)
+    return f"(hash({character}) IN ({hashes}))"
 
 
 def is_han(character: str) -> str:
@@ -76,30 +78,32 @@ def open_cursors(
     `peek` can look `reach` characters to either side; before the text it finds spaces.
 
     `riders` names array columns of equal length. Each index becomes one more row, which has the
-    arrays' elements and a null cursor. That way tokens found by other means travel in the same
-    pass, and the input is read once.
+    arrays' elements, an empty window and no position. That way tokens found by other means travel
+    in the same pass, and the input is read once.
     """
     stride = max(_STRIDE, reach)
-    padded = F.concat(F.lit(" " * reach), F.coalesce(text, F.lit("")))
+    padded = F.encode(F.concat(F.lit(" " * reach), text), "UTF-32")
     n_chars = f"(int(length(_padded) div {_CHAR_BYTES}) - {reach})"
 
     # Slots from 0 up are windows; negative slots index the riders from their end.
     first_slot = f"-size({riders[0]})" if riders else "0"
-    last_slot = f"int(ceil({n_chars} / {stride})) - 1"
+    last_slot = f"int(ceil(greatest({n_chars}, 0) / {stride})) - 1"
+    slots = f"if({first_slot} <= {last_slot}, sequence({first_slot}, {last_slot}), NULL)"
+    window = part_of("_padded", f"_slot * {stride}", stride + 2 * reach)
     slot_columns = [
         *(f"if(_slot < 0, element_at({rider}, _slot), NULL) AS {rider}" for rider in riders),
-        f"if(_slot < 0, NULL, {part_of('_padded', f'_slot * {stride}', stride + 2 * reach)}) AS {WINDOW}",
-        f"if(_slot < 0, NULL, least({stride}, {n_chars} - _slot * {stride})) AS _steps",
+        f"coalesce(if(_slot < 0, NULL, {window}), X'') AS {WINDOW}",
+        f"if(_slot < 0, 1, least({stride}, {n_chars} - _slot * {stride})) AS _steps",
     ]
     cursor_columns = [
-        f"_slot * {stride} + _step + 1 AS start_pos",
+        f"if(_slot < 0, NULL, _slot * {stride} + _step + 1) AS start_pos",
         f"({reach} + _step) * {_CHAR_BYTES} + 1 AS {PLACE}",
     ]
     return (
-        texts.select(*keep, *riders, F.encode(padded, "UTF-32").alias("_padded"))
-        .selectExpr("*", f"explode(if({first_slot} <= {last_slot}, sequence({first_slot}, {last_slot}), NULL)) AS _slot")
+        texts.select(*keep, *riders, padded.alias("_padded"))
+        .selectExpr("*", f"explode({slots}) AS _slot")
         .select(*keep, "_slot", *map(F.expr, slot_columns))
-        .selectExpr("*", "explode_outer(sequence(0, _steps - 1)) AS _step")
+        .selectExpr("*", "explode(sequence(0, _steps - 1)) AS _step")
         .select(*keep, *riders, WINDOW, *map(F.expr, cursor_columns))
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -22,14 +22,16 @@ DICTIONARY_NAMES = (LEXICON, UNIT_WORDS, STOP_WORDS)
 # The rows of `Dictionary.words` that are looked for in text.
 IS_MATCHABLE = f"({LEXICON} OR {UNIT_WORDS})"
 
+_PERIOD = ("valid_from", "valid_to")
+
 
 @dataclass(frozen=True)
 class Dictionary:
     """The three word lists as one table, measured once and reusable for any number of inputs.
 
-    `words` has a row per normalized `entry`, with a flag named after each list. If `clock` is
-    set, an entry has a row per period from `valid_from` until `valid_to`, and each line sees
-    the entries in force at the time in its `clock` column.
+    `words` has a row per normalized `entry`, with a flag named after each list and the character
+    pairs to look the entry up by. If `clock` is set, an entry has a row per period from `valid_from`
+    until `valid_to`, and each line sees the entries in force at the time in its `clock` column.
 
     `Dictionary()` is empty. Without a lexicon, Chinese text falls apart into numerals and
     single characters.
@@ -52,20 +54,17 @@ class Dictionary:
         given = {name: table for name, table in tables.items() if table is not None}
         if not given:
             return cls()
-        flags = (F.expr(f"bool_or(dict_name = '{name}') AS {name}") for name in DICTIONARY_NAMES)
-        return cls.of_flags(stack_word_lists(given).groupBy("word").agg(*flags))
+        flags = (f"dict_name = '{name}' AS {name}" for name in DICTIONARY_NAMES)
+        return cls.of_flags(stack_word_lists(given).selectExpr("word", *flags))
 
     @classmethod
     def of_flags(cls, flagged: DataFrame, clock: str | None = None) -> Dictionary:
         """Prepare a table of normalized words that has a boolean column for each list."""
         usable = is_usable_entry("word")
-        words = checkpoint(
-            flagged.withColumns({name: F.col(name) & usable for name in (LEXICON, UNIT_WORDS)})
-            .where(f"{IS_MATCHABLE} OR ({STOP_WORDS} AND word != '')")
-            .withColumnRenamed("word", "entry")
-        )
+        entries = flagged.withColumns({name: F.col(name) & usable for name in (LEXICON, UNIT_WORDS)})
+        words = checkpoint(_choose_pairs(entries.withColumnRenamed("word", "entry"), _PERIOD if clock else ()))
         length = f"if({IS_MATCHABLE}, length(entry), 0)"
-        # An entry is indexed once per character, each time with its UTF-32 form.
+        # An entry is indexed at most once per character, each time with its UTF-32 form.
         indexed_bytes = f"({row_bytes(words)} + 4 * {length}) * greatest({length}, 1)"
         measures = words.selectExpr(f"max({length})", f"bool_or({STOP_WORDS})", f"sum({indexed_bytes})")
         longest, has_stop_words, n_bytes = measures.first()
@@ -92,10 +91,8 @@ class Dictionary:
 
 def stack_word_lists(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`dict_name` and normalized `word` for every row of the named tables. Null becomes empty."""
-    word = F.coalesce(normalize("word"), F.lit("")).alias("word")
-    return reduce(
-        DataFrame.unionByName, (table.select(F.lit(name).alias("dict_name"), word) for name, table in tables.items())
-    )
+    named = (table.selectExpr(f"'{name}' AS dict_name", "coalesce(word, '') AS word") for name, table in tables.items())
+    return reduce(DataFrame.unionByName, named).withColumn("word", normalize("word"))
 
 
 def distinct_words(word_list: DataFrame) -> DataFrame:
@@ -108,3 +105,35 @@ def han_characters(spark: SparkSession) -> DataFrame:
     return spark.range(ord(FIRST_HAN), ord(LAST_HAN) + 1, numPartitions=1).selectExpr(
         "decode(unhex(hex(id)), 'UTF-16BE') AS word"
     )
+
+
+def _choose_pairs(entries: DataFrame, period: Sequence[str]) -> DataFrame:
+    """Merge repeated entries and choose, by zero-based offset, the character pairs to look each up by.
+
+    Most long entries are built from shorter ones, and a common word is part of hundreds. Where an
+    entry holds a shorter one, finding the shorter already proves that those characters are covered,
+    so only the entry's own pairs, `first_own` to `last_own`, are needed to test coverage.
+
+    To find the entry itself one pair is enough, its `anchor`: the first pair if that is its own,
+    otherwise the pair that the fewest entries share.
+    """
+    always_applies = " AND ".join([LEXICON, *(f"{bound} IS NULL" for bound in period)])
+    shortest = f"min(if({always_applies}, struct(length(entry) AS size, entry, offset), NULL))"
+    holds_shortest = f"""
+        NOT {UNIT_WORDS} AND shortest.size < length(entry) AND shortest.offset <= offset
+        AND substring(entry, offset - shortest.offset + 1, shortest.size) = shortest.entry
+    """
+    return (
+        entries.selectExpr("*", "explode(sequence(0, greatest(length(entry) - 2, 0))) AS offset")
+        .selectExpr("*", "substring(entry, offset + 1, 2) AS pair")
+        .selectExpr("*", f"{shortest} OVER (PARTITION BY pair) AS shortest", "count(*) OVER (PARTITION BY pair) AS uses")
+        .selectExpr("*", f"if({holds_shortest}, NULL, offset) AS own_offset")
+        .groupBy("entry", *period)
+        .agg(
+            *(F.bool_or(name).alias(name) for name in DICTIONARY_NAMES),
+            F.expr("min_by(offset, if(own_offset = 0, 0, uses)) AS anchor"),
+            F.min("own_offset").alias("first_own"),
+            F.max("own_offset").alias("last_own"),
+        )
+        .where(f"{IS_MATCHABLE} OR ({STOP_WORDS} AND entry != '')")
+    )

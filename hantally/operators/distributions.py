@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hantally.functions.text import script_of
-from hantally.operators.joins import grand_total
-from hantally.operators.ranking import count_order, first_rows, number_rows, running_totals
+from hantally.operators.joins import grand_total, shuffle_width
+from hantally.operators.ranking import count_order, first_rows, running_totals
 from hantally.sources.storage import checkpoint
 
+_RANKS_PER_BLOCK = 1 << 16
+
 
 def top_by_length(counts: DataFrame, limit: int = 50, max_length: int = 7) -> DataFrame:
     """A top list for each `word_length` up to `max_length`, and one under length 0 for all words."""
@@ -49,8 +51,19 @@ def coverage_curve(counts: DataFrame) -> DataFrame:
 
 
 def fit_zipf(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group with two different counts or more, the least-squares line of log count on log rank."""
-    points = number_rows(counts, count_order(), by).withColumns({"y": F.ln("cnt"), "x": F.ln("rank_no")})
+    """Per group with two different counts or more, the least-squares line of log count on log rank.
+
+    Words of equal count hold consecutive ranks, so only the distinct counts are sorted. Their ranks
+    are then listed in blocks, as half of a vocabulary may share the count 1.
+    """
+    histogram = counts.groupBy(*by, "cnt").agg(F.count("*").alias("n_words"))
+    points = (
+        running_totals(histogram, [F.desc("cnt")], by, last_rank=F.col("n_words"))
+        .selectExpr("*", f"explode(sequence(last_rank - n_words + 1, last_rank, {_RANKS_PER_BLOCK}L)) AS block")
+        .repartition(shuffle_width(counts), *by, "block")
+        .selectExpr("*", f"explode(sequence(block, least(block + {_RANKS_PER_BLOCK - 1}, last_rank))) AS rank_no")
+        .selectExpr("*", "ln(cnt) AS y", "ln(rank_no) AS x")
+    )
     return (
         points.groupBy(*by)
         .agg(

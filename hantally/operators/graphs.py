@@ -5,57 +5,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hantally.operators.joins import shuffle_width
+from hantally.operators.joins import Lookup, shuffle_width
 from hantally.sources.storage import checkpoint
 
-_ITERATIONS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
-def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85, slice_size: int = 10_000) -> DataFrame:
     """`node`, `strength` and `score` for undirected `links` with columns `a`, `b` and `weight`.
 
-    Scores start at 1 and keep summing to the number of nodes. The edges are partitioned once,
-    with each hub's edges cut into as many slices as they fill partitions; after that only the
-    scores move.
+    Scores start at 1 and keep summing to the number of nodes. Nodes are numbered, and their edges
+    are packed into slices of about `slice_size`, so a hub is spread over many tasks. The slices are
+    partitioned once; after that only the scores move.
     """
-    edges = checkpoint(
+    links = checkpoint(
         links.where("a != b")
-        .selectExpr("inline(array(struct(a AS node, b AS target), struct(b AS node, a AS target)))", "weight")
-        .groupBy("node", "target")
+        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .agg(F.sum("weight").alias("weight"))
     )
-    width = shuffle_width(edges)
-    nodes = checkpoint(edges.groupBy("node").agg(F.sum("weight").alias("strength"), F.count("*").alias("degree")))
-    slice_size = nodes.agg(F.ceil(F.sum("degree") / width)).first()[0] or 1
-    # Fewer than `width` nodes can have more edges than an average partition.
-    hubs = F.broadcast(nodes.where(F.col("degree") > slice_size).selectExpr("node", f"ceil(degree / {slice_size}) AS n"))
-
-    sliced = (
-        edges.join(hubs, "node", "left")
-        .selectExpr("node", "pmod(xxhash64(target), coalesce(n, 1)) AS slice", "target", "weight")
-        .repartition(width, "node", "slice")
+    nodes = Lookup.measure(
+        links.selectExpr("explode(array(a, b)) AS node", "weight")
+        .groupBy("node")
+        .agg(F.sum("weight").alias("strength"), F.count("*").alias("degree"))
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    n_slices = f"ceil(degree / {slice_size})"
+    edges = links.selectExpr("inline(array(struct(a AS node, b AS source), struct(b AS node, a AS source)))", "weight")
+    edges = nodes.join(edges, ["node"]).selectExpr("source AS node", "id AS target", "weight")
+    slices = (
+        nodes.join(edges, ["node"])
+        .selectExpr("id", f"pmod(xxhash64(target), {n_slices}) AS slice", "target", "weight / strength AS share")
+        .repartition(shuffle_width(links), "id", "slice")
+        .groupBy("id", "slice")
+        .agg(F.collect_list(F.struct("target", "share")).alias("edges"))
         .persist()
     )
     try:
-        sliced.count()
-        scores = nodes.selectExpr("node", "strength", "1D AS score")
+        slices.count()
+        scores = nodes.table.selectExpr("id", "degree", "1D AS score")
         for done in range(1, iterations + 1):
-            offers = scores.join(hubs, "node", "left").selectExpr(
-                "node", "explode(sequence(0L, coalesce(n, 1) - 1)) AS slice", "score / strength AS offer"
-            )
+            offers = scores.selectExpr("id", f"explode(sequence(0L, {n_slices} - 1)) AS slice", "score")
             scores = (
-                sliced.join(offers.hint("shuffle_hash"), ["node", "slice"])
-                .groupBy(F.col("target").alias("node"))
-                .agg(
-                    F.sum("weight").alias("strength"),
-                    F.expr(f"{1 - damping}D + {damping}D * sum(offer * weight) AS score"),
-                )
+                slices.join(offers.hint("shuffle_hash"), ["id", "slice"])
+                .selectExpr("score", "inline(edges)")
+                .groupBy(F.col("target").alias("id"))
+                .agg(F.count("*").alias("degree"), F.expr(f"{1 - damping}D + {damping}D * sum(score * share) AS score"))
             )
             if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 scores = checkpoint(scores)
-        return scores
+        return nodes.table.join(scores, "id").select("node", "strength", "score")
     finally:
-        sliced.unpersist()
+        slices.unpersist()
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -1,20 +1,34 @@
-"""Words that often appear in the same line."""
+"""Words that often appear in the same line.
+
+Lines are dealt at random into chunks of bounded size. A set that is frequent overall must be
+frequent in at least one chunk, so one pass over the chunks proposes sets and a second counts
+them exactly (Savasere, Omiecinski and Navathe, 1995). Within a chunk each word is a bitmap of
+lines, and only frequent pairs are extended. The combinations of a line's words are never listed,
+so a long line or a word that is in every line costs little.
+"""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import PrefixSpan
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hantally.operators.dictionary import Dictionary
+from hantally.operators.joins import shuffle_width
 from hantally.operators.lines import distinct_lines
 from hantally.operators.tokens import tokenize
 from hantally.sources.storage import checkpoint
-from hantally.sources.tables import empty_table
 
-_SCHEMA = "word_a string, word_b string, word_c string, n_lines bigint, support double"
+# How many lines of a chunk a frequent set holds. Smaller chunks propose more sets by chance, so they
+# are only used when there would otherwise be too few to keep the cluster busy.
+_USUAL_LOCAL_SUPPORT = 200
+_LEAST_LOCAL_SUPPORT = 20
+
+_SETS_PER_STEP = 1024
 
 
 def frequent_sets(lines: DataFrame, dictionary: Dictionary, min_lines: int = 5, one_in: int = 1000) -> DataFrame:
@@ -22,30 +36,78 @@ def frequent_sets(lines: DataFrame, dictionary: Dictionary, min_lines: int = 5,
 
     Words are in ascending order, and `word_c` is empty for a pair. Only words of two characters or
     more take part.
-
-    Each line is mined as a sequence of a single item set. PrefixSpan grows only the sets that are
-    frequent so far, splits the lines of a hot word over tasks and, unlike FP-growth, can stop at three.
     """
     baskets = checkpoint(
-        tokenize(distinct_lines(lines), dictionary, keep=["line_id"])
-        .where("length(word) > 1")
+        tokenize(distinct_lines(lines), dictionary, keep=["line_id"], shortest=2)
         .groupBy("line_id")
-        .agg(F.array(F.collect_set("word")).alias("sequence"))
+        .agg(F.collect_set("word").alias("basket"))
     )
-    n_baskets = baskets.count()
+    n_baskets, width = baskets.count(), shuffle_width(baskets)
     needed = max(min_lines, math.ceil(n_baskets / one_in))
-    if needed > n_baskets:
-        return empty_table(lines.sparkSession, _SCHEMA)
-    miner = PrefixSpan(minSupport=(needed - 0.5) / n_baskets, maxPatternLength=3)
+    n_chunks = max(1, needed // _USUAL_LOCAL_SUPPORT, min(width, needed // _LEAST_LOCAL_SUPPORT))
+    needed_in_chunk = math.ceil(needed / n_chunks)
+
+    chunks = baskets.selectExpr(f"pmod(xxhash64(line_id), {n_chunks}) AS chunk", "basket")
+    chunks = chunks.repartition(width, "chunk").groupBy("chunk")
+    proposed = (
+        chunks.applyInArrow(lambda chunk: _propose_sets(chunk, needed_in_chunk), "a string, b string, c string")
+        .selectExpr("sort_array(array_distinct(array(a, b, c))) AS words")
+        .where("NOT exists(words, a -> exists(words, b -> a != b AND contains(a, b)))")
+        .selectExpr("words[0] AS a", "words[1] AS b", "element_at(words, -1) AS c")
+        .repartition(width, "a", "b", "c")
+        .distinct()
+        .selectExpr("*", f"explode(sequence(0L, {n_chunks - 1}L)) AS asked_of")
+    )
     return (
-        miner.findFrequentSequentialPatterns(baskets)
-        .selectExpr("sort_array(sequence[0]) AS words", "freq AS n_lines")
-        .where("size(words) > 1 AND NOT exists(words, a -> exists(words, b -> a != b AND contains(a, b)))")
-        .selectExpr(
-            "words[0] AS word_a",
-            "words[1] AS word_b",
-            "coalesce(get(words, 2), '') AS word_c",
-            "n_lines",
-            f"n_lines / {n_baskets}L AS support",
-        )
+        chunks.cogroup(proposed.groupBy("asked_of"))
+        .applyInArrow(_count_sets, "a string, b string, c string, n_lines bigint")
+        .groupBy(F.expr("a AS word_a"), F.expr("b AS word_b"), F.expr("if(c = b, '', c) AS word_c"))
+        .agg(F.sum("n_lines").alias("n_lines"))
+        .where(F.col("n_lines") >= needed)
+        .withColumn("support", F.col("n_lines") / max(n_baskets, 1))
     )
+
+
+def _propose_sets(chunk: pa.Table, needed: int) -> pa.Table:
+    """The sets that `needed` baskets of the chunk hold. A pair has its second word twice."""
+    counted = pc.value_counts(pc.list_flatten(chunk["basket"]))
+    words = counted.filter(pc.greater_equal(counted.field("counts"), needed)).sort(by="counts").field("values")
+    bitmaps = _bitmaps(chunk, words)
+
+    def partners(bitmaps: np.ndarray, word: int) -> tuple[np.ndarray, np.ndarray]:
+        """The later columns that are frequent together with a column, and the bitmaps of those pairs."""
+        rows = np.flatnonzero(bitmaps[:, word])
+        joint = bitmaps[rows, word + 1 :] & bitmaps[rows, word, None]
+        frequent = np.flatnonzero(np.bitwise_count(joint).sum(axis=0, dtype=np.int32) >= needed)
+        return word + 1 + frequent, joint[:, frequent]
+
+    sets = [np.empty((3, 0), np.int64)]
+    for first in range(len(words)):
+        seconds, pairs = partners(bitmaps, first)
+        for place, second in enumerate(seconds):
+            thirds = np.append(seconds[partners(pairs, place)[0]], second)
+            sets.append([np.full_like(thirds, first), np.full_like(thirds, second), thirds])
+    return pa.table([words.take(members) for members in np.hstack(sets)], names=["a", "b", "c"])
+
+
+def _count_sets(chunk: pa.Table, sets: pa.Table) -> pa.Table:
+    """The sets with `n_lines`, the number of the chunk's baskets that hold each."""
+    sets = sets.select(["a", "b", "c"])
+    words = pc.unique(pa.concat_arrays([column.combine_chunks() for column in sets.columns]))
+    bitmaps = np.ascontiguousarray(_bitmaps(chunk, words).T)
+    members = np.array([pc.index_in(column, words).to_numpy() for column in sets.columns])
+    n_lines = np.zeros(len(sets), np.int64)
+    for start in range(0, len(sets), _SETS_PER_STEP):
+        step = slice(start, start + _SETS_PER_STEP)
+        a, b, c = bitmaps[members[:, step]]
+        n_lines[step] = np.bitwise_count(a & b & c).sum(axis=1)
+    return sets.append_column("n_lines", pa.array(n_lines))
+
+
+def _bitmaps(chunk: pa.Table, words: pa.Array) -> np.ndarray:
+    """A column for each word, with a bit for each basket that holds it, 64 baskets to a row."""
+    column = pc.index_in(pc.list_flatten(chunk["basket"]), words)
+    basket = pc.list_parent_indices(chunk["basket"]).filter(column.is_valid()).to_numpy().astype(np.uint64)
+    bitmaps = np.zeros((math.ceil(len(chunk) / 64), len(words)), np.uint64)
+    np.bitwise_or.at(bitmaps, (basket // 64, column.drop_null().to_numpy()), np.uint64(1) << basket % 64)
+    return bitmaps

@@ -1,86 +1,113 @@
 """Finding dictionary entries in text by joining cursors to an index of character pairs.
 
-Each cursor looks up the two characters at it, and only the few entries filed under that pair are
+Each cursor looks up the two characters at it, and only the entry or two filed under that pair are
 compared in full. Whether a character lies inside a match that began earlier is answered the same
 way, from the pair that ends at it. No step needs a neighbouring row, so with a broadcast
-dictionary the text is never shuffled or regrouped. Rows without a cursor pass through unchanged.
+dictionary the text is never shuffled or regrouped.
+
+A cursor that finds an entry gets it as `match`, with the `match_offset` from the cursor back to the
+entry's first character, which is 0 or negative. Where a function takes the SQL condition `only`,
+rows that do not meet it pass through as if they had found nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hantally.functions.alphabet import DIGITS, NUMERALS
 from hantally.functions.text import normalize
 from hantally.operators import cursors
-from hantally.operators.cursors import PLACE, peek
+from hantally.operators.cursors import WINDOW, peek
 from hantally.operators.dictionary import IS_MATCHABLE, LEXICON, Dictionary
+from hantally.operators.joins import Lookup
 
 
 def match_entries(lines: DataFrame, dictionary: Dictionary, keep: Sequence[str] = ()) -> DataFrame:
     """`start_pos` and `word` of every entry at every offset, nested and crossing ones included."""
-    return matched_cursors(lines, dictionary, keep).select(*keep, "start_pos", F.col("match").alias("word"))
-
+    opened = cursors.open_cursors(lines, normalize("text"), dictionary.longest_entry, keep)
+    matched = attach_matches(opened, dictionary).where("match IS NOT NULL")
+    return matched.select(*keep, F.expr("start_pos + match_offset AS start_pos"), F.col("match").alias("word"))
 
-def matched_cursors(lines: DataFrame, dictionary: Dictionary, keep: Sequence[str] = (), beyond: int = 0) -> DataFrame:
-    """A cursor at the start of every `match`, able to see `beyond` characters past its end."""
-    opened = cursors.open_cursors(lines, normalize("text"), dictionary.longest_entry + beyond, keep)
-    return attach_matches(opened, dictionary).where("match IS NOT NULL")
 
+def attach_matches(rows: DataFrame, dictionary: Dictionary, only: str = "true") -> DataFrame:
+    """Repeat each cursor for every `match` that it finds; the match is null if it finds none.
 
-def attach_matches(rows: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Repeat each cursor for every entry that starts at it, as `match`; null if none does."""
+    Every occurrence of an entry is found by exactly one of the cursors inside it: a unit word by its
+    first. A cursor at which any entry starts finds at least one.
+    """
     if not dictionary.longest_entry:
-        return rows.selectExpr("*", "string(NULL) AS match")
-    columns = rows.columns
-    # A cursor at a one-character entry gives one row for that and another to try longer entries.
-    forked = _probe(rows, dictionary, width=1, inside=False, only="true", how="left").select(
-        *columns,
-        F.expr("entry AS _single"),
-        F.expr("explode(if(entry IS NULL, array(true), array(true, false))) AS _wants_longer"),
-    )
+        return rows.selectExpr("*", "string(NULL) AS match", "0 AS match_offset")
+    singles = _probe(rows, _index(dictionary, "length(entry) = 1", pairs="0"), dictionary, peek(0, 1), only)
+    # A cursor at a one-character entry gives one row for that, and another to try longer entries.
+    fork = F.expr("explode(if(entry IS NULL, array(true), array(true, false))) AS _wants_longer")
+    forked = singles.select(*rows.columns, F.expr("entry AS _single"), fork)
+    longer = _index(dictionary, "length(entry) > 1", pairs="anchor")
     return (
-        _probe(forked, dictionary, width=2, inside=False, only="_wants_longer", how="left")
+        _probe(forked, longer, dictionary, peek(0, 2), only=f"_wants_longer AND {only}")
         .where("entry IS NOT NULL OR _single IS NULL OR NOT _wants_longer")
-        .select(*columns, F.expr("if(_wants_longer, entry, _single) AS match"))
+        .select(*rows.columns, *_match_columns("if(_wants_longer, entry, _single)"))
     )
 
 
-def drop_continuations(rows: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Drop the cursors without a `match` that lie inside a match that starts before them."""
+def attach_long_matches(
+    rows: DataFrame, dictionary: Dictionary, shortest: int = 2, longest: int | None = None
+) -> DataFrame:
+    """Like `attach_matches`, with one join, for entries of `shortest` (at least 2) to `longest` characters."""
+    wanted = f"length(entry) BETWEEN {max(shortest, 2)} AND {longest or dictionary.longest_entry}"
+    found = _probe(rows, _index(dictionary, wanted, pairs="anchor"), dictionary, peek(0, 2))
+    return found.select(*rows.columns, *_match_columns())
+
+
+def attach_spanning_matches(rows: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """A row for each cursor and each `match` that holds both the cursor's character and the next."""
+    index = _index(dictionary, "length(entry) > 1", pairs="explode(sequence(0, length(entry) - 2))")
+    return _probe(rows, index, dictionary, peek(0, 2), how="inner").select(*rows.columns, *_match_columns())
+
+
+def drop_continuations(rows: DataFrame, dictionary: Dictionary, only: str = "true") -> DataFrame:
+    """Drop the cursors that lie inside a match that starts before them."""
     if not dictionary.longest_entry:
         return rows
-    return _probe(rows, dictionary, width=2, inside=True, only="match IS NULL", how="left_anti")
+    index = _index(dictionary, "length(entry) > 1", pairs="explode(sequence(first_own, last_own))", behind=1)
+    return _probe(rows, index, dictionary, peek(-1, 2), only, how="left_anti")
 
 
-def drop_covered(rows: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Keep the cursors whose character lies in no match."""
-    unmatched = attach_matches(rows, dictionary).where("match IS NULL")
-    return drop_continuations(unmatched, dictionary).drop("match")
+def drop_covered(rows: DataFrame, dictionary: Dictionary, only: str = "true") -> DataFrame:
+    """Drop the cursors whose character lies in a match."""
+    unmatched = attach_matches(rows, dictionary, only).where("match IS NULL")
+    return drop_continuations(unmatched.select(*rows.columns), dictionary, only)
 
 
-def _probe(rows: DataFrame, dictionary: Dictionary, width: int, inside: bool, only: str, how: str) -> DataFrame:
-    """Join the cursors that meet `only` to the entries that stand in the text at them.
+def _index(dictionary: Dictionary, entries: str, pairs: str, behind: int = 0) -> Lookup:
+    """The entries that meet a condition, each filed under the hash of the character pairs at the given offsets.
 
-    Width 1 tries the one-character entries and width 2 the longer ones. An entry is filed under
-    the hash of its first `width` characters or, for `inside`, once for each later character under
-    the pair that ends there. `_offset` is where the entry starts, seen from the cursor. Hash
-    collisions are harmless, as the entry is then compared in full.
+    The index is for cursors that stand `behind` characters after the start of the pair.
     """
-    offsets, key_in_entry, key_in_text = ("explode(sequence(1 - _length, -1))", "-1 - _offset", -1) if inside else (0, 0, 0)
-    index = dictionary.words.view(
-        lambda words: words.where(f"{IS_MATCHABLE} AND least(length(entry), 2) = {width}")
-        .selectExpr("*", f"{cursors.encode('entry')} AS _encoded", "length(entry) AS _length")
-        .selectExpr("*", f"{offsets} AS _offset")
-        .selectExpr("*", f"xxhash64({cursors.part_of('_encoded', key_in_entry, width)}) AS _key")
+    return dictionary.words.view(
+        lambda words: words.where(f"{IS_MATCHABLE} AND {entries}")
+        .selectExpr("*", f"{cursors.encode('entry')} AS _encoded", f"{pairs} AS _pair")
+        .selectExpr("*", f"xxhash64({cursors.part_of('_encoded', '_pair', 2)}) AS _key", f"-_pair - {behind} AS _offset")
     )
-    before_entry = peek("_offset - 1")
+
+
+def _probe(
+    rows: DataFrame, index: Lookup, dictionary: Dictionary, pair: str, only: str = "true", how: str = "left"
+) -> DataFrame:
+    """Join the cursors to the entries filed under `pair` that stand in the text.
+
+    Hash collisions are harmless, as each entry is compared in full.
+    """
     found = f"""
-        if({PLACE} IS NOT NULL AND {only}, xxhash64({peek(key_in_text, width)}), NULL) = _key
-        AND {peek("_offset", "_length")} = _encoded
-        AND ({LEXICON} OR {cursors.is_digit(before_entry)} OR {cursors.is_numeral(before_entry)})
+        if({only}, xxhash64({pair}), NULL) = _key
+        AND substring({WINDOW}, {cursors.moved("_offset")}, length(_encoded)) = _encoded
+        AND ({LEXICON} OR {cursors.is_one_of(peek("_offset - 1"), DIGITS + NUMERALS)})
         AND {dictionary.in_force()}
     """
     return index.join(rows, F.expr(found), how)
+
+
+def _match_columns(match: str = "entry") -> list[Column]:
+    return [F.expr(f"{match} AS match"), F.expr("coalesce(_offset, 0) AS match_offset")]

@@ -19,23 +19,16 @@ from hantally.functions.patterns import (
 from hantally.functions.text import has_han, normalize
 from hantally.operators.cursors import decode, is_han, is_numeral, open_cursors, peek
 from hantally.operators.dictionary import STOP_WORDS, Dictionary
-from hantally.operators.matching import attach_matches, drop_continuations
+from hantally.operators.matching import attach_long_matches, attach_matches, drop_continuations
 
 _FOUND_START = "_found_end - length(_found) + 1"
 
 # A match that is a whole numeral stretch, which the numeral pattern has found already.
 _REPEATS_NUMERAL = f"""(
-    {is_numeral(peek())} AND NOT {is_numeral(peek(-1))} AND NOT {is_numeral(peek("length(match)"))}
-    AND match NOT RLIKE '[^{NUMERALS}]'
+    {is_numeral(peek())} AND match NOT RLIKE '[^{NUMERALS}]'
+    AND NOT {is_numeral(peek("match_offset - 1"))} AND NOT {is_numeral(peek("match_offset + length(match)"))}
 )"""
-
-# A row is a pattern token, a dictionary match, or a Han character at which no span starts.
-_MAY_BE_TOKEN = f"""
-    CASE WHEN _found IS NOT NULL THEN _found != ''
-         WHEN match IS NOT NULL THEN NOT {_REPEATS_NUMERAL}
-         ELSE {is_han(peek())} AND (NOT {is_numeral(peek())} OR {is_numeral(peek(-1))}) END
-"""
-_INSIDE_NUMERAL = f"(_found IS NULL AND match IS NULL AND {is_numeral(peek())})"
+_IS_LONE_HAN = f"{is_han(peek())} AND NOT {is_numeral(peek())}"
 
 
 def tokenize(
@@ -43,7 +36,8 @@ def tokenize(
     dictionary: Dictionary = Dictionary(),
     keep: Sequence[str] = (),
     positions: bool = False,
-    keep_covered: bool = False,
+    shortest: int = 1,
+    longest: int | None = None,
 ) -> DataFrame:
     """One row per token occurrence in `text`: the `keep` columns, `start_pos` if asked for, and `word`.
 
@@ -52,18 +46,24 @@ def tokenize(
     - letter runs, numbers and their comma-separated pieces, and compounds such as `tft-lcd`;
     - every lexicon entry at every offset, every whole stretch of Chinese numerals, and every
       unit word directly after a number. A span found in several of these ways counts once;
-    - each Han character that none of those spans covers or, with `keep_covered`, each one at
-      which no span starts.
+    - each Han character that none of those spans covers.
+
+    Stop words are dropped last, so they still cover their characters. `shortest` and `longest`
+    keep only tokens of those lengths, and save the work of finding the others.
 
-    Stop words are dropped last, so they still cover their characters. The input is read once
-    and, with a dictionary small enough to broadcast, is not shuffled and keeps its partitioning.
+    The input is read once and, with a dictionary small enough to broadcast, is not shuffled and
+    keeps its partitioning.
     """
     carried = list(dict.fromkeys([*keep, dictionary.clock] if dictionary.clock else keep))
     texts = lines.where("text IS NOT NULL").select(*carried, normalize("text").alias("_text"))
-    if dictionary.longest_entry or keep_covered:
-        tokens = _split_with_entries(texts, dictionary, carried, positions, keep_covered)
+    if dictionary.longest_entry:
+        tokens = _split_with_entries(texts, dictionary, carried, positions, shortest, longest)
     else:
         tokens = _split_by_patterns(texts, carried, positions)
+    if shortest > 1:
+        tokens = tokens.where(f"length(word) >= {shortest}")
+    if longest is not None:
+        tokens = tokens.where(f"length(word) <= {longest}")
     return drop_stop_words(tokens, dictionary).select(*keep, *(["start_pos"] if positions else []), "word")
 
 
@@ -88,17 +88,24 @@ def _split_by_patterns(texts: DataFrame, carried: Sequence[str], positions: bool
 
 
 def _split_with_entries(
-    texts: DataFrame, dictionary: Dictionary, carried: Sequence[str], positions: bool, keep_covered: bool
+    texts: DataFrame, dictionary: Dictionary, carried: Sequence[str], positions: bool, shortest: int, longest: int | None
 ) -> DataFrame:
+    """A row is a pattern token, a cursor that found a match, or a cursor whose character may stand alone."""
     found, arrays = _find_patterns(texts, (NUMERAL_STRETCH,), positions)
     chinese = F.when(has_han("_text"), F.col("_text"))
-    rows = attach_matches(open_cursors(found, chinese, dictionary.longest_entry or 1, carried, arrays), dictionary)
-    rows = rows.where(_MAY_BE_TOKEN)
-    if not keep_covered:
-        rows = drop_continuations(rows.where(f"NOT {_INSIDE_NUMERAL}"), dictionary)
-    columns = [f"coalesce(_found, match, {decode(peek())}) AS word"]
+    rows = open_cursors(found, chinese, dictionary.longest_entry, carried, riders=arrays)
+    is_span = f"if(match IS NULL, _found != '', NOT {_REPEATS_NUMERAL})"
+    if shortest > 1:
+        rows = attach_long_matches(rows, dictionary, shortest, longest).where(is_span)
+        columns = ["coalesce(match, _found) AS word"]
+    else:
+        # Filtering by `explode` starts a new method in the generated code, which the JVM compiles much sooner.
+        is_lone = "if(match IS NULL AND _found IS NULL, array(true), array(false))"
+        kept = f"explode(if(coalesce({is_span}, {_IS_LONE_HAN}), {is_lone}, array())) AS _is_lone"
+        rows = drop_continuations(attach_matches(rows, dictionary).selectExpr("*", kept), dictionary, only="_is_lone")
+        columns = [f"coalesce(match, _found, {decode(peek())}) AS word"]
     if positions:
-        columns.append(f"coalesce({_FOUND_START}, start_pos) AS start_pos")
+        columns.append(f"coalesce({_FOUND_START}, start_pos + match_offset) AS start_pos")
     return rows.select(*carried, *map(F.expr, columns))
 
 
@@ -106,11 +113,18 @@ def _find_patterns(
     texts: DataFrame, han_patterns: Sequence[TokenPattern], positions: bool
 ) -> tuple[DataFrame, list[str]]:
     """Add the array `_found` of pattern tokens and, if positions are wanted, `_found_end` of their ends."""
-    words = [pattern.tokens("_alphanumeric") for pattern in ALPHANUMERIC_PATTERNS]
-    arrays = {"_found": F.concat(*words, *(pattern.tokens("_text") for pattern in han_patterns))}
+    patterns = {f"_found_{number}": pattern for number, pattern in enumerate((*ALPHANUMERIC_PATTERNS, *han_patterns))}
+    texts = texts.withColumn("_alphanumeric", alphanumeric_part("_text")).withColumns(
+        {name: each.tokens("_text" if each in han_patterns else "_alphanumeric") for name, each in patterns.items()}
+    )
+    arrays = {"_found": F.concat(*patterns)}
     if positions:
-        advances = F.array(*(pattern.advances("_text") for pattern in (*ALPHANUMERIC_PATTERNS, *han_patterns)))
-        texts = texts.withColumn("_advances", advances)
+        # Only a pattern that found a token is run over the whole text again; empty tokens need no position.
+        advances = (
+            F.when(F.expr(f"array_max({name}) > ''"), F.slice(each.advances("_text"), 1, F.size(name))).otherwise(F.col(name))
+            for name, each in patterns.items()
+        )
+        texts = texts.withColumn("_advances", F.array(*advances))
         ends = accumulate("_pieces", lambda end, piece: f"{end} + length({piece})")
         arrays["_found_end"] = F.expr(f"flatten(transform(_advances, _pieces -> {ends}))")
-    return texts.withColumn("_alphanumeric", alphanumeric_part("_text")).withColumns(arrays), list(arrays)
+    return texts.withColumns(arrays), list(arrays)

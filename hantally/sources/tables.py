@@ -30,13 +30,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core work when a scan has fewer splits than the cluster has cores.
+    """Give every core work when a scan has no more splits than the cluster has cores.
 
-    Splitting text costs far more than reading it, so a small input is worth one shuffle. A large
-    input has splits enough and is left as it is.
+    Such splits can be smaller than a Parquet row group, and so mostly empty. Splitting text costs far
+    more than reading it, so a small input is worth one shuffle. A large input is left as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,9 +21,6 @@ from hantally.streaming.job import StreamJob
 
 _COUNTS = StoredTable("word string, cnt bigint", merge_counts)
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 class FolderTopWords(StreamJob):
     """Keeps the totals of a stream of text lines, and publishes a new top list after each batch."""
@@ -61,13 +59,7 @@ class WordCounts(StreamJob):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         first_deliveries = _drop_nearby_copies(stream.select("line_id", "text")).dropDuplicates(["line_id"])
-        if self.spark.conf.get(_STATE_STORE_SETTING, None):
-            return super().start(first_deliveries, **trigger)
-        self.spark.conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
-        try:
-            return super().start(first_deliveries, **trigger)
-        finally:
-            self.spark.conf.unset(_STATE_STORE_SETTING)
+        return super().start(first_deliveries, **trigger)
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         lines = batch.withColumn("copies", F.lit(1)).repartition("line_id")
@@ -77,11 +69,12 @@ class WordCounts(StreamJob):
 def _drop_nearby_copies(lines: DataFrame) -> DataFrame:
     """Thin out copies before the shuffle, as streaming de-duplication sends all of an id's rows to one task."""
 
-    def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.drop_duplicates("line_id")
+            _, first_rows = np.unique(batch["line_id"].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
 
-    return lines.mapInPandas(thin, lines.schema)
+    return lines.mapInArrow(thin, lines.schema)
 
 
 class DailyCounts(StreamJob):
@@ -148,7 +141,17 @@ class LiveDictionaryCounts(StreamJob):
         super().__init__(spark, root)
         self.initial_states = initial_states(word_lists)
         self.read_edits = read_edits
+        self._dictionary = Dictionary()
+        self._log_checksum = None
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        states = self.initial_states.unionByName(screen_edits(self.read_edits())[0])
-        return {"counts": word_frequencies(batch, dictionary_over_time(states, clock="received_at"))}
+        return {"counts": word_frequencies(batch, self._current_dictionary())}
+
+    def _current_dictionary(self) -> Dictionary:
+        """The dictionary over time, which is only prepared again when the log has changed."""
+        edits = self.read_edits()
+        checksum = edits.selectExpr("count(*)", "sum(cast(xxhash64(*) AS decimal(38, 0)))").first()
+        if checksum != self._log_checksum:
+            states = self.initial_states.unionByName(screen_edits(edits)[0])
+            self._dictionary, self._log_checksum = dictionary_over_time(states, clock="received_at"), checksum
+        return self._dictionary

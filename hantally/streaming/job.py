@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from hantally.functions.encoding import decode_utf8
+from hantally.session import default_settings
 from hantally.sources.store import StoredTable, TableStore
 from hantally.sources.tables import SCHEMAS, empty_table, spread
 
 # By default Spark skips a file that is a week older than the newest one it has seen.
 _ANY_FILE_AGE = "365000d"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SOURCE = "stream"
 
 
@@ -55,7 +57,9 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start, or resume from saved progress. `trigger` goes to `DataStreamWriter.trigger`."""
         writer = stream.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", self.progress_folder)
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A stream copies the session's settings as it starts.
+        with default_settings(self.spark, self._settings()):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
@@ -73,3 +77,11 @@ class StreamJob(ABC):
     def read(self, name: str | None = None) -> DataFrame:
         """One of the job's tables as of the last batch; by default the first."""
         return self.store.read(name or next(iter(self.TABLES)))
+
+    def _settings(self) -> dict[str, str]:
+        """Keep state on disk, and look a batch's files up with one task per core instead of one per file."""
+        return {
+            "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism),
+        }

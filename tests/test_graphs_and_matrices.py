@@ -24,7 +24,7 @@ def test_page_rank_with_a_hub_that_is_cut_into_slices(spark):
     strength, scores = weights.sum(axis=0), np.ones(62)
     for _ in range(6):
         scores = 0.15 + 0.85 * weights @ (scores / strength)
-    result = page_rank(frame(spark, links, "a bigint, b bigint, weight bigint"), iterations=6)
+    result = page_rank(frame(spark, links, "a bigint, b bigint, weight bigint"), iterations=6, slice_size=16)
     assert_same_rows(rows_of(result), list(zip(range(62), map(int, strength), scores.tolist())))
 
 

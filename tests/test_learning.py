@@ -139,8 +139,8 @@ def test_nearest_neighbours_are_exact(spark, configure):
     vectors = np.random.default_rng(0).normal(size=(80, 5))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     vectors[70:] = vectors[0]
-    rows = [(f"w{n:02}", 100 - n, vector.tolist()) for n, vector in enumerate(vectors)]
-    result = nearest_neighbours(frame(spark, rows, "word string, cnt bigint, vector array<double>"), n_words=6, limit=3)
+    rows = [(f"w{n:02}", 100 if n < 6 else 1, vector.tolist()) for n, vector in enumerate(vectors)]
+    result = nearest_neighbours(frame(spark, rows, "word string, cnt bigint, vector array<double>"), one_in=10, limit=3)
     expected = []
     for n in range(6):
         scored = sorted((-round(float(vectors[n] @ vectors[other]), 9), f"w{other:02}") for other in range(80) if other != n)

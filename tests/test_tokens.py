@@ -126,7 +126,7 @@ def test_counting_scans_one_column_once_and_shuffles_only_counts(spark, awkward_
         (overlaps.count_standalone, ["word", "line_id"]),
         (overlaps.count_longest_matches, ["word", "line_id"]),
         (overlaps.count_neighbours, ["left_word, right_word", "line_id"]),
-        (overlaps.count_crossings, ["left_word, match, overlap_chars"]),
+        (overlaps.count_crossings, ["left_word, right_word, overlap_chars"]),
     ],
 )
 def test_tokens_are_related_within_their_line_without_a_shuffle(spark, awkward_dir, dictionary, operator, shuffles):
