@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hantally import plans
+from hantally import plans, streaming
 from hantally.functions.layouts import format_line
 from hantally.jobs import intake, staged, word_count
 from hantally.operators.dictionary import DICTIONARY_NAMES, Dictionary
 from hantally.operators.ranking import check_not_negative
 from hantally.session import get_session
-from hantally.sources.tables import spread
-from hantally.sources.text import DEFAULT_PRESET, read_lines, read_word_list, resolve_input
-from hantally.streaming import FolderTopWords, stream_text_files
+from hantally.sources.tables import SCHEMAS, spread
+from hantally.sources.text import DEFAULT_PRESET, read_files, read_lines, read_word_list, resolve_input
 
 log = logging.getLogger("hantally")
 
+_LINE_JOBS = {"counts": streaming.WordCounts, "daily": streaming.DailyCounts, "first-seen": streaming.FirstSeenWords}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
@@ -56,8 +59,8 @@ def staged_rank(spark: SparkSession, options: Namespace) -> None:
 
 def staged_top(spark: SparkSession, options: Namespace) -> None:
     """Run both stages afresh, replacing earlier output, and print the top words."""
-    folders = _input_path(options), options.counts, options.ranked
-    _print_ranking(staged.recount_top_words(spark, *folders, _dictionary(spark, options), options.length, options.limit))
+    folders, dictionary = (_input_path(options), options.counts, options.ranked), _dictionary(spark, options)
+    _print_ranking(staged.recount_top_words(spark, *folders, dictionary, options.length, options.limit))
 
 
 def count_table(spark: SparkSession, options: Namespace) -> None:
@@ -71,20 +74,58 @@ def load_lines(spark: SparkSession, options: Namespace) -> None:
     intake.load_lines(spark, _input_path(options), options.output)
 
 
+def audit_files(spark: SparkSession, options: Namespace) -> None:
+    """Check the encoding and line endings of files, and list those unfit to count."""
+    intake.check_files(read_files(spark, _input_path(options)), options.output)
+
+
+def count_mixed(spark: SparkSession, options: Namespace) -> None:
+    """Count the words of a mix of UTF-8 and GB18030 files into a new Parquet table."""
+    files, dictionary = read_files(spark, _input_path(options)), _dictionary(spark, options)
+    intake.count_mixed_encodings(files, options.output, dictionary).write.parquet(f"{options.output}/counts")
+
+
 def watch(spark: SparkSession, options: Namespace) -> None:
     """Keep the top words of a folder current as text files land in it."""
-    job = FolderTopWords(spark, options.state, _dictionary(spark, options), options.limit)
-    stream = stream_text_files(spark, options.folder)
-    if options.every:
-        job.start(stream, processingTime=options.every).awaitTermination()
-    else:
-        job.catch_up(stream)
-        _print_ranking(job.read())
+    job = streaming.FolderTopWords(spark, options.state, _dictionary(spark, options), options.limit)
+    _run_stream(job, streaming.stream_text_files(spark, options.folder, options.max_batch_bytes), options)
+    _print_ranking(job.read())
+
+
+def follow_lines(spark: SparkSession, options: Namespace) -> None:
+    """Keep the word counts, daily counts or first sightings of a feed of lines current."""
+    _follow(_LINE_JOBS[options.keep](spark, options.state, _dictionary(spark, options)), "corpus_lines", options)
+
+
+def follow_episodes(spark: SparkSession, options: Namespace) -> None:
+    """Track the stretches of time in which watched words stay in a feed of lines."""
+    watched = read_word_list(spark, options.watch_words)
+    job = streaming.WatchEpisodes(spark, options.state, _dictionary(spark, options), watched)
+    _follow(job, "corpus_lines", options)
+
+
+def follow_edits(spark: SparkSession, options: Namespace) -> None:
+    """Count a feed of lines while a log of edits changes the word lists."""
+    word_lists = _word_lists(spark, options)
+    if not word_lists:
+        raise ValueError("give at least one word list for the edits to start from")
+    read_edits = partial(spark.read.schema(SCHEMAS["dictionary_edits"]).parquet, options.edits)
+    _follow(streaming.LiveDictionaryCounts(spark, options.state, word_lists, read_edits), "corpus_lines", options)
+
+
+def follow_partials(spark: SparkSession, options: Namespace) -> None:
+    """Fold a feed of partial counts into stored totals."""
+    _follow(streaming.PartialCountTotals(spark, options.state), "partial_counts", options)
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
     """Run one of the ready-made reports over a data folder."""
-    result = getattr(plans, options.name)(spark, options.data)
+    run = getattr(plans, options.name)
+    if options.output:
+        if "output" not in inspect.signature(run).parameters:
+            raise ValueError(f"{options.name} writes no files of its own; use --save for its result")
+        run = partial(run, output=options.output)
+    result = run(spark, options.data)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -109,6 +150,12 @@ def build_parser() -> ArgumentParser:
     stages.add_argument("--counts", required=True, help="the folder for the stored counts")
     stages.add_argument("--ranked", required=True, help="the folder for the ranked file")
 
+    feed = ArgumentParser(add_help=False)
+    feed.add_argument("--folder", required=True, help="the folder that new files land in")
+    feed.add_argument("--state", required=True, help="the folder for the stream's progress and tables")
+    feed.add_argument("--every", help="keep running at this interval, such as '1 minute'; by default catch up and stop")
+    feed.add_argument("--max-batch-bytes", type=int, help="the most to read in one batch")
+
     parser = ArgumentParser(prog="hantally", description="Word frequencies of Chinese and mixed-script text.")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     parser.add_argument("--verbose", action="store_true", help="show the traceback of a failure")
@@ -124,6 +171,8 @@ def build_parser() -> ArgumentParser:
     add(staged_rank, text, lists, stages)
     add(staged_top, text, lists, stages, length, limit)
     add(load_lines, text, output)
+    add(audit_files, text, output)
+    add(count_mixed, text, lists, output)
 
     command = add(count_table, lists, output)
     source = command.add_mutually_exclusive_group(required=True)
@@ -132,15 +181,17 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--column", default="text", help="the text column")
     command.add_argument("--by", nargs="*", default=[], help="columns to count separately by")
 
-    command = add(watch, lists, limit)
-    command.add_argument("--folder", required=True, help="the folder to watch")
-    command.add_argument("--state", required=True, help="the folder for progress, totals and the top list")
-    command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    add(watch, feed, lists, limit)
+    add(follow_lines, feed, lists).add_argument("--keep", choices=_LINE_JOBS, default="counts", help="what to store")
+    add(follow_episodes, feed, lists).add_argument("--watch-words", required=True, help="the list of words to track")
+    add(follow_edits, feed, lists).add_argument("--edits", required=True, help="the Parquet table of edits")
+    add(follow_partials, feed)
 
     command = add(report)
     command.add_argument("name", choices=plans.__all__, metavar="NAME", help="one of: %(choices)s")
     command.add_argument("--data", required=True, help="the folder that holds the Parquet tables")
     command.add_argument("--save", help="write the result to this new Parquet table instead of showing its start")
+    command.add_argument("--output", help="where a report that writes files or keeps a stored table does so")
     return parser
 
 
@@ -148,9 +199,24 @@ def _input_path(options: Namespace) -> str:
     return resolve_input(options.input, options.preset, options.base)
 
 
-def _dictionary(spark: SparkSession, options: Namespace) -> Dictionary:
+def _word_lists(spark: SparkSession, options: Namespace) -> dict[str, DataFrame]:
     paths = {name: getattr(options, name) for name in DICTIONARY_NAMES}
-    return Dictionary.of(**{name: read_word_list(spark, path) for name, path in paths.items() if path})
+    return {name: read_word_list(spark, path) for name, path in paths.items() if path}
+
+
+def _dictionary(spark: SparkSession, options: Namespace) -> Dictionary:
+    return Dictionary.of(**_word_lists(spark, options))
+
+
+def _follow(job: streaming.StreamJob, table: str, options: Namespace) -> None:
+    _run_stream(job, streaming.stream_table(job.spark, options.folder, table, options.max_batch_bytes), options)
+
+
+def _run_stream(job: streaming.StreamJob, stream: DataFrame, options: Namespace) -> None:
+    if options.every:
+        job.start(stream, processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up(stream)
 
 
 def _print_ranking(words: DataFrame) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -10,35 +11,45 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Layout:
-    """How one line is written, and the pattern and groups that read it back."""
+    """A line is the word and its count, in either order, with a separator and perhaps brackets."""
 
-    template: str
-    pattern: str
-    word_group: int
-    count_group: int
+    separator: str
+    count_first: bool = False
+    opening: str = ""
+    closing: str = ""
+
+    def format(self, word: Column, cnt: Column) -> Column:
+        first, second = (cnt, word) if self.count_first else (word, cnt)
+        return F.concat(F.lit(self.opening), first, F.lit(self.separator), second, F.lit(self.closing))
+
+    def parse(self, line: Column) -> Column:
+        """`word` and `cnt` as a struct. Words may hold the separator, so the one next to the count splits."""
+        fields = ("([0-9]+)", "(.*?)") if self.count_first else ("(.*)", "([0-9]+)")
+        body = re.escape(self.opening) + re.escape(self.separator).join(fields) + re.escape(self.closing)
+        first, second = (F.regexp_extract(line, rf"(?s)\A{body}\r?\z", group) for group in (1, 2))
+        word, digits = (second, first) if self.count_first else (first, second)
+        return F.struct(word.alias("word"), digits.try_cast("bigint").alias("cnt"))
 
 
-# Words may hold the separator, so the patterns split at the one next to the count.
 LAYOUTS = {
-    "tuple": Layout("(%1$s,%2$s)", r"\((.+),([0-9]+)\)", word_group=1, count_group=2),
-    "tsv": Layout("%2$s\t%1$s", r"([0-9]+)\t(.+)", word_group=2, count_group=1),
-    "colon": Layout("%1$s:%2$s", r"(.+):([0-9]+)", word_group=1, count_group=2),
+    "tuple": Layout(",", opening="(", closing=")"),
+    "tsv": Layout("\t", count_first=True),
+    "colon": Layout(":"),
 }
 
 
-def format_line(layout: str, word: Column | str = "word", cnt: Column | str = "cnt") -> Column:
-    """A word and its count as one line of the layout."""
+def format_line(layout: str) -> Column:
+    """`word` and `cnt` as one line of the named layout."""
     if layout not in LAYOUTS:
         raise ValueError(f"unknown layout {layout!r}; choose one of {', '.join(LAYOUTS)}")
-    return F.format_string(LAYOUTS[layout].template, word, cnt)
-
-
-def parse_line(layout: Column, line: Column) -> tuple[Column, Column]:
-    """The word and count of a line, ignoring one trailing CR. A malformed line has a null count."""
-    body = F.regexp_replace(line, r"\r\z", "")
-    words, counts = [], []
-    for name, spec in LAYOUTS.items():
-        whole_line = rf"(?s)\A{spec.pattern}\z"
-        words.append(F.when(layout == name, F.regexp_extract(body, whole_line, spec.word_group)))
-        counts.append(F.when(layout == name, F.regexp_extract(body, whole_line, spec.count_group)))
-    return F.coalesce(*words), F.coalesce(*counts).try_cast("bigint")
+    return LAYOUTS[layout].format(F.col("word"), F.col("cnt").cast("string"))
+
+
+def parse_line(layout: Column, line: Column) -> Column:
+    """The two columns `word` and `cnt` of a line, ignoring one trailing CR.
+
+    A malformed line has a null count or an empty word. As a generator, the parsing runs once per
+    line however many filters use its result.
+    """
+    parsed = F.coalesce(*(F.when(layout == name, each.parse(line)) for name, each in LAYOUTS.items()))
+    return F.inline(F.array(parsed))

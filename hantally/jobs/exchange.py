@@ -57,7 +57,7 @@ def export_listings(counts: DataFrame, output: str, overwrite: bool = False) ->
     counts = checkpoint(counts)
     spans_lines = F.col("word").rlike("[\r\n]")
     counts.where(spans_lines).write.parquet(f"{folder}/unwritable")
-    ranking = write_listings(counts.where(~spans_lines), {layout: f"{folder}/{layout}" for layout in ("tuple", "colon")})
+    ranking = write_listings(counts.where(~spans_lines), {"tuple": f"{folder}/tuple", "colon": f"{folder}/colon"})
     write_single_listing(ranking, f"{folder}/tsv")
     versions.publish(folder)
     return folder

@@ -113,7 +113,8 @@ class FileCounts:
     TABLES = {
         "totals": StoredTable("word string, cnt bigint", lambda rows: merge_counts(rows).where("cnt != 0")),
         "per_file": StoredTable(
-            "file_path string, word string, cnt bigint", lambda rows: merge_counts(rows, by=["file_path"]).where("cnt != 0")
+            "file_path string, word string, cnt bigint",
+            lambda rows: merge_counts(rows, by=["file_path"]).where("cnt != 0"),
         ),
         "revisions": StoredTable(
             "file_path string, revision struct<changed_at: timestamp_ntz, change_id: bigint>",

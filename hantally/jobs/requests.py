@@ -10,7 +10,9 @@ from hantally.sources.storage import require_absent
 from hantally.sources.tables import save_table
 
 
-def serve_requests(requests: DataFrame, texts: DataFrame, output: str, dictionary: Dictionary = Dictionary()) -> DataFrame:
+def serve_requests(
+    requests: DataFrame, texts: DataFrame, output: str, dictionary: Dictionary = Dictionary()
+) -> DataFrame:
     """Write the answers to `<output>/answers`, and the rejected requests with reasons to `<output>/rejected`."""
     require_absent(requests.sparkSession, output)
     screened = screen_requests(requests, texts)

@@ -47,8 +47,8 @@ def count_and_rank(
     goes on from those counts and does not read the text.
     """
     storage.require_absent(spark, ranked_folder)
-    stored = _unranked_counts(spark, text_path, counts_folder) or count_stage(spark, text_path, counts_folder, dictionary)
-    rank_stage(spark, stored, ranked_folder)
+    stored = _unranked_counts(spark, text_path, counts_folder)
+    rank_stage(spark, stored or count_stage(spark, text_path, counts_folder, dictionary), ranked_folder)
 
 
 def recount_top_words(

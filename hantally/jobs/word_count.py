@@ -14,6 +14,7 @@ from hantally.operators.ranking import check_not_negative, top_n
 from hantally.sources.listings import read_listing, write_listings
 from hantally.sources.storage import require_absent
 from hantally.sources.tables import save_table
+from hantally.sources.text import DEFAULT_PRESET, read_lines, resolve_input
 
 
 def save_ranking(
@@ -29,6 +30,19 @@ def save_ranking(
     return write_listings(counts, {layout: f"{output}/{layout}" for layout in ("tuple", "colon")}, ascending)
 
 
+def rank_text_files(
+    spark: SparkSession,
+    output: str,
+    dictionary: Dictionary = Dictionary(),
+    path: str | None = None,
+    preset: str = DEFAULT_PRESET,
+    base: str | None = None,
+) -> DataFrame:
+    """Save the ranking of the text at `path`, or else of `<base>/<preset>.txt`, and return it as it was saved."""
+    save_ranking(read_lines(spark, resolve_input(path, preset, base)), output, dictionary)
+    return read_ranking(spark, output)
+
+
 def read_ranking(spark: SparkSession, output: str) -> DataFrame:
     """`word`, `cnt` and `rank_no` of a ranking that `save_ranking` wrote."""
     return read_listing(spark, f"{output}/tuple", "tuple").selectExpr("word", "cnt", "line_no AS rank_no")

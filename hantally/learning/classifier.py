@@ -31,7 +31,9 @@ class TopicClassifier:
     priors: DataFrame
 
     @classmethod
-    def train(cls, lines: DataFrame, labels: DataFrame, dictionary: Dictionary, smoothing: float = 8.0) -> TopicClassifier:
+    def train(
+        cls, lines: DataFrame, labels: DataFrame, dictionary: Dictionary, smoothing: float = 8.0
+    ) -> TopicClassifier:
         """Learn from the `topic` in `labels`. Both tables have each `line_id` once.
 
         Every word gets `smoothing` made-up occurrences, shared among the topics by their size.

@@ -50,18 +50,16 @@ def learn_vectors(contexts: DataFrame, dimensions: int = 48, n_contexts: int = 5
         raise ValueError("dimensions and n_contexts must be positive")
     contexts = checkpoint(contexts)
     words = contexts.where("context IS NULL").select("word", "cnt")
-    landmarks = Lookup.measure(top_n(words, n_contexts).selectExpr("word AS context", "rank_no - 1 AS col", "cnt AS base"))
-    landmark_share = F.col("base") / grand_total(landmarks.table, "base")
+    commonest = top_n(words, n_contexts)
+    landmarks = Lookup.measure(commonest.selectExpr("word AS context", "rank_no - 1 AS col", "cnt AS base"))
+    share = (F.col("base") / grand_total(landmarks.table, "base")).alias("share")
+    information = "transform(cells, cell -> struct(cell.col AS col, ln(cell.cnt / total / cell.share) AS value))"
     profiles = checkpoint(
         landmarks.join(contexts, ["context"])
         .groupBy("word")
-        .agg(F.sum("cnt").alias("total"), F.collect_list(F.struct("col", "cnt", landmark_share.alias("share"))).alias("cells"))
+        .agg(F.sum("cnt").alias("total"), F.collect_list(F.struct("col", "cnt", share)).alias("cells"))
         .join(words.where(F.col("cnt") >= min_count), "word")
-        .selectExpr(
-            "word",
-            "cnt",
-            "filter(transform(cells, c -> struct(c.col AS col, ln(c.cnt / total / c.share) AS value)), c -> c.value > 0) AS cells",
-        )
+        .selectExpr("word", "cnt", f"filter({information}, cell -> cell.value > 0) AS cells")
         .where("size(cells) > 0")
     )
     axes = _leading_axes(profiles.selectExpr("word AS row", "inline(cells)"), n_contexts, dimensions)
@@ -97,7 +95,9 @@ def nearest_neighbours(vectors: DataFrame, one_in: int = 10_000, limit: int = 10
             for start in range(0, len(words), _WORDS_PER_STEP):
                 cosines = np.round(matrix[start : start + _WORDS_PER_STEP] @ others, 9)
                 row, col = np.nonzero(cosines >= np.partition(cosines, last)[:, last, None])
-                yield pd.DataFrame({"word": words[start + row], "neighbour": neighbours[col], "cosine": cosines[row, col]})
+                yield pd.DataFrame(
+                    {"word": words[start + row], "neighbour": neighbours[col], "cosine": cosines[row, col]}
+                )
 
     best = vectors.select("word", "vector").mapInPandas(best_of_batch, "word string, neighbour string, cosine double")
     ranked = first_rows(best.where("word != neighbour"), [F.desc("cosine"), "neighbour"], limit, by=["word"])

@@ -82,7 +82,8 @@ def keywords(counts: DataFrame, min_count: int = 5, min_keyness: float = SIGNIFI
     overused = exact_product(F.col("cnt"), F.col("rest_total")) > exact_product(F.col("rest_cnt"), F.col("own_total"))
     return (
         rows.withColumn("total", grand_total(counts))
-        .selectExpr("*", "word_total - cnt AS rest_cnt", "total - own_total AS rest_total", "word_total / total AS rate")
+        .selectExpr("*", "word_total - cnt AS rest_cnt", "total - own_total AS rest_total")
+        .selectExpr("*", "word_total / total AS rate")
         .where(overused)
         .selectExpr("corpus", "word", "cnt", "rest_cnt", f"{keyness} AS keyness")
         .where(F.col("keyness") >= min_keyness)

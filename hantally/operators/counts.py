@@ -57,7 +57,7 @@ def summarize(counts: DataFrame, length: int = 0) -> DataFrame:
     """One row: `token_total` of all words, and `vocabulary_size` of those with the given length."""
     check_not_negative(length=length)
     kept = F.length("word") == length if length else F.lit(True)
-    return counts.agg(F.coalesce(F.sum("cnt"), F.lit(0)).alias("token_total"), F.count_if(kept).alias("vocabulary_size"))
+    return counts.agg(F.expr("coalesce(sum(cnt), 0) AS token_total"), F.count_if(kept).alias("vocabulary_size"))
 
 
 def sum_if(condition: Column, value: Column | str = "cnt") -> Column:

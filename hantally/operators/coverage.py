@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hantally.functions.text import normalize
+from hantally.functions.text import is_han_word, normalize
 from hantally.operators.counts import count_words
 from hantally.operators.cursors import decode, is_digit, is_han, is_numeral, open_cursors, peek
 from hantally.operators.dictionary import LEXICON, STOP_WORDS, UNIT_WORDS, Dictionary
@@ -101,6 +101,34 @@ def count_stopped(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
     )
 
 
+def count_missed(lines: DataFrame, labels: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """The Han words that annotators cut out (`cnt` times) but that were no token there (`missed_cnt` times).
+
+    `labels` has each `line_id` once, with the positions of its `word_ends` in the raw text.
+    """
+    # U+0130 is the one character that lower-casing makes longer, which would shift the positions.
+    segmented = checkpoint(
+        distinct_lines(lines)
+        .join(labels.where("word_ends IS NOT NULL"), "line_id")
+        .selectExpr("line_id", "replace(text, 'İ', '_') AS text", "word_ends")
+    )
+    hand_words = (
+        segmented.withColumn("characters", F.split("text", ""))
+        .withColumn("cuts", F.sort_array(F.array_distinct(F.filter("word_ends", lambda cut: cut > 0))))
+        .selectExpr("*", "posexplode(cuts) AS (index, cut)")
+        .selectExpr("*", "coalesce(get(cuts, index - 1), 0) + 1 AS start_pos")
+        .selectExpr("line_id", "start_pos", "array_join(slice(characters, start_pos, cut - start_pos + 1), '') AS word")
+        .where(is_han_word("word") & (F.length("word") > 1))
+    )
+    found = tokenize(segmented, dictionary, keep=["line_id"], positions=True, shortest=2)
+    return (
+        hand_words.join(found.withColumn("is_found", F.lit(True)), ["line_id", "start_pos", "word"], "left")
+        .groupBy("word")
+        .agg(F.count("*").alias("cnt"), F.expr("count_if(is_found IS NULL) AS missed_cnt"))
+        .where("missed_cnt > 0")
+    )
+
+
 def _sieve_characters(lines: DataFrame, dictionary: Dictionary, keep: Sequence[str] = ()) -> DataFrame:
     """A cursor for every Han character at each `_depth` that it falls through to, in one pass."""
     rows = open_cursors(lines, normalize("text"), dictionary.longest_entry, keep).where(is_han(peek()))

@@ -53,7 +53,7 @@ def is_between(character: str, first: str, last: str) -> str:
 
 
 def is_one_of(character: str, choices: str) -> str:
-    # Spark searches a set of byte strings by comparing, but a set of numbers by hashing. No two characters share a hash.
+    # A set of numbers is searched much faster than a set of byte strings, and no two characters share a hash.
     hashes = ", ".join(f"hash({_literal(choice)})" for choice in choices)
     return f"(hash({character}) IN ({hashes}))"
 

@@ -23,6 +23,7 @@ DICTIONARY_NAMES = (LEXICON, UNIT_WORDS, STOP_WORDS)
 IS_MATCHABLE = f"({LEXICON} OR {UNIT_WORDS})"
 
 _PERIOD = ("valid_from", "valid_to")
+_SPLITS = 8
 
 
 @dataclass(frozen=True)
@@ -116,7 +117,11 @@ def _choose_pairs(entries: DataFrame, period: Sequence[str]) -> DataFrame:
 
     To find the entry itself one pair is enough, its `anchor`: the first pair if that is its own,
     otherwise the pair that the fewest entries share.
+
+    These choices only affect speed, so they are made among the entries of a few input splits at a
+    time. That bounds the group of a pair that much of a very large lexicon has.
     """
+    same_pair = "OVER (PARTITION BY pair, batch)"
     always_applies = " AND ".join([LEXICON, *(f"{bound} IS NULL" for bound in period)])
     shortest = f"min(if({always_applies}, struct(length(entry) AS size, entry, offset), NULL))"
     holds_shortest = f"""
@@ -125,8 +130,8 @@ def _choose_pairs(entries: DataFrame, period: Sequence[str]) -> DataFrame:
     """
     return (
         entries.selectExpr("*", "explode(sequence(0, greatest(length(entry) - 2, 0))) AS offset")
-        .selectExpr("*", "substring(entry, offset + 1, 2) AS pair")
-        .selectExpr("*", f"{shortest} OVER (PARTITION BY pair) AS shortest", "count(*) OVER (PARTITION BY pair) AS uses")
+        .selectExpr("*", "substring(entry, offset + 1, 2) AS pair", f"spark_partition_id() div {_SPLITS} AS batch")
+        .selectExpr("*", f"{shortest} {same_pair} AS shortest", f"count(*) {same_pair} AS uses")
         .selectExpr("*", f"if({holds_shortest}, NULL, offset) AS own_offset")
         .groupBy("entry", *period)
         .agg(

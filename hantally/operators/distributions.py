@@ -44,7 +44,8 @@ def coverage_curve(counts: DataFrame) -> DataFrame:
     return (
         running_totals(counts, count_order(), n_words=F.lit(1), covered_cnt=F.col("cnt"))
         .withColumn("total", grand_total(counts))
-        .selectExpr("*", "int((covered_cnt - cnt) * 100 div total) + 1 AS low", "int(covered_cnt * 100 div total) AS high")
+        .selectExpr("*", "int((covered_cnt - cnt) * 100 div total) + 1 AS low")
+        .selectExpr("*", "int(covered_cnt * 100 div total) AS high")
         .where("low <= high")
         .selectExpr("explode(sequence(low, high)) AS pct", "n_words", "covered_cnt", "word AS last_word")
     )

@@ -49,7 +49,8 @@ def screen_edits(edits: DataFrame) -> tuple[DataFrame, DataFrame]:
 def initial_states(word_lists: Mapping[str, DataFrame]) -> DataFrame:
     """The state of every word before any edit."""
     words = stack_word_lists(word_lists).where("word != ''")
-    return words.selectExpr("*", "cast(NULL AS timestamp_ntz) AS edited_at", "bigint(NULL) AS edit_id", "true AS present")
+    unedited = "cast(NULL AS timestamp_ntz) AS edited_at", "bigint(NULL) AS edit_id"
+    return words.selectExpr("*", *unedited, "true AS present")
 
 
 def latest_states(states: DataFrame) -> DataFrame:

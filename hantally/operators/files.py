@@ -61,7 +61,7 @@ def split_by_encoding(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     has a null encoding and is read as damaged UTF-8.
     """
     raw = F.col("file_bytes")
-    utf8 = files.where(is_utf8(raw)).select("file_path", F.lit("utf-8").alias("encoding"), raw.cast("string").alias("text"))
+    utf8 = files.where(is_utf8(raw)).selectExpr("file_path", "'utf-8' AS encoding", "string(file_bytes) AS text")
     others = (
         files.where(~is_utf8(raw))
         .withColumn("legacy", decode_gb18030(raw))

@@ -113,9 +113,8 @@ def _count_neighbours(lines: DataFrame, grams: Lookup, longest: int) -> DataFram
     widest = f"least({longest}, int(length(run) div {HAN_BYTES}) - offset)"
     places = _offsets(lines, 2).selectExpr("*", f"explode(sequence(2, {widest})) AS width")
     before = F.when(offset > 0, han_slice("run", offset - 1, 1)).otherwise("")
-    found = places.select(
-        han_slice("run", offset, width).alias("gram"), F.array(before, han_slice("run", offset + width, 1)).alias("sides")
-    )
+    after = han_slice("run", offset + width, 1)
+    found = places.select(han_slice("run", offset, width).alias("gram"), F.array(before, after).alias("sides"))
     return (
         grams.join(found, ["gram"], "left_semi")
         .selectExpr("gram", "posexplode(sides) AS (side, neighbour)")

@@ -89,7 +89,8 @@ def _index(dictionary: Dictionary, entries: str, pairs: str, behind: int = 0) ->
     return dictionary.words.view(
         lambda words: words.where(f"{IS_MATCHABLE} AND {entries}")
         .selectExpr("*", f"{cursors.encode('entry')} AS _encoded", f"{pairs} AS _pair")
-        .selectExpr("*", f"xxhash64({cursors.part_of('_encoded', '_pair', 2)}) AS _key", f"-_pair - {behind} AS _offset")
+        .selectExpr("*", f"xxhash64({cursors.part_of('_encoded', '_pair', 2)}) AS _key")
+        .selectExpr("*", f"-_pair - {behind} AS _offset")
     )
 
 

@@ -20,9 +20,8 @@ LINES_PER_BLOCK = 1 << 16
 
 def parse_listings(listings: DataFrame) -> DataFrame:
     """Add `word`, `cnt` and `is_valid`. Those runs counted in 32 bits, so a larger count is malformed."""
-    word, cnt = parse_line(F.col("layout"), F.col("line_text"))
-    parsed = listings.withColumns({"word": word, "cnt": cnt})
-    return parsed.selectExpr("*", f"coalesce(cnt <= {MAX_INT32}, false) AS is_valid")
+    parsed = listings.select("*", parse_line(F.col("layout"), F.col("line_text")))
+    return parsed.selectExpr("*", f"coalesce(word != '' AND cnt <= {MAX_INT32}, false) AS is_valid")
 
 
 def run_counts(listings: DataFrame) -> DataFrame:
@@ -34,7 +33,9 @@ def audit_runs(listings: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> D
     """Per run: its lines, malformed lines, distinct and repeated words, token total and sort order."""
     parsed = checkpoint(parse_listings(listings).drop("layout", "line_text"))
     valid = parsed.where("is_valid")
-    lines = parsed.groupBy("run_id").agg(F.count("*").alias("n_lines"), F.expr("count_if(NOT is_valid) AS malformed_lines"))
+    lines = parsed.groupBy("run_id").agg(
+        F.count("*").alias("n_lines"), F.expr("count_if(NOT is_valid) AS malformed_lines")
+    )
     words = (
         valid.groupBy("run_id", "word")
         .agg(F.sum("cnt").alias("cnt"), F.count("*").alias("listed"))
@@ -57,7 +58,8 @@ def compare_runs(listings: DataFrame) -> DataFrame:
     counts = checkpoint(run_counts(listings))
     histogram = counts.groupBy("run_id", "cnt").agg(F.count("*").alias("n_words"))
     ranks = running_totals(histogram, [F.desc("cnt")], by=["run_id"], reached=F.col("n_words"))
-    ranked = Lookup.measure(ranks.selectExpr("run_id", "cnt", "reached - n_words + 1 AS rank")).join(counts, ["run_id", "cnt"])
+    rank_of_count = Lookup.measure(ranks.selectExpr("run_id", "cnt", "reached - n_words + 1 AS rank"))
+    ranked = rank_of_count.join(counts, ["run_id", "cnt"])
 
     runs = number_rows(listings.select("run_id").distinct(), ["run_id"])
     pairs = runs.selectExpr("run_id AS later", "rank_no").join(

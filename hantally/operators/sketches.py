@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from hantally.operators.joins import grand_total, shuffle_width
 from hantally.operators.timelines import WEEK_DAYS
+from hantally.session import default_settings
 from hantally.sources.storage import checkpoint
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 HLL_PRECISION = 14
+# A task that meets more groups than this sorts its tokens instead. Spark's default is 128; 4096 sketches take 64 MB.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 
 # Each count-min row is too high by less than e / width of all tokens, 1 in 48,000, with
 # probability 1 - 1/e or more; the estimate is the best of the rows.
@@ -22,13 +25,14 @@ COUNT_MIN_DEPTH = 5
 
 
 def vocabulary_sketches(tokens: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, the exact `token_total` and a mergeable HyperLogLog `sketch` of its words."""
-    return tokens.groupBy(*by).agg(F.count("*").alias("token_total"), F.hll_sketch_agg("word", HLL_PRECISION).alias("sketch"))
+    """Compute, per group, the exact `token_total` and a mergeable HyperLogLog `sketch` of its words."""
+    sketch = F.hll_sketch_agg("word", HLL_PRECISION).alias("sketch")
+    with default_settings(tokens.sparkSession, _SKETCHES_IN_MEMORY):
+        return checkpoint(tokens.groupBy(*by).agg(F.count("*").alias("token_total"), sketch))
 
 
 def estimate_vocabularies(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
     """Token total and estimated vocabulary size of each sketch, and an `is_total` row for their union."""
-    sketches = checkpoint(sketches)
     groups = sketches.groupBy(*by).agg(*_merged_measures()).select(F.lit(False).alias("is_total"), "*")
     overall = sketches.agg(*_merged_measures()).withColumn("is_total", F.lit(True))
     return groups.unionByName(overall, allowMissingColumns=True)
@@ -50,7 +54,7 @@ def heavy_hitters(tokens: DataFrame, one_in: int = 1000) -> DataFrame:
 
     The sketch tracks 20 × `one_in` words. Its estimates are never too low, and too high by less
     than a seventh of the threshold. Sketches are merged in two levels, so that no task receives
-    one from every input partition.
+    one from every input partition. Without tokens there is no sketch to merge, and no row.
     """
     tracked = 20 * one_in
     fan_in = math.isqrt(shuffle_width(tokens)) * 8
@@ -58,15 +62,16 @@ def heavy_hitters(tokens: DataFrame, one_in: int = 1000) -> DataFrame:
         tokens.withColumn("branch", F.spark_partition_id() % fan_in)
         .groupBy("branch")
         .agg(F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.count("*").alias("n_tokens"))
+        .groupBy(F.expr("n_tokens > 0 AS has_tokens"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n_tokens").alias("token_total"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (word, cnt_estimate)", "token_total")
         .where(f"cnt_estimate * {one_in} >= token_total")
     )
 
 
-def count_min_sketch(counts: DataFrame) -> DataFrame:
-    """A count-min sketch of a frequency table, as rows of `depth`, `cell` and `cnt`."""
-    return counts.select(_cells(), "cnt").groupBy("depth", "cell").agg(F.sum("cnt").alias("cnt"))
+def count_min_sketch(tokens: DataFrame) -> DataFrame:
+    """A count-min sketch of the tokens, as rows of `depth`, `cell` and `cnt`. Sketches merge by adding up."""
+    return tokens.select(_cells()).groupBy("depth", "cell").agg(F.count("*").alias("cnt"))
 
 
 def look_up_counts(sketch: DataFrame, words: DataFrame) -> DataFrame:

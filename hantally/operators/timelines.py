@@ -14,7 +14,7 @@ from hantally.operators.counts import count_words
 from hantally.operators.dictionary import Dictionary
 from hantally.operators.joins import Lookup
 from hantally.operators.lines import dated_lines
-from hantally.operators.ranking import first_rows
+from hantally.operators.ranking import count_order, first_rows
 from hantally.operators.tokens import tokenize
 from hantally.sources.storage import checkpoint
 
@@ -53,6 +53,28 @@ def trending(daily: DataFrame, limit: int = 50, min_count: int = 5, min_lift: in
     return ranked.select("pub_day", "rank_no", "word", "cnt", "prior_cnt", "lift")
 
 
+def turnover(daily: DataFrame, limit: int = 50) -> DataFrame:
+    """The words that enter or leave each day's top list, against the previous day that has one.
+
+    A word that enters has no `rank_before`, and one that leaves has no `rank_after`.
+    """
+    lists = checkpoint(first_rows(daily, count_order(), limit, by=["pub_day"]).withColumnRenamed("pub_day", "day"))
+    return (
+        lists.select("day")
+        .distinct()
+        .selectExpr("day AS pub_day", "lag(day) OVER (ORDER BY day) AS previous_day")
+        .where("previous_day IS NOT NULL")
+        .selectExpr("*", "explode(array(previous_day, pub_day)) AS day")
+        .join(lists, "day")
+        .groupBy("pub_day", "previous_day", "word")
+        .agg(
+            F.expr("max(if(day = previous_day, rank_no, NULL)) AS rank_before"),
+            F.expr("max(if(day = pub_day, rank_no, NULL)) AS rank_after"),
+        )
+        .where("rank_before IS NULL OR rank_after IS NULL")
+    )
+
+
 def watch_timeline(lines: DataFrame, dictionary: Dictionary, watched: Lookup) -> DataFrame:
     """For each watched word and every day in the lines' range: count, rate and seven-day sum."""
     tokens = tokenize(dated_lines(lines), dictionary, keep=["pub_day"]).withColumnRenamed("word", "token")

@@ -88,7 +88,12 @@ def _split_by_patterns(texts: DataFrame, carried: Sequence[str], positions: bool
 
 
 def _split_with_entries(
-    texts: DataFrame, dictionary: Dictionary, carried: Sequence[str], positions: bool, shortest: int, longest: int | None
+    texts: DataFrame,
+    dictionary: Dictionary,
+    carried: Sequence[str],
+    positions: bool,
+    shortest: int,
+    longest: int | None,
 ) -> DataFrame:
     """A row is a pattern token, a cursor that found a match, or a cursor whose character may stand alone."""
     found, arrays = _find_patterns(texts, (NUMERAL_STRETCH,), positions)
@@ -121,7 +126,7 @@ def _find_patterns(
     if positions:
         # Only a pattern that found a token is run over the whole text again; empty tokens need no position.
         advances = (
-            F.when(F.expr(f"array_max({name}) > ''"), F.slice(each.advances("_text"), 1, F.size(name))).otherwise(F.col(name))
+            F.coalesce(F.when(F.array_max(name) > "", F.slice(each.advances("_text"), 1, F.size(name))), name)
             for name, each in patterns.items()
         )
         texts = texts.withColumn("_advances", F.array(*advances))

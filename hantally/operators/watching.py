@@ -51,7 +51,11 @@ def mention_bursts(lines: DataFrame, dictionary: Dictionary, watched: Lookup, ga
     return (
         watched.join(tokens, ["word"], "left_semi")
         .groupBy("word", slot)
-        .agg(F.min("published_at").alias("started_at"), F.max("published_at").alias("ended_at"), F.count("*").alias("cnt"))
+        .agg(
+            F.min("published_at").alias("started_at"),
+            F.max("published_at").alias("ended_at"),
+            F.count("*").alias("cnt"),
+        )
         .drop("slot")
     )
 

@@ -10,6 +10,7 @@ from hantally.plans.dictionaries import (
     dictionary_edit_impact,
     lexicon_coverage,
     lexicon_usage,
+    missed_hand_words,
     new_word_candidates,
 )
 from hantally.plans.estimates import (
@@ -61,6 +62,8 @@ from hantally.plans.statistics import (
     corpus_totals,
     cumulative_coverage,
     frequency_spectrum,
+    overall_totals,
+    top_list_turnover,
     trending_words,
     vocabulary_growth,
     watch_word_concordance,
@@ -129,12 +132,14 @@ __all__ = [
     "line_topic_classifier",
     "longest_match_counts",
     "merge_partial_counts",
+    "missed_hand_words",
     "mixed_encoding_word_counts",
     "nested_count_violations",
     "new_word_candidates",
     "normalize_lines",
     "number_tokens",
     "numeral_tokens",
+    "overall_totals",
     "parse_saved_listings",
     "rarest_words_first",
     "reestimated_word_counts",
@@ -147,6 +152,7 @@ __all__ = [
     "stop_word_removals",
     "table_column_word_counts",
     "tokenize_lines",
+    "top_list_turnover",
     "top_words_by_length",
     "top_words_of_length",
     "top_words_per_corpus",

@@ -47,3 +47,9 @@ def new_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Han strings that behave like words but are missing from the lexicon."""
     data = DataFolder(spark, data_dir)
     return grams.propose_words(data.lines(), data.table(LEXICON))
+
+
+def missed_hand_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that annotators see in the text but the tokenizer does not count, to extend the lexicon."""
+    data = DataFolder(spark, data_dir)
+    return coverage.count_missed(data.table("corpus_lines"), data.table("line_labels"), data.dictionary())

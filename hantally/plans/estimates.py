@@ -26,8 +26,8 @@ def approx_rolling_vocabulary(spark: SparkSession, data_dir: str, output: str |
     """The estimated vocabulary of every seven-day stretch; saves one sketch per day and answers from those."""
     data = DataFolder(spark, data_dir)
     tokens = tokenize(dated_lines(data.lines()), data.dictionary(), keep=["pub_day"])
-    daily = save_table(sketches.vocabulary_sketches(tokens, ["pub_day"]), output or work_folder(spark, "daily-sketches"))
-    return sketches.estimate_weekly_vocabularies(daily)
+    daily = sketches.vocabulary_sketches(tokens, ["pub_day"])
+    return sketches.estimate_weekly_vocabularies(save_table(daily, output or work_folder(spark, "daily-sketches")))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,8 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_watch_word_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The estimated counts of the watched words; saves a sketch of all words and answers from that."""
     data = DataFolder(spark, data_dir)
-    sketch = save_table(sketches.count_min_sketch(data.counts()), output or work_folder(spark, "count-sketch"))
+    tokens = tokenize(data.lines(), data.dictionary())
+    sketch = save_table(sketches.count_min_sketch(tokens), output or work_folder(spark, "count-sketch"))
     return sketches.look_up_counts(sketch, distinct_words(data.table("watch_words")))
 
 

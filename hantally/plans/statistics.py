@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hantally.operators import corpora, distributions, timelines
-from hantally.operators.counts import word_and_line_frequencies
+from hantally.operators.counts import summarize, word_and_line_frequencies
 from hantally.operators.lines import distinct_lines
 from hantally.operators.watching import concordance, watch_list
 from hantally.plans.inputs import DataFolder
 
 
+def overall_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two totals of a run over all lines: tokens read and distinct words found."""
+    return summarize(DataFolder(spark, data_dir).counts())
+
+
 def word_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary and the token total by script and word length."""
     return distributions.length_profile(DataFolder(spark, data_dir).counts())
@@ -64,6 +69,11 @@ def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.trending(DataFolder(spark, data_dir).daily_counts())
 
 
+def top_list_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that enter and leave the top 50 from day to day, to tell how soon a saved list goes stale."""
+    return timelines.turnover(DataFolder(spark, data_dir).daily_counts())
+
+
 def watch_word_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily frequency of each watched word, without gaps."""
     data = DataFolder(spark, data_dir)

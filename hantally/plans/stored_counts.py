@@ -33,8 +33,8 @@ def sequence_file_round_trip(spark: SparkSession, data_dir: str, output: str | N
 def export_count_listings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The lines of the merged counts' ranking, exported in the three text layouts."""
     folder = exchange.export_listings(_merged(spark, data_dir), output or work_folder(spark, "listings"))
-    listings = (read_listing_lines(spark, f"{folder}/{name}").select(F.lit(name).alias("layout"), "*") for name in LAYOUTS)
-    return reduce(DataFrame.unionByName, listings)
+    listings = (read_listing_lines(spark, f"{folder}/{name}").withColumn("layout", F.lit(name)) for name in LAYOUTS)
+    return reduce(DataFrame.unionByName, listings).select("layout", "line_no", "line_text")
 
 
 def parse_saved_listings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

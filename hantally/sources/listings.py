@@ -30,11 +30,13 @@ def write_listings(counts: DataFrame, folders: Mapping[str, str], ascending: boo
 def write_single_listing(counts: DataFrame, folder: str, layout: str = "tsv", ascending: bool = False) -> None:
     """Write the counts in rank order to exactly one file in a new folder.
 
-    One file has one writer, which sorts the vocabulary and spills as needed. Prefer
-    `write_listings` unless the reader cannot take several files.
+    Sorting and formatting run in parallel, but one file has one writer, which copies the finished
+    lines by their position. Prefer `write_listings` unless the reader cannot take several files.
     """
     require_absent(counts.sparkSession, folder)
-    counts.repartition(1).sortWithinPartitions(*count_order(ascending)).select(format_line(layout)).write.text(folder)
+    position = F.monotonically_increasing_id().alias("position")
+    lines = checkpoint(sort_counts(counts, ascending).select(position, format_line(layout)))
+    lines.coalesce(1).sortWithinPartitions("position").drop("position").write.text(folder)
 
 
 def read_listing_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +45,5 @@ def read_listing_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_listing(spark: SparkSession, folder: str, layout: str) -> DataFrame:
-    """`line_no`, `word` and `cnt` of a listing. The count of a malformed line is null."""
-    word, cnt = parse_line(F.lit(layout), F.col("line_text"))
-    return read_listing_lines(spark, folder).select("line_no", word.alias("word"), cnt.alias("cnt"))
+    """`line_no`, `word` and `cnt` of a listing. A malformed line has a null count or an empty word."""
+    return read_listing_lines(spark, folder).select("line_no", parse_line(F.lit(layout), F.col("line_text")))

@@ -34,6 +34,13 @@ def read_word_list(spark: SparkSession, path: str) -> DataFrame:
     return _scan(spark, path).select(decode_utf8(F.col("value")).alias("word"))
 
 
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """`file_path`, `modified_at` and raw `file_bytes` of every file that is not empty, up to 2 GB each."""
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    modified_at = "cast(modificationTime AS timestamp_ntz) AS modified_at"
+    return files.selectExpr("path AS file_path", modified_at, "content AS file_bytes")
+
+
 def read_numbered_lines(spark: SparkSession, path: str, per_file: bool = True) -> DataFrame:
     """`file_path`, `line_no` and `text` of every line, blank ones included.
 

@@ -123,7 +123,8 @@ class PartialCountTotals(StreamJob):
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         good, bad = screen_counts(batch)
-        return {"totals": good.selectExpr("word", "cnt", "1L AS n_rows", "batch_id AS last_batch_id"), "quarantine": bad}
+        totals = good.selectExpr("word", "cnt", "1L AS n_rows", "batch_id AS last_batch_id")
+        return {"totals": totals, "quarantine": bad}
 
 
 class LiveDictionaryCounts(StreamJob):

@@ -21,19 +21,19 @@ _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateSto
 _SOURCE = "stream"
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_batch_size: str | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, read with the declared schema of the named table."""
-    return _watch(spark, max_batch_size).schema(SCHEMAS[name]).parquet(folder)
+    return _watch(spark, max_batch_bytes).schema(SCHEMAS[name]).parquet(folder)
 
 
-def stream_text_files(spark: SparkSession, folder: str, max_batch_size: str | None = None) -> DataFrame:
+def stream_text_files(spark: SparkSession, folder: str, max_batch_bytes: int | None = None) -> DataFrame:
     """The `text` of every line of the UTF-8 files that land in a folder."""
-    return _watch(spark, max_batch_size).text(folder).select(decode_utf8(F.col("value")).alias("text"))
+    return _watch(spark, max_batch_bytes).text(folder).select(decode_utf8(F.col("value")).alias("text"))
 
 
-def _watch(spark: SparkSession, max_batch_size: str | None) -> DataStreamReader:
+def _watch(spark: SparkSession, max_batch_bytes: int | None) -> DataStreamReader:
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
-    return reader.option("maxBytesPerTrigger", max_batch_size) if max_batch_size else reader
+    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
 
 
 class StreamJob(ABC):

@@ -26,7 +26,9 @@ class FirstSeenWords(StreamJob):
     """For each word, the earliest published line that holds it, ties to the lowest `line_id`."""
 
     TABLES = {
-        "register": StoredTable("word string, published_at timestamp_ntz, line_id bigint, corpus string", _earliest_sightings)
+        "register": StoredTable(
+            "word string, published_at timestamp_ntz, line_id bigint, corpus string", _earliest_sightings
+        )
     }
 
     def __init__(self, spark: SparkSession, root: str, dictionary: Dictionary = Dictionary()):

@@ -1,4 +1,4 @@
-"""A small data folder full of odd rows. All text, including the deliberately corrupted files, is made up for the tests."""
+"""A small data folder full of odd rows. All text, the deliberately corrupted files too, is made up for the tests."""
 
 import random
 from datetime import datetime, timedelta
@@ -59,9 +59,22 @@ def build_tables():
     }
     texts = [*ODD_TEXTS, "The Über-Straße, the END.", "The Über-Straße, the END.", sentence()]
     tables["documents"] = [(n, text, ["en", None, "EN"][n % 3], "web", 0) for n, text in enumerate(texts)]
+    tables["line_labels"] = _line_labels(rng)
     return tables
 
 
+def random_case(seed):
+    """Texts and word lists over so few characters that every kind of overlap occurs."""
+    rng = random.Random(seed)
+
+    def strings(count, longest, alphabet):
+        return ["".join(rng.choices(alphabet, k=rng.randint(1, longest))) for _ in range(count)]
+
+    texts = strings(300, 200, "甲乙丙丁戊甲乙丙一十〇aＡé12.,-+ \n📈İ")
+    lexicon = [word for word in strings(90, 5, "甲乙丙丁戊一十〇a1") if word not in "丙丁戊"]
+    return texts, lexicon, strings(12, 2, "甲丙丁十a"), strings(5, 2, "甲乙一a1")
+
+
 def write_folder(folder, tables):
     """Write a data folder. Tables that are not given are empty."""
     for name, schema in SCHEMAS.items():
@@ -83,6 +96,12 @@ def _corpus_lines(rng, sentence):
     return rows + rng.sample(rows, 15) + [rows[5]] * 40
 
 
+def _line_labels(rng):
+    """Cuts at random places, some repeated, out of order or beyond the text. No line has a topic."""
+    rows = [(line_id, None, rng.choices(range(25), k=10)) for line_id in range(0, 340, 2)]
+    return [*rows, (1, None, None), (3, None, []), (5, None, [None, 2])]
+
+
 def _text_files(sentence):
     contents = [
         None,

@@ -48,10 +48,10 @@ def dictionary_of(spark, lexicon=(), unit_words=(), stop_words=()):
     return Dictionary.of(*(words_of(spark, words) for words in (lexicon, unit_words, stop_words)))
 
 
-def plan_of(rows):
+def plan_of(rows, mode="simple"):
     """The physical plan, before adaptive execution changes it."""
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
+        rows.explain(mode)
     return printed.getvalue()
 
 

@@ -61,6 +61,16 @@ class Splitter:
     def tokens(self, text):
         return [(start, word) for start, word in self.all_tokens(text) if word not in self.stop_words]
 
+    def longest_matches(self, text):
+        """The words of a walk from the left that always takes the longest token."""
+        text, position = normalize(text), 1
+        longest = dict(self.all_tokens(text))
+        while position <= len(text):
+            word = longest.get(position) or (text[position - 1] if is_han(text[position - 1]) else "")
+            position += len(word) or 1
+            if word and word not in self.stop_words:
+                yield word
+
     def count(self, texts):
         return Counter(word for text in texts for _, word in self.tokens(text))
 

@@ -5,7 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 from tests.compare import read_rows
-from tests.naive import HAN, Splitter, is_han, normalize, usable
+from tests.naive import HAN, Splitter, normalize, usable
 
 BOM = b"\xef\xbb\xbf"
 
@@ -58,15 +58,8 @@ def mixed_encoding_word_counts(folder):
 
 
 def longest_match_counts(folder):
-    splitter, counts = splitter_of(folder), Counter()
-    for text in map(normalize, texts_of(folder)):
-        longest = dict(splitter.all_tokens(text))
-        position = 1
-        while position <= len(text):
-            word = longest.get(position) or (text[position - 1] if is_han(text[position - 1]) else "")
-            counts[word] += 1
-            position += len(word) or 1
-    return [(word, cnt) for word, cnt in counts.items() if word and word not in splitter.stop_words]
+    splitter = splitter_of(folder)
+    return Counter(word for text in texts_of(folder) for word in splitter.longest_matches(text)).items()
 
 
 def word_families(folder):
@@ -135,7 +128,8 @@ def reestimated_word_counts(folder):
             for start, end in reversed(arcs[run]):
                 after[start] = add_logs(after[start], after[end] + log_p[run[start:end]])
             for start, end in arcs[run]:
-                counts[run[start:end]] += weight * math.exp(before[start] + log_p[run[start:end]] + after[end] - after[0])
+                piece = run[start:end]
+                counts[piece] += weight * math.exp(before[start] + log_p[piece] + after[end] - after[0])
     return [(piece, cnt) for piece, cnt in counts.items() if cnt >= 0.01]
 
 

@@ -1,7 +1,12 @@
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
 from hantally.cli import main
+from hantally.sources.store import TableStore
+from hantally.streaming import DailyCounts, LiveDictionaryCounts, PartialCountTotals, WatchEpisodes
+from tests.compare import rows_of
 from tests.frames import listed_lines
 
 
@@ -57,3 +62,35 @@ def test_lines_are_loaded_and_counted_as_a_table(run, tmp_path):
 def test_a_report_is_saved(run, tmp_path, awkward_dir):
     assert run(f"report numeral_tokens --data {awkward_dir} --save @/numerals")[0] == 0
     assert "二〇二四" in pq.read_table(tmp_path / "numerals")["word"].to_pylist()
+
+
+def test_only_reports_that_write_files_take_an_output_folder(run, tmp_path, awkward_dir):
+    assert run(f"report merge_partial_counts --data {awkward_dir} --output @/merged")[0] == 0
+    assert sorted(path.name for path in (tmp_path / "merged").iterdir()) == ["counts", "quarantine"]
+    assert run(f"report numeral_tokens --data {awkward_dir} --output @/numerals")[0] == 1
+
+
+def test_files_in_a_legacy_encoding_are_flagged_and_counted(run, tmp_path):
+    (tmp_path / "texts" / "old.txt").write_text("上市公司", encoding="gbk")
+    assert run("audit-files --input @/texts --output @/audit")[0] == 0
+    assert pq.read_table(tmp_path / "audit/quarantine")["file_path"].to_pylist() == [f"file:{tmp_path}/texts/old.txt"]
+    assert run("count-mixed --input @/texts --lexicon @/words.txt --output @/mixed")[0] == 0
+    assert {"word": "公司", "cnt": 3, "legacy_cnt": 1} in pq.read_table(tmp_path / "mixed/counts").to_pylist()
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "job", "word"),
+    [
+        ("follow-lines --keep daily --lexicon @/words.txt", "corpus_lines", DailyCounts, "公司"),
+        ("follow-episodes --lexicon @/words.txt --watch-words @/words.txt", "corpus_lines", WatchEpisodes, "上市"),
+        ("follow-edits --lexicon @/words.txt --edits @/edits", "corpus_lines", LiveDictionaryCounts, "蓝鲸湾"),
+        ("follow-partials", "partial_counts", PartialCountTotals, "大"),
+    ],
+)
+def test_a_feed_is_followed(spark, run, tmp_path, awkward_dir, command, table, job, word):
+    (tmp_path / "feed").mkdir()
+    shutil.copy(f"{awkward_dir}/{table}.parquet", tmp_path / "feed")
+    shutil.copy(f"{awkward_dir}/dictionary_edits.parquet", tmp_path / "edits")
+    assert run(f"{command} --folder @/feed --state @/state --max-batch-bytes 1000000")[0] == 0
+    stored = TableStore(spark, f"{tmp_path}/state/tables", job.TABLES).read(next(iter(job.TABLES)))
+    assert (word,) in rows_of(stored.select("word"))

@@ -22,8 +22,8 @@ GROUPED = "source string, word string, cnt bigint"
 @pytest.fixture(scope="module")
 def skewed():
     """Counts with many ties, most of them from one source."""
-    rng = random.Random(1)
-    return [(rng.choice(["hot"] * 6 + ["a", "z", None]), f"w{number}", rng.choice([1, 1, 1, 2, 9])) for number in range(3000)]
+    rng, sources = random.Random(1), ["hot"] * 6 + ["a", "z", None]
+    return [(rng.choice(sources), f"w{number}", rng.choice([1, 1, 1, 2, 9])) for number in range(3000)]
 
 
 def test_ties_go_by_code_point_in_both_directions(spark):
@@ -61,7 +61,8 @@ def test_empty_input_has_zero_totals(spark):
 
 
 def test_running_totals_carry_a_hot_group_across_partitions(spark, as_if_large, skewed):
-    result = running_totals(frame(spark, skewed, GROUPED), count_order(), ["source"], place=F.lit(1), total=F.col("cnt"))
+    rows = frame(spark, skewed, GROUPED)
+    result = running_totals(rows, count_order(), ["source"], place=F.lit(1), total=F.col("cnt"))
     places, totals, expected = Counter(), Counter(), []
     for source, word, cnt in sorted(skewed, key=lambda row: (-row[2], row[1])):
         places[source] += 1
@@ -72,7 +73,8 @@ def test_running_totals_carry_a_hot_group_across_partitions(spark, as_if_large,
 
 
 def test_short_lists_are_cut_before_the_shuffle(spark, skewed):
-    assert "row_number(), 5, Partial" in plan_of(first_rows(frame(spark, skewed, GROUPED), count_order(), 5, ["source"]))
+    lists = first_rows(frame(spark, skewed, GROUPED), count_order(), 5, ["source"])
+    assert "row_number(), 5, Partial" in plan_of(lists)
 
 
 def test_group_totals_include_the_null_group(spark, as_if_large, skewed):

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import product
 
 import pytest
 
@@ -19,7 +20,8 @@ def lines():
     rng = random.Random(5)
     texts = [" ".join(str(int(10 ** rng.uniform(0, 6))) for _ in range(30)) for _ in range(6000)] + awkward.ODD_TEXTS
     days = [None, *(datetime(2024, 1, day) for day in (1, 2, 3, 7, 8, 20))]
-    rows = [(n, rng.choice(["hot", "hot", "cold", None]), rng.choice(days), days[1], text) for n, text in enumerate(texts)]
+    corpora = ["hot", "hot", "cold", None]
+    rows = [(n, rng.choice(corpora), rng.choice(days), days[1], text) for n, text in enumerate(texts)]
     return [*rows, *[rows[0]] * 300, (-1, "silent", datetime(2024, 1, 9), days[1], None)]
 
 
@@ -89,7 +91,7 @@ def test_count_quantiles(spark, folder, exact):
     for word, cnt in exact.items():
         by_length[len(word)].append(cnt)
     rows = rows_of(plans.approx_count_quantiles(spark, folder))
-    assert sorted(row[:2] for row in rows) == [(length, pct) for length in sorted(by_length) for pct in (50, 75, 90, 99)]
+    assert sorted(row[:2] for row in rows) == sorted(product(by_length, (50, 75, 90, 99)))
     for length, pct, size, estimate in rows:
         counts = by_length[length]
         assert size == len(counts) and estimate in counts
@@ -109,3 +111,9 @@ def test_sampled_top_words(spark, folder, bags, exact, configure):
     configure({"spark.sql.files.maxPartitionBytes": "50000"})
     assert rows_of(plans.sampled_top_words(spark, folder)) == rows
     assert rows_of(plans.sampled_top_words(spark, folder, seed=1)) != rows
+
+
+@pytest.mark.parametrize("name", [name for name in plans.__all__ if name.startswith(("approx_", "sampled_"))])
+def test_input_without_tokens(spark, tmp_path, name):
+    expected = [(True, None, 0, 0)] if name == "approx_vocabulary_size" else []
+    assert rows_of(getattr(plans, name)(spark, awkward.write_folder(tmp_path, {}))) == expected

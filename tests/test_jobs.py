@@ -61,6 +61,7 @@ class TestStages:
 
     def test_half_written_counts_are_not_used(self, spark, paths):
         text, counts, ranked = paths
+        # A made-up remnant of a run that stopped while writing.
         Path(counts, "v00000001").mkdir(parents=True)
         Path(counts, "v00000001", "part-r-00000").write_text("cut off")
         staged.count_and_rank(spark, text, counts, ranked)
@@ -103,7 +104,7 @@ def test_side_outputs(spark, awkward_dir, tmp_path, report, table, column, expec
 
 def test_sort_order_is_judged_across_blocks(spark):
     runs = {1: [9, 8, 8, 7, 1], 2: [1, 1, 2, 2, 3], 3: [9, 8, 9, 8], 4: [5, 5, 5]}
-    rows = [(run, number, "colon", f"w{number}:{cnt}") for run, counts in runs.items() for number, cnt in enumerate(counts)]
+    rows = [(run, n, "colon", f"w{n}:{cnt}") for run, counts in runs.items() for n, cnt in enumerate(counts)]
     audit = audit_runs(frame(spark, rows, SCHEMAS["saved_listings"]), lines_per_block=2)
     orders = dict(rows_of(audit.select("run_id", "sort_order")))
     assert orders == {1: "descending", 2: "ascending", 3: "unsorted", 4: "descending"}
@@ -153,7 +154,8 @@ def test_file_counts_follow_late_and_repeated_changes(spark, tmp_path):
 def test_dictionary_edits_may_come_late_or_twice(spark, tmp_path):
     stored = StoredDictionaries(spark, str(tmp_path))
     stored.start_from({"lexicon": words_of(spark, ["公司", "上市"])})
-    newer = [(2, "lexicon", "上市", "remove", TUESDAY), (3, "stop_words", "Ａ", "add", MONDAY), (4, "x", "y", "add", MONDAY)]
+    newer = [(2, "lexicon", "上市", "remove", TUESDAY), (3, "stop_words", "Ａ", "add", MONDAY)]
+    newer.append((4, "x", "y", "add", MONDAY))
     for edits in (newer, [(9, "lexicon", "上市", "add", MONDAY)], newer):
         stored.apply(frame(spark, edits, SCHEMAS["dictionary_edits"]))
         assert_same_rows(rows_of(stored.words()), [("lexicon", "公司", None), ("stop_words", "a", 3)])

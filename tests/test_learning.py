@@ -46,7 +46,8 @@ def folder_with(tmp_path_factory, labels):
     for line_id, topic, _ in LABELS[:900]:
         by_file[f"{topic}/{line_id % 20}"] += TEXTS[line_id] + "\n"
     files = [(path, NOW, text.encode()) for path, text in by_file.items()] + [("unreadable", NOW, None)]
-    tables = {"corpus_lines": LINES, "line_labels": labels, "lexicon": [(word,) for word in TOPIC_OF], "text_files": files}
+    lexicon = [(word,) for word in TOPIC_OF]
+    tables = {"corpus_lines": LINES, "line_labels": labels, "lexicon": lexicon, "text_files": files}
     return awkward.write_folder(tmp_path_factory.mktemp("language"), tables)
 
 
@@ -101,7 +102,7 @@ def test_reestimation_against_enumerating_every_cut(spark):
         return [[head, *rest] for head in heads for rest in cuts(run[len(head) :])] if run else [[]]
 
     pieces = {piece for run in runs for cut in cuts(run) for piece in cut}
-    counts = Counter(piece for piece in pieces for run in runs for start in range(len(run)) if run.startswith(piece, start))
+    counts = Counter(piece for piece in pieces for run in runs for at in range(len(run)) if run.startswith(piece, at))
     for _ in range(2):
         chance = {piece: cnt / counts.total() for piece, cnt in counts.items()}
         counts = Counter()
@@ -143,6 +144,6 @@ def test_nearest_neighbours_are_exact(spark, configure):
     result = nearest_neighbours(frame(spark, rows, "word string, cnt bigint, vector array<double>"), one_in=10, limit=3)
     expected = []
     for n in range(6):
-        scored = sorted((-round(float(vectors[n] @ vectors[other]), 9), f"w{other:02}") for other in range(80) if other != n)
+        scored = sorted((-round(float(vectors[n] @ vectors[m]), 9), f"w{m:02}") for m in range(80) if m != n)
         expected += [(f"w{n:02}", place, word, -score) for place, (score, word) in enumerate(scored[:3], start=1)]
     assert_same_rows(rows_of(result), expected)

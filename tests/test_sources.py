@@ -76,6 +76,13 @@ def test_a_listing_of_many_files_reads_back_in_rank_order(spark, tmp_path, as_if
     assert sorted(rows_of(read_listing(spark, f"{tmp_path}/list", "tuple"))) == expected
 
 
+def test_a_single_file_keeps_the_order_of_a_parallel_sort(spark, tmp_path, as_if_large):
+    counts = {f"w{number}": number % 7 for number in range(500)}
+    write_single_listing(counts_of(spark, counts), f"{tmp_path}/list")
+    assert len(list(tmp_path.glob("list/part-*"))) == 1
+    assert listed_lines(tmp_path / "list") == [f"{cnt}\t{word}" for word, cnt in naive.ranked(counts)]
+
+
 @pytest.mark.parametrize("counts", [{}, {"公司": 2**31 - 1, " Ａ\n𠮟": 0, "1,2": 5}])
 def test_sequence_file_round_trip(spark, tmp_path, counts):
     write_sequence_counts(counts_of(spark, counts).repartition(2), f"{tmp_path}/counts")
@@ -96,7 +103,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 class TestTableStore:
-    TABLES = {"totals": StoredTable("word string, cnt bigint", merge_counts), "log": StoredTable("word string, cnt bigint")}
+    SCHEMA = "word string, cnt bigint"
+    TABLES = {"totals": StoredTable(SCHEMA, merge_counts), "log": StoredTable(SCHEMA)}
 
     @pytest.fixture
     def store(self, spark, tmp_path):

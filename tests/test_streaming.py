@@ -59,6 +59,7 @@ def test_folder_top_words_count_each_file_once_however_old(spark, tmp_path, root
     job.catch_up(stream)
     assert rows_of(job.read()) == [(1, "b", 2), (2, "a", 1)]
 
+    # The invalid byte is made up for the test.
     for name in ("copy.txt", "ancient.txt"):
         (inbox / name).write_bytes(b"c\xffc")
     os.utime(inbox / "ancient.txt", (1000, 1000))
@@ -106,7 +107,7 @@ def test_an_older_line_corrects_the_first_sighting(spark, feed, root):
         [line(5, "a b c", at(48), corpus="wire"), line(1, "d")],
         [line(9, "a", at(0)), line(4, "b", at(48), corpus="desk"), line(6, "c", at(48))],
     )
-    expected = [("a", date(2024, 1, 1), 9, None), ("b", date(2024, 1, 3), 4, "desk"), ("c", date(2024, 1, 3), 5, "wire")]
+    expected = [("a", at(0).date(), 9, None), ("b", at(48).date(), 4, "desk"), ("c", at(48).date(), 5, "wire")]
     assert_same_rows(rows_of(job.first_days()), expected)
 
 
@@ -119,9 +120,9 @@ def test_a_late_mention_joins_two_episodes(spark, feed, root):
 
 
 def test_edits_reach_a_running_stream(spark, feed, root):
-    edits = []
+    edits, schema = [], SCHEMAS["dictionary_edits"]
     word_lists = {"lexicon": words_of(spark, ["公司"])}
-    job = streaming.LiveDictionaryCounts(spark, root, word_lists, lambda: frame(spark, edits, SCHEMAS["dictionary_edits"]))
+    job = streaming.LiveDictionaryCounts(spark, root, word_lists, lambda: frame(spark, edits, schema))
     query = job.start(feed.stream)
     try:
         feed.deliver(line(1, "上市公司", received_at=at(1)))

@@ -1,4 +1,4 @@
-import random
+import re
 from collections import Counter
 
 import pytest
@@ -9,9 +9,9 @@ from hantally.functions.text import fold_width, lowercase, normalize
 from hantally.operators import overlaps
 from hantally.sources.tables import read_table
 from tests import naive
-from tests.awkward import LEXICON, ODD_ENTRIES, ODD_TEXTS, STOP_WORDS, UNIT_WORDS
+from tests.awkward import LEXICON, ODD_ENTRIES, ODD_TEXTS, STOP_WORDS, UNIT_WORDS, random_case
 from tests.compare import rows_of
-from tests.frames import dictionary_of, lines_of, plan_of, shuffles_in
+from tests.frames import dictionary_of, lines_of, plan_of, shuffles_in, words_of
 
 EXAMPLES = {
     "股份有限公司公告": "股份有限公司 股份有限 股份 有限公司 有限 限 公司公告 公司 公告",
@@ -40,18 +40,6 @@ def assert_tokens_like_brute_force(spark, texts, *word_lists):
     assert sorted(rows_of(tokenize(lines_of(spark, texts), prepared, ["line_id"], positions=True))) == expected
 
 
-def random_case(seed):
-    """Texts and word lists over so few characters that every kind of overlap occurs."""
-    rng = random.Random(seed)
-
-    def strings(count, longest, alphabet):
-        return ["".join(rng.choices(alphabet, k=rng.randint(1, longest))) for _ in range(count)]
-
-    texts = strings(300, 200, "甲乙丙丁戊甲乙丙一十〇aＡé12.,-+ \n📈İ")
-    lexicon = [word for word in strings(90, 5, "甲乙丙丁戊一十〇a1") if word not in "丙丁戊"]
-    return texts, lexicon, strings(12, 2, "甲丙丁十a"), strings(5, 2, "甲乙一a1")
-
-
 def test_examples(spark, dictionary):
     tokens = rows_of(tokenize(lines_of(spark, EXAMPLES), dictionary, keep=["line_id"]))
     expected = [(line_id, word) for line_id, words in enumerate(EXAMPLES.values()) for word in words.split()]
@@ -95,6 +83,38 @@ def test_entries_have_no_length_limit(spark):
     assert_tokens_like_brute_force(spark, ["公司" * 200 + entry * 3, entry[:-1]], [entry, "公司"], [], [])
 
 
+@pytest.mark.parametrize(("shortest", "longest"), [(1, 1), (2, None), (3, 3), (4, 9), (6, None)])
+def test_asking_for_some_lengths_only_filters(spark, shortest, longest):
+    texts, *word_lists = random_case(5)
+    splitter, lengths = naive.Splitter(*word_lists), range(shortest, (longest or 1000) + 1)
+    every_token = [(line_id, *token) for line_id, text in enumerate(texts) for token in splitter.tokens(text)]
+    tokens = tokenize(lines_of(spark, texts), dictionary_of(spark, *word_lists), ["line_id"], True, shortest, longest)
+    assert sorted(rows_of(tokens)) == [token for token in every_token if len(token[-1]) in lengths]
+
+
+@pytest.mark.parametrize("n_splits", [1, 30])
+def test_entries_that_share_a_word_are_not_filed_under_it(spark, n_splits):
+    compounds = [pattern.format(chr(0x5000 + code)) for code in range(200) for pattern in ("公司{}", "{}公司")]
+    dictionary = Dictionary.of(words_of(spark, ["公司"] * 200 + compounds).repartition(n_splits))
+    filed = dictionary.words.table.where("substring(entry, anchor + 1, 2) = '公司' OR first_own < last_own")
+    assert rows_of(filed.select("entry")) == [("公司",)]
+    text = "".join(compounds[::7]) + "公司涨"
+    counts = word_frequencies(lines_of(spark, [text]), dictionary)
+    assert dict(rows_of(counts)) == naive.Splitter(["公司", *compounds]).count([text])
+
+
+def test_no_two_characters_share_a_hash(spark):
+    hashes = spark.range(0x110000).selectExpr("hash(unhex(lpad(hex(id), 8, '0')))")
+    assert hashes.distinct().count() == 0x110000
+
+
+@pytest.mark.parametrize("positions", [False, True])
+def test_generated_code_stays_small_enough_for_the_jvm_to_compile(spark, awkward_dir, dictionary, configure, positions):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    tokens = tokenize(read_table(spark, awkward_dir, "corpus_lines"), dictionary, ["line_id", "corpus"], positions)
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(tokens, "codegen")))) < 8000
+
+
 def test_normalizing(spark):
     texts = ["Ａｂ　１！～", "İΟΔΟΣ Ж", "｟ｸ\xa0"]
     result = lines_of(spark, texts).select(fold_width("text"), lowercase("text"), normalize(normalize("text")))
@@ -108,7 +128,8 @@ def test_normalizing(spark):
 
 def test_blank_lines_and_line_breaks(spark):
     assert drop_blank(lines_of(spark, EXAMPLES)).count() == 8
-    assert rows_of(to_lines(lines_of(spark, ["a\r\nb\rc\n\nd", None]), "text")) == [("a",), ("b",), ("c",), ("",), ("d",)]
+    lines = to_lines(lines_of(spark, ["a\r\nb\rc\n\nd", None]), "text")
+    assert rows_of(lines) == [("a",), ("b",), ("c",), ("",), ("d",)]
 
 
 def test_counting_scans_one_column_once_and_shuffles_only_counts(spark, awkward_dir, dictionary):
