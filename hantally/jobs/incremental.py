@@ -13,8 +13,9 @@ from hantally.sources.storage import checkpoint
 from hantally.sources.store import StoredTable, TableStore
 from hantally.sources.tables import spread
 
-# Part of the stored layout: tables written with another number must be rebuilt.
-CORPUS_BUCKETS = 16
+# Corpora are stored in folders named by a hash, since null, empty and arbitrary names are not safe as paths.
+# Up to a few hundred corpora nearly all get a folder to themselves. Changing the number means rebuilding.
+CORPUS_BUCKETS = 4096
 
 
 def _corpus_bucket(corpus: Column) -> Column:
@@ -45,7 +46,7 @@ class CorpusCounts:
         plan = Lookup.measure(pending.repartitionByRange(steps, "corpus").withColumn("step", F.spark_partition_id()))
         due = sorted(plan.table.agg(F.collect_set("step")).first()[0])[:stop_after]
         for step in due:
-            group = Lookup(plan.table.where(F.col("step") == step).selectExpr("corpus AS member"), plan.is_small)
+            group = Lookup(plan.table.where(F.col("step") == step).selectExpr("corpus AS member"), plan.n_bytes)
             own_lines = group.join(lines, F.expr("corpus <=> member"), "left_semi")
             counts = word_frequencies(own_lines, dictionary, by=["corpus"])
             changes = {

@@ -41,7 +41,7 @@ def expected_counts(lines: DataFrame, lexicon: DataFrame, iterations: int = 3) -
     counts = lattice.groupBy("word").agg(F.sum("weight").cast("double").alias("expected_cnt"))
     for _ in range(iterations):
         # There is at most one count per dictionary entry, so the dictionary's measured size bounds them.
-        counts = _reestimate(lattice, Lookup(checkpoint(counts), pieces.words.is_small))
+        counts = _reestimate(lattice, Lookup(checkpoint(counts), sum(pieces.part_bytes.values())))
     return counts
 
 

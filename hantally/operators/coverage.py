@@ -89,7 +89,7 @@ def count_units(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
 def count_stopped(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Per stop word, the tokens it removes and their share of all tokens before removal."""
     tokens = tokenize(lines, dictionary.only(LEXICON, UNIT_WORDS))
-    flagged = dictionary.words.view(lambda words: words.where(STOP_WORDS)).join(tokens, F.expr("word = entry"), "left")
+    flagged = dictionary.part(STOP_WORDS).join(tokens, F.expr("word = entry"), "left")
     # All other tokens are counted together, under null, so only the stop words are shuffled.
     counts = checkpoint(count_words(flagged.selectExpr("entry AS word")))
     removed = F.coalesce("cnt", F.lit(0))

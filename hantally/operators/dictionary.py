@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +19,12 @@ UNIT_WORDS = "unit_words"
 STOP_WORDS = "stop_words"
 DICTIONARY_NAMES = (LEXICON, UNIT_WORDS, STOP_WORDS)
 
-# The rows of `Dictionary.words` that are looked for in text.
-IS_MATCHABLE = f"({LEXICON} OR {UNIT_WORDS})"
+_IS_MATCHABLE = f"({LEXICON} OR {UNIT_WORDS})"
+
+# The parts of `Dictionary.words` that are joined to text, beside `STOP_WORDS`, as SQL conditions.
+SINGLE_ENTRIES = f"{_IS_MATCHABLE} AND length(entry) = 1"
+LONGER_ENTRIES = f"{_IS_MATCHABLE} AND length(entry) > 1"
+_PARTS = (SINGLE_ENTRIES, LONGER_ENTRIES, STOP_WORDS)
 
 _PERIOD = ("valid_from", "valid_to")
 _SPLITS = 8
@@ -38,9 +42,9 @@ class Dictionary:
     single characters.
     """
 
-    words: Lookup | None = None
+    words: DataFrame | None = None
+    part_bytes: Mapping[str, int] = field(default_factory=dict)
     longest_entry: int = 0
-    has_stop_words: bool = False
     clock: str | None = None
 
     @classmethod
@@ -64,24 +68,32 @@ class Dictionary:
         usable = is_usable_entry("word")
         entries = flagged.withColumns({name: F.col(name) & usable for name in (LEXICON, UNIT_WORDS)})
         words = checkpoint(_choose_pairs(entries.withColumnRenamed("word", "entry"), _PERIOD if clock else ()))
-        length = f"if({IS_MATCHABLE}, length(entry), 0)"
-        # An entry is indexed at most once per character, each time with its UTF-32 form.
-        indexed_bytes = f"({row_bytes(words)} + 4 * {length}) * greatest({length}, 1)"
-        measures = words.selectExpr(f"max({length})", f"bool_or({STOP_WORDS})", f"sum({indexed_bytes})")
-        longest, has_stop_words, n_bytes = measures.first()
-        return cls(Lookup.of_size(words, n_bytes or 0), longest or 0, bool(has_stop_words), clock)
+        length = f"if({_IS_MATCHABLE}, length(entry), 0)"
+        # An index holds an entry at most once per character pair, each time with its UTF-32 form.
+        indexed_bytes = f"({row_bytes(words)} + 4 * {length}) * greatest({length} - 1, 1)"
+        part_sizes = (f"coalesce(sum({indexed_bytes}) FILTER (WHERE {part}), 0)" for part in _PARTS)
+        longest, *sizes = words.selectExpr(f"max({length})", *part_sizes).first()
+        return cls(words, dict(zip(_PARTS, sizes)), longest or 0, clock)
+
+    @property
+    def has_stop_words(self) -> bool:
+        return self.part_bytes.get(STOP_WORDS, 0) > 0
 
     def only(self, *names: str) -> Dictionary:
         """This dictionary with the other lists emptied."""
         if self.words is None:
             return self
         emptied = {name: F.lit(False) for name in DICTIONARY_NAMES if name not in names}
-        words = self.words.view(lambda table: table.withColumns(emptied))
-        return replace(self, words=words, has_stop_words=self.has_stop_words and STOP_WORDS in names)
+        part_bytes = {part: 0 if part in emptied else n_bytes for part, n_bytes in self.part_bytes.items()}
+        return replace(self, words=self.words.withColumns(emptied), part_bytes=part_bytes)
+
+    def part(self, condition: str) -> Lookup:
+        """One part of `words`. Each has its own size, so a huge lexicon does not stop the others being broadcast."""
+        return Lookup(self.words.where(condition), self.part_bytes[condition])
 
     def entries(self, name: str) -> DataFrame:
         """The normalized `word` of every usable entry of one list."""
-        return self.words.table.where(name).selectExpr("entry AS word")
+        return self.words.where(name).selectExpr("entry AS word")
 
     def in_force(self) -> str:
         """The SQL condition under which a row of `words` applies to a line."""
@@ -140,5 +152,5 @@ def _choose_pairs(entries: DataFrame, period: Sequence[str]) -> DataFrame:
             F.min("own_offset").alias("first_own"),
             F.max("own_offset").alias("last_own"),
         )
-        .where(f"{IS_MATCHABLE} OR ({STOP_WORDS} AND entry != '')")
+        .where(f"{_IS_MATCHABLE} OR ({STOP_WORDS} AND entry != '')")
     )

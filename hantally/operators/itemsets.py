@@ -23,11 +23,9 @@ from hantally.operators.lines import distinct_lines
 from hantally.operators.tokens import tokenize
 from hantally.sources.storage import checkpoint
 
-# How many lines of a chunk a frequent set holds. Smaller chunks propose more sets by chance, so they
-# are only used when there would otherwise be too few to keep the cluster busy.
-_USUAL_LOCAL_SUPPORT = 200
+_WORDS_PER_CHUNK = 2_000_000
+# Chunks stay large enough for a frequent set to hold this many lines in each, or chance would propose too many sets.
 _LEAST_LOCAL_SUPPORT = 20
-
 _SETS_PER_STEP = 1024
 
 
@@ -42,9 +40,10 @@ def frequent_sets(lines: DataFrame, dictionary: Dictionary, min_lines: int = 5,
         .groupBy("line_id")
         .agg(F.collect_set("word").alias("basket"))
     )
-    n_baskets, width = baskets.count(), shuffle_width(baskets)
+    n_baskets, n_words = baskets.selectExpr("count(*)", "coalesce(sum(size(basket)), 0)").first()
+    width = shuffle_width(baskets)
     needed = max(min_lines, math.ceil(n_baskets / one_in))
-    n_chunks = max(1, needed // _USUAL_LOCAL_SUPPORT, min(width, needed // _LEAST_LOCAL_SUPPORT))
+    n_chunks = min(max(width, n_words // _WORDS_PER_CHUNK), needed // _LEAST_LOCAL_SUPPORT) or 1
     needed_in_chunk = math.ceil(needed / n_chunks)
 
     chunks = baskets.selectExpr(f"pmod(xxhash64(line_id), {n_chunks}) AS chunk", "basket")

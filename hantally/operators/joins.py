@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,30 +18,27 @@ BROADCAST_SETTING = "spark.hantally.broadcastLimit"
 DEFAULT_BROADCAST_LIMIT = 256 << 20
 
 _ROW_OVERHEAD_BYTES = 32
-_MAX_LOOKUP_COPIES = 32
+# A table that is too large to broadcast is shuffled in up to this many copies, of this many bytes together.
+_MAX_COPIES = 32
+_MAX_COPIED_BYTES = 64 << 30
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table that many rows look values up in, and whether it was measured small enough to broadcast."""
+    """A table that many rows look values up in, with a measured bound on its size."""
 
     table: DataFrame
-    is_small: bool
+    n_bytes: int
 
     @classmethod
     def measure(cls, table: DataFrame) -> Lookup:
         """Compute a table of flat columns once and check its size."""
         table = checkpoint(table)
-        return cls.of_size(table, table.selectExpr(f"sum({row_bytes(table)})").first()[0] or 0)
-
-    @classmethod
-    def of_size(cls, table: DataFrame, n_bytes: int) -> Lookup:
-        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        return cls(table, n_bytes <= limit)
+        return cls(table, table.selectExpr(f"sum({row_bytes(table)})").first()[0] or 0)
 
     def view(self, reshape: Callable[[DataFrame], DataFrame]) -> Lookup:
         """The table in another shape, which must stay within the size that was checked."""
-        return Lookup(reshape(self.table), self.is_small)
+        return Lookup(reshape(self.table), self.n_bytes)
 
     def join(self, rows: DataFrame, on: Column | Sequence[str], how: str = "inner") -> DataFrame:
         """Join `rows`, on the left, to the table.
@@ -48,9 +46,9 @@ class Lookup:
         A small table is broadcast. A large one is copied a few times and each input partition
         is sent to one copy, which spreads a hot key; adaptive execution splits what skew is left.
         """
-        if self.is_small:
+        if self.n_bytes <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
             return rows.join(F.broadcast(self.table), on if isinstance(on, Column) else list(on), how)
-        n_copies = min(_MAX_LOOKUP_COPIES, shuffle_width(rows))
+        n_copies = min(_MAX_COPIES, shuffle_width(rows), math.ceil(_MAX_COPIED_BYTES / max(self.n_bytes, 1)))
         rows = rows.withColumn("_copy", F.spark_partition_id() % n_copies)
         every_copy = F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1)))
         if isinstance(on, Column):

@@ -21,7 +21,7 @@ from hantally.functions.alphabet import DIGITS, NUMERALS
 from hantally.functions.text import normalize
 from hantally.operators import cursors
 from hantally.operators.cursors import WINDOW, peek
-from hantally.operators.dictionary import IS_MATCHABLE, LEXICON, Dictionary
+from hantally.operators.dictionary import LEXICON, LONGER_ENTRIES, SINGLE_ENTRIES, Dictionary
 from hantally.operators.joins import Lookup
 
 
@@ -40,11 +40,11 @@ def attach_matches(rows: DataFrame, dictionary: Dictionary, only: str = "true")
     """
     if not dictionary.longest_entry:
         return rows.selectExpr("*", "string(NULL) AS match", "0 AS match_offset")
-    singles = _probe(rows, _index(dictionary, "length(entry) = 1", pairs="0"), dictionary, peek(0, 1), only)
+    singles = _probe(rows, _index(dictionary.part(SINGLE_ENTRIES), pairs="0"), dictionary, peek(0, 1), only)
     # A cursor at a one-character entry gives one row for that, and another to try longer entries.
     fork = F.expr("explode(if(entry IS NULL, array(true), array(true, false))) AS _wants_longer")
     forked = singles.select(*rows.columns, F.expr("entry AS _single"), fork)
-    longer = _index(dictionary, "length(entry) > 1", pairs="anchor")
+    longer = _index(dictionary.part(LONGER_ENTRIES), pairs="anchor")
     return (
         _probe(forked, longer, dictionary, peek(0, 2), only=f"_wants_longer AND {only}")
         .where("entry IS NOT NULL OR _single IS NULL OR NOT _wants_longer")
@@ -56,14 +56,15 @@ def attach_long_matches(
     rows: DataFrame, dictionary: Dictionary, shortest: int = 2, longest: int | None = None
 ) -> DataFrame:
     """Like `attach_matches`, with one join, for entries of `shortest` (at least 2) to `longest` characters."""
-    wanted = f"length(entry) BETWEEN {max(shortest, 2)} AND {longest or dictionary.longest_entry}"
-    found = _probe(rows, _index(dictionary, wanted, pairs="anchor"), dictionary, peek(0, 2))
+    fits = F.length("entry").between(shortest, longest or dictionary.longest_entry)
+    wanted = dictionary.part(LONGER_ENTRIES).view(lambda entries: entries.where(fits))
+    found = _probe(rows, _index(wanted, pairs="anchor"), dictionary, peek(0, 2))
     return found.select(*rows.columns, *_match_columns())
 
 
 def attach_spanning_matches(rows: DataFrame, dictionary: Dictionary) -> DataFrame:
     """A row for each cursor and each `match` that holds both the cursor's character and the next."""
-    index = _index(dictionary, "length(entry) > 1", pairs="explode(sequence(0, length(entry) - 2))")
+    index = _index(dictionary.part(LONGER_ENTRIES), pairs="explode(sequence(0, length(entry) - 2))")
     return _probe(rows, index, dictionary, peek(0, 2), how="inner").select(*rows.columns, *_match_columns())
 
 
@@ -71,7 +72,7 @@ def drop_continuations(rows: DataFrame, dictionary: Dictionary, only: str = "tru
     """Drop the cursors that lie inside a match that starts before them."""
     if not dictionary.longest_entry:
         return rows
-    index = _index(dictionary, "length(entry) > 1", pairs="explode(sequence(first_own, last_own))", behind=1)
+    index = _index(dictionary.part(LONGER_ENTRIES), pairs="explode(sequence(first_own, last_own))", behind=1)
     return _probe(rows, index, dictionary, peek(-1, 2), only, how="left_anti")
 
 
@@ -81,14 +82,13 @@ def drop_covered(rows: DataFrame, dictionary: Dictionary, only: str = "true") ->
     return drop_continuations(unmatched.select(*rows.columns), dictionary, only)
 
 
-def _index(dictionary: Dictionary, entries: str, pairs: str, behind: int = 0) -> Lookup:
-    """The entries that meet a condition, each filed under the hash of the character pairs at the given offsets.
+def _index(entries: Lookup, pairs: str, behind: int = 0) -> Lookup:
+    """File each entry under the hash of its character pairs at the offsets that the SQL `pairs` gives.
 
     The index is for cursors that stand `behind` characters after the start of the pair.
     """
-    return dictionary.words.view(
-        lambda words: words.where(f"{IS_MATCHABLE} AND {entries}")
-        .selectExpr("*", f"{cursors.encode('entry')} AS _encoded", f"{pairs} AS _pair")
+    return entries.view(
+        lambda words: words.selectExpr("*", f"{cursors.encode('entry')} AS _encoded", f"{pairs} AS _pair")
         .selectExpr("*", f"xxhash64({cursors.part_of('_encoded', '_pair', 2)}) AS _key")
         .selectExpr("*", f"-_pair - {behind} AS _offset")
     )

@@ -77,8 +77,7 @@ def drop_stop_words(tokens: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Drop the rows whose whole `word` is a stop word."""
     if not dictionary.has_stop_words:
         return tokens
-    stop_words = dictionary.words.view(lambda words: words.where(STOP_WORDS))
-    return stop_words.join(tokens, F.expr(f"word = entry AND {dictionary.in_force()}"), "left_anti")
+    return dictionary.part(STOP_WORDS).join(tokens, F.expr(f"word = entry AND {dictionary.in_force()}"), "left_anti")
 
 
 def _split_by_patterns(texts: DataFrame, carried: Sequence[str], positions: bool) -> DataFrame:

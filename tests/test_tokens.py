@@ -64,6 +64,12 @@ def test_random_text_with_a_dictionary_too_large_to_broadcast(spark, as_if_large
     assert_tokens_like_brute_force(spark, texts, *word_lists)
 
 
+def test_small_parts_of_a_large_dictionary_are_still_broadcast(spark, configure):
+    configure({"spark.hantally.broadcastLimit": "1500"})
+    plan = plan_of(tokenize(lines_of(spark, EXAMPLES), dictionary_of(spark, LEXICON, UNIT_WORDS, STOP_WORDS)))
+    assert plan.count("SortMergeJoin") == plan.count("BroadcastHashJoin") == 2
+
+
 @pytest.mark.parametrize("word_lists", [(), ([], [], []), (["ipo", None], [], ["甲", "a"])])
 def test_text_without_usable_entries(spark, word_lists):
     assert_tokens_like_brute_force(spark, random_case(4)[0] + ODD_TEXTS, *word_lists)
@@ -96,7 +102,7 @@ def test_asking_for_some_lengths_only_filters(spark, shortest, longest):
 def test_entries_that_share_a_word_are_not_filed_under_it(spark, n_splits):
     compounds = [pattern.format(chr(0x5000 + code)) for code in range(200) for pattern in ("公司{}", "{}公司")]
     dictionary = Dictionary.of(words_of(spark, ["公司"] * 200 + compounds).repartition(n_splits))
-    filed = dictionary.words.table.where("substring(entry, anchor + 1, 2) = '公司' OR first_own < last_own")
+    filed = dictionary.words.where("substring(entry, anchor + 1, 2) = '公司' OR first_own < last_own")
     assert rows_of(filed.select("entry")) == [("公司",)]
     text = "".join(compounds[::7]) + "公司涨"
     counts = word_frequencies(lines_of(spark, [text]), dictionary)
