@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hantally.functions.encoding import squeeze_damage
 from hantally.operators.dictionary import Dictionary
 from hantally.operators.files import audit_files, split_by_encoding
 from hantally.operators.lines import to_lines
@@ -15,9 +16,9 @@ from hantally.sources.text import read_numbered_lines
 
 
 def load_lines(spark: SparkSession, text_path: str, output: str) -> DataFrame:
-    """Load text files into a new table of `file_path`, `line_no` and `text`."""
+    """Load text files into a new table of `file_path`, `line_no` and `text`; damaged bytes show as one U+FFFD."""
     require_absent(spark, output)
-    return save_table(read_numbered_lines(spark, text_path), output)
+    return save_table(read_numbered_lines(spark, text_path).withColumn("text", squeeze_damage(F.col("text"))), output)
 
 
 def check_files(files: DataFrame, output: str) -> DataFrame:

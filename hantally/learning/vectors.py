@@ -1,9 +1,9 @@
 """Word vectors from the company that words keep, and each frequent word's nearest neighbours.
 
 A word is described by how much more often than chance it stands near each of the most frequent
-words (positive pointwise mutual information). Projecting those descriptions on their leading
-singular vectors removes noise and gives short, dense vectors; see Levy and Goldberg, "Neural Word
-Embedding as Implicit Matrix Factorization" (2014). The vocabulary stays distributed throughout.
+words, the landmarks (positive pointwise mutual information). Projecting those descriptions on their
+leading singular vectors removes noise and gives short, dense vectors; see Levy and Goldberg, "Neural
+Word Embedding as Implicit Matrix Factorization" (2014). The vocabulary stays distributed throughout.
 Only matrices whose size the parameters fix are ever collected.
 """
 
@@ -16,53 +16,50 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hantally.operators.counts import count_words
 from hantally.operators.dictionary import Dictionary
 from hantally.operators.joins import Lookup, grand_total
 from hantally.operators.matrices import column_products
 from hantally.operators.overlaps import mark_nested, placed_tokens
 from hantally.operators.ranking import first_rows, top_n
+from hantally.operators.tokens import tokenize
 from hantally.sources.storage import checkpoint
+from hantally.sources.tables import spread
 
 _WORDS_PER_STEP = 256
-
-
-def count_contexts(lines: DataFrame, dictionary: Dictionary, window: int = 3) -> DataFrame:
-    """How often `context` stands within `window` tokens of `word`. A null context counts the word itself.
-
-    Tokens nested in longer ones are skipped; they would make a word's own pieces its closest company.
-    """
-    in_line = Window.partitionBy("line_id").orderBy("start_pos")
-    near = (F.lead("word", step).over(in_line) for step in range(-window, window + 1) if step)
-    return (
-        mark_nested(placed_tokens(lines, dictionary, shortest=2))
-        .where("NOT is_nested")
-        .select("word", "copies", F.array(F.lit(None), *near).alias("near"))
-        .selectExpr("word", "copies", "posexplode(near) AS (index, context)")
-        .where("index = 0 OR context IS NOT NULL")
-        .groupBy("word", "context")
-        .agg(F.sum("copies").alias("cnt"))
-    )
-
-
-def learn_vectors(contexts: DataFrame, dimensions: int = 48, n_contexts: int = 512, min_count: int = 5) -> DataFrame:
-    """`word`, `cnt` and a unit-length `vector` for each word with `min_count` occurrences or more."""
-    if min(dimensions, n_contexts) < 1:
-        raise ValueError("dimensions and n_contexts must be positive")
-    contexts = checkpoint(contexts)
-    words = contexts.where("context IS NULL").select("word", "cnt")
-    commonest = top_n(words, n_contexts)
-    landmarks = Lookup.measure(commonest.selectExpr("word AS context", "rank_no - 1 AS col", "cnt AS base"))
-    share = (F.col("base") / grand_total(landmarks.table, "base")).alias("share")
+# The context under which a word's own occurrences are counted.
+_ITSELF = -1
+
+
+def learn_vectors(
+    lines: DataFrame,
+    dictionary: Dictionary,
+    dimensions: int = 48,
+    n_landmarks: int = 512,
+    window: int = 3,
+    min_count: int = 5,
+) -> DataFrame:
+    """`word`, `cnt` and a unit-length `vector` for each word that stands alone `min_count` times or more."""
+    if min(dimensions, n_landmarks, window) < 1:
+        raise ValueError("dimensions, n_landmarks and window must be positive")
+    commonest = top_n(count_words(tokenize(spread(lines), dictionary, shortest=2)), n_landmarks)
+    landmarks = Lookup.measure(commonest.selectExpr("word", "rank_no - 1 AS landmark"))
+    contexts = checkpoint(_count_contexts(lines, dictionary, landmarks, window))
+
+    near = contexts.where(F.col("col") != _ITSELF)
+    shares = Lookup.measure(near.groupBy("col").agg(F.sum("cnt").alias("col_total")))
+    cell = F.struct("col", "cnt", (F.col("col_total") / grand_total(shares.table, "col_total")).alias("share"))
     information = "transform(cells, cell -> struct(cell.col AS col, ln(cell.cnt / total / cell.share) AS value))"
     profiles = checkpoint(
-        landmarks.join(contexts, ["context"])
+        shares.join(near, ["col"])
+        .select("word", "cnt", cell.alias("cell"))
         .groupBy("word")
-        .agg(F.sum("cnt").alias("total"), F.collect_list(F.struct("col", "cnt", share)).alias("cells"))
-        .join(words.where(F.col("cnt") >= min_count), "word")
+        .agg(F.sum("cnt").alias("total"), F.collect_list("cell").alias("cells"))
+        .join(contexts.where((F.col("col") == _ITSELF) & (F.col("cnt") >= min_count)), "word")
         .selectExpr("word", "cnt", f"filter({information}, cell -> cell.value > 0) AS cells")
         .where("size(cells) > 0")
     )
-    axes = _leading_axes(profiles.selectExpr("word AS row", "inline(cells)"), n_contexts, dimensions)
+    axes = _leading_axes(profiles.selectExpr("word AS row", "inline(cells)"), n_landmarks, dimensions)
 
     @F.pandas_udf("array<double>")
     def project(columns: pd.Series, values: pd.Series) -> pd.Series:
@@ -104,6 +101,24 @@ def nearest_neighbours(vectors: DataFrame, one_in: int = 10_000, limit: int = 10
     return ranked.select("word", "rank_no", "neighbour", "cosine")
 
 
+def _count_contexts(lines: DataFrame, dictionary: Dictionary, landmarks: Lookup, window: int) -> DataFrame:
+    """How often the landmark numbered `col` stands within `window` tokens of `word`.
+
+    Tokens nested in longer ones are skipped; they would make a word's own pieces its closest company.
+    """
+    in_line = Window.partitionBy("line_id").orderBy("start_pos")
+    near = (F.lead("landmark", step).over(in_line) for step in range(-window, window + 1) if step)
+    tokens = mark_nested(placed_tokens(lines, dictionary, shortest=2)).where("NOT is_nested")
+    return (
+        landmarks.join(tokens, ["word"], "left")
+        .select("word", "copies", F.array(F.lit(_ITSELF), *near).alias("near"))
+        .selectExpr("word", "copies", "explode(near) AS col")
+        .where("col IS NOT NULL")
+        .groupBy("word", "col")
+        .agg(F.sum("copies").alias("cnt"))
+    )
+
+
 def _leading_axes(cells: DataFrame, n_columns: int, dimensions: int) -> np.ndarray:
     """The matrix's leading right singular vectors, from its `n_columns` square of column products."""
     products = column_products(cells).select("col_a", "col_b", "dot").toArrow()

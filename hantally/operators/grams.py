@@ -14,7 +14,7 @@ from hantally.sources.storage import checkpoint
 
 def count_grams(lines: DataFrame, shortest: int, longest: int) -> DataFrame:
     """`gram` and `cnt` for every string of `shortest` to `longest` Han characters, at every offset."""
-    return _count_prefixes(_offsets(lines, shortest), shortest, longest)
+    return _count_prefixes(_longest_grams(lines, shortest, longest), shortest, longest)
 
 
 def top_grams(lines: DataFrame, longest: int = 4, limit: int = 1000) -> DataFrame:
@@ -73,8 +73,7 @@ def closed_phrases(
     the second only extends the offsets where one of them stands.
     """
     seeds = Lookup.measure(count_grams(lines, shortest, shortest).where(F.col("cnt") >= min_count).select("gram"))
-    starts_with_seed = han_slice("run", F.col("offset"), shortest) == F.col("gram")
-    seeded = seeds.join(_offsets(lines, shortest), starts_with_seed, "left_semi")
+    seeded = seeds.join(_longest_grams(lines, shortest, longest), F.expr(f"left(longest_gram, {shortest}) = gram"))
     frequent = checkpoint(_count_prefixes(seeded, shortest, longest).where(F.col("cnt") >= min_count))
     # If any longer gram has the same count, so has one that is longer by a single character.
     absorbed = frequent.selectExpr("explode(array(left(gram, length(gram) - 1), substring(gram, 2))) AS gram", "cnt")
@@ -95,9 +94,14 @@ def _offsets(lines: DataFrame, room: int) -> DataFrame:
     )
 
 
-def _count_prefixes(offsets: DataFrame, shortest: int, longest: int) -> DataFrame:
-    """Count the longest gram at each offset, and derive the shorter ones from that smaller table."""
-    full = offsets.groupBy(han_slice("run", F.col("offset"), longest).alias("gram")).agg(F.count("*").alias("cnt"))
+def _longest_grams(lines: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """The `longest_gram` that fits at each offset. The rows are short however long their run is."""
+    return _offsets(lines, shortest).select(han_slice("run", F.col("offset"), longest).alias("longest_gram"))
+
+
+def _count_prefixes(grams: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """Count the longest grams, and derive the shorter ones from that smaller table."""
+    full = grams.groupBy(F.col("longest_gram").alias("gram")).agg(F.count("*").alias("cnt"))
     if shortest == longest:
         return full
     return (
@@ -115,8 +119,9 @@ def _count_neighbours(lines: DataFrame, grams: Lookup, longest: int) -> DataFram
     before = F.when(offset > 0, han_slice("run", offset - 1, 1)).otherwise("")
     after = han_slice("run", offset + width, 1)
     found = places.select(han_slice("run", offset, width).alias("gram"), F.array(before, after).alias("sides"))
+    # Spark would move a semi join in front of the slicing, where every row still holds its whole run.
     return (
-        grams.join(found, ["gram"], "left_semi")
+        grams.join(found, ["gram"])
         .selectExpr("gram", "posexplode(sides) AS (side, neighbour)")
         .distinct()
         .groupBy("gram")

@@ -70,7 +70,7 @@ def file_topics(spark: SparkSession, data_dir: str, output: str | None = None) -
 def similar_words(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ten words used most like each frequent word; saves the word vectors."""
     data = DataFolder(spark, data_dir)
-    learned = vectors.learn_vectors(vectors.count_contexts(data.table("corpus_lines"), data.dictionary()))
+    learned = vectors.learn_vectors(data.table("corpus_lines"), data.dictionary())
     return vectors.nearest_neighbours(save_table(learned, output or work_folder(spark, "word-vectors")))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hantally.functions.encoding import decode_utf8, squeeze_damage
+from hantally.functions.encoding import decode_utf8
 from hantally.operators.joins import Lookup
 from hantally.sources.storage import checkpoint
 from hantally.sources.tables import spread
@@ -54,7 +54,7 @@ def read_numbered_lines(spark: SparkSession, path: str, per_file: bool = True) -
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("row_id"),
-            squeeze_damage(decode_utf8(F.col("value"))).alias("text"),
+            decode_utf8(F.col("value")).alias("text"),
         )
     )
     so_far = Window.partitionBy(*(["file_path"] if per_file else [])).orderBy(*split)
