@@ -214,7 +214,8 @@ def _follow(job: streaming.StreamJob, table: str, options: Namespace) -> None:
 
 def _run_stream(job: streaming.StreamJob, stream: DataFrame, options: Namespace) -> None:
     if options.every:
-        job.start(stream, processingTime=options.every).awaitTermination()
+        with job.running(stream, processingTime=options.every) as query:
+            query.awaitTermination()
     else:
         job.catch_up(stream)
 

@@ -15,7 +15,7 @@ from hantally.operators.joins import Lookup
 from hantally.sources.storage import checkpoint
 from hantally.sources.tables import spread
 
-_FILES_PER_ITERATION = 50_000
+_FILES_PER_ITERATION = 4096
 
 
 @dataclass(frozen=True)

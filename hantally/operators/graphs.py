@@ -9,6 +9,8 @@ from hantally.operators.joins import Lookup, shuffle_width
 from hantally.sources.storage import checkpoint
 
 _ITERATIONS_PER_CHECKPOINT = 4
+# Every partition costs a task in every iteration, so a small graph gets few.
+_LINKS_PER_PARTITION = 100_000
 
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85, slice_size: int = 10_000) -> DataFrame:
@@ -29,13 +31,14 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85, sli
         .agg(F.sum("weight").alias("strength"), F.count("*").alias("degree"))
         .withColumn("id", F.monotonically_increasing_id())
     )
+    n_partitions = min(shuffle_width(links), 1 + links.count() // _LINKS_PER_PARTITION)
     n_slices = f"ceil(degree / {slice_size})"
     edges = links.selectExpr("inline(array(struct(a AS node, b AS source), struct(b AS node, a AS source)))", "weight")
     edges = nodes.join(edges, ["node"]).selectExpr("source AS node", "id AS target", "weight")
     slices = (
         nodes.join(edges, ["node"])
         .selectExpr("id", f"pmod(xxhash64(target), {n_slices}) AS slice", "target", "weight / strength AS share")
-        .repartition(shuffle_width(links), "id", "slice")
+        .repartition(n_partitions, "id", "slice")
         .groupBy("id", "slice")
         .agg(F.collect_list(F.struct("target", "share")).alias("edges"))
         .persist()

@@ -46,16 +46,15 @@ def frequent_sets(lines: DataFrame, dictionary: Dictionary, min_lines: int = 5,
     n_chunks = min(max(width, n_words // _WORDS_PER_CHUNK), needed // _LEAST_LOCAL_SUPPORT) or 1
     needed_in_chunk = math.ceil(needed / n_chunks)
 
-    chunks = baskets.selectExpr(f"pmod(xxhash64(line_id), {n_chunks}) AS chunk", "basket")
-    chunks = chunks.repartition(width, "chunk").groupBy("chunk")
+    chunks = baskets.selectExpr(f"pmod(hash(line_id), {n_chunks}) AS chunk", "basket")
+    chunks = chunks.repartitionById(width, "chunk").groupBy("chunk")
     proposed = (
         chunks.applyInArrow(lambda chunk: _propose_sets(chunk, needed_in_chunk), "a string, b string, c string")
         .selectExpr("sort_array(array_distinct(array(a, b, c))) AS words")
         .where("NOT exists(words, a -> exists(words, b -> a != b AND contains(a, b)))")
         .selectExpr("words[0] AS a", "words[1] AS b", "element_at(words, -1) AS c")
-        .repartition(width, "a", "b", "c")
         .distinct()
-        .selectExpr("*", f"explode(sequence(0L, {n_chunks - 1}L)) AS asked_of")
+        .selectExpr("*", f"explode(sequence(0, {n_chunks - 1})) AS asked_of")
     )
     return (
         chunks.cogroup(proposed.groupBy("asked_of"))

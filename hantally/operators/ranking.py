@@ -53,8 +53,17 @@ def first_rows(rows: DataFrame, order: Order, limit: int, by: Sequence[str] = ()
 
 
 def number_rows(rows: DataFrame, order: Order, by: Sequence[str] = (), name: str = "rank_no") -> DataFrame:
-    """Number the rows of each group from 1, however large the group is."""
-    return running_totals(rows, order, by, **{name: F.lit(1)})
+    """Number the rows of each group from 1, however large the group is.
+
+    Without groups one parallel sort is enough: a row's number is its place in its range plus the
+    sizes of the ranges before. Those shifts are one row per range, and safe to broadcast.
+    """
+    if by:
+        return running_totals(rows, order, by, **{name: F.lit(1)})
+    place = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    ranged = checkpoint(rows.orderBy(*order).withColumns(place))
+    shifts = ranged.groupBy("_range").agg(F.expr("sum(count(*)) OVER (ORDER BY _range) - max(_place) AS _shift"))
+    return ranged.join(F.broadcast(shifts), "_range").select(*rows.columns, F.expr("_place + _shift").alias(name))
 
 
 def running_totals(rows: DataFrame, order: Order, by: Sequence[str] = (), **sums: Column) -> DataFrame:

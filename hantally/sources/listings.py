@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hantally.functions.layouts import format_line, parse_line
 from hantally.operators.ranking import count_order, sort_counts
 from hantally.sources.storage import checkpoint, require_absent
-from hantally.sources.text import read_numbered_lines
+from hantally.sources.text import read_concatenated_lines
 
 
 def write_listings(counts: DataFrame, folders: Mapping[str, str], ascending: bool = False) -> DataFrame:
@@ -41,7 +41,7 @@ def write_single_listing(counts: DataFrame, folder: str, layout: str = "tsv", as
 
 def read_listing_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`line_no` and `line_text` of a listing, numbered through its files in name order."""
-    return read_numbered_lines(spark, folder, per_file=False).select("line_no", F.col("text").alias("line_text"))
+    return read_concatenated_lines(spark, folder).withColumnRenamed("text", "line_text")
 
 
 def read_listing(spark: SparkSession, folder: str, layout: str) -> DataFrame:

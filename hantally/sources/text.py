@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hantally.functions.encoding import decode_utf8
+from hantally.functions.encoding import decode_utf8, squeeze_damage
 from hantally.operators.joins import Lookup
 from hantally.sources.storage import checkpoint
 from hantally.sources.tables import spread
@@ -41,12 +41,21 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     return files.selectExpr("path AS file_path", modified_at, "content AS file_bytes")
 
 
-def read_numbered_lines(spark: SparkSession, path: str, per_file: bool = True) -> DataFrame:
-    """`file_path`, `line_no` and `text` of every line, blank ones included.
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """`file_path`, `line_no` from 1 in each file and `text` of every line. A damaged stretch becomes one U+FFFD."""
+    return _number_lines(spark, path, by=["file_path"]).withColumn("text", squeeze_damage(F.col("text")))
 
-    Numbers start at 1 in each file, or run on through the files in name order if `per_file` is
-    false. Large files are read in parallel splits: a line's number is its place in its split
-    plus the sizes of the splits before, so the lines themselves are never sorted.
+
+def read_concatenated_lines(spark: SparkSession, path: str) -> DataFrame:
+    """`line_no` and `text` of every line, numbered through the files in name order."""
+    return _number_lines(spark, path, by=[]).drop("file_path")
+
+
+def _number_lines(spark: SparkSession, path: str, by: list[str]) -> DataFrame:
+    """Number the lines, blank ones included, without sorting them.
+
+    Large files are read in parallel splits. A line's number is its place in its split plus the
+    sizes of the splits before.
     """
     split = ["file_path", "split_start"]
     lines = checkpoint(
@@ -57,7 +66,7 @@ def read_numbered_lines(spark: SparkSession, path: str, per_file: bool = True) -
             decode_utf8(F.col("value")).alias("text"),
         )
     )
-    so_far = Window.partitionBy(*(["file_path"] if per_file else [])).orderBy(*split)
+    so_far = Window.partitionBy(*by).orderBy(*split)
     shifts = (
         lines.groupBy(*split)
         .agg(F.max("row_id").alias("last_row_id"), F.count("*").alias("n_lines"))

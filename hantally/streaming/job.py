@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,13 @@ from hantally.sources.tables import SCHEMAS, empty_table, spread
 
 # By default Spark skips a file that is a week older than the newest one it has seen.
 _ANY_FILE_AGE = "365000d"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SOURCE = "stream"
 
 
@@ -58,12 +65,26 @@ class StreamJob(ABC):
         """Start, or resume from saved progress. `trigger` goes to `DataStreamWriter.trigger`."""
         writer = stream.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", self.progress_folder)
         # A stream copies the session's settings as it starts.
-        with default_settings(self.spark, self._settings()):
+        with default_settings(self.spark, _STATE_ON_DISK):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
+    @contextmanager
+    def running(self, stream: DataFrame, **trigger: str | bool) -> Iterator[StreamingQuery]:
+        """Run the stream for the length of a `with` block.
+
+        Meanwhile a batch's files are looked up by one task per core, instead of Spark's one per file.
+        """
+        with default_settings(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+            query = self.start(stream, **trigger)
+            try:
+                yield query
+            finally:
+                query.stop()
+
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        with self.running(stream, availableNow=True) as query:
+            query.awaitTermination()
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.store.has_applied(_SOURCE, batch_id):
@@ -77,11 +98,3 @@ class StreamJob(ABC):
     def read(self, name: str | None = None) -> DataFrame:
         """One of the job's tables as of the last batch; by default the first."""
         return self.store.read(name or next(iter(self.TABLES)))
-
-    def _settings(self) -> dict[str, str]:
-        """Keep state on disk, and look a batch's files up with one task per core instead of one per file."""
-        return {
-            "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism),
-        }

@@ -69,7 +69,7 @@ def test_the_three_layouts(spark, tmp_path):
 
 
 def test_a_listing_of_many_files_reads_back_in_rank_order(spark, tmp_path, as_if_large):
-    counts = {f"w,{number}": number % 7 for number in range(500)}
+    counts = {f"w,{number}": number % 7 for number in range(500)} | {"\ufffd\ufffd": 3}
     write_listings(counts_of(spark, counts), {"tuple": f"{tmp_path}/list"})
     assert len(list(tmp_path.glob("list/part-*"))) > 1
     expected = [(place, *row) for place, row in enumerate(naive.ranked(counts), start=1)]

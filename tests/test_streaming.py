@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -78,6 +79,8 @@ def test_redelivered_lines_count_once_even_after_a_crash(spark, feed, root):
         CrashesAfterCommit(spark, root).catch_up(feed.stream)
     counts = feed.run(streaming.WordCounts(spark, root), [line(2**60 + 1, "a a b")], [line(1, "a a b"), line(3, "b")])
     assert_same_rows(counts, [("a", 4, 2), ("b", 3, 3)])
+    assert any(Path(root).glob("progress/state/**/*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_daily_counts_set_late_and_undated_lines_aside(spark, feed, root):
@@ -123,15 +126,12 @@ def test_edits_reach_a_running_stream(spark, feed, root):
     edits, schema = [], SCHEMAS["dictionary_edits"]
     word_lists = {"lexicon": words_of(spark, ["公司"])}
     job = streaming.LiveDictionaryCounts(spark, root, word_lists, lambda: frame(spark, edits, schema))
-    query = job.start(feed.stream)
-    try:
+    with job.running(feed.stream) as query:
         feed.deliver(line(1, "上市公司", received_at=at(1)))
         query.processAllAvailable()
         edits.append((1, "lexicon", "上市", "add", at(3)))
         feed.deliver(line(2, "上市", received_at=at(3)), line(3, "上市", received_at=at(3, microseconds=-1)))
         query.processAllAvailable()
-    finally:
-        query.stop()
     assert dict(rows_of(job.read())) == {"公司": 1, "上市": 1, "上": 2, "市": 2}
 
 
