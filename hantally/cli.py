@@ -25,6 +25,7 @@ _LINE_JOBS = {"counts": streaming.WordCounts, "daily": streaming.DailyCounts, "f
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(name)s: %(message)s")
     log.setLevel(logging.INFO)
@@ -133,6 +134,7 @@ def report(spark: SparkSession, options: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """One command for each function above, with its docstring as the help text."""
     text = ArgumentParser(add_help=False)
     text.add_argument("--input", help="a UTF-8 text file, a folder of them or a glob")
     text.add_argument("--preset", default=DEFAULT_PRESET, help="without --input, read <base>/<preset>.txt")

@@ -12,5 +12,5 @@ NUMERALS = "零〇一二两三四五六七八九十百千万亿"
 CONNECTORS = r".&+\-"
 
 # Full-width forms and the ideographic space, and the ASCII characters they stand for.
-FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F))) + "　"
+FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F))) + "\u3000"
 HALF_WIDTH = "".join(map(chr, range(0x21, 0x7F))) + " "

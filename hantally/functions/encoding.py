@@ -21,7 +21,7 @@ def decode_utf8(content: Column) -> Column:
 
 def squeeze_damage(text: Column) -> Column:
     """Reduce each stretch of U+FFFD to one, as decoders differ in how many they put."""
-    return F.regexp_replace(text, "�{2,}", "�")
+    return F.regexp_replace(text, "\ufffd{2,}", "\ufffd")
 
 
 def decode_gb18030(content: Column) -> Column:

@@ -41,7 +41,7 @@ class TopicClassifier:
         examples = checkpoint(lines.join(labels, "line_id").select("topic", "text"))
         counts = checkpoint(word_frequencies(examples, dictionary, by=["topic"]))
         made_up = smoothing * F.col("topic_total") / grand_total(counts)
-        weights = with_totals(counts, ["topic"], ["word"], topic_total=F.col("cnt")).select(
+        weights = with_totals(counts, ["topic"], topic_total=F.col("cnt")).select(
             "word", "topic", _millionths(F.log1p(F.col("cnt") / made_up)).alias("weight")
         )
         sizes = examples.groupBy("topic").count()

@@ -1,7 +1,7 @@
 """Comparing the frequency tables of several sources.
 
 `counts` is a frequency table by `corpus`; a null corpus is a source of its own. One corpus or one
-word may hold much of the table, so totals are attached in slices and never by a plain window.
+word may hold much of the table, so totals are joined on and never taken by a window.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def top_with_share(counts: DataFrame, limit: int = 50) -> DataFrame:
     """Each corpus's most frequent words with their share of all its tokens."""
     counts = checkpoint(counts)
     top = first_rows(counts, count_order(), limit, by=["corpus"])
-    return with_totals(top, ["corpus"], ["word"], over=counts, corpus_total=F.col("cnt")).selectExpr(
+    return with_totals(top, ["corpus"], over=counts, corpus_total=F.col("cnt")).selectExpr(
         "corpus", "rank_no", "word", "cnt", "cnt / corpus_total AS token_share"
     )
 
@@ -56,8 +56,8 @@ def dispersion(counts: DataFrame) -> DataFrame:
     `counts` also has `n_lines`.
     """
     counts = checkpoint(counts)
-    rows = with_totals(counts, ["corpus"], ["word"], corpus_total=F.col("cnt"))
-    rows = with_totals(rows, ["word"], ["corpus"], over=counts, word_total=F.col("cnt"))
+    rows = with_totals(counts, ["corpus"], corpus_total=F.col("cnt"))
+    rows = with_totals(rows, ["word"], over=counts, word_total=F.col("cnt"))
     return (
         rows.withColumn("total", grand_total(counts))
         .groupBy("word")
@@ -74,8 +74,8 @@ def keywords(counts: DataFrame, min_count: int = 5, min_keyness: float = SIGNIFI
     """The words that a corpus uses more than all others do, by log-likelihood ratio."""
     counts = checkpoint(counts)
     rows = counts.where(F.col("cnt") >= min_count)
-    rows = with_totals(rows, ["corpus"], ["word"], over=counts, own_total=F.col("cnt"))
-    rows = with_totals(rows, ["word"], ["corpus"], over=counts, word_total=F.col("cnt"))
+    rows = with_totals(rows, ["corpus"], over=counts, own_total=F.col("cnt"))
+    rows = with_totals(rows, ["word"], over=counts, word_total=F.col("cnt"))
     keyness = """2 * (
         cnt * ln(cnt / (own_total * rate)) + if(rest_cnt = 0, 0, rest_cnt * ln(rest_cnt / (rest_total * rate)))
     )"""

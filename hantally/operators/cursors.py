@@ -30,6 +30,7 @@ def encode(text: str) -> str:
 
 
 def decode(characters: str) -> str:
+    """What `peek` returns, as a string again."""
     return f"decode({characters}, 'UTF-32')"
 
 

@@ -104,7 +104,7 @@ def distinctive_words(counts: DataFrame, limit: int = 10) -> DataFrame:
     """
     counts = checkpoint(counts)
     scored = (
-        with_totals(counts, ["word"], ["file_path"], n_files=F.lit(1))
+        with_totals(counts, ["word"], n_files=F.lit(1))
         .withColumn("all_files", counts.agg(F.count_distinct("file_path")).scalar())
         .where("n_files < all_files")
         .selectExpr("*", "cnt * ln(all_files / n_files) AS score")

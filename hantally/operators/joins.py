@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hantally.sources.storage import checkpoint
@@ -67,32 +67,38 @@ def row_bytes(table: DataFrame) -> str:
 
 
 def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which a null key is a value like any other."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    same = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    return left.join(_rename_keys(right, keys), _same_keys(keys), how).drop(*map(_other_key, keys))
 
 
-def with_totals(
-    rows: DataFrame, by: Sequence[str], spread_by: Sequence[str], over: DataFrame | None = None, **sums: Column
-) -> DataFrame:
-    """Add to each row the named sums over its group, without gathering the group in one task.
+def with_totals(rows: DataFrame, by: Sequence[str], over: DataFrame | None = None, **sums: Column) -> DataFrame:
+    """Add to each row the named sums over its group. Unlike a window, this never gathers a group in one task.
 
-    Groups are cut into slices by a hash of `spread_by`. Only the slices' subtotals meet, and
-    each slice gets its own copy of the result. If `rows` is a selection from a table, pass that
-    table as `over` to sum all of it. The table is read twice, so checkpoint it first.
+    If `rows` is a selection from a table, pass that table as `over` to sum all of it. The table is
+    read twice, so checkpoint it first.
     """
-    which_slice = F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(rows))).alias("_slice")
     summed = rows if over is None else over
-    subtotals = summed.groupBy(*by, which_slice).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-    totals = subtotals.withColumns({name: F.sum(name).over(Window.partitionBy(*by)) for name in sums})
-    return join_null_safe(rows.select("*", which_slice), totals, [*by, "_slice"]).drop("_slice")
+    totals = summed.groupBy(*by).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    return Lookup.measure(_rename_keys(totals, by)).join(rows, _same_keys(by)).drop(*map(_other_key, by))
 
 
 def grand_total(rows: DataFrame, value: Column | str = "cnt") -> Column:
     """The sum over a whole table, 0 if it is empty, as a scalar subquery."""
     return rows.agg(F.coalesce(F.sum(value), F.lit(0))).scalar()
+
+
+def _other_key(key: str) -> str:
+    return f"_other_{key}"
+
+
+def _rename_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return table.withColumnsRenamed({key: _other_key(key) for key in keys})
+
+
+def _same_keys(keys: Sequence[str]) -> Column:
+    return reduce(and_, (F.col(key).eqNullSafe(F.col(_other_key(key))) for key in keys))

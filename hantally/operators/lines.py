@@ -16,6 +16,7 @@ def to_lines(table: DataFrame, text: Column | str, keep: Sequence[str] = ()) ->
 
 
 def drop_blank(lines: DataFrame) -> DataFrame:
+    """The lines that have a character above U+0020."""
     return lines.where(~is_blank("text"))
 
 

@@ -17,6 +17,7 @@ Order = Sequence[Column | str]
 
 
 def check_not_negative(**values: int) -> None:
+    """Raise `ValueError`, naming the argument, if one is negative."""
     for name, value in values.items():
         if value < 0:
             raise ValueError(f"{name} must not be negative, got {value}")
@@ -28,6 +29,7 @@ def count_order(ascending: bool = False) -> list[Column]:
 
 
 def sort_counts(counts: DataFrame, ascending: bool = False) -> DataFrame:
+    """The whole table in rank order, sorted in parallel."""
     return counts.orderBy(*count_order(ascending))
 
 

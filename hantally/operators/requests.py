@@ -22,7 +22,8 @@ from hantally.sources.text import DEFAULT_PRESET
 DEFAULTS = {"doc": DEFAULT_PRESET, "is_select_file": False, "word_length": 0, "is_asc": False, "count_limit": 50}
 
 _INPUT = ["is_select_file", "doc"]
-_LIST = [*_INPUT, "word_length", "is_asc"]
+# What tells two lists apart. Short ones are cut before they are sorted and handed to their requests.
+_LIST = [*_INPUT, "word_length", "is_asc", "is_short"]
 
 
 def named_texts(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -49,10 +50,11 @@ def screen_requests(requests: DataFrame, texts: DataFrame) -> DataFrame:
 
 def answer_requests(screened: DataFrame, texts: DataFrame, dictionary: Dictionary) -> DataFrame:
     """`request_id`, `rank_no`, `word` and `cnt` for the requests that were not rejected."""
-    accepted = Lookup.measure(screened.where("rejection IS NULL"))
-    is_short = F.expr(f"bool_and(count_limit BETWEEN 1 AND {SHORT_LIST}) AS is_short")
-    lists = accepted.view(lambda table: table.groupBy(*_LIST).agg(is_short))
-    listed = checkpoint(lists.join(_under_each_length(_count_inputs(accepted, texts, dictionary)), _LIST[:-1]))
+    is_short = F.col("count_limit").between(1, SHORT_LIST)
+    accepted = Lookup.measure(screened.where("rejection IS NULL").withColumn("is_short", is_short))
+    lists = accepted.view(lambda table: table.select(*_LIST).distinct())
+    counts = _under_each_length(_count_inputs(accepted, texts, dictionary))
+    listed = checkpoint(lists.join(counts, [*_INPUT, "word_length"]))
 
     order = [F.expr("if(is_asc, cnt, -cnt)"), "word"]
     ranked = first_rows(listed.where("is_short"), order, SHORT_LIST, by=_LIST).unionByName(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hantally.functions.layouts import format_line, parse_line
-from hantally.operators.ranking import count_order, sort_counts
+from hantally.operators.ranking import sort_counts
 from hantally.sources.storage import checkpoint, require_absent
 from hantally.sources.text import read_concatenated_lines
 

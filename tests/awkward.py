@@ -18,13 +18,13 @@ ODD_TEXTS = [
     "",
     " \t",
     "\x01\x1f",
-    "　",
+    "\u3000",
     "，。！",
     "Ａ股涨ＴＦＴ－ＬＣＤ１，２３４",
     "公\n司\r\n上市\r",
     "哈哈哈哈",
     "İK线 📈公司𠮟上市㐀 é Жук ٣",
-    "﻿公司​公告 股份",
+    "\ufeff公司\u200b公告\u2028股份",
     "十三五 三五 二〇二四年 〇〇七 万元 五万元",
     "1,2.3,4..5,,6 a.b-c+ -k++ 4. 007 a_b@c",
     "股份有限公司公告" * 40,
@@ -109,11 +109,11 @@ def _text_files(sentence):
         b"\xef\xbb\xbf",
         b"\xef\xbb\xbf \r\n\r\n",
         b"a\r\nb\rc\n\nd",
-        "﻿公司\r上市\r".encode(),
+        "\ufeff公司\r上市\r".encode(),
         "股份有限公司公告\n10家公司".encode("gbk"),
-        "公司".encode() + b"\xff\xfe" + "上市�\n公告".encode()[:-1],
+        "公司".encode() + b"\xff\xfe" + "上市\ufffd\n公告".encode()[:-1],
         b"\xed\xa0\x80 \xc0\xaf\nok\n\xe5\n\x85",
-        "�公司 上市\x85股份\x0b公告\n".encode(),
+        "\ufffd公司\u2028上市\x85股份\x0b公告\n".encode(),
     ]
     contents += ["\n".join(sentence() for _ in range(6)).encode() for _ in range(8)]
     folders = ["/in/a", "/in/b", "/in/a/deep"]

@@ -15,7 +15,7 @@ def run(spark, tmp_path, capsys):
     """Run a command, with `@` standing for a folder that holds a preset and a lexicon."""
     (tmp_path / "texts").mkdir()
     (tmp_path / "texts" / "full.txt").write_text("上市公司\r\n公司 IPO", encoding="utf-8")
-    (tmp_path / "words.txt").write_text("﻿公司\r\n上市\r\n", encoding="utf-8")
+    (tmp_path / "words.txt").write_text("\ufeff公司\r\n上市\r\n", encoding="utf-8")
 
     def call(command):
         status = main([argument.replace("@", str(tmp_path)) for argument in command.split()])

@@ -79,7 +79,7 @@ def test_short_lists_are_cut_before_the_shuffle(spark, skewed):
 
 def test_group_totals_include_the_null_group(spark, as_if_large, skewed):
     rows = frame(spark, skewed, GROUPED)
-    result = with_totals(rows.where("cnt = 9"), ["source"], ["word"], over=rows, total=F.col("cnt"))
+    result = with_totals(rows.where("cnt = 9"), ["source"], over=rows, total=F.col("cnt"))
     totals = Counter()
     for source, _, cnt in skewed:
         totals[source] += cnt

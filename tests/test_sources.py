@@ -34,8 +34,8 @@ def test_line_ends_marks_and_damage(spark, tmp_path):
     # The broken byte sequences are made up for the test.
     files = {
         "mixed a+b (1).txt": b"a\r\nb\rc\n\nd",
-        "marked.txt": "﻿﻿公 司\n".encode(),
-        "only-mark.txt": "﻿".encode(),
+        "marked.txt": "\ufeff\ufeff公\u2028司\n".encode(),
+        "only-mark.txt": "\ufeff".encode(),
         "empty.txt": b"",
         "damaged.txt": b"x\xff\xfe\xef\xbf\xbdy\xe5\x85\nz",
     }
@@ -43,9 +43,9 @@ def test_line_ends_marks_and_damage(spark, tmp_path):
         (tmp_path / name).write_bytes(content)
     lines = sorted((Path(path).name, *line) for path, *line in rows_of(read_numbered_lines(spark, str(tmp_path))))
     assert lines == [
-        ("damaged.txt", 1, "x�y�"),
+        ("damaged.txt", 1, "x\ufffdy\ufffd"),
         ("damaged.txt", 2, "z"),
-        ("marked.txt", 1, "﻿公 司"),
+        ("marked.txt", 1, "\ufeff公\u2028司"),
         *(("mixed a+b (1).txt", number, text) for number, text in enumerate(["a", "b", "c", "", "d"], start=1)),
     ]
 

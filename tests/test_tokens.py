@@ -122,12 +122,12 @@ def test_generated_code_stays_small_enough_for_the_jvm_to_compile(spark, awkward
 
 
 def test_normalizing(spark):
-    texts = ["Ａｂ　１！～", "İΟΔΟΣ Ж", "｟ｸ\xa0"]
+    texts = ["Ａｂ\u3000１！～", "İΟΔΟΣ Ж", "｟ｸ\xa0"]
     result = lines_of(spark, texts).select(fold_width("text"), lowercase("text"), normalize(normalize("text")))
     assert [kind for _, kind in result.dtypes] == ["string"] * 3
     assert rows_of(result) == [
-        ("Ab 1!~", "ａｂ　１！～", "ab 1!~"),
-        ("İΟΔΟΣ Ж", "i̇οδος ж", "i̇οδος ж"),
+        ("Ab 1!~", "ａｂ\u3000１！～", "ab 1!~"),
+        ("İΟΔΟΣ Ж", "i\u0307οδος ж", "i\u0307οδος ж"),
         ("｟ｸ\xa0",) * 3,
     ]
 
