@@ -89,11 +89,11 @@ class Dictionary:
 
     def part(self, condition: str) -> Lookup:
         """One part of `words`. Each has its own size, so a huge lexicon does not stop the others being broadcast."""
-        return Lookup(self.words.where(condition), self.part_bytes[condition])
+        return Lookup(self._where(condition), self.part_bytes[condition])
 
     def entries(self, name: str) -> DataFrame:
         """The normalized `word` of every usable entry of one list."""
-        return self.words.where(name).selectExpr("entry AS word")
+        return self._where(name).selectExpr("entry AS word")
 
     def in_force(self) -> str:
         """The SQL condition under which a row of `words` applies to a line."""
@@ -101,6 +101,11 @@ class Dictionary:
             return "true"
         return f"coalesce(valid_from <= {self.clock}, true) AND coalesce({self.clock} < valid_to, true)"
 
+    def _where(self, condition: str) -> DataFrame:
+        if self.words is None:
+            raise ValueError("this operation needs a dictionary with at least one word list")
+        return self.words.where(condition)
+
 
 def stack_word_lists(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`dict_name` and normalized `word` for every row of the named tables. Null becomes empty."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from copy import deepcopy
 from dataclasses import dataclass
 from functools import reduce
 
@@ -62,15 +63,17 @@ class TableStore:
 
     def commit(self, changes: Mapping[str, DataFrame], source: str, sequence: int = 0) -> bool:
         """Merge changes into the named tables. Returns false, doing nothing, for a replay."""
-        manifest = self._manifest()
-        if manifest["applied"].get(source, -1) >= sequence:
+        before = self._manifest()
+        if before["applied"].get(source, -1) >= sequence:
             return False
-        version = self.folder.next_path()
+        manifest, version = deepcopy(before), self.folder.next_path()
         for name, rows in changes.items():
             table = self.tables[name]
             parts = [] if table.replace else manifest["parts"].get(name, [])
             manifest["parts"][name] = self._write_part(table, parts, rows, f"{version}/{name}")
         manifest["applied"][source] = sequence
+        if self._manifest() != before:
+            raise RuntimeError(f"another writer committed to {self.folder.root} meanwhile; nothing was changed")
         self.folder.publish(version, manifest)
         return True
 

@@ -129,6 +129,17 @@ class TestTableStore:
         assert rows_of(store.read("totals")) == [("a", 2)]
         assert rows_of(store.read("log")) == [("a", 1)] * 2
 
+    def test_a_commit_does_not_hide_one_that_overtook_it(self, spark, store, tmp_path):
+        def merge_while_another_commits(rows):
+            store.commit({"totals": counts_of(spark, {"fast": 1})}, "other feed")
+            return merge_counts(rows)
+
+        slow = TableStore(spark, str(tmp_path), {"log": StoredTable(self.SCHEMA, merge_while_another_commits)})
+        with pytest.raises(RuntimeError, match="another writer"):
+            slow.commit({"log": counts_of(spark, {"slow": 1})}, "feed")
+        assert rows_of(store.read("totals")) == [("fast", 1)]
+        assert rows_of(store.read("log")) == []
+
     def test_large_parts_are_not_rewritten_until_there_are_many(self, spark, store, monkeypatch):
         monkeypatch.setattr(store_module, "SMALL_PART_BYTES", 0)
         monkeypatch.setattr(store_module, "MAX_PARTS", 3)
