@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hantally.llm.expressions import let, running, with_fields
 from hantally.llm.pii_labelers import LABELERS
-from hantally.llm.pii_spans import KINDS, candidates, is_well_formed
+from hantally.llm.pii_spans import BASE_KINDS, KINDS, candidates, is_well_formed
 from hantally.llm.weak_labels import estimate_reliabilities, fit_logistic
 
 # What the classifier sees of a value, for each kind apart: anything, a digit, a capital, and a length of 24 or more.
@@ -52,9 +52,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0.6
     """Add `spans`: the `start`, `end` (code points from 0, end exclusive), `kind` and `probability` of each find.
 
     Well-formed e-mail addresses, IP addresses, card numbers and phone numbers are always found.
-    Candidates of the other kinds need a vote, and more than `threshold` from the classifier. Spans
-    come by start and then in the order of `KINDS`; those of different kinds may overlap. An empty
-    or null text has none.
+    Candidates of the other kinds need a vote and more than `threshold` from the classifier, and
+    must not lie within another span. Spans come by start and then in the order of `KINDS`; those
+    of different kinds may overlap. An empty or null text has none.
     """
 
     def describe(span: Column) -> Column:
@@ -93,7 +93,17 @@ def _accepted(model: SpanModel, threshold: float) -> Column:
 
         return let(let(_features(span), classify), if_accepted)
 
-    return F.sort_array(F.filter(F.transform(candidates(), judge), lambda span: span.isNotNull()))
+    return let(F.sort_array(F.filter(F.transform(candidates(), judge), lambda span: span.isNotNull())), _new_ground)
+
+
+def _new_ground(spans: Column) -> Column:
+    """The spans of the base kinds, and those others that do not lie within an earlier span."""
+
+    def adds(span: Column, reached: Column) -> Column:
+        return span.kind.isin(*BASE_KINDS) | (span.end.chars > F.coalesce(reached, F.lit(0)))
+
+    ends = running(spans.end.chars, F.greatest)
+    return let(ends, lambda reach: F.filter(spans, lambda span, i: adds(span, F.get(reach, i - 1))))
 
 
 def _masked(spans: Column) -> Column:

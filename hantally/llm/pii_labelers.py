@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hantally.llm.pii_spans import is_well_formed
+from hantally.llm.pii_spans import digits_of, is_well_formed, passes_luhn
 
 # Common given names and surnames in English, French, German and Spanish.
 _PERSONAL_NAMES = """
@@ -35,7 +35,8 @@ _ISSUERS = {
 }
 # Words that announce a value of each kind.
 _CUES = {
-    "email": "e-?mail|contact|write to|from|courriel|correo",
+    "email": "e-?mail|contact|write to|from",
+    "mailbox": "e-?mail|contact|kontakt|courriel|correo",
     "ip": "ip|host|address|client|server",
     "card": "card|visa|mastercard|amex|carte|karte|tarjeta",
     "phone": "phone|tel|call|mobile|fax|telefon",
@@ -64,7 +65,10 @@ def _just_before(words: str) -> str:
 
 
 def checked_format(span: Column) -> Column:
-    return _vote(is_well_formed(span) | (span.kind == "number"), ~is_well_formed(span))
+    """Numbers as long as a card's must have its check digit."""
+    sound_number = F.when(span.kind == "number", (F.length(digits_of(span)) < 13) | passes_luhn(digits_of(span)))
+    sound = F.coalesce(is_well_formed(span), sound_number, F.when(span.kind == "mailbox", True))
+    return F.coalesce(2 * sound.cast("int") - 1, F.lit(0))
 
 
 def random_look(span: Column) -> Column:

@@ -10,14 +10,19 @@ from hantally.llm.expressions import let, or_empty, running
 # Matches of these kinds are personal data whenever they pass `is_well_formed`, and never otherwise.
 BASE_KINDS = ("email", "ip", "card", "phone")
 
-# What each kind looks like. Possessive quantifiers and look-behinds change no match here; they keep
-# the search linear in time, and off the stack, on runs of a million letters or digits.
+_ACCOUNT_NUMBER = r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}"
+_NATIONAL_NUMBER = r"(?:\+1 )?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{2,3}[.-][0-9]{4}"
+
+# What each kind looks like. Possessive quantifiers and look-behinds keep the search linear in time,
+# and off the stack, on runs of a million letters or digits. `mailbox` and `number` also catch what the
+# base kinds miss: addresses with accents, and cards or phones that run into the digits beside them.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "number": r"(?=[(0-9])(?<![0-9+-])(?<![0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{2,3}[.-][0-9]{4}(?![0-9])",
+    "mailbox": r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@[\p{L}0-9-]++(?:\.[\p{L}0-9-]++)++",
+    "number": rf"(?=[(+0-9])(?<![0-9])(?:{_ACCOUNT_NUMBER}|{_NATIONAL_NUMBER})(?![0-9])",
     "secret": r"(?<![\w-])(?=[\w-]{16})[A-Za-z_-]*+[0-9][\w-]*+|(?<==)[\w!#$%*+@^-]{6,}+",
     "name": r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?: \p{Lu}\p{Ll}++){1,3}+",
 }
@@ -36,8 +41,8 @@ def candidates(text: Column | str = "text") -> Column:
 
     def of_all_kinds(safe: Column) -> Column:
         def cut_up(has_digit: Column) -> Column:
-            needs = dict.fromkeys(KINDS, has_digit) | {"email": safe.contains("@"), "name": F.lit(True)}
-            needs["secret"] = has_digit | safe.contains("=")
+            needs = dict.fromkeys(KINDS, has_digit) | dict.fromkeys(["email", "mailbox"], safe.contains("@"))
+            needs |= {"secret": has_digit | safe.contains("="), "name": F.lit(True)}
             marked = (F.when(needs[kind], F.regexp_replace(safe, PATTERNS[kind], f"{_CUT}$0{_CUT}")) for kind in KINDS)
             return F.array(*marked)
 
@@ -52,17 +57,21 @@ def candidates(text: Column | str = "text") -> Column:
 
 def is_well_formed(span: Column) -> Column:
     """Whether a match of a base kind passes that kind's check; null for the other kinds."""
-    digits = F.regexp_replace(span.value, "[^0-9]", "")
+    digits = digits_of(span)
     octets = F.forall(F.split(span.value, r"\."), lambda part: part.rlike("^0*+(?:1?[0-9]{0,2}|2[0-4][0-9]|25[0-5])$"))
     return (
         F.when(span.kind == "email", True)
         .when(span.kind == "ip", octets)
-        .when(span.kind == "card", F.length(digits).between(14, 19) & _passes_luhn(digits))
+        .when(span.kind == "card", F.length(digits).between(14, 19) & passes_luhn(digits))
         .when(span.kind == "phone", F.length(digits).between(10, 15))
     )
 
 
-def _passes_luhn(digits: Column) -> Column:
+def digits_of(span: Column) -> Column:
+    return F.regexp_replace(span.value, "[^0-9]", "")
+
+
+def passes_luhn(digits: Column) -> Column:
     def term(digit: Column, i: Column) -> Column:
         return F.when(i % 2 == 0, digit).otherwise(F.translate(digit, "0123456789", "0246813579")).cast("int")
 
