@@ -6,6 +6,8 @@ learns whatever it needs from those documents. All stages but the last return th
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from hantally.llm.packing import list_pieces, pack_sequences
 from hantally.llm.pii import fit_span_model, mask_personal_data
 from hantally.llm.rows import read_input
 from hantally.llm.simhash import drop_near_duplicates
+from hantally.session import get_session
 from hantally.sources.storage import work_folder
 from hantally.sources.tables import save_table
 
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = save_table(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for each stage's result")
+    options = parser.parse_args()
+    run(get_session(), options.data, options.output)
