@@ -24,3 +24,8 @@ def fraction_digits(numerator: Column, denominator: Column) -> Column:
         blocks.append(F.call_function("div", rest, denominator))
         rest = exact_product(rest % denominator, F.lit(_DIGIT_BLOCK))
     return F.array(*blocks)
+
+
+def checksum(*columns: str) -> str:
+    """SQL that aggregates rows, in any order, into a string of their number and the sum of their hashes."""
+    return f"concat_ws(':', count(*), sum(cast(xxhash64({', '.join(columns)}) AS decimal(38, 0))))"

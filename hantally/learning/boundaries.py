@@ -104,7 +104,7 @@ def _describe_gaps(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
     """The features of the gap after each character `position` of each line."""
     # U+0130 is the one character that lower-casing makes longer, which would shift the positions.
     text = normalize(F.replace("text", F.lit("İ"), F.lit("i")))
-    opened = cursors.open_cursors(lines, text, max(dictionary.longest_entry, 2), keep=["line_id"])
+    opened = cursors.open_cursors(lines, text, dictionary.reach.map(lambda reach: max(reach, 2)), keep=["line_id"])
     # A cursor reports to the gap before it, the gap after it, and every other gap that its match touches.
     features = {
         "starting": "if(step = match_offset, least(size, 3), 0)",

@@ -50,7 +50,7 @@ def _independent_stretches(lines: DataFrame, pieces: Dictionary) -> DataFrame:
     texts = distinct_lines(lines).withColumn(
         "runs", F.array(F.concat(F.array_join(han_runs("text"), _SEPARATOR), F.lit(_SEPARATOR)))
     )
-    opened = open_cursors(texts, F.col("runs")[0], pieces.longest_entry, keep=["line_id", "copies"], riders=["runs"])
+    opened = open_cursors(texts, F.col("runs")[0], pieces.reach, keep=["line_id", "copies"], riders=["runs"])
     return (
         drop_continuations(opened, pieces)
         .groupBy("line_id", "copies")

@@ -73,7 +73,7 @@ def count_units(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Per unit word, how often it directly follows a digit and how often a Chinese numeral."""
     units = dictionary.only(UNIT_WORDS)
     after_digit, after_numeral = is_digit(peek(-1)), is_numeral(peek(-1))
-    opened = open_cursors(lines, normalize("text"), units.longest_entry).where(f"{after_digit} OR {after_numeral}")
+    opened = open_cursors(lines, normalize("text"), units.reach).where(f"{after_digit} OR {after_numeral}")
     return (
         attach_matches(opened, units)
         .where("match IS NOT NULL")
@@ -131,7 +131,7 @@ def count_missed(lines: DataFrame, labels: DataFrame, dictionary: Dictionary) ->
 
 def _sieve_characters(lines: DataFrame, dictionary: Dictionary, keep: Sequence[str] = ()) -> DataFrame:
     """A cursor for every Han character at each `_depth` that it falls through to, in one pass."""
-    rows = open_cursors(lines, normalize("text"), dictionary.longest_entry, keep).where(is_han(peek()))
+    rows = open_cursors(lines, normalize("text"), dictionary.reach, keep).where(is_han(peek()))
     rows = rows.selectExpr("*", f"explode(array({_ANY}, {_OUTSIDE_LEXICON})) AS _depth")
     rows = drop_covered(rows, dictionary.only(LEXICON), only=f"_depth = {_OUTSIDE_LEXICON}")
     deeper = f"""

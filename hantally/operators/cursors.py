@@ -9,7 +9,8 @@ The helpers take and return SQL expressions, to be combined into join and filter
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,27 @@ _CHAR_BYTES = 4
 _STRIDE = 64
 
 
+@dataclass(frozen=True)
+class Reach:
+    """How many characters a cursor must see to either side.
+
+    `usual` is enough, except in a text of `min_length` or more that holds one of the `anchors`.
+    Only such a text gets windows of the `widest` reach.
+    """
+
+    usual: int = 0
+    widest: int = 0
+    min_length: int = 0
+    anchors: tuple[str, ...] = ()
+
+    def map(self, change: Callable[[int], int]) -> Reach:
+        return replace(self, usual=change(self.usual), widest=change(self.widest))
+
+    def for_text(self, text: Column) -> Column:
+        holds_anchor = F.exists(F.lit(list(self.anchors)), lambda anchor: text.contains(anchor))
+        return F.when((F.length(text) >= self.min_length) & holds_anchor, self.widest).otherwise(self.usual)
+
+
 def encode(text: str) -> str:
     """A string in the form that `peek` returns."""
     return f"encode({text}, 'UTF-32')"
@@ -72,25 +94,29 @@ def is_digit(character: str) -> str:
 
 
 def open_cursors(
-    texts: DataFrame, text: Column, reach: int, keep: Sequence[str] = (), riders: Sequence[str] = ()
+    texts: DataFrame, text: Column, needed: Reach, keep: Sequence[str] = (), riders: Sequence[str] = ()
 ) -> DataFrame:
     """One cursor per character of `text`, with its `start_pos` from 1 and the `keep` columns.
 
-    `peek` can look `reach` characters to either side; before the text it finds spaces.
+    `peek` can look as far as `needed` to either side; before the text it finds spaces.
 
     `riders` names array columns of equal length. Each index becomes one more row, which has the
     arrays' elements, an empty window and no position. That way tokens found by other means travel
     in the same pass, and the input is read once.
     """
-    stride = max(_STRIDE, reach)
-    padded = F.encode(F.concat(F.lit(" " * reach), text), "UTF-32")
+    reach, own_reach = str(needed.usual), []
+    if needed.anchors:
+        texts = texts.withColumn("_opened", text).withColumn("_reach", needed.for_text(F.col("_opened")))
+        text, reach, own_reach = F.col("_opened"), "_reach", ["_reach"]
+    stride = f"greatest({_STRIDE}, {reach})"
+    padded = F.encode(F.concat(F.expr(f"space({reach})"), text), "UTF-32")
     n_chars = f"(int(length(_padded) div {_CHAR_BYTES}) - {reach})"
 
     # Slots from 0 up are windows; negative slots index the riders from their end.
     first_slot = f"-size({riders[0]})" if riders else "0"
     last_slot = f"int(ceil(greatest({n_chars}, 0) / {stride})) - 1"
     slots = f"if({first_slot} <= {last_slot}, sequence({first_slot}, {last_slot}), NULL)"
-    window = part_of("_padded", f"_slot * {stride}", stride + 2 * reach)
+    window = part_of("_padded", f"_slot * {stride}", f"{stride} + 2 * {reach}")
     slot_columns = [
         *(f"if(_slot < 0, element_at({rider}, _slot), NULL) AS {rider}" for rider in riders),
         f"coalesce(if(_slot < 0, NULL, {window}), X'') AS {WINDOW}",
@@ -101,9 +127,9 @@ def open_cursors(
         f"({reach} + _step) * {_CHAR_BYTES} + 1 AS {PLACE}",
     ]
     return (
-        texts.select(*keep, *riders, padded.alias("_padded"))
+        texts.select(*keep, *own_reach, *riders, padded.alias("_padded"))
         .selectExpr("*", f"explode({slots}) AS _slot")
-        .select(*keep, "_slot", *map(F.expr, slot_columns))
+        .select(*keep, *own_reach, "_slot", *map(F.expr, slot_columns))
         .selectExpr("*", "explode(sequence(0, _steps - 1)) AS _step")
         .select(*keep, *riders, WINDOW, *map(F.expr, cursor_columns))
     )

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hantally.functions.alphabet import FIRST_HAN, LAST_HAN
+from hantally.functions.numbers import checksum
 from hantally.functions.text import is_usable_entry, normalize
+from hantally.operators.cursors import Reach
 from hantally.operators.joins import Lookup, row_bytes
 from hantally.sources.storage import checkpoint
 
@@ -26,6 +28,10 @@ SINGLE_ENTRIES = f"{_IS_MATCHABLE} AND length(entry) = 1"
 LONGER_ENTRIES = f"{_IS_MATCHABLE} AND length(entry) > 1"
 _PARTS = (SINGLE_ENTRIES, LONGER_ENTRIES, STOP_WORDS)
 
+# An entry of more characters than this is outsized: it must not make the others any costlier to find.
+OUTSIZED = 32
+_MAX_ANCHORS = 256
+
 _PERIOD = ("valid_from", "valid_to")
 _SPLITS = 8
 
@@ -37,6 +43,7 @@ class Dictionary:
     `words` has a row per normalized `entry`, with a flag named after each list and the character
     pairs to look the entry up by. If `clock` is set, an entry has a row per period from `valid_from`
     until `valid_to`, and each line sees the entries in force at the time in its `clock` column.
+    The `fingerprint` tells dictionaries with different entries apart.
 
     `Dictionary()` is empty. Without a lexicon, Chinese text falls apart into numerals and
     single characters.
@@ -44,8 +51,9 @@ class Dictionary:
 
     words: DataFrame | None = None
     part_bytes: Mapping[str, int] = field(default_factory=dict)
-    longest_entry: int = 0
+    reach: Reach = Reach()
     clock: str | None = None
+    fingerprint: str = ""
 
     @classmethod
     def of(
@@ -67,13 +75,34 @@ class Dictionary:
         """Prepare a table of normalized words that has a boolean column for each list."""
         usable = is_usable_entry("word")
         entries = flagged.withColumns({name: F.col(name) & usable for name in (LEXICON, UNIT_WORDS)})
-        words = checkpoint(_choose_pairs(entries.withColumnRenamed("word", "entry"), _PERIOD if clock else ()))
+        period = _PERIOD if clock else ()
+        words = checkpoint(_choose_pairs(entries.withColumnRenamed("word", "entry"), period))
         length = f"if({_IS_MATCHABLE}, length(entry), 0)"
-        # An index holds an entry at most once per character pair, each time with its UTF-32 form.
-        indexed_bytes = f"({row_bytes(words)} + 4 * {length}) * greatest({length} - 1, 1)"
-        part_sizes = (f"coalesce(sum({indexed_bytes}) FILTER (WHERE {part}), 0)" for part in _PARTS)
-        longest, *sizes = words.selectExpr(f"max({length})", *part_sizes).first()
-        return cls(words, dict(zip(_PARTS, sizes)), longest or 0, clock)
+        # An index has at most a row per character pair. Each holds the entry and its UTF-32 form or, if
+        # the entry is outsized, a digest.
+        whole, n_pairs = f"({row_bytes(words)} + 4 * {length})", f"greatest({length} - 1, 1)"
+        digested = f"({row_bytes(words.drop('entry'))} + 80)"
+        indexed_bytes = f"if({length} > {OUTSIZED}, {whole} + {digested} * {n_pairs}, {whole} * {n_pairs})"
+        usual, widest, min_length, fingerprint, *sizes = words.selectExpr(
+            f"coalesce(max({length}) FILTER (WHERE {length} <= {OUTSIZED}), 0)",
+            f"coalesce(max({length}), 0)",
+            f"min({length}) FILTER (WHERE {length} > {OUTSIZED})",
+            checksum("entry", *DICTIONARY_NAMES, *period),
+            *(f"coalesce(sum({indexed_bytes}) FILTER (WHERE {part}), 0)" for part in _PARTS),
+        ).first()
+        reach = Reach(usual, widest)
+        if min_length:
+            reach = Reach(max(usual, 1), widest, min_length, _anchors(words.where(f"{length} > {OUTSIZED}")))
+        return cls(words, dict(zip(_PARTS, sizes)), reach, clock, fingerprint)
+
+    @property
+    def longest_entry(self) -> int:
+        return self.reach.widest
+
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether text can be split where it lies, with each row's tokens coming out one after the other."""
+        return all(self.part(condition).is_broadcast for condition in self.part_bytes)
 
     @property
     def has_stop_words(self) -> bool:
@@ -85,7 +114,8 @@ class Dictionary:
             return self
         emptied = {name: F.lit(False) for name in DICTIONARY_NAMES if name not in names}
         part_bytes = {part: 0 if part in emptied else n_bytes for part, n_bytes in self.part_bytes.items()}
-        return replace(self, words=self.words.withColumns(emptied), part_bytes=part_bytes)
+        fingerprint = " without ".join([self.fingerprint, *emptied])
+        return replace(self, words=self.words.withColumns(emptied), part_bytes=part_bytes, fingerprint=fingerprint)
 
     def part(self, condition: str) -> Lookup:
         """One part of `words`. Each has its own size, so a huge lexicon does not stop the others being broadcast."""
@@ -125,6 +155,12 @@ def han_characters(spark: SparkSession) -> DataFrame:
     )
 
 
+def _anchors(outsized: DataFrame) -> tuple[str, ...]:
+    """The beginnings of the outsized entries; or, if there are too many to try on each text, the empty string."""
+    found = outsized.selectExpr(f"left(entry, {OUTSIZED})").distinct().take(_MAX_ANCHORS + 1)
+    return tuple(anchor for (anchor,) in found) if len(found) <= _MAX_ANCHORS else ("",)
+
+
 def _choose_pairs(entries: DataFrame, period: Sequence[str]) -> DataFrame:
     """Merge repeated entries and choose, by zero-based offset, the character pairs to look each up by.
 
@@ -136,8 +172,10 @@ def _choose_pairs(entries: DataFrame, period: Sequence[str]) -> DataFrame:
     otherwise the pair that the fewest entries share.
 
     These choices only affect speed, so they are made among the entries of a few input splits at a
-    time. That bounds the group of a pair that much of a very large lexicon has.
+    time. That bounds the group of a pair that much of a very large lexicon has. An outsized entry
+    is not worth a row per pair here; it owns them all.
     """
+    is_outsized, last_pair = f"length(entry) > {OUTSIZED}", "greatest(length(entry) - 2, 0)"
     same_pair = "OVER (PARTITION BY pair, batch)"
     always_applies = " AND ".join([LEXICON, *(f"{bound} IS NULL" for bound in period)])
     shortest = f"min(if({always_applies}, struct(length(entry) AS size, entry, offset), NULL))"
@@ -146,7 +184,7 @@ def _choose_pairs(entries: DataFrame, period: Sequence[str]) -> DataFrame:
         AND substring(entry, offset - shortest.offset + 1, shortest.size) = shortest.entry
     """
     return (
-        entries.selectExpr("*", "explode(sequence(0, greatest(length(entry) - 2, 0))) AS offset")
+        entries.selectExpr("*", f"explode(sequence(0, if({is_outsized}, 0, {last_pair}))) AS offset")
         .selectExpr("*", "substring(entry, offset + 1, 2) AS pair", f"spark_partition_id() div {_SPLITS} AS batch")
         .selectExpr("*", f"{shortest} {same_pair} AS shortest", f"count(*) {same_pair} AS uses")
         .selectExpr("*", f"if({holds_shortest}, NULL, offset) AS own_offset")
@@ -154,8 +192,8 @@ def _choose_pairs(entries: DataFrame, period: Sequence[str]) -> DataFrame:
         .agg(
             *(F.bool_or(name).alias(name) for name in DICTIONARY_NAMES),
             F.expr("min_by(offset, if(own_offset = 0, 0, uses)) AS anchor"),
-            F.min("own_offset").alias("first_own"),
-            F.max("own_offset").alias("last_own"),
+            F.expr(f"if({is_outsized}, 0, min(own_offset)) AS first_own"),
+            F.expr(f"if({is_outsized}, {last_pair}, max(own_offset)) AS last_own"),
         )
         .where(f"{_IS_MATCHABLE} OR ({STOP_WORDS} AND entry != '')")
     )

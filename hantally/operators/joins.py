@@ -36,6 +36,10 @@ class Lookup:
         table = checkpoint(table)
         return cls(table, table.selectExpr(f"sum({row_bytes(table)})").first()[0] or 0)
 
+    @property
+    def is_broadcast(self) -> bool:
+        return self.n_bytes <= int(self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
     def view(self, reshape: Callable[[DataFrame], DataFrame]) -> Lookup:
         """The table in another shape, which must stay within the size that was checked."""
         return Lookup(reshape(self.table), self.n_bytes)
@@ -46,7 +50,7 @@ class Lookup:
         A small table is broadcast. A large one is copied a few times and each input partition
         is sent to one copy, which spreads a hot key; adaptive execution splits what skew is left.
         """
-        if self.n_bytes <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
+        if self.is_broadcast:
             return rows.join(F.broadcast(self.table), on if isinstance(on, Column) else list(on), how)
         n_copies = min(_MAX_COPIES, shuffle_width(rows), math.ceil(_MAX_COPIED_BYTES / max(self.n_bytes, 1)))
         rows = rows.withColumn("_copy", F.spark_partition_id() % n_copies)

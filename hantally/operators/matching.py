@@ -21,13 +21,13 @@ from hantally.functions.alphabet import DIGITS, NUMERALS
 from hantally.functions.text import normalize
 from hantally.operators import cursors
 from hantally.operators.cursors import WINDOW, peek
-from hantally.operators.dictionary import LEXICON, LONGER_ENTRIES, SINGLE_ENTRIES, Dictionary
+from hantally.operators.dictionary import LEXICON, LONGER_ENTRIES, OUTSIZED, SINGLE_ENTRIES, Dictionary
 from hantally.operators.joins import Lookup
 
 
 def match_entries(lines: DataFrame, dictionary: Dictionary, keep: Sequence[str] = ()) -> DataFrame:
     """`start_pos` and `word` of every entry at every offset, nested and crossing ones included."""
-    opened = cursors.open_cursors(lines, normalize("text"), dictionary.longest_entry, keep)
+    opened = cursors.open_cursors(lines, normalize("text"), dictionary.reach, keep)
     matched = attach_matches(opened, dictionary).where("match IS NOT NULL")
     return matched.select(*keep, F.expr("start_pos + match_offset AS start_pos"), F.col("match").alias("word"))
 
@@ -65,7 +65,8 @@ def attach_long_matches(
 def attach_spanning_matches(rows: DataFrame, dictionary: Dictionary) -> DataFrame:
     """A row for each cursor and each `match` that holds both the cursor's character and the next."""
     index = _index(dictionary.part(LONGER_ENTRIES), pairs="explode(sequence(0, length(entry) - 2))")
-    return _probe(rows, index, dictionary, peek(0, 2), how="inner").select(*rows.columns, *_match_columns())
+    found = _probe(rows, index, dictionary, peek(0, 2), how="inner", by_digest=True)
+    return found.select(*rows.columns, *_match_columns(cursors.decode(peek("_offset", "_length"))))
 
 
 def drop_continuations(rows: DataFrame, dictionary: Dictionary, only: str = "true") -> DataFrame:
@@ -73,7 +74,7 @@ def drop_continuations(rows: DataFrame, dictionary: Dictionary, only: str = "tru
     if not dictionary.longest_entry:
         return rows
     index = _index(dictionary.part(LONGER_ENTRIES), pairs="explode(sequence(first_own, last_own))", behind=1)
-    return _probe(rows, index, dictionary, peek(-1, 2), only, how="left_anti")
+    return _probe(rows, index, dictionary, peek(-1, 2), only, how="left_anti", by_digest=True)
 
 
 def drop_covered(rows: DataFrame, dictionary: Dictionary, only: str = "true") -> DataFrame:
@@ -90,24 +91,49 @@ def _index(entries: Lookup, pairs: str, behind: int = 0) -> Lookup:
     return entries.view(
         lambda words: words.selectExpr("*", f"{cursors.encode('entry')} AS _encoded", f"{pairs} AS _pair")
         .selectExpr("*", f"xxhash64({cursors.part_of('_encoded', '_pair', 2)}) AS _key")
-        .selectExpr("*", f"-_pair - {behind} AS _offset")
+        .selectExpr("*", f"-_pair - {behind} AS _offset", "length(entry) AS _length")
     )
 
 
+def _digested(index: DataFrame) -> DataFrame:
+    """The index without the entries' text, and with a digest for the encoded form of an outsized one."""
+    shortened = f"if(_length > {OUTSIZED}, {_digest('_encoded')}, _encoded)"
+    return index.withColumn("_encoded", F.expr(shortened)).drop("entry")
+
+
+def _digest(characters: str) -> str:
+    return f"unhex(sha2({characters}, 256))"
+
+
 def _probe(
-    rows: DataFrame, index: Lookup, dictionary: Dictionary, pair: str, only: str = "true", how: str = "left"
+    rows: DataFrame,
+    index: Lookup,
+    dictionary: Dictionary,
+    pair: str,
+    only: str = "true",
+    how: str = "left",
+    by_digest: bool = False,
 ) -> DataFrame:
     """Join the cursors to the entries filed under `pair` that stand in the text.
 
-    Hash collisions are harmless, as each entry is compared in full.
+    Collisions of pair hashes are harmless, as each entry is compared in full. An index that files an
+    entry under all its pairs is probed `by_digest`, which keeps its size linear in the entry's length.
     """
+    in_text = f"substring({WINDOW}, {cursors.moved('_offset')}, length(_encoded))"
+    if by_digest and dictionary.reach.anchors:
+        index, in_text = index.view(_digested), peek("_offset", "_length")
+        in_text = f"if(_length > {OUTSIZED}, {_digest(in_text)}, {in_text})"
+    same_pair = f"if({only}, xxhash64({pair}), NULL) = _key"
+    if not index.is_broadcast:
+        # With a null key, the rows that only pass through would meet in a few tasks.
+        rows = rows.withColumn("_wanted", F.expr(f"if({only}, xxhash64({pair}), spark_partition_id())"))
+        same_pair = f"_wanted = _key AND {only}"
     found = f"""
-        if({only}, xxhash64({pair}), NULL) = _key
-        AND substring({WINDOW}, {cursors.moved("_offset")}, length(_encoded)) = _encoded
+        {same_pair} AND {in_text} = _encoded
         AND ({LEXICON} OR {cursors.is_one_of(peek("_offset - 1"), DIGITS + NUMERALS)})
         AND {dictionary.in_force()}
     """
-    return index.join(rows, F.expr(found), how)
+    return index.join(rows, F.expr(found), how).drop("_wanted")
 
 
 def _match_columns(match: str = "entry") -> list[Column]:

@@ -17,7 +17,7 @@ from hantally.functions.patterns import (
     alphanumeric_part,
 )
 from hantally.functions.text import has_han, normalize
-from hantally.operators.cursors import decode, is_han, is_numeral, open_cursors, peek
+from hantally.operators.cursors import WINDOW, decode, is_han, is_numeral, open_cursors, peek
 from hantally.operators.dictionary import STOP_WORDS, Dictionary
 from hantally.operators.matching import attach_long_matches, attach_matches, drop_continuations
 
@@ -97,7 +97,7 @@ def _split_with_entries(
     """A row is a pattern token, a cursor that found a match, or a cursor whose character may stand alone."""
     found, arrays = _find_patterns(texts, (NUMERAL_STRETCH,), positions)
     chinese = F.when(has_han("_text"), F.col("_text"))
-    rows = open_cursors(found, chinese, dictionary.longest_entry, carried, riders=arrays)
+    rows = open_cursors(found, chinese, dictionary.reach, carried, riders=arrays)
     is_span = f"if(match IS NULL, _found != '', NOT {_REPEATS_NUMERAL})"
     if shortest > 1:
         rows = attach_long_matches(rows, dictionary, shortest, longest).where(is_span)
@@ -106,7 +106,10 @@ def _split_with_entries(
         # Filtering by `explode` starts a new method in the generated code, which the JVM compiles much sooner.
         is_lone = "if(match IS NULL AND _found IS NULL, array(true), array(false))"
         kept = f"explode(if(coalesce({is_span}, {_IS_LONE_HAN}), {is_lone}, array())) AS _is_lone"
-        rows = drop_continuations(attach_matches(rows, dictionary).selectExpr("*", kept), dictionary, only="_is_lone")
+        rows = attach_matches(rows, dictionary).selectExpr("*", kept)
+        if not dictionary.is_broadcast:
+            rows = rows.withColumn(WINDOW, F.expr(f"if(_is_lone, {WINDOW}, X'')"))
+        rows = drop_continuations(rows, dictionary, only="_is_lone")
         columns = [f"coalesce(match, _found, {decode(peek())}) AS word"]
     if positions:
         columns.append(f"coalesce({_FOUND_START}, start_pos + match_offset) AS start_pos")

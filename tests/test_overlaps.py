@@ -57,6 +57,12 @@ def test_crossings(case):
     assert_same_rows(case.run(overlaps.count_crossings), [(*key, cnt) for key, cnt in expected.items()])
 
 
+def test_outsized_entries_cross_others(spark):
+    entry = "司" + "".join(chr(0x5000 + code) for code in range(100)) + "上"
+    lines, dictionary = lines_of(spark, [f"公{entry}市", "公司上市"]), dictionary_of(spark, [entry, "公司", "上市"])
+    assert_same_rows(rows_of(overlaps.count_crossings(lines, dictionary)), [("公司", entry, 1, 1), (entry, "上市", 1, 1)])
+
+
 def test_neighbours(case):
     expected = Counter(
         (left, right)

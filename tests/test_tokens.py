@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from hantally import Dictionary, drop_blank, summarize, to_lines, tokenize, top_n, word_frequencies
 from hantally.functions.text import fold_width, lowercase, normalize
 from hantally.operators import overlaps
+from hantally.operators.cursors import WINDOW, open_cursors
 from hantally.sources.tables import read_table
 from tests import naive
 from tests.awkward import LEXICON, ODD_ENTRIES, ODD_TEXTS, STOP_WORDS, UNIT_WORDS, random_case
@@ -89,6 +90,30 @@ def test_entries_have_no_length_limit(spark):
     assert_tokens_like_brute_force(spark, ["公司" * 200 + entry * 3, entry[:-1]], [entry, "公司"], [], [])
 
 
+def test_an_outsized_entry_costs_other_lines_nothing(spark, dictionary):
+    entry = "".join(chr(0x5000 + code) for code in range(10_000))
+    with_entry = dictionary_of(spark, [*LEXICON, entry], UNIT_WORDS, STOP_WORDS)
+    assert sum(with_entry.part_bytes.values()) < 3 << 20
+    texts = ["股份有限公司" * 3000, f"公司{entry}上市", entry[:-1] + "上市"]
+    assert "SortMergeJoin" not in plan_of(tokenize(lines_of(spark, texts), with_entry))
+
+    def window_bytes(reach):
+        return open_cursors(lines_of(spark, texts[:1]), F.col("text"), reach).agg(F.max(F.length(WINDOW))).first()[0]
+
+    assert window_bytes(with_entry.reach) == window_bytes(dictionary.reach)
+    assert_tokens_like_brute_force(spark, texts, [*LEXICON, entry], UNIT_WORDS, STOP_WORDS)
+
+
+def test_many_outsized_entries_all_match(spark):
+    text = "".join(chr(0x5000 + code) for code in range(400))
+    assert_tokens_like_brute_force(spark, [text, text[5:40], "涨"], [text[at : at + 40] for at in range(300)], [], [])
+
+
+def test_no_null_key_enters_a_shuffled_dictionary_join(spark, as_if_large, dictionary):
+    keys = shuffles_in(tokenize(lines_of(spark, EXAMPLES), dictionary))
+    assert keys and not any("null" in key for key in keys)
+
+
 @pytest.mark.parametrize(("shortest", "longest"), [(1, 1), (2, None), (3, 3), (4, 9), (6, None)])
 def test_asking_for_some_lengths_only_filters(spark, shortest, longest):
     texts, *word_lists = random_case(5)
