@@ -16,12 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hantally.functions.text import han_runs, han_slice, is_han_word
+from hantally.functions.text import HAN_BYTES, han_runs, is_han_word
 from hantally.operators.cursors import open_cursors
 from hantally.operators.dictionary import Dictionary, han_characters
 from hantally.operators.joins import Lookup, grand_total
-from hantally.operators.lines import distinct_lines
 from hantally.operators.matching import drop_continuations, match_entries
+from hantally.operators.spans import Spans, numbered_lines, relate_spans
 from hantally.sources.storage import checkpoint
 
 # Not a Han character, but as wide as one in UTF-8.
@@ -47,20 +47,24 @@ def expected_counts(lines: DataFrame, lexicon: DataFrame, iterations: int = 3) -
 
 def _independent_stretches(lines: DataFrame, pieces: Dictionary) -> DataFrame:
     """The distinct `text` between gaps that no piece spans, with its number of occurrences as `weight`."""
-    texts = distinct_lines(lines).withColumn(
+    texts = numbered_lines(lines.where("text IS NOT NULL"), pieces).withColumn(
         "runs", F.array(F.concat(F.array_join(han_runs("text"), _SEPARATOR), F.lit(_SEPARATOR)))
     )
-    opened = open_cursors(texts, F.col("runs")[0], pieces.reach, keep=["line_id", "copies"], riders=["runs"])
-    return (
-        drop_continuations(opened, pieces)
-        .groupBy("line_id", "copies")
-        .agg(F.max("runs").cast("binary").alias("runs"), F.sort_array(F.collect_list("start_pos")).alias("starts"))
-        .selectExpr("*", "posexplode(starts) AS (index, start)")
-        .select("copies", han_slice("runs", F.col("start") - 1, F.expr("get(starts, index + 1) - start")).alias("text"))
-        .where(F.col("text") != _SEPARATOR)
-        .groupBy("text")
-        .agg(F.sum("copies").alias("weight"))
+    opened = open_cursors(texts, F.col("runs")[0], pieces.reach, keep=["row_no"], riders=["runs"])
+    cuts = drop_continuations(opened, pieces).selectExpr(
+        "row_no", "coalesce(start_pos, 1) AS start_pos", "coalesce(runs, '') AS word"
     )
+    stretches = relate_spans(cuts, pieces, _cut_up, "text string").where(F.col("text") != _SEPARATOR)
+    return stretches.groupBy("text").agg(F.count("*").alias("weight"))
+
+
+def _cut_up(spans: Spans) -> list[pa.Array]:
+    """Each line comes as one span with its whole text, followed by an empty span at every cut."""
+    lengths = spans.ends - spans.starts
+    cuts = (np.cumsum(lengths) - (spans.reached - spans.starts))[lengths == 0]
+    offsets = (np.append(cuts, lengths.sum()) * HAN_BYTES).astype(np.int32)
+    text = "".join(spans.where(lengths > 0).words.to_pylist()).encode()
+    return [pa.StringArray.from_buffers(len(cuts), pa.py_buffer(offsets), pa.py_buffer(text))]
 
 
 def _reestimate(lattice: DataFrame, counts: Lookup) -> DataFrame:

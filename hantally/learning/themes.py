@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hantally.operators.joins import Lookup
+from hantally.operators.ranking import number_rows
 from hantally.sources.storage import checkpoint
 from hantally.sources.tables import spread
 
-_FILES_PER_ITERATION = 4096
-
 
 @dataclass(frozen=True)
 class ThemeModel:
-    """A fitted model, and the `vocabulary` that gives the `word` of each `term` number."""
+    """A fitted model, and the `vocabulary` that gives each `word` its `term` number and its `rank_no` by spread."""
 
     lda: LocalLDAModel
     vocabulary: Lookup
@@ -30,31 +29,31 @@ class ThemeModel:
         cls,
         counts: DataFrame,
         n_themes: int = 6,
-        one_in: int = 100_000,
+        min_files: int = 2,
         max_file_share: float = 0.5,
+        n_terms: int = 1 << 18,
         iterations: int = 20,
         seed: int = 0,
     ) -> ThemeModel | None:
-        """Fit to a checkpointed frequency table by `file_path`; none if no word can tell files apart.
+        """Fit to all files of a checkpointed frequency table by `file_path`; none if no word can link files.
 
-        Themes are made of the words that can link files: those of two characters or more that are in
-        several files and make up one in `one_in` rows of the table, but are in no more than
-        `max_file_share` of the files. There are at most `one_in` such words, which bounds the model.
+        Themes are made of all words of two characters or more that are in at least `min_files` files,
+        but in no more than `max_file_share` of them. The words are dealt out over `n_terms` terms in
+        order of spread, so in a larger vocabulary rare words share a term, and none is left out.
         """
-        n_files, n_rows = counts.agg(F.count_distinct("file_path"), F.count("*")).first()
+        (n_files,) = counts.agg(F.count_distinct("file_path")).first()
         telling = (
             counts.where("length(word) > 1")
             .groupBy("word")
             .agg(F.count("*").alias("n_files"))
-            .where(F.col("n_files").between(max(2, n_rows / one_in), max(2, max_file_share * n_files)))
+            .where(F.col("n_files").between(min_files, max(min_files, max_file_share * n_files)))
         )
-        vocabulary = Lookup.measure(telling.selectExpr("word", "row_number() OVER (ORDER BY word) - 1 AS term"))
-        size = vocabulary.table.count()
+        ranked = number_rows(telling, [F.desc("n_files"), "word"])
+        vocabulary = Lookup.measure(ranked.selectExpr("word", "rank_no", f"int((rank_no - 1) % {n_terms}) AS term"))
+        size = min(n_terms, vocabulary.table.count())
         if size == 0:
             return None
-        # Online learning takes a share of the files per iteration, and in all sees each about once or more.
-        share = min(1.0, max(1 / iterations, _FILES_PER_ITERATION / n_files))
-        lda = LDA(k=n_themes, maxIter=iterations, subsamplingRate=share, learningOffset=1.0, seed=seed)
+        lda = LDA(k=n_themes, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
         return cls(lda.fit(spread(checkpoint(_count_vectors(counts, vocabulary, size)))), vocabulary)
 
     @classmethod
@@ -66,16 +65,19 @@ class ThemeModel:
         self.vocabulary.table.write.parquet(f"{path}/vocabulary")
 
     def top_words(self, limit: int = 10) -> DataFrame:
-        """Each `theme` with its most probable words, best first."""
+        """Each `theme` with its most probable terms, best first, each named by its most widespread word."""
         terms = self.lda.describeTopics(limit).selectExpr("topic AS theme", "posexplode(termIndices) AS (place, term)")
         words = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-        return self.vocabulary.join(terms, ["term"]).groupBy("theme").agg(words.alias("top_words"))
+        named = self.vocabulary.join(terms, ["term"]).where("rank_no = term + 1")
+        return named.groupBy("theme").agg(words.alias("top_words"))
 
     def mixtures(self, counts: DataFrame) -> DataFrame:
-        """The `weight` of each `theme` in every file that holds a word of the vocabulary; they sum to 1."""
-        vectors = _count_vectors(counts, self.vocabulary, self.lda.vocabSize())
-        weights = F.posexplode(vector_to_array("topicDistribution")).alias("theme", "weight")
-        return self.lda.transform(vectors).select("file_path", weights)
+        """The `weight` of each `theme` in every file; they sum to 1. A file without a known word gets the prior."""
+        prior = self.lda.estimatedDocConcentration().toArray()
+        inferred = self.lda.transform(_count_vectors(counts, self.vocabulary, self.lda.vocabSize()))
+        known = inferred.select("file_path", vector_to_array("topicDistribution").alias("mixture"))
+        weights = F.posexplode(F.coalesce("mixture", F.lit(prior / prior.sum()))).alias("theme", "weight")
+        return counts.select("file_path").distinct().join(known, "file_path", "left").select("file_path", weights)
 
 
 def _count_vectors(counts: DataFrame, vocabulary: Lookup, size: int) -> DataFrame:
@@ -85,6 +87,9 @@ def _count_vectors(counts: DataFrame, vocabulary: Lookup, size: int) -> DataFram
     vector = F.from_json(F.format_string('{"features":%s}', stored_form), StructType().add("features", VectorUDT()))
     return (
         vocabulary.join(counts, ["word"])
+        .repartition("file_path")
+        .groupBy("file_path", "term")
+        .agg(F.sum("cnt").alias("cnt"))
         .groupBy("file_path")
         .agg(F.sort_array(F.collect_list(F.struct("term", "cnt"))).alias("terms"))
         .select("file_path", vector["features"].alias("features"))

@@ -1,127 +1,172 @@
 """Word vectors from the company that words keep, and each frequent word's nearest neighbours.
 
-A word is described by how much more often than chance it stands near each of the most frequent
-words, the landmarks (positive pointwise mutual information). Projecting those descriptions on their
-leading singular vectors removes noise and gives short, dense vectors; see Levy and Goldberg, "Neural
-Word Embedding as Implicit Matrix Factorization" (2014). The vocabulary stays distributed throughout.
-Only matrices whose size the parameters fix are ever collected.
+A word is described by how much more often than chance it stands near every other word (positive
+pointwise mutual information). A seeded random projection folds all those contexts into a fixed number
+of columns, and the leading singular vectors of the result give short, dense vectors; see Levy and
+Goldberg, "Neural Word Embedding as Implicit Matrix Factorization" (2014). The vocabulary stays
+distributed throughout. Only matrices whose size the parameters bound are ever collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from hantally.operators.counts import count_words
 from hantally.operators.dictionary import Dictionary
-from hantally.operators.joins import Lookup, grand_total
+from hantally.operators.joins import Lookup, grand_total, shuffle_width
 from hantally.operators.matrices import column_products
-from hantally.operators.overlaps import mark_nested, placed_tokens
-from hantally.operators.ranking import first_rows, top_n
-from hantally.operators.tokens import tokenize
+from hantally.operators.ranking import first_rows
+from hantally.operators.spans import Spans, relate_tokens
 from hantally.sources.storage import checkpoint
-from hantally.sources.tables import spread
 
-_WORDS_PER_STEP = 256
 # The context under which a word's own occurrences are counted.
-_ITSELF = -1
+_ITSELF = ""
+_WORDS_PER_STEP = 256
+_WORDS_PER_TILE = 20_000
+_MAX_CELLS = 1 << 15
+_TILE = ("cell", "query_tile", "member_tile")
 
 
 def learn_vectors(
     lines: DataFrame,
     dictionary: Dictionary,
     dimensions: int = 48,
-    n_landmarks: int = 512,
+    n_columns: int = 512,
     window: int = 3,
     min_count: int = 5,
+    seed: int = 0,
 ) -> DataFrame:
-    """`word`, `cnt` and a unit-length `vector` for each word that stands alone `min_count` times or more."""
-    if min(dimensions, n_landmarks, window) < 1:
-        raise ValueError("dimensions, n_landmarks and window must be positive")
-    commonest = top_n(count_words(tokenize(spread(lines), dictionary, shortest=2)), n_landmarks)
-    landmarks = Lookup.measure(commonest.selectExpr("word", "rank_no - 1 AS landmark"))
-    contexts = checkpoint(_count_contexts(lines, dictionary, landmarks, window))
-
-    near = contexts.where(F.col("col") != _ITSELF)
-    shares = Lookup.measure(near.groupBy("col").agg(F.sum("cnt").alias("col_total")))
-    cell = F.struct("col", "cnt", (F.col("col_total") / grand_total(shares.table, "col_total")).alias("share"))
-    information = "transform(cells, cell -> struct(cell.col AS col, ln(cell.cnt / total / cell.share) AS value))"
-    profiles = checkpoint(
-        shares.join(near, ["col"])
-        .select("word", "cnt", cell.alias("cell"))
-        .groupBy("word")
-        .agg(F.sum("cnt").alias("total"), F.collect_list("cell").alias("cells"))
-        .join(contexts.where((F.col("col") == _ITSELF) & (F.col("cnt") >= min_count)), "word")
-        .selectExpr("word", "cnt", f"filter({information}, cell -> cell.value > 0) AS cells")
-        .where("size(cells) > 0")
+    """`word`, `cnt` and a unit-length `vector` for each word that stands alone `min_count` times or more.
+
+    A word that never shares a line with another has no company to be described by, and gets no vector.
+    """
+    if min(dimensions, n_columns, window) < 1:
+        raise ValueError("dimensions, n_columns and window must be positive")
+    pairs = relate_tokens(lines, dictionary, lambda tokens: _pair_up(tokens, window), "a string, b string", shortest=2)
+    unordered = pairs.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    pairs = checkpoint(unordered.agg(F.count("*").alias("n")))
+    near = pairs.where(F.col("b") != _ITSELF).selectExpr(
+        "inline(array(struct(a AS word, b AS context), struct(b AS word, a AS context)))", "n"
+    )
+    own_counts = pairs.where(F.col("b") == _ITSELF).selectExpr("a AS word", "n AS cnt")
+    totals = Lookup.measure(near.groupBy("word").agg(F.sum("n").alias("total")).join(own_counts, "word"))
+    of_context = totals.view(lambda table: table.selectExpr("word AS context", "total AS context_total"))
+
+    # Adding one keeps the information positive, and the weight damps pairs that met only once or twice.
+    information = F.log1p(F.col("n") / F.col("total") * grand_total(totals.table, "total") / F.col("context_total"))
+    hashed = F.xxhash64("context", F.lit(seed))
+    cells = checkpoint(
+        of_context.join(totals.join(near, ["word"]).where(F.col("cnt") >= min_count), ["context"])
+        .withColumn("value", F.signum(hashed) * F.log1p("n") * information)
+        .groupBy(F.col("word").alias("row"), "cnt", F.pmod(hashed, F.lit(n_columns)).alias("col"))
+        .agg(F.sum("value").alias("value"))
     )
-    axes = _leading_axes(profiles.selectExpr("word AS row", "inline(cells)"), n_landmarks, dimensions)
+    axes = _leading_axes(cells, n_columns, dimensions)
 
-    @F.pandas_udf("array<double>")
-    def project(columns: pd.Series, values: pd.Series) -> pd.Series:
-        vectors = (value @ axes[column] for column, value in zip(columns, values))
-        return pd.Series([vector / (np.linalg.norm(vector) or 1.0) for vector in vectors])
+    @F.arrow_udf("array<double>")
+    def project(columns: pa.Array, values: pa.Array) -> pa.Array:
+        dense = np.zeros((len(columns), n_columns))
+        dense[pc.list_parent_indices(columns).to_numpy(), columns.flatten().to_numpy()] = values.flatten().to_numpy()
+        vectors = dense @ axes
+        return _to_lists(vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-300))
 
-    return profiles.select("word", "cnt", project("cells.col", "cells.value").alias("vector"))
+    profiles = cells.groupBy("row", "cnt").agg(F.collect_list(F.struct("col", "value")).alias("cells"))
+    return profiles.select(F.col("row").alias("word"), "cnt", project("cells.col", "cells.value").alias("vector"))
 
 
-def nearest_neighbours(vectors: DataFrame, one_in: int = 10_000, limit: int = 10) -> DataFrame:
-    """For every frequent word, the `limit` words of the whole vocabulary that are closest by cosine.
+def nearest_neighbours(vectors: DataFrame, min_count: int = 20, limit: int = 10, probes: int = 24) -> DataFrame:
+    """For every word that occurs `min_count` times or more, `limit` close words by cosine, closest first.
 
-    A word is frequent if it makes up one in `one_in` occurrences, so there are at most `one_in` such
-    words and their vectors are safe to broadcast. Each task scores them against its share of the
-    vocabulary and passes on only its best, so the search is exact. `vectors` is read more than once.
+    Every word is filed in the cells of its two nearest centres, and a frequent word searches the cells
+    of its nearest `probes`; more probes miss fewer true neighbours. A crowded cell is searched in tiles.
+    `vectors` is read more than once.
     """
-    if min(one_in, limit) < 1:
-        raise ValueError("one_in and limit must be positive")
-    frequent = vectors.where(F.col("cnt") >= grand_total(vectors) / one_in).select("word", "vector").collect()
-    queries = vectors.sparkSession.sparkContext.broadcast(
-        (np.array([row.word for row in frequent], dtype=object), np.array([row.vector for row in frequent]))
-    )
-
-    def best_of_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, matrix = queries.value
-        for batch in batches:
-            neighbours, others = batch["word"].to_numpy(), np.stack(batch["vector"]).T
+    if min(limit, probes) < 1:
+        raise ValueError("limit and probes must be positive")
+    placed = checkpoint(vectors.withColumn("cells", _nearest_cells(vectors, probes)))
+    filed = placed.selectExpr("word", "vector", "explode(slice(cells, 1, 2)) AS cell")
+    asking = placed.where(F.col("cnt") >= min_count).selectExpr("word", "vector", "explode(cells) AS cell")
+    loads = filed.unionByName(asking).groupBy("cell").agg(F.ceil(F.count("*") / _WORDS_PER_TILE).alias("n_tiles"))
+    tiles = Lookup.measure(loads)
+
+    def search(queries: pa.Table, members: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+        if len(queries) and len(members):
+            matrix, others = _to_matrix(queries["vector"]), _to_matrix(members["vector"]).T
             # One more than the limit, as a word may meet itself.
-            last = -min(limit + 1, len(batch))
-            for start in range(0, len(words), _WORDS_PER_STEP):
-                cosines = np.round(matrix[start : start + _WORDS_PER_STEP] @ others, 9)
-                row, col = np.nonzero(cosines >= np.partition(cosines, last)[:, last, None])
-                yield pd.DataFrame(
-                    {"word": words[start + row], "neighbour": neighbours[col], "cosine": cosines[row, col]}
-                )
-
-    best = vectors.select("word", "vector").mapInPandas(best_of_batch, "word string, neighbour string, cosine double")
-    ranked = first_rows(best.where("word != neighbour"), [F.desc("cosine"), "neighbour"], limit, by=["word"])
+            n_best = min(limit + 1, len(members))
+            for start in range(0, len(matrix), _WORDS_PER_STEP):
+                cosines = matrix[start : start + _WORDS_PER_STEP] @ others
+                rows, cols = np.arange(len(cosines)).repeat(n_best), np.argpartition(cosines, -n_best)[:, -n_best:]
+                found.append((start + rows, cols.ravel(), cosines[rows, cols.ravel()].round(9)))
+        rows, cols, cosines = map(np.concatenate, zip(*found))
+        words, neighbours = queries["word"].take(rows), members["word"].take(cols)
+        return pa.table({"word": words, "neighbour": neighbours, "cosine": cosines})
+
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+        own_tile, all_tiles = f"pmod(xxhash64(word), n_tiles) AS {own}", f"explode(sequence(0, n_tiles - 1)) AS {other}"
+        # Both sides come from one table, and only fresh aliases let Spark tell their columns apart.
+        aliases = (f"{name} AS {name}" for name in side.columns)
+        rows = tiles.join(side, ["cell"]).selectExpr(*aliases, own_tile, all_tiles)
+        return rows.repartition(shuffle_width(rows), *_TILE).groupBy(*_TILE)
+
+    best = (
+        tiled(asking, "query_tile", "member_tile")
+        .cogroup(tiled(filed, "member_tile", "query_tile"))
+        .applyInArrow(search, "word string, neighbour string, cosine double")
+        .where("word != neighbour")
+        .repartition("word")
+        .dropDuplicates(["word", "neighbour"])
+    )
+    ranked = first_rows(best, [F.desc("cosine"), "neighbour"], limit, by=["word"])
     return ranked.select("word", "rank_no", "neighbour", "cosine")
 
 
-def _count_contexts(lines: DataFrame, dictionary: Dictionary, landmarks: Lookup, window: int) -> DataFrame:
-    """How often the landmark numbered `col` stands within `window` tokens of `word`.
+def _pair_up(tokens: Spans, window: int) -> list[pa.Array]:
+    """Each token with `_ITSELF`, and with the next `window` tokens of its line.
 
     Tokens nested in longer ones are skipped; they would make a word's own pieces its closest company.
     """
-    in_line = Window.partitionBy("line_id").orderBy("start_pos")
-    near = (F.lead("landmark", step).over(in_line) for step in range(-window, window + 1) if step)
-    tokens = mark_nested(placed_tokens(lines, dictionary, shortest=2)).where("NOT is_nested")
-    return (
-        landmarks.join(tokens, ["word"], "left")
-        .select("word", "copies", F.array(F.lit(_ITSELF), *near).alias("near"))
-        .selectExpr("word", "copies", "explode(near) AS col")
-        .where("col IS NOT NULL")
-        .groupBy("word", "col")
-        .agg(F.sum("copies").alias("cnt"))
-    )
+    tokens = tokens.where(tokens.reached < tokens.ends)
+    words, lines = tokens.words, tokens.lines
+    pairs = [(words, pa.repeat(pa.scalar(_ITSELF, words.type), len(words)))]
+    for step in range(1, window + 1):
+        lefts = np.flatnonzero(lines[:-step] == lines[step:])
+        pairs.append((words.take(lefts), words.take(lefts + step)))
+    return [pa.concat_arrays(side) for side in zip(*pairs)]
 
 
 def _leading_axes(cells: DataFrame, n_columns: int, dimensions: int) -> np.ndarray:
     """The matrix's leading right singular vectors, from its `n_columns` square of column products."""
-    products = column_products(cells).select("col_a", "col_b", "dot").toArrow()
+    products = column_products(cells, tile_width=n_columns).select("col_a", "col_b", "dot").toArrow()
     gram = np.zeros((n_columns, n_columns))
     gram[products["col_b"].to_numpy(), products["col_a"].to_numpy()] = products["dot"].to_numpy()
     return np.linalg.eigh(gram).eigenvectors[:, ::-1][:, :dimensions]
+
+
+def _nearest_cells(vectors: DataFrame, n_nearest: int) -> Column:
+    """The cells nearest to each `vector`, in order. Their centres are a random root-n of the n vectors."""
+    n_cells = min(_MAX_CELLS, math.isqrt(vectors.count()))
+    drawn = vectors.orderBy(F.xxhash64("word")).limit(n_cells).select("vector").toArrow()
+    centres = vectors.sparkSession.sparkContext.broadcast(drawn["vector"])
+
+    @F.arrow_udf("array<long>")
+    def nearest(batch: pa.Array) -> pa.Array:
+        away = -_to_matrix(centres.value).T
+        steps = np.split(_to_matrix(batch), range(_WORDS_PER_STEP, len(batch), _WORDS_PER_STEP))
+        return _to_lists(np.concatenate([np.argsort(step @ away)[:, :n_nearest].copy() for step in steps]))
+
+    return nearest("vector")
+
+
+def _to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
+def _to_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())

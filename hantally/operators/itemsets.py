@@ -1,32 +1,25 @@
-"""Words that often appear in the same line.
+"""Words that often appear in the same line, found level by level (Agrawal and Srikant, 1994).
 
-Lines are dealt at random into chunks of bounded size. A set that is frequent overall must be
-frequent in at least one chunk, so one pass over the chunks proposes sets and a second counts
-them exactly (Savasere, Omiecinski and Navathe, 1995). Within a chunk each word is a bitmap of
-lines, and only frequent pairs are extended. The combinations of a line's words are never listed,
-so a long line or a word that is in every line costs little.
+Only frequent words are paired, and a triple is only counted if all its pairs are frequent. Each level
+is one pass over the lines in which tasks add up their own counts, so only counts are shuffled.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hantally.operators.dictionary import Dictionary
-from hantally.operators.joins import shuffle_width
+from hantally.operators.joins import Lookup, shuffle_width
 from hantally.operators.lines import distinct_lines
+from hantally.operators.ranking import number_rows
 from hantally.operators.tokens import tokenize
 from hantally.sources.storage import checkpoint
 
-_WORDS_PER_CHUNK = 2_000_000
-# Chunks stay large enough for a frequent set to hold this many lines in each, or chance would propose too many sets.
-_LEAST_LOCAL_SUPPORT = 20
-_SETS_PER_STEP = 1024
+# The work on a line with more frequent words than this is dealt out in slices of this many first words.
+_SLICE_WORDS = 32
 
 
 def frequent_sets(lines: DataFrame, dictionary: Dictionary, min_lines: int = 5, one_in: int = 1000) -> DataFrame:
@@ -38,74 +31,53 @@ def frequent_sets(lines: DataFrame, dictionary: Dictionary, min_lines: int = 5,
     baskets = checkpoint(
         tokenize(distinct_lines(lines), dictionary, keep=["line_id"], shortest=2)
         .groupBy("line_id")
-        .agg(F.collect_set("word").alias("basket"))
+        .agg(F.collect_set("word").alias("words"))
     )
-    n_baskets, n_words = baskets.selectExpr("count(*)", "coalesce(sum(size(basket)), 0)").first()
-    width = shuffle_width(baskets)
+    n_baskets = baskets.count()
     needed = max(min_lines, math.ceil(n_baskets / one_in))
-    n_chunks = min(max(width, n_words // _WORDS_PER_CHUNK), needed // _LEAST_LOCAL_SUPPORT) or 1
-    needed_in_chunk = math.ceil(needed / n_chunks)
-
-    chunks = baskets.selectExpr(f"pmod(hash(line_id), {n_chunks}) AS chunk", "basket")
-    chunks = chunks.repartitionById(width, "chunk").groupBy("chunk")
-    proposed = (
-        chunks.applyInArrow(lambda chunk: _propose_sets(chunk, needed_in_chunk), "a string, b string, c string")
-        .selectExpr("sort_array(array_distinct(array(a, b, c))) AS words")
-        .where("NOT exists(words, a -> exists(words, b -> a != b AND contains(a, b)))")
-        .selectExpr("words[0] AS a", "words[1] AS b", "element_at(words, -1) AS c")
-        .distinct()
-        .selectExpr("*", f"explode(sequence(0, {n_chunks - 1})) AS asked_of")
-    )
+
+    def frequent(rows: DataFrame, *members: str) -> DataFrame:
+        return rows.groupBy(*members).agg(F.count("*").alias("n_lines")).where(F.col("n_lines") >= needed)
+
+    # Numbered from the rarest, a word has few frequent partners with a higher number.
+    items = baskets.select("line_id", F.explode("words").alias("word"))
+    words = Lookup.measure(number_rows(frequent(items, "word"), ["n_lines", "word"], name="id").drop("n_lines"))
+    ids = checkpoint(words.join(items, ["word"]).groupBy("line_id").agg(F.sort_array(F.collect_list("id")).alias("ids")))
+    firsts = _first_words(ids)
+
+    pairs = _spelled(frequent(firsts.selectExpr("a", "explode(later) AS b"), "a", "b"), words, "a", "b")
+    pairs = Lookup.measure(pairs.where("NOT contains(word_a, word_b) AND NOT contains(word_b, word_a)"))
+
+    def narrowed(rows: DataFrame, member: str) -> DataFrame:
+        """Keep only the `later` words that are frequent together with the member."""
+        partners = pairs.view(lambda table: table.groupBy("a").agg(F.collect_list("b")).toDF(member, "partners"))
+        return partners.join(rows, [member]).withColumn("later", F.array_intersect("partners", "later")).drop("partners")
+
+    seconds = narrowed(firsts, "a").selectExpr("a", "later", "explode(if(size(later) > 1, later, NULL)) AS b")
+    triples = frequent(narrowed(seconds, "b").selectExpr("a", "b", "explode_outer(later) AS c").dropna(), "a", "b", "c")
     return (
-        chunks.cogroup(proposed.groupBy("asked_of"))
-        .applyInArrow(_count_sets, "a string, b string, c string, n_lines bigint")
-        .groupBy(F.expr("a AS word_a"), F.expr("b AS word_b"), F.expr("if(c = b, '', c) AS word_c"))
-        .agg(F.sum("n_lines").alias("n_lines"))
-        .where(F.col("n_lines") >= needed)
+        pairs.table.unionByName(_spelled(triples, words, "a", "b", "c"), allowMissingColumns=True)
+        .selectExpr("sort_array(array_compact(array(word_a, word_b, word_c))) AS words", "n_lines")
+        .selectExpr("words[0] AS word_a", "words[1] AS word_b", "coalesce(get(words, 2), '') AS word_c", "n_lines")
         .withColumn("support", F.col("n_lines") / max(n_baskets, 1))
     )
 
 
-def _propose_sets(chunk: pa.Table, needed: int) -> pa.Table:
-    """The sets that `needed` baskets of the chunk hold. A pair has its second word twice."""
-    counted = pc.value_counts(pc.list_flatten(chunk["basket"]))
-    words = counted.filter(pc.greater_equal(counted.field("counts"), needed)).sort(by="counts").field("values")
-    bitmaps = _bitmaps(chunk, words)
-
-    def partners(bitmaps: np.ndarray, word: int) -> tuple[np.ndarray, np.ndarray]:
-        """The later columns that are frequent together with a column, and the bitmaps of those pairs."""
-        rows = np.flatnonzero(bitmaps[:, word])
-        joint = bitmaps[rows, word + 1 :] & bitmaps[rows, word, None]
-        frequent = np.flatnonzero(np.bitwise_count(joint).sum(axis=0, dtype=np.int32) >= needed)
-        return word + 1 + frequent, joint[:, frequent]
-
-    sets = [np.empty((3, 0), np.int64)]
-    for first in range(len(words)):
-        seconds, pairs = partners(bitmaps, first)
-        for place, second in enumerate(seconds):
-            thirds = np.append(seconds[partners(pairs, place)[0]], second)
-            sets.append([np.full_like(thirds, first), np.full_like(thirds, second), thirds])
-    return pa.table([words.take(members) for members in np.hstack(sets)], names=["a", "b", "c"])
-
-
-def _count_sets(chunk: pa.Table, sets: pa.Table) -> pa.Table:
-    """The sets with `n_lines`, the number of the chunk's baskets that hold each."""
-    sets = sets.select(["a", "b", "c"])
-    words = pc.unique(pa.concat_arrays([column.combine_chunks() for column in sets.columns]))
-    bitmaps = np.ascontiguousarray(_bitmaps(chunk, words).T)
-    members = np.array([pc.index_in(column, words).to_numpy() for column in sets.columns])
-    n_lines = np.zeros(len(sets), np.int64)
-    for start in range(0, len(sets), _SETS_PER_STEP):
-        step = slice(start, start + _SETS_PER_STEP)
-        a, b, c = bitmaps[members[:, step]]
-        n_lines[step] = np.bitwise_count(a & b & c).sum(axis=1)
-    return sets.append_column("n_lines", pa.array(n_lines))
-
-
-def _bitmaps(chunk: pa.Table, words: pa.Array) -> np.ndarray:
-    """A column for each word, with a bit for each basket that holds it, 64 baskets to a row."""
-    column = pc.index_in(pc.list_flatten(chunk["basket"]), words)
-    basket = pc.list_parent_indices(chunk["basket"]).filter(column.is_valid()).to_numpy().astype(np.uint64)
-    bitmaps = np.zeros((math.ceil(len(chunk) / 64), len(words)), np.uint64)
-    np.bitwise_or.at(bitmaps, (basket // 64, column.drop_null().to_numpy()), np.uint64(1) << basket % 64)
-    return bitmaps
+def _first_words(baskets: DataFrame) -> DataFrame:
+    """Each word `a` of each line, with the line's `later` words."""
+    slices = baskets.selectExpr("*", f"explode(sequence(1, size(ids), {_SLICE_WORDS})) AS start")
+    is_long = F.size("ids") > _SLICE_WORDS
+    return (
+        slices.where(~is_long)
+        .unionByName(slices.where(is_long).repartition(shuffle_width(baskets), "line_id", "start"))
+        .selectExpr("ids", "start", f"posexplode(slice(ids, start, {_SLICE_WORDS})) AS (place, a)")
+        .selectExpr("a", "slice(ids, start + place + 1, size(ids)) AS later")
+    )
+
+
+def _spelled(sets: DataFrame, words: Lookup, *members: str) -> DataFrame:
+    """Add `word_a` for the id in column `a`, and so on."""
+    for member in members:
+        named = Lookup(words.table.selectExpr(f"id AS {member}", f"word AS word_{member}"), words.n_bytes)
+        sets = named.join(sets, [member])
+    return sets

@@ -11,6 +11,8 @@ from hantally.operators.joins import Lookup
 from hantally.operators.lines import distinct_lines
 from hantally.operators.tokens import tokenize
 
+_SEARCHED_LIST_BYTES = 32 << 10
+
 
 def watch_list(words: DataFrame) -> Lookup:
     """Prepare a table of words to follow. They are normalized like text."""
@@ -18,7 +20,16 @@ def watch_list(words: DataFrame) -> Lookup:
 
 
 def concordance(lines: DataFrame, dictionary: Dictionary, watched: Lookup, width: int = 10) -> DataFrame:
-    """Every watched token, once per `line_id`, with up to `width` characters on each side."""
+    """Every watched token, once per `line_id`, with up to `width` characters on each side.
+
+    Only the lines that contain a watched string are shuffled and tokenized, unless the list is so long
+    that searching for each word would cost more than that saves.
+    """
+    if watched.n_bytes <= _SEARCHED_LIST_BYTES:
+        words = watched.table.agg(F.collect_list("word")).scalar()
+        lines = lines.withColumn("words", words).where(
+            F.exists(F.array(normalize("text")), lambda text: F.exists("words", lambda word: text.contains(word)))
+        )
     lines = distinct_lines(lines).where("text IS NOT NULL")
     hits = (
         watched.join(tokenize(lines, dictionary, keep=["line_id"], positions=True), ["word"], "left_semi")

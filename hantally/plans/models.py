@@ -18,7 +18,7 @@ from hantally.operators.dictionary import LEXICON, UNIT_WORDS
 from hantally.operators.lines import distinct_lines
 from hantally.plans.inputs import DataFolder
 from hantally.sources.storage import checkpoint, work_folder
-from hantally.sources.tables import empty_table, save_table
+from hantally.sources.tables import save_table
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 def reestimated_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlap-free word counts, with each stretch of text shared among its likely segmentations."""
     data = DataFolder(spark, data_dir)
-    return expected_counts(data.table("corpus_lines"), data.table(LEXICON)).where("expected_cnt >= 0.01")
+    return expected_counts(data.lines(), data.table(LEXICON)).where("expected_cnt >= 0.01")
 
 
 def learned_word_boundaries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -61,7 +61,8 @@ def file_topics(spark: SparkSession, data_dir: str, output: str | None = None) -
     counts = checkpoint(word_frequencies(data.file_lines(), data.dictionary(), by=["file_path"]))
     model = ThemeModel.fit(counts)
     if model is None:
-        return empty_table(spark, "file_path string, theme int, weight double, top_words array<string>")
+        one_theme = "0 AS theme", "1D AS weight", "cast(array() AS array<string>) AS top_words"
+        return counts.select("file_path").distinct().selectExpr("file_path", *one_theme)
     model.save(output or work_folder(spark, "file-themes"))
     one_row_per_theme = F.broadcast(model.top_words())
     return model.mixtures(counts).join(one_row_per_theme, "theme").select("file_path", "theme", "weight", "top_words")
@@ -70,7 +71,7 @@ def file_topics(spark: SparkSession, data_dir: str, output: str | None = None) -
 def similar_words(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ten words used most like each frequent word; saves the word vectors."""
     data = DataFolder(spark, data_dir)
-    learned = vectors.learn_vectors(data.table("corpus_lines"), data.dictionary())
+    learned = vectors.learn_vectors(data.lines(), data.dictionary())
     return vectors.nearest_neighbours(save_table(learned, output or work_folder(spark, "word-vectors")))
 
 

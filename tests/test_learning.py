@@ -4,16 +4,17 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from hantally import plans
+from hantally import Dictionary, plans
 from hantally.learning.reestimation import expected_counts
 from hantally.learning.themes import ThemeModel
-from hantally.learning.vectors import nearest_neighbours
+from hantally.learning.vectors import learn_vectors, nearest_neighbours
+from hantally.sources.storage import checkpoint
 from tests import awkward, naive
 from tests.compare import assert_same_rows, rows_of
 from tests.frames import frame, lines_of, words_of
@@ -129,21 +130,54 @@ def test_file_themes_keep_the_topics_apart(spark, folder, tmp_path):
     assert sorted(rows_of(reloaded.top_words())) == sorted(row[1:] for row in mixtures["sport/0"])
 
 
+def test_themes_use_every_file_and_word_of_a_large_collection(spark):
+    rows = [(f"file{n}", f"word{(n + step) % 700}", 1) for n in range(5000) for step in range(3)]
+    counts = checkpoint(frame(spark, [*rows, ("stray", "unique", 1)], "file_path string, word string, cnt bigint"))
+    model = ThemeModel.fit(counts, n_terms=256, iterations=2)
+    assert (model.lda.getSubsamplingRate(), model.lda.vocabSize(), model.vocabulary.table.count()) == (1, 256, 700)
+    totals = dict(rows_of(model.mixtures(counts).groupBy("file_path").sum("weight")))
+    assert "stray" in totals and list(totals.values()) == pytest.approx([1] * 5001)
+
+
 def test_similar_words_share_a_topic(spark, folder):
     rows = rows_of(plans.similar_words(spark, folder))
     agree = [TOPIC_OF.get(neighbour) == TOPIC_OF[word] for word, _, neighbour, _ in rows if word in TOPIC_OF]
     assert len(agree) == 10 * len(TOPIC_OF) and np.mean(agree) > 0.9
 
 
-def test_nearest_neighbours_are_exact(spark, configure):
+def test_a_frequent_word_with_only_rare_company_gets_its_neighbours(spark):
+    rare = ["".join(letters) for letters in product("abcdefghijk", repeat=3)]
+    common = [" ".join(rare[at : at + 4]) for at in range(100, 1300) for _ in range(2)]
+    texts = common + [f"{word} {company}" for word in ("loner", "hermit") for company in rare[:30]]
+    found = nearest_neighbours(checkpoint(learn_vectors(lines_of(spark, texts), Dictionary())))
+    neighbours = dict(rows_of(found.where("word = 'loner'").select("rank_no", "neighbour")))
+    assert len(neighbours) == 10 and neighbours[1] == "hermit"
+
+
+def neighbours_of(spark, vectors, n_frequent, **options):
+    rows = [(f"w{n:04}", 100 if n < n_frequent else 1, vector.tolist()) for n, vector in enumerate(vectors)]
+    return rows_of(nearest_neighbours(frame(spark, rows, "word string, cnt bigint, vector array<double>"), **options))
+
+
+def exact_neighbours(vectors, n_frequent, limit):
+    for n, cosines in enumerate(vectors[:n_frequent] @ vectors.T):
+        best = [m for m in np.argsort(-cosines)[: limit + 1] if m != n]
+        yield from ((f"w{n:04}", place, f"w{m:04}", round(cosines[m], 9)) for place, m in enumerate(best, start=1))
+
+
+def unit_vectors(n_vectors, dimensions):
+    vectors = np.random.default_rng(0).normal(size=(n_vectors, dimensions))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_nearest_neighbours_are_exact_across_tiles_if_all_cells_are_probed(spark, configure, monkeypatch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
-    vectors = np.random.default_rng(0).normal(size=(80, 5))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    vectors[70:] = vectors[0]
-    rows = [(f"w{n:02}", 100 if n < 6 else 1, vector.tolist()) for n, vector in enumerate(vectors)]
-    result = nearest_neighbours(frame(spark, rows, "word string, cnt bigint, vector array<double>"), one_in=10, limit=3)
-    expected = []
-    for n in range(6):
-        scored = sorted((-round(float(vectors[n] @ vectors[m]), 9), f"w{m:02}") for m in range(80) if m != n)
-        expected += [(f"w{n:02}", place, word, -score) for place, (score, word) in enumerate(scored[:3], start=1)]
-    assert_same_rows(rows_of(result), expected)
+    monkeypatch.setattr("hantally.learning.vectors._WORDS_PER_TILE", 8)
+    vectors = unit_vectors(80, 5)
+    assert_same_rows(neighbours_of(spark, vectors, 6, limit=3), list(exact_neighbours(vectors, 6, 3)))
+
+
+def test_recall_against_exact_search(spark):
+    vectors = unit_vectors(8000, 24)
+    found = {(word, neighbour) for word, _, neighbour, _ in neighbours_of(spark, vectors, 300)}
+    assert np.mean([(word, neighbour) in found for word, _, neighbour, _ in exact_neighbours(vectors, 300, 10)]) > 0.9

@@ -78,6 +78,12 @@ def test_longest_matches(case):
     assert_same_rows(case.run(overlaps.count_longest_matches), list(expected.items()))
 
 
+@pytest.mark.parametrize("setting", ["spark.hantally.broadcastLimit", "spark.sql.execution.arrow.maxRecordsPerBatch"])
+def test_lines_stay_whole_across_shuffled_joins_and_batches(case, configure, setting):
+    configure({setting: "7"})
+    test_longest_matches(case)
+
+
 def test_uncovered_characters(case):
     total, uncovered = Counter(), Counter()
     for text in case.texts:
@@ -87,7 +93,15 @@ def test_uncovered_characters(case):
     assert_same_rows(case.run(coverage.count_uncovered), [(char, cnt, total[char]) for char, cnt in uncovered.items()])
 
 
-def test_frequent_sets_are_exact_across_chunks(spark):
+def test_a_line_of_thousands_of_frequent_words_counts_in_full(spark):
+    words = ["".join(letters) for letters in product("abcdefghijklm", repeat=3)][:2100]
+    triples = [words[at : at + 3] for at in range(0, len(words), 3)]
+    lines = lines_of(spark, [" ".join(words), *map(" ".join, triples)])
+    sets = [(*each, "")[:3] for triple in triples for size in (2, 3) for each in combinations(triple, size)]
+    assert_same_rows(rows_of(frequent_sets(lines, Dictionary(), min_lines=2)), [(*each, 2, 2 / 701) for each in sets])
+
+
+def test_frequent_sets_are_exact(spark):
     rng = random.Random(2)
     words = ["".join(letters) for size in (2, 3) for letters in product("abcd", repeat=size)]
     baskets = [{"zz", *rng.choices(words, [1 / (place + 1) for place in range(len(words))], k=6)} for _ in range(2000)]

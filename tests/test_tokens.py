@@ -175,9 +175,9 @@ def test_counting_scans_one_column_once_and_shuffles_only_counts(spark, awkward_
 @pytest.mark.parametrize(
     ("operator", "shuffles"),
     [
-        (overlaps.count_standalone, ["word", "line_id"]),
-        (overlaps.count_longest_matches, ["word", "line_id"]),
-        (overlaps.count_neighbours, ["left_word, right_word", "line_id"]),
+        (overlaps.count_standalone, ["word"]),
+        (overlaps.count_longest_matches, ["word"]),
+        (overlaps.count_neighbours, ["left_word, right_word"]),
         (overlaps.count_crossings, ["left_word, right_word, overlap_chars"]),
     ],
 )
