@@ -17,7 +17,7 @@ from hantally.operators.dictionary import DICTIONARY_NAMES, Dictionary
 from hantally.operators.ranking import check_not_negative
 from hantally.session import get_session
 from hantally.sources.tables import SCHEMAS, spread
-from hantally.sources.text import DEFAULT_PRESET, read_files, read_lines, read_word_list, resolve_input
+from hantally.sources.text import DEFAULT_PRESET, read_all_files, read_files, read_lines, read_word_list, resolve_input
 
 log = logging.getLogger("hantally")
 
@@ -77,7 +77,7 @@ def load_lines(spark: SparkSession, options: Namespace) -> None:
 
 def audit_files(spark: SparkSession, options: Namespace) -> None:
     """Check the encoding and line endings of files, and list those unfit to count."""
-    intake.check_files(read_files(spark, _input_path(options)), options.output)
+    intake.check_files(read_all_files(spark, _input_path(options)), options.output)
 
 
 def count_mixed(spark: SparkSession, options: Namespace) -> None:

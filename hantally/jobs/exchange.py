@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hantally.functions.layouts import LAYOUTS
 from hantally.operators.counts import MAX_INT32, merge_counts, screen_counts
 from hantally.operators.saved_runs import parse_listings
-from hantally.sources.listings import write_listings, write_single_listing
+from hantally.sources.listings import write_listings
 from hantally.sources.sequence_file import write_sequence_counts
 from hantally.sources.storage import checkpoint, require_absent
 from hantally.sources.tables import save_table
@@ -48,7 +49,7 @@ def export_listings(counts: DataFrame, output: str, overwrite: bool = False) ->
 
     Words with a line break cannot be listed and go to the table `unwritable`. Existing output is an
     error unless `overwrite` is set; then the export is published as its next version, so that
-    all layouts are replaced in one step.
+    all layouts are replaced in one step. `read_listing` of `<output>/<layout>` gives the newest.
     """
     if not overwrite:
         require_absent(counts.sparkSession, output)
@@ -57,7 +58,6 @@ def export_listings(counts: DataFrame, output: str, overwrite: bool = False) ->
     counts = checkpoint(counts)
     spans_lines = F.col("word").rlike("[\r\n]")
     counts.where(spans_lines).write.parquet(f"{folder}/unwritable")
-    ranking = write_listings(counts.where(~spans_lines), {"tuple": f"{folder}/tuple", "colon": f"{folder}/colon"})
-    write_single_listing(ranking, f"{folder}/tsv")
+    write_listings(counts.where(~spans_lines), {layout: f"{folder}/{layout}" for layout in LAYOUTS}, one_file=["tsv"])
     versions.publish(folder)
     return folder

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hantally.functions.numbers import checksum
 from hantally.operators.counts import merge_counts, screen_counts, word_frequencies
 from hantally.operators.dictionary import Dictionary
 from hantally.operators.files import file_lines, latest_changes
-from hantally.operators.joins import Lookup
+from hantally.operators.joins import Lookup, shuffle_width
 from hantally.sources.storage import checkpoint
 from hantally.sources.store import StoredTable, TableStore
 from hantally.sources.tables import spread
@@ -16,6 +19,8 @@ from hantally.sources.tables import spread
 # Corpora are stored in folders named by a hash, since null, empty and arbitrary names are not safe as paths.
 # Up to a few hundred corpora nearly all get a folder to themselves. Changing the number means rebuilding.
 CORPUS_BUCKETS = 4096
+_MIN_FILE_BUCKETS = 16
+_LOAD, _UNTIL = "load ", "received until "
 
 
 def _corpus_bucket(corpus: Column) -> Column:
@@ -87,17 +92,35 @@ class FrequencyTable:
         return self.store.commit({"totals": totals}, source="start")
 
     def add_load(self, name: str, lines: DataFrame, dictionary: Dictionary) -> bool:
-        """Merge in the counts of the lines. Returns false if a load of that name is in the table."""
+        """Merge in the counts of the lines. Returns false if there are none, or if this load is in the table.
+
+        Other lines under the name of a stored load are an error, as adding or skipping them would both be wrong.
+        """
+        source = _LOAD + name
+        n_lines, signature = lines.selectExpr("count(*)", checksum("text")).first()
+        if n_lines == 0:
+            return False
+        if self.store.notes().get(source, signature) != signature:
+            raise ValueError(f"the table already holds the load {name!r}, with other lines")
         counts = word_frequencies(lines, dictionary).selectExpr("word", "bigint(NULL) AS initial_cnt", "cnt")
-        return self.store.commit({"totals": counts}, source=f"load {name}")
+        return self.store.commit({"totals": counts}, source, note=signature)
 
     def add_by_month(self, lines: DataFrame, dictionary: Dictionary) -> None:
-        """Add one load per calendar month of `received_at`, oldest first. Pass complete months only."""
-        month = F.trunc(F.to_date("received_at"), "month")
-        for first_day in sorted(lines.agg(F.collect_set(month)).first()[0]):
-            start = F.lit(first_day).cast("timestamp_ntz")
-            in_month = (F.col("received_at") >= start) & (F.col("received_at") < start + F.expr("INTERVAL 1 MONTH"))
-            self.add_load(f"{first_day:%Y-%m}", lines.where(in_month), dictionary)
+        """Add one load per calendar month of `received_at`, oldest first.
+
+        A load ends at its last line, so what an open month receives later is added by the next call.
+        """
+        prefix = _LOAD + _UNTIL
+        stored = [source.removeprefix(prefix) for source in self.store.notes() if source.startswith(prefix)]
+        months = lines.groupBy(F.trunc(F.to_date("received_at"), "month")).agg(F.max("received_at").cast("string"))
+        for first_day, latest in sorted(months.collect()):
+            month = f"{first_day:%Y-%m}"
+            ends = sorted(end for end in stored if end.startswith(month))
+            ends += [latest] if latest > max(ends, default="") else []
+            for start, end in pairwise([None, *ends]):
+                after = f"> TIMESTAMP_NTZ '{start}'" if start else f">= TIMESTAMP_NTZ '{month}-01'"
+                own = lines.where(f"received_at {after} AND received_at <= TIMESTAMP_NTZ '{end}'")
+                self.add_load(_UNTIL + end, own, dictionary)
 
     def read(self) -> DataFrame:
         """`word`, its total `cnt` and its `initial_cnt`, which is null for words that a load brought."""
@@ -107,19 +130,21 @@ class FrequencyTable:
 class FileCounts:
     """The word counts of a set of files, kept current as files are put and deleted.
 
-    Beside the totals it stores what each file contributed. A change subtracts the file's stored
-    counts and adds its new ones, so untouched files are never read again.
+    Beside the totals it stores what each file contributed, in buckets by path. A change subtracts the
+    file's stored counts and adds its new ones, so it reads one bucket and no other file.
     """
 
     TABLES = {
         "totals": StoredTable("word string, cnt bigint", lambda rows: merge_counts(rows).where("cnt != 0")),
         "per_file": StoredTable(
-            "file_path string, word string, cnt bigint",
-            lambda rows: merge_counts(rows, by=["file_path"]).where("cnt != 0"),
+            "bucket bigint, file_path string, word string, cnt bigint",
+            lambda rows: merge_counts(rows, by=["bucket", "file_path"]).where("cnt != 0"),
+            partition_by="bucket",
         ),
         "revisions": StoredTable(
-            "file_path string, revision struct<changed_at: timestamp_ntz, change_id: bigint>",
-            lambda rows: rows.groupBy("file_path").agg(F.max("revision").alias("revision")),
+            "bucket bigint, file_path string, revision struct<changed_at: timestamp_ntz, change_id: bigint>",
+            lambda rows: rows.groupBy("bucket", "file_path").agg(F.max("revision").alias("revision")),
+            partition_by="bucket",
         ),
     }
 
@@ -127,24 +152,25 @@ class FileCounts:
         self.store = TableStore(spark, root, self.TABLES)
         self.dictionary = dictionary
 
-    def start_from(self, files: DataFrame) -> None:
-        """Count a snapshot of the files, unless that is done already."""
+    def start_from(self, files: DataFrame, n_buckets: int | None = None) -> None:
+        """Count a snapshot of the files, unless that is done already. By default a bucket is a shuffle partition."""
         if not self.store.has_applied("snapshot"):
-            self._commit(self._count(files), "snapshot")
+            n_buckets = n_buckets or max(_MIN_FILE_BUCKETS, shuffle_width(files))
+            self._commit(_in_buckets(self._count(files), n_buckets), "snapshot", note=str(n_buckets))
 
     def apply(self, changes: DataFrame) -> bool:
         """Apply each path's latest change if it is newer than the last one applied. False if none is."""
         if not self.store.has_applied("snapshot"):
             raise RuntimeError("store the snapshot with start_from before applying changes to it")
-        applied = self.store.read("revisions").withColumnRenamed("revision", "applied")
-        newer = checkpoint(
-            latest_changes(changes).join(applied, "file_path", "left").where("applied IS NULL OR revision > applied")
-        )
+        n_buckets = int(self.store.notes()["snapshot"])
+        changes = _in_buckets(latest_changes(changes), n_buckets)
+        applied = self.store.read_touched("revisions", changes).selectExpr("file_path", "revision AS applied")
+        newer = checkpoint(changes.join(applied, "file_path", "left").where("applied IS NULL OR revision > applied"))
         if newer.isEmpty():
             return False
-        revisions = Lookup.measure(newer.select("file_path", "revision"))
-        outdated = revisions.join(self.store.read("per_file"), ["file_path"], "left_semi")
-        difference = self._count(newer).unionByName(outdated.withColumn("cnt", -F.col("cnt")))
+        revisions = Lookup.measure(newer.select("bucket", "file_path", "revision"))
+        outdated = revisions.join(self.store.read_touched("per_file", revisions.table), ["file_path"], "left_semi")
+        difference = _in_buckets(self._count(newer), n_buckets).unionByName(outdated.withColumn("cnt", -F.col("cnt")))
         return self._commit(difference, "changes", revisions=revisions.table)
 
     def read(self) -> DataFrame:
@@ -154,7 +180,11 @@ class FileCounts:
     def _count(self, files: DataFrame) -> DataFrame:
         return word_frequencies(spread(file_lines(files)), self.dictionary, by=["file_path"])
 
-    def _commit(self, per_file: DataFrame, source: str, **others: DataFrame) -> bool:
+    def _commit(self, per_file: DataFrame, source: str, note: str = "", **others: DataFrame) -> bool:
         per_file = checkpoint(per_file)
-        changes = {"per_file": per_file, "totals": per_file.drop("file_path"), **others}
-        return self.store.commit(changes, source, self.store.next_sequence(source))
+        changes = {"per_file": per_file, "totals": per_file.select("word", "cnt"), **others}
+        return self.store.commit(changes, source, self.store.next_sequence(source), note)
+
+
+def _in_buckets(rows: DataFrame, n_buckets: int) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("file_path"), F.lit(n_buckets)))

@@ -26,7 +26,7 @@ def count_stage(spark: SparkSession, text_path: str, counts_folder: str, diction
     versions = VersionedFolder(spark, counts_folder)
     stored = versions.next_path()
     write_sequence_counts(counts, stored)
-    versions.publish(stored, {"input": text_path})
+    versions.publish(stored, _origin(text_path, dictionary))
     return stored
 
 
@@ -43,11 +43,11 @@ def count_and_rank(
 ) -> None:
     """Run both stages. Fails at once if `ranked_folder` exists.
 
-    If an earlier run stored the counts of the same input but did not get to rank them, the job
-    goes on from those counts and does not read the text.
+    If an earlier run stored the counts of the same input by the same dictionary but did not get to
+    rank them, the job goes on from those counts and does not read the text.
     """
     storage.require_absent(spark, ranked_folder)
-    stored = _unranked_counts(spark, text_path, counts_folder)
+    stored = _unranked_counts(spark, counts_folder, _origin(text_path, dictionary))
     rank_stage(spark, stored or count_stage(spark, text_path, counts_folder, dictionary), ranked_folder)
 
 
@@ -74,8 +74,12 @@ def recount_top_words(
     return top_n(with_length(counts, length), limit)
 
 
-def _unranked_counts(spark: SparkSession, text_path: str, counts_folder: str) -> str | None:
+def _origin(text_path: str, dictionary: Dictionary) -> dict[str, str]:
+    return {"input": text_path, "dictionary": dictionary.fingerprint}
+
+
+def _unranked_counts(spark: SparkSession, counts_folder: str, origin: dict[str, str]) -> str | None:
     latest = VersionedFolder(spark, counts_folder).current()
-    if latest is None or latest.manifest.get("input") != text_path:
+    if latest is None or latest.manifest != origin:
         return None
     return None if storage.exists(spark, f"{latest.path}/{_RANKED_MARK}") else latest.path

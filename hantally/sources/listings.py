@@ -2,48 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hantally.functions.layouts import format_line, parse_line
-from hantally.operators.ranking import sort_counts
+from hantally.operators.ranking import count_order, number_rows, sort_counts
 from hantally.sources.storage import checkpoint, require_absent
 from hantally.sources.text import read_concatenated_lines
+from hantally.sources.versions import resolve_current
 
 
-def write_listings(counts: DataFrame, folders: Mapping[str, str], ascending: bool = False) -> DataFrame:
+def write_listings(
+    counts: DataFrame, folders: Mapping[str, str], ascending: bool = False, one_file: Collection[str] = ()
+) -> DataFrame:
     """Write the counts in rank order, to one new folder per layout, and return the sorted counts.
 
-    The sort runs once, in parallel. Reading a folder's files in name order gives the ranking.
+    The sort runs once, in parallel. Reading a folder's files in name order gives the ranking. A layout
+    in `one_file` has a single writer, which streams the sorted ranges one after the other.
     """
-    lines = {folder: format_line(layout) for layout, folder in folders.items()}
-    for folder in lines:
+    for folder in folders.values():
         require_absent(counts.sparkSession, folder)
-    ranking = checkpoint(sort_counts(counts, ascending))
-    for folder, line in lines.items():
-        ranking.select(line).write.text(folder)
-    return ranking
+    lines = {layout: format_line(layout) for layout in folders}
+    ranking = number_rows(counts, count_order(ascending)) if one_file else checkpoint(sort_counts(counts, ascending))
+    for layout, line in lines.items():
+        listing = _in_one_task(ranking) if layout in one_file else ranking
+        listing.select(line).write.text(folders[layout])
+    return ranking.select(*counts.columns)
 
 
 def write_single_listing(counts: DataFrame, folder: str, layout: str = "tsv", ascending: bool = False) -> None:
-    """Write the counts in rank order to exactly one file in a new folder.
-
-    Sorting and formatting run in parallel, but one file has one writer, which copies the finished
-    lines by their position. Prefer `write_listings` unless the reader cannot take several files.
-    """
-    require_absent(counts.sparkSession, folder)
-    position = F.monotonically_increasing_id().alias("position")
-    lines = checkpoint(sort_counts(counts, ascending).select(position, format_line(layout)))
-    lines.coalesce(1).sortWithinPartitions("position").drop("position").write.text(folder)
+    """Write the counts in rank order to exactly one file in a new folder, for a reader that cannot take several."""
+    write_listings(counts, {layout: folder}, ascending, one_file=[layout])
 
 
 def read_listing_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`line_no` and `line_text` of a listing, numbered through its files in name order."""
-    return read_concatenated_lines(spark, folder).withColumnRenamed("text", "line_text")
+    """`line_no` and `line_text` of a listing's newest version, numbered through its files in name order."""
+    return read_concatenated_lines(spark, resolve_current(spark, folder)).withColumnRenamed("text", "line_text")
 
 
 def read_listing(spark: SparkSession, folder: str, layout: str) -> DataFrame:
     """`line_no`, `word` and `cnt` of a listing. A malformed line has a null count or an empty word."""
     return read_listing_lines(spark, folder).select("line_no", parse_line(F.lit(layout), F.col("line_text")))
+
+
+def _in_one_task(ranking: DataFrame) -> DataFrame:
+    """Spark joins up partitions in their order but does not promise to, so each row checks its place."""
+    in_place = F.monotonically_increasing_id() + 1 == F.col("rank_no")
+    return ranking.coalesce(1).where(F.assert_true(in_place, "the sorted ranges arrived out of order").isNull())

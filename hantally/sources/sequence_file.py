@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hantally.operators.counts import MAX_INT32
 from hantally.sources.storage import require_absent
+from hantally.sources.versions import resolve_current
 
 _OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 _KEY_CLASS = "org.apache.hadoop.io.Text"
@@ -26,6 +27,6 @@ def write_sequence_counts(counts: DataFrame, folder: str) -> None:
 
 
 def read_sequence_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored `word` and 32-bit `cnt`."""
-    records = spark.sparkContext.sequenceFile(folder, _KEY_CLASS, _VALUE_CLASS)
+    """The stored `word` and 32-bit `cnt`; of a versioned folder, the newest."""
+    records = spark.sparkContext.sequenceFile(resolve_current(spark, folder), _KEY_CLASS, _VALUE_CLASS)
     return spark.createDataFrame(records, "word string, cnt int", verifySchema=False)

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from copy import deepcopy
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hantally.sources import storage
 from hantally.sources.tables import empty_table
 from hantally.sources.versions import VersionedFolder
 
-# A part below this size is cheap to rewrite, so every change is merged straight into it.
-SMALL_PART_BYTES = 1 << 30
-# Larger parts are left alone, and merged when read, until there are this many.
+# This many parts of a similar size are folded into one, so a row is rewritten only as its part grows eightfold.
 MAX_PARTS = 8
+_SMALLEST_TIER_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,9 @@ class TableStore:
     Each commit writes a new version whose manifest lists the Parquet folders ("parts") of every
     table and how far each source of changes has got. Data and record appear in one step, so a
     change that is replayed after a stop is recognized, and a half-written one is never read.
+
+    A change is written as new parts, one for each partition that it touches, and parts are merged
+    when read. So a commit costs about what its change does, and leaves all other partitions alone.
     """
 
     def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, StoredTable]):
@@ -55,13 +59,23 @@ class TableStore:
         if not parts:
             return empty_table(self.spark, table.schema)
         rows = self._read_parts(table, parts)
-        return table.merge(rows) if table.merge and len(parts) > 1 else rows
+        overlapping = len({part["partition"] for part in parts}) < len(parts)
+        return table.merge(rows) if table.merge and overlapping else rows
+
+    def read_touched(self, name: str, changes: DataFrame) -> DataFrame:
+        """The partitions of the table that the changes fall into."""
+        column = self.tables[name].partition_by
+        return self.read(name).where(F.col(column).isin(changes.agg(F.collect_set(column)).first()[0]))
 
     def has_applied(self, source: str, sequence: int = 0) -> bool:
         """Whether change number `sequence` of the source, or a later one, is committed."""
         return self._manifest()["applied"].get(source, -1) >= sequence
 
-    def commit(self, changes: Mapping[str, DataFrame], source: str, sequence: int = 0) -> bool:
+    def notes(self) -> dict[str, str]:
+        """What each source noted with its last change."""
+        return self._manifest()["notes"]
+
+    def commit(self, changes: Mapping[str, DataFrame], source: str, sequence: int = 0, note: str = "") -> bool:
         """Merge changes into the named tables. Returns false, doing nothing, for a replay."""
         before = self._manifest()
         if before["applied"].get(source, -1) >= sequence:
@@ -70,8 +84,9 @@ class TableStore:
         for name, rows in changes.items():
             table = self.tables[name]
             parts = [] if table.replace else manifest["parts"].get(name, [])
-            manifest["parts"][name] = self._write_part(table, parts, rows, f"{version}/{name}")
-        manifest["applied"][source] = sequence
+            parts = parts + self._write_parts(table, rows, f"{version}/{name}")
+            manifest["parts"][name] = self._fold_parts(table, parts, f"{version}/{name}-folded")
+        manifest["applied"][source], manifest["notes"][source] = sequence, note
         if self._manifest() != before:
             raise RuntimeError(f"another writer committed to {self.folder.root} meanwhile; nothing was changed")
         self.folder.publish(version, manifest)
@@ -90,22 +105,16 @@ class TableStore:
 
     def _manifest(self) -> dict:
         current = self.folder.current()
-        return current.manifest if current else {"parts": {}, "applied": {}}
+        return current.manifest if current else {"parts": {}, "applied": {}, "notes": {}}
 
     def _read_parts(self, table: StoredTable, parts: list[dict]) -> DataFrame:
-        paths = [f"{self.folder.root}/{part['path']}" for part in parts]
-        reader = self.spark.read.schema(table.schema)
-        if table.partition_by is None:
-            return reader.parquet(*paths)
-        return reduce(DataFrame.unionByName, map(reader.parquet, paths)).select(*StructType.fromDDL(table.schema).names)
-
-    def _write_part(self, table: StoredTable, parts: list[dict], rows: DataFrame, path: str) -> list[dict]:
-        """Write the changes, with the parts worth rewriting, and return the table's new parts."""
-        compacting = table.merge is not None and len(parts) >= MAX_PARTS
-        kept = [] if compacting else [part for part in parts if part["bytes"] >= SMALL_PART_BYTES]
-        rewritten = [part for part in parts if part not in kept]
-        if rewritten:
-            rows = rows.unionByName(self._read_parts(table, rewritten))
+        # These options let one scan find, and prune, the partition folders of different versions.
+        layout = {"basePath": self.folder.root, "ignoreInvalidPartitionPaths": True} if table.partition_by else {}
+        reader = self.spark.read.schema(table.schema).options(**layout)
+        rows = reader.parquet(*(f"{self.folder.root}/{part['path']}" for part in parts))
+        return rows.select(*StructType.fromDDL(table.schema).names)
+
+    def _write_parts(self, table: StoredTable, rows: DataFrame, path: str) -> list[dict]:
         if table.merge:
             rows = table.merge(rows)
         if table.partition_by:
@@ -113,5 +122,22 @@ class TableStore:
         elif not table.merge:
             rows = rows.hint("rebalance")
         rows.write.parquet(path, partitionBy=table.partition_by)
-        written = {"path": path.removeprefix(f"{self.folder.root}/"), "bytes": storage.size_in_bytes(self.spark, path)}
-        return [*kept, written]
+
+        def part(partition: str) -> dict:
+            folder = f"{path}/{partition}"
+            n_bytes = storage.size_in_bytes(self.spark, folder)
+            return {"path": folder.removeprefix(f"{self.folder.root}/"), "partition": partition, "bytes": n_bytes}
+
+        if table.partition_by is None:
+            return [part("")]
+        return [part(name) for name in storage.list_names(self.spark, path) if name.startswith(table.partition_by)]
+
+    def _fold_parts(self, table: StoredTable, parts: list[dict], path: str) -> list[dict]:
+        """The table's parts after folding those of which a partition has too many of one size."""
+        tiers = defaultdict(list)
+        for part in parts:
+            tier = int(math.log(max(1, part["bytes"] / _SMALLEST_TIER_BYTES), MAX_PARTS))
+            tiers[part["partition"], tier].append(part)
+        due = [part for alike in tiers.values() if len(alike) >= MAX_PARTS for part in alike]
+        kept = [part for alike in tiers.values() if len(alike) < MAX_PARTS for part in alike]
+        return kept + (self._write_parts(table, self._read_parts(table, due), path) if due else [])

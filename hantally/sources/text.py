@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +44,14 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     return files.selectExpr("path AS file_path", modified_at, "content AS file_bytes")
 
 
+def read_all_files(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_files`, with the empty files too. Spark lists those but does not scan them, so they have no time."""
+    files = read_files(spark, path)
+    paths = pa.array([unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()], pa.string())
+    empty = spark.createDataFrame(pa.table({"file_path": paths})).join(files, "file_path", "left_anti")
+    return files.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """`file_path`, `line_no` from 1 in each file and `text` of every line. A damaged stretch becomes one U+FFFD."""
     return _number_lines(spark, path, by=["file_path"]).withColumn("text", squeeze_damage(F.col("text")))

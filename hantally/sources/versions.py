@@ -51,3 +51,17 @@ class VersionedFolder:
 
     def publish(self, path: str, manifest: dict | None = None) -> None:
         storage.write_small_file(self.spark, f"{path}/{_MANIFEST}", json.dumps(manifest or {}))
+
+
+def resolve_current(spark: SparkSession, path: str) -> str:
+    """Where the content of a path lies now.
+
+    For a versioned folder that is its newest version, and for a name directly under one, that name in
+    the newest version. Any other path stands for itself.
+    """
+    if storage.exists(spark, path):
+        current = VersionedFolder(spark, path).current()
+        return current.path if current else path
+    parent, _, name = path.rstrip("/").rpartition("/")
+    current = VersionedFolder(spark, parent).current() if parent else None
+    return f"{current.path}/{name}" if current else path

@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from hantally.functions.numbers import checksum
 from hantally.operators.counts import merge_counts, screen_counts, word_and_line_frequencies, word_frequencies
 from hantally.operators.dictionary import Dictionary
 from hantally.operators.edits import dictionary_over_time, initial_states, screen_edits
-from hantally.operators.lines import dated_lines
+from hantally.operators.lines import dated_lines, distinct_lines
 from hantally.operators.ranking import top_n
 from hantally.sources.store import StoredTable
 from hantally.sources.tables import SCHEMAS
 from hantally.streaming.job import StreamJob
 
 _COUNTS = StoredTable("word string, cnt bigint", merge_counts)
+_ID_BUCKET = "pmod(shiftright(line_id, 24), 1024) AS bucket"
 
 
 class FolderTopWords(StreamJob):
@@ -47,34 +46,24 @@ def _sum_counts_and_lines(rows: DataFrame) -> DataFrame:
 class WordCounts(StreamJob):
     """Counts a feed that may deliver a `line_id` again at any later time; each line counts once.
 
-    The ids seen so far are streaming state that never expires, so it is kept in RocksDB unless the
-    session names another state store.
+    The ids seen so far are a stored table, committed with the counts. Nearby ids share a bucket, so a
+    feed that numbers its lines as they come checks each batch against one or two buckets.
     """
 
-    TABLES = {"counts": StoredTable("word string, cnt bigint, n_lines bigint", _sum_counts_and_lines)}
+    TABLES = {
+        "counts": StoredTable("word string, cnt bigint, n_lines bigint", _sum_counts_and_lines),
+        "seen": StoredTable("line_id bigint, bucket bigint", partition_by="bucket"),
+    }
 
     def __init__(self, spark: SparkSession, root: str, dictionary: Dictionary = Dictionary()):
         super().__init__(spark, root)
         self.dictionary = dictionary
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        first_deliveries = _drop_nearby_copies(stream.select("line_id", "text")).dropDuplicates(["line_id"])
-        return super().start(first_deliveries, **trigger)
-
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        lines = batch.withColumn("copies", F.lit(1)).repartition("line_id")
-        return {"counts": word_and_line_frequencies(lines, self.dictionary)}
-
-
-def _drop_nearby_copies(lines: DataFrame) -> DataFrame:
-    """Thin out copies before the shuffle, as streaming de-duplication sends all of an id's rows to one task."""
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_rows = np.unique(batch["line_id"].to_numpy(), return_index=True)
-            yield batch.take(first_rows)
-
-    return lines.mapInArrow(thin, lines.schema)
+        seen = self.store.read_touched("seen", batch.selectExpr(_ID_BUCKET))
+        new = distinct_lines(batch).join(seen, "line_id", "left_anti").withColumn("copies", F.lit(1))
+        counts = word_and_line_frequencies(new, self.dictionary)
+        return {"counts": counts, "seen": new.selectExpr("line_id", _ID_BUCKET)}
 
 
 class DailyCounts(StreamJob):
@@ -151,8 +140,8 @@ class LiveDictionaryCounts(StreamJob):
     def _current_dictionary(self) -> Dictionary:
         """The dictionary over time, which is only prepared again when the log has changed."""
         edits = self.read_edits()
-        checksum = edits.selectExpr("count(*)", "sum(cast(xxhash64(*) AS decimal(38, 0)))").first()
-        if checksum != self._log_checksum:
+        (current,) = edits.selectExpr(checksum("*")).first()
+        if current != self._log_checksum:
             states = self.initial_states.unionByName(screen_edits(edits)[0])
-            self._dictionary, self._log_checksum = dictionary_over_time(states, clock="received_at"), checksum
+            self._dictionary, self._log_checksum = dictionary_over_time(states, clock="received_at"), current
         return self._dictionary

@@ -9,10 +9,12 @@ from hantally.jobs import exchange, staged, word_count
 from hantally.jobs.dictionaries import StoredDictionaries
 from hantally.jobs.incremental import CorpusCounts, FileCounts, FrequencyTable
 from hantally.operators.saved_runs import audit_runs
+from hantally.sources.listings import read_listing
+from hantally.sources.sequence_file import read_sequence_counts
 from hantally.sources.tables import SCHEMAS
 from hantally.sources.versions import VersionedFolder
 from tests.compare import assert_same_rows, rows_of
-from tests.frames import counts_of, frame, lines_of, listed_lines, plan_of, words_of
+from tests.frames import counts_of, dictionary_of, frame, lines_of, listed_lines, plan_of, words_of
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2024, 1, day) for day in (1, 2, 3))
 
@@ -68,11 +70,20 @@ class TestStages:
         assert listed_lines(ranked) == ["2\tb", "1\ta", "1\tlong"]
 
     def test_a_rerun_replaces_the_earlier_output(self, spark, paths):
-        text, _, ranked = paths
+        text, counts, ranked = paths
         assert rows_of(staged.recount_top_words(spark, *paths, length=4)) == [("long", 1, 1)]
         Path(text).write_text("next y y")
         assert rows_of(staged.recount_top_words(spark, *paths, length=4)) == [("next", 1, 1)]
         assert listed_lines(VersionedFolder(spark, ranked).current().path) == ["2\ty", "1\tnext"]
+        assert sorted(rows_of(read_listing(spark, ranked, "tsv"))) == [(1, "y", 2), (2, "next", 1)]
+        assert dict(rows_of(read_sequence_counts(spark, counts))) == {"y": 2, "next": 1}
+
+    def test_a_restart_with_another_dictionary_counts_again(self, spark, paths):
+        text, counts, ranked = paths
+        Path(text).write_text("上市公司")
+        staged.count_stage(spark, text, counts, dictionary_of(spark, ["公司"]))
+        staged.count_and_rank(spark, text, counts, ranked, dictionary_of(spark, ["上市公司"]))
+        assert listed_lines(ranked) == ["1\t上市公司"]
 
 
 def test_an_export_is_replaced_only_on_request(spark, tmp_path):
@@ -83,6 +94,7 @@ def test_an_export_is_replaced_only_on_request(spark, tmp_path):
         exchange.export_listings(counts_of(spark, {"new": 1}), output)
     exchange.export_listings(counts_of(spark, {"new": 1}), output, overwrite=True)
     assert listed_lines(f"{VersionedFolder(spark, output).current().path}/tuple") == ["(new,1)"]
+    assert rows_of(read_listing(spark, f"{output}/tsv", "tsv")) == [(1, "new", 1)]
 
 
 @pytest.mark.parametrize(
@@ -136,6 +148,32 @@ def test_a_load_is_added_once(spark, tmp_path):
     assert_same_rows(rows_of(table.read()), [("a", 2**31, 2**31 + 1), ("B", 0, 0), ("b", None, 1)])
 
 
+def test_an_open_month_takes_more_lines_and_a_changed_past_is_refused(spark, tmp_path):
+    def load(*days):
+        rows = [(datetime(2024, 3, day), text) for day, text in days]
+        table.add_by_month(frame(spark, rows, "received_at timestamp_ntz, text string"), Dictionary())
+        return dict(rows_of(table.read().select("word", "cnt")))
+
+    table = FrequencyTable(spark, str(tmp_path))
+    assert load((1, "a")) == {"a": 1}
+    assert load((1, "a"), (20, "a b")) == load((1, "a"), (20, "a b")) == {"a": 2, "b": 1}
+    assert load((25, "c")) == {"a": 2, "b": 1, "c": 1}
+    with pytest.raises(ValueError, match="other lines"):
+        load((1, "a"), (10, "backdated"), (20, "a b"))
+
+
+def test_a_changed_file_reads_only_its_bucket(spark, tmp_path):
+    stored = FileCounts(spark, str(tmp_path), Dictionary())
+    stored.start_from(frame(spark, [(f"file{n}", MONDAY, b"a") for n in range(40)], SCHEMAS["text_files"]))
+    own = stored.store.read("per_file").where("file_path = 'file0'").first().bucket
+    # The other buckets are damaged on purpose, so that reading one would fail.
+    for part in tmp_path.glob("*/per_file/*/*.parquet"):
+        if part.parent.name != f"bucket={own}":
+            part.write_bytes(b"damaged")
+    assert stored.apply(frame(spark, [(1, "file0", "put", TUESDAY, b"b")], SCHEMAS["file_changes"]))
+    assert dict(rows_of(stored.read())) == {"a": 39, "b": 1}
+
+
 def test_file_counts_follow_late_and_repeated_changes(spark, tmp_path):
     def changes(*rows):
         return frame(spark, rows, SCHEMAS["file_changes"])

@@ -6,12 +6,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hantally import merge_counts, read_lines
+from hantally.operators.files import audit_files
 from hantally.sources import store as store_module
 from hantally.sources.listings import read_listing, write_listings, write_single_listing
 from hantally.sources.sequence_file import read_sequence_counts, write_sequence_counts
 from hantally.sources.storage import shared_folder
 from hantally.sources.store import StoredTable, TableStore
-from hantally.sources.text import read_numbered_lines, resolve_input
+from hantally.sources.text import read_all_files, read_numbered_lines, resolve_input
 from tests import naive
 from tests.compare import rows_of
 from tests.frames import counts_of, listed_lines
@@ -50,6 +51,14 @@ def test_line_ends_marks_and_damage(spark, tmp_path):
     ]
 
 
+def test_an_audit_sees_files_of_no_bytes(spark, tmp_path):
+    files = {"full a+b 100%.txt": b"text", "空 (1)+%.txt": b""}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    statuses = dict(rows_of(audit_files(read_all_files(spark, str(tmp_path))).select("file_path", "status")))
+    assert statuses == {f"file:{tmp_path}/{name}": "ok" if content else "blank" for name, content in files.items()}
+
+
 def test_lines_are_numbered_across_the_splits_of_large_files(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     for name in "ab":
@@ -115,7 +124,7 @@ class TestTableStore:
         assert rows_of(store.read("totals")) == []
         assert [store.commit(change, "feed", number) for number in (0, 1, 1, 0)] == [True, True, False, False]
         assert rows_of(store.read("totals")) == [("a", 2)]
-        assert [Path(path).name for path in store.superseded_versions()] == ["v00000001"]
+        assert store.superseded_versions() == []
 
     def test_a_failed_commit_leaves_all_tables_as_they_were(self, spark, store):
         counts = counts_of(spark, {"a": 1})
@@ -140,12 +149,24 @@ class TestTableStore:
         assert rows_of(store.read("totals")) == [("fast", 1)]
         assert rows_of(store.read("log")) == []
 
-    def test_large_parts_are_not_rewritten_until_there_are_many(self, spark, store, monkeypatch):
-        monkeypatch.setattr(store_module, "SMALL_PART_BYTES", 0)
+    def test_parts_are_not_rewritten_until_there_are_many(self, spark, store, monkeypatch):
         monkeypatch.setattr(store_module, "MAX_PARTS", 3)
         n_parts = []
         for number in range(5):
             store.commit({"totals": counts_of(spark, {"a": 1})}, "feed", number)
             assert rows_of(store.read("totals")) == [("a", number + 1)]
             n_parts.append(len({Path(file).parent for file in store.read("totals").inputFiles()}))
-        assert n_parts == [1, 2, 3, 1, 2]
+        assert n_parts == [1, 2, 1, 2, 1]
+        assert [Path(path).name for path in store.superseded_versions()] == [f"v0000000{n}" for n in range(1, 5)]
+
+    def test_folding_spares_other_partitions_and_far_larger_parts(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+        monkeypatch.setattr(store_module, "_SMALLEST_TIER_BYTES", 2000)
+        store = TableStore(spark, str(tmp_path), {"log": StoredTable("id bigint, day int", partition_by="day")})
+        store.commit({"log": spark.range(20_000).selectExpr("id", "if(id = 0, 1, 2) AS day")}, "history")
+        history = set(store.read("log").inputFiles())
+        for number in range(3):
+            store.commit({"log": spark.range(1).selectExpr("id", "2 AS day")}, "feed", number)
+        files = set(store.read("log").inputFiles())
+        assert history < files and len(files - history) == 1
+        assert dict(rows_of(store.read("log").groupBy("day").count())) == {1: 1, 2: 20_002}

@@ -13,7 +13,7 @@ from hantally.plans.inputs import DataFolder
 from hantally.sources.tables import SCHEMAS
 from tests import naive_reports
 from tests.compare import assert_same_rows, read_rows, rows_of
-from tests.frames import arrow_table, frame, words_of
+from tests.frames import arrow_table, frame, plan_of, words_of
 
 
 def at(hours, microseconds=0):
@@ -79,8 +79,18 @@ def test_redelivered_lines_count_once_even_after_a_crash(spark, feed, root):
         CrashesAfterCommit(spark, root).catch_up(feed.stream)
     counts = feed.run(streaming.WordCounts(spark, root), [line(2**60 + 1, "a a b")], [line(1, "a a b"), line(3, "b")])
     assert_same_rows(counts, [("a", 4, 2), ("b", 3, 3)])
-    assert any(Path(root).glob("progress/state/**/*.changelog"))
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    changes = streaming.WordCounts(spark, root).changes(spark.read.parquet(str(feed.folder)))
+    assert not any(step in plan_of(changes["counts"]) for step in ("Python", "Arrow"))
+
+
+def test_a_batch_for_one_day_only_adds_files_for_that_day(spark, feed, root):
+    job = streaming.DailyCounts(spark, root)
+    feed.run(job, [line(1, "a", at(0)), line(2, "a", at(24), at(24)), line(3, "undated")])
+    before = {name: set(job.read(name).inputFiles()) for name in job.TABLES}
+    feed.run(job, [line(4, "a", at(25), at(25)), line(5, "undated")])
+    assert all(before[name] < set(job.read(name).inputFiles()) for name in job.TABLES)
+    assert [path.name for path in Path(root).glob("tables/v00000002/counts/pub_day=*")] == ["pub_day=2024-01-02"]
+    assert pq.read_table(f"{root}/tables/v00000002/set_aside")["line_id"].to_pylist() == [5]
 
 
 def test_daily_counts_set_late_and_undated_lines_aside(spark, feed, root):
