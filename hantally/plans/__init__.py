@@ -96,78 +96,4 @@ from hantally.plans.tokens import (
     unit_tokens,
 )
 
-__all__ = [
-    "adjacent_word_pairs",
-    "answer_count_requests",
-    "apply_dictionary_edits",
-    "approx_count_quantiles",
-    "approx_frequent_words",
-    "approx_rolling_vocabulary",
-    "approx_vocabulary_size",
-    "approx_watch_word_counts",
-    "audit_dictionaries",
-    "audit_saved_listings",
-    "audit_text_files",
-    "compare_saved_runs",
-    "compound_tokens",
-    "corpus_keywords",
-    "corpus_similarity",
-    "corpus_totals",
-    "count_request_outcomes",
-    "crossing_matches",
-    "cumulative_coverage",
-    "dictionary_edit_impact",
-    "export_count_listings",
-    "file_keywords",
-    "file_topics",
-    "frequency_spectrum",
-    "frequent_phrases",
-    "frequent_word_sets",
-    "han_ngram_counts",
-    "learned_word_boundaries",
-    "letter_tokens",
-    "lexicon_coverage",
-    "lexicon_matches",
-    "lexicon_usage",
-    "line_topic_classifier",
-    "longest_match_counts",
-    "merge_partial_counts",
-    "missed_hand_words",
-    "mixed_encoding_word_counts",
-    "nested_count_violations",
-    "new_word_candidates",
-    "normalize_lines",
-    "number_tokens",
-    "numeral_tokens",
-    "overall_totals",
-    "parse_saved_listings",
-    "rarest_words_first",
-    "reestimated_word_counts",
-    "refresh_changed_files",
-    "resumable_corpus_counts",
-    "sampled_top_words",
-    "sequence_file_round_trip",
-    "similar_words",
-    "standalone_word_counts",
-    "stop_word_removals",
-    "table_column_word_counts",
-    "tokenize_lines",
-    "top_list_turnover",
-    "top_words_by_length",
-    "top_words_of_length",
-    "top_words_per_corpus",
-    "trending_words",
-    "uncovered_characters",
-    "unit_tokens",
-    "upsert_frequency_table",
-    "vocabulary_growth",
-    "watch_word_concordance",
-    "watch_word_timeline",
-    "word_counts",
-    "word_dispersion",
-    "word_families",
-    "word_file_index",
-    "word_graph_rank",
-    "word_length_profile",
-    "zipf_fit",
-]
+__all__ = sorted(name for name, value in globals().items() if callable(value))

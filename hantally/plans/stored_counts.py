@@ -60,13 +60,10 @@ def nested_count_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resumable_corpus_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every corpus's stored counts, built in two sittings; the second resumes from what is stored."""
-    data = DataFolder(spark, data_dir)
-    root, lines, dictionary = output or work_folder(spark, "corpus-counts"), data.lines(), data.dictionary()
-    CorpusCounts(spark, root).count(lines, dictionary, steps=2, stop_after=1)
-    resumed = CorpusCounts(spark, root)
-    resumed.count(lines, dictionary, steps=1)
-    return resumed.read()
+    """Every corpus's stored counts. With the `output` of a stopped run, only the unfinished corpora are counted."""
+    data, stored = DataFolder(spark, data_dir), CorpusCounts(spark, output or work_folder(spark, "corpus-counts"))
+    stored.count(data.lines(), data.dictionary(), steps=2)
+    return stored.read()
 
 
 def upsert_frequency_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

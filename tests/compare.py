@@ -1,12 +1,11 @@
 """Running SQL over a data folder, and comparing results as bags of rows."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 
-from hantally.sources.tables import SCHEMAS
-
 
 def read_rows(folder, table):
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
@@ -20,8 +19,9 @@ def rows_of(frame):
 def run_sql(sql, folder):
     """The column names and rows of a DuckDB query over the folder's tables."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.execute(f"CREATE TABLE {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            if table.stem in sql:
+                connection.execute(f"CREATE TABLE {table.stem} AS SELECT * FROM '{table}'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 
