@@ -31,7 +31,8 @@ def compare_versions(rows: DataFrame, old: str, new: Mapping[str, str], width: i
     it `removed` and `added`, the `n_cells` it took to recover them, and the `likeness`: the share of
     both texts' paragraphs that they have in common. Null texts are empty, and two texts without
     paragraphs have likeness 1. If a difference is too large for the fingerprints' `width`, the two
-    texts are sketched again, four times as wide, until it peels.
+    texts are sketched again, four times as wide, until it peels, so texts of any length are compared
+    exactly. A paragraph that a text repeats counts once.
     """
     if width < 1:
         raise ValueError(f"width must be at least 1, got {width}")
@@ -45,6 +46,18 @@ def compare_versions(rows: DataFrame, old: str, new: Mapping[str, str], width: i
     return with_fields(rows, let(_sketch(F.col(old), width), compare))
 
 
+def compare_fingerprints(old: Column, new: Column, width: int = 16) -> Column:
+    """The digests `removed` and `added` between two stored fingerprints of that `width`, without the texts.
+
+    It is null if they differ in too many paragraphs to peel, which is from about twice `width` on.
+    """
+
+    def if_complete(peeled: Column) -> Column:
+        return F.when(F.size(peeled.cells) == 0, F.struct(*_recovered(peeled)))
+
+    return let(_peel(_subtract(_parse(old), _parse(new)), F.lit(width)), if_complete)
+
+
 def paragraph_digests(text: Column) -> Column:
     """The distinct XXH64 digests of a text's paragraphs."""
     paragraphs = F.array_remove(F.split(F.replace(or_empty(text), F.lit("\r"), F.lit("\n")), "\n"), "")
@@ -64,6 +77,16 @@ def _spell(cells: Column) -> Column:
     return F.array_join(F.transform(cells, lambda cell: F.concat_ws(":", *(F.hex(cell[name]) for name in fields))), ",")
 
 
+def _parse(fingerprint: Column) -> Column:
+    def signed(digits: Column) -> Column:
+        return F.conv(digits, 16, -10).cast("long")
+
+    def cell(spelled: Column) -> Column:
+        return let(F.transform(F.split(spelled, ":"), signed), lambda n: _cell(n[0], n[1].cast("int"), n[2], n[3]))
+
+    return F.transform(F.array_remove(F.split(or_empty(fingerprint), ","), ""), cell)
+
+
 def _cell(cell: Column, count: Column, digest: Column, check: Column) -> Column:
     return F.struct(cell.alias("cell"), count.alias("count"), digest.alias("digest"), check.alias("check"))
 
@@ -128,6 +151,10 @@ def _peel(difference: Column, width: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_PEELS)), start, step)
 
 
+def _recovered(peeled: Column) -> list[Column]:
+    return [F.sort_array(peeled[name]).alias(name) for name in ("removed", "added")]
+
+
 def _change(old: Column, new: Column, base_width: int) -> Column:
     def attempt(last: Column, width: Column) -> Column:
         wider = _add_up(F.concat(_entries(old.digests, 1, width), _entries(new.digests, -1, width)))
@@ -138,8 +165,7 @@ def _change(old: Column, new: Column, base_width: int) -> Column:
         n_paragraphs = F.greatest(F.size(old.digests) + F.size(new.digests), F.lit(1))
         return F.struct(
             _spell(new.cells).alias("fingerprint"),
-            F.sort_array(peeled.removed).alias("removed"),
-            F.sort_array(peeled.added).alias("added"),
+            *_recovered(peeled),
             (peeled.width * SECTIONS).alias("n_cells"),
             (1 - (F.size(peeled.removed) + F.size(peeled.added)) / n_paragraphs).alias("likeness"),
         )

@@ -63,6 +63,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Every byte of the text counts, and nothing else does. Ties go to the language that sorts first.
     A text that is null or has no letter is `und` with score 0, as is every text if no language is known.
+    Every row stays, repeated or not.
     """
     return with_fields(docs, _prediction(docs.sparkSession, model))
 

@@ -113,7 +113,9 @@ def pack_sequences(
     """One row per sequence: `sequence_id`, `n_tokens`, `n_loss_tokens`, `token_ids`, `loss_mask` and `pieces`.
 
     An example is the ids of its prompt, if there is a `prompt_column`, then those of its `text`, then
-    `end_id`; all but the prompt bear loss. Null strings are empty. Each id lies in exactly one piece.
+    `end_id`; all but the prompt bear loss. Null strings are empty. Each id lies in exactly one piece,
+    and a repeated row is packed again.
+
     An example is cut if it is too large for a sequence, or to close a gap of over `max_gap` tokens
     that nothing fits; pass None to leave such gaps and keep examples whole.
 
@@ -145,15 +147,16 @@ def pack_sequences(
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece: where it lies in its example and its sequence, and the checksum of the ids there."""
+    """One row per piece: where it lies in its example and its sequence, its `token_ids` and their checksum."""
     width = ID_TYPE.itemsize
 
-    def with_checksum(piece: Column) -> Column:
+    def with_ids(piece: Column) -> Column:
         ids = F.substring("token_ids", (piece.offset * width + 1).cast("int"), (piece.length * width).cast("int"))
-        return piece.withField("ids_crc32", F.crc32(ids))
+        return piece.withField("token_ids", ids)
 
-    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum)))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
 
 
 def _cut_to_fit(example: Example, limits: Limits) -> Iterator[Piece]:

@@ -54,6 +54,7 @@ def encode_pieces(
     normalization. When one character becomes several pieces, the last gets its bytes and the others
     an empty span; so do the added leading space and the end id. An empty or null text has only the
     end id. `with_decoded` also adds `decoded`, the text that the ids give back, in the same pass.
+    A very long text is encoded whole, alone in its slice. Every row stays, repeated or not.
     """
     codec = PerWorker(docs.sparkSession, PieceCodec, read_vocabulary(model_path, PIECE_MODEL))
 

@@ -61,7 +61,7 @@ def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
-    return list_pieces(pack_sequences(read_input(spark, data_dir)))
+    return list_pieces(pack_sequences(read_input(spark, data_dir))).drop("token_ids")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

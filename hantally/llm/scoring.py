@@ -115,7 +115,8 @@ def score_documents(docs: DataFrame, model: SubwordModel, common_bytes: int = 12
 
     `score` is the log10 of its marginal probability. `base_score`, for comparison, is the same under
     the training counts of whole words with one added to each, and `n_known` counts the tokens that
-    training saw. An empty or null text has one token, the end.
+    training saw. An empty or null text has one token, the end. Texts and words of any length are scored
+    whole, and a repeated row is scored again.
 
     The commonest words, at most `common_bytes` of them, are broadcast and looked up where the text
     lies. The rest are joined to the model's table, which leaves that join without frequent keys.

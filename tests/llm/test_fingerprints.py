@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from hantally.llm.fingerprints import compare_versions
+from hantally.llm.fingerprints import compare_fingerprints, compare_versions
 from tests.frames import frame, plan_of
 from tests.llm.documents import ODD_TEXTS, by_id, random_texts, with_clashes
 
@@ -41,6 +42,21 @@ def test_the_table_grows_with_the_difference_and_not_with_the_text(spark):
     assert large["change"]["likeness"] == 0.75
 
 
+def test_stored_fingerprints_give_a_small_difference_without_the_texts(spark):
+    old = paragraphs(range(1000))
+    stored = compared(spark, [(old, paragraphs(range(3, 1002))), (old, paragraphs(range(500))), (None, "")])
+    found = compare_fingerprints(F.col("fingerprint"), F.col("change.fingerprint")).alias("found")
+    assert [row["found"] for row in by_id(stored.select("doc_id", found))] == [
+        {"removed": sorted(digests(paragraphs(range(3)))), "added": sorted(digests(paragraphs([1000, 1001])))},
+        None,
+        {"removed": [], "added": []},
+    ]
+
+
+def test_an_empty_table_has_no_fingerprints(spark):
+    assert compared(spark, []).collect() == []
+
+
 def test_comparison_needs_no_shuffle_and_no_python(spark, sample_dir):
     plan = plan_of(compare_versions(spark.read.parquet(f"{sample_dir}/documents.parquet"), "text", {"to": "source"}))
     assert not any(step in plan for step in ("Exchange", "Python", "Arrow"))
