@@ -2,6 +2,7 @@
 
 Each stage takes the session, all documents that the stage before it kept, and the data folder. It
 learns whatever it needs from those documents. All stages but the last return the columns they got.
+No rows give no rows, columns beyond those of `documents` play no part, and a repeated row counts as a copy.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of 2048 tokens."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 2048 tokens."""
     return list_pieces(pack_sequences(docs))
 
 
