@@ -52,7 +52,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, tile_size: int =
         for cell_ids, values in _whole_cells(batches):
             yield pa.record_batch(_link_cells(cell_ids, values, max_distance), ["a", "b"])
 
-    return cells.repartition(shuffle_width(cells), "cell").sortWithinPartitions("cell").mapInArrow(link, "a long, b long")
+    by_cell = cells.repartition(shuffle_width(cells), "cell").sortWithinPartitions("cell")
+    return by_cell.mapInArrow(link, "a long, b long")
 
 
 def bucket_masks(max_distance: int, n_fingerprints: int) -> np.ndarray:

@@ -21,7 +21,8 @@ def read_back(segments):
     """Each conversation's turns and loss-bearing text."""
     found = {}
     turns, loss = read_turns(F.col("formatted")), read_loss_text(F.col("formatted"), F.col("loss_spans"))
-    for conv_id, turns, loss in segments.orderBy(F.asc_nulls_last("segment_no")).select("conv_id", turns, loss).collect():
+    in_order = segments.orderBy(F.asc_nulls_last("segment_no")).select("conv_id", turns, loss)
+    for conv_id, turns, loss in in_order.collect():
         earlier_turns, earlier_loss = found.get(conv_id, ([], ""))
         found[conv_id] = earlier_turns + turns, earlier_loss + loss
     return found

@@ -8,7 +8,11 @@ from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.documents import ODD_TEXTS, docs_of, random_texts, with_clashes
 
 
-@pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda content: F.length(content) % 2], ids=["sha", "colliding"])
+def colliding(content):
+    return F.length(content) % 2
+
+
+@pytest.mark.parametrize("digest", [exact_dedup.sha256, colliding])
 def test_groups_follow_the_content_whatever_the_digest(spark, as_if_large, digest):
     texts = [*ODD_TEXTS, *random_texts(400, "ab \n", 6), "twice", "twice", "no id", "no  id", "tie", "tie"]
     docs = docs_of(spark, texts, [*range(len(texts) - 6), -1, -1, 7, None, None, 9])

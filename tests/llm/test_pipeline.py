@@ -21,7 +21,8 @@ NULLS_AND_REPEATS = [(None,) * 5] * 2 + [(1, "some text", "en", None, None)] * 2
 
 
 def folder_of(spark, path, rows):
-    with_clashes(frame(spark, rows, SCHEMAS["documents"]), "score", "held_out").write.parquet(f"{path}/documents.parquet")
+    docs = with_clashes(frame(spark, rows, SCHEMAS["documents"]), "score", "held_out")
+    docs.write.parquet(f"{path}/documents.parquet")
     return str(path)
 
 

@@ -52,7 +52,7 @@ def test_shards_give_back_count_and_find_odd_rows(spark, as_if_large, tmp_path,
     assert_same_rows(rows_of(shards.documents()), rows)
 
     positions = [0, 17, 200, len(tokens) - 1]
-    assert_same_rows(rows_of(shards.tokens_at([*positions, -1, len(tokens)])), [(at, tokens[at][2]) for at in positions])
+    assert dict(rows_of(shards.tokens_at([*positions, -1, len(tokens)]))) == {at: tokens[at][2] for at in positions}
     (line_break,) = library_ids("\n")
     breaks = [(doc_id, offset, at) for at, (doc_id, offset, token_id) in enumerate(tokens) if token_id == line_break]
     assert_same_rows(rows_of(shards.occurrences(line_break)), breaks)
