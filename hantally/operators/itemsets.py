@@ -42,8 +42,8 @@ def frequent_sets(lines: DataFrame, dictionary: Dictionary, min_lines: int = 5,
     # Numbered from the rarest, a word has few frequent partners with a higher number.
     items = baskets.select("line_id", F.explode("words").alias("word"))
     words = Lookup.measure(number_rows(frequent(items, "word"), ["n_lines", "word"], name="id").drop("n_lines"))
-    ids = checkpoint(words.join(items, ["word"]).groupBy("line_id").agg(F.sort_array(F.collect_list("id")).alias("ids")))
-    firsts = _first_words(ids)
+    ids = words.join(items, ["word"]).groupBy("line_id").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    firsts = _first_words(checkpoint(ids))
 
     pairs = _spelled(frequent(firsts.selectExpr("a", "explode(later) AS b"), "a", "b"), words, "a", "b")
     pairs = Lookup.measure(pairs.where("NOT contains(word_a, word_b) AND NOT contains(word_b, word_a)"))
@@ -51,7 +51,8 @@ def frequent_sets(lines: DataFrame, dictionary: Dictionary, min_lines: int = 5,
     def narrowed(rows: DataFrame, member: str) -> DataFrame:
         """Keep only the `later` words that are frequent together with the member."""
         partners = pairs.view(lambda table: table.groupBy("a").agg(F.collect_list("b")).toDF(member, "partners"))
-        return partners.join(rows, [member]).withColumn("later", F.array_intersect("partners", "later")).drop("partners")
+        joined = partners.join(rows, [member])
+        return joined.withColumn("later", F.array_intersect("partners", "later")).drop("partners")
 
     seconds = narrowed(firsts, "a").selectExpr("a", "later", "explode(if(size(later) > 1, later, NULL)) AS b")
     triples = frequent(narrowed(seconds, "b").selectExpr("a", "b", "explode_outer(later) AS c").dropna(), "a", "b", "c")
