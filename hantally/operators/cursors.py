@@ -94,11 +94,18 @@ def is_digit(character: str) -> str:
 
 
 def open_cursors(
-    texts: DataFrame, text: Column, needed: Reach, keep: Sequence[str] = (), riders: Sequence[str] = ()
+    texts: DataFrame,
+    text: Column,
+    needed: Reach,
+    keep: Sequence[str] = (),
+    riders: Sequence[str] = (),
+    shared: bool = True,
 ) -> DataFrame:
     """One cursor per character of `text`, with its `start_pos` from 1 and the `keep` columns.
 
     `peek` can look as far as `needed` to either side; before the text it finds spaces.
+    Neighbouring cursors have one `shared` window, which saves copying. Cursors that will be shuffled
+    are smaller with a window each.
 
     `riders` names array columns of equal length. Each index becomes one more row, which has the
     arrays' elements, an empty window and no position. That way tokens found by other means travel
@@ -108,7 +115,7 @@ def open_cursors(
     if needed.anchors:
         texts = texts.withColumn("_opened", text).withColumn("_reach", needed.for_text(F.col("_opened")))
         text, reach, own_reach = F.col("_opened"), "_reach", ["_reach"]
-    stride = f"greatest({_STRIDE}, {reach})"
+    stride = f"greatest({_STRIDE}, {reach})" if shared else "1"
     padded = F.encode(F.concat(F.expr(f"space({reach})"), text), "UTF-32")
     n_chars = f"(int(length(_padded) div {_CHAR_BYTES}) - {reach})"
 

@@ -27,7 +27,7 @@ from hantally.operators.joins import Lookup
 
 def match_entries(lines: DataFrame, dictionary: Dictionary, keep: Sequence[str] = ()) -> DataFrame:
     """`start_pos` and `word` of every entry at every offset, nested and crossing ones included."""
-    opened = cursors.open_cursors(lines, normalize("text"), dictionary.reach, keep)
+    opened = cursors.open_cursors(lines, normalize("text"), dictionary.reach, keep, shared=dictionary.is_broadcast)
     matched = attach_matches(opened, dictionary).where("match IS NOT NULL")
     return matched.select(*keep, F.expr("start_pos + match_offset AS start_pos"), F.col("match").alias("word"))
 

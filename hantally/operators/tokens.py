@@ -97,7 +97,7 @@ def _split_with_entries(
     """A row is a pattern token, a cursor that found a match, or a cursor whose character may stand alone."""
     found, arrays = _find_patterns(texts, (NUMERAL_STRETCH,), positions)
     chinese = F.when(has_han("_text"), F.col("_text"))
-    rows = open_cursors(found, chinese, dictionary.reach, carried, riders=arrays)
+    rows = open_cursors(found, chinese, dictionary.reach, carried, riders=arrays, shared=dictionary.is_broadcast)
     is_span = f"if(match IS NULL, _found != '', NOT {_REPEATS_NUMERAL})"
     if shortest > 1:
         rows = attach_long_matches(rows, dictionary, shortest, longest).where(is_span)
