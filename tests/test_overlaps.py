@@ -7,13 +7,13 @@ from itertools import combinations, product
 
 import pytest
 
-from hantally import Dictionary
+from hantally import Dictionary, plans
 from hantally.operators import coverage, overlaps
 from hantally.operators.itemsets import frequent_sets
 from tests import naive
 from tests.awkward import random_case
 from tests.compare import assert_same_rows, rows_of
-from tests.frames import dictionary_of, lines_of
+from tests.frames import dictionary_of, lines_of, plan_of
 
 
 class Case:
@@ -115,3 +115,8 @@ def test_frequent_sets_are_exact(spark):
     assert {bool(row[2]) for row in expected} == {True, False}
     lines = lines_of(spark, [*map(" ".join, baskets), None, "x"])
     assert_same_rows(rows_of(frequent_sets(lines.unionByName(lines), Dictionary(), one_in=20)), expected)
+
+
+def test_a_concordance_filters_lines_before_it_shuffles_them(spark, awkward_dir):
+    before_the_shuffle = plan_of(plans.watch_word_concordance(spark, awkward_dir)).split("hashpartitioning(line_id")[1]
+    assert "Filter exists(" in before_the_shuffle.split("FileScan")[0]
