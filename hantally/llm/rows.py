@@ -34,9 +34,10 @@ def id_order() -> list[Column]:
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of `docs` for each `row_key` in the one column of `keys`.
 
-    The text is shuffled once. Repeated rows are thinned out before that, inside each task.
+    The text is shuffled once. Repeated rows are thinned out before that, inside each task. Of rows
+    that differ only in other columns, the one with the lowest hash of all columns stays.
     """
     keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    first = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    first = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
     single = keyed.withColumn("place", first).where("place = 1")
     return single.join(keys.toDF("key").hint("merge"), "key", "left_semi").select("row.*")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from hantally.llm import exact_dedup, queries
 from hantally.llm.exact_dedup import DUPLICATE_GROUPS_SQL, drop_exact_duplicates, duplicate_groups
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.frames import frame
 from tests.llm.documents import ODD_TEXTS, docs_of, random_texts, with_clashes
 
 
@@ -38,3 +39,10 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
 
 def test_sample_matches_the_sql(spark, sample_dir):
     assert assert_matches_sql(queries.exact_duplicates(spark, sample_dir), DUPLICATE_GROUPS_SQL, sample_dir)
+
+
+def test_the_same_row_stays_whatever_the_order_of_rows_that_tie(spark):
+    rows = [(1, "same", f"source {number}") for number in range(20)]
+    tables = (frame(spark, order, "doc_id bigint, text string, source string") for order in (rows, rows[::-1]))
+    first, second = (drop_exact_duplicates(docs.withColumn("tags", F.create_map("text", "source"))) for docs in tables)
+    assert first.collect() == second.collect()
