@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from itertools import combinations, product
 
@@ -119,4 +120,4 @@ def test_frequent_sets_are_exact(spark):
 
 def test_a_concordance_filters_lines_before_it_shuffles_them(spark, awkward_dir):
     before_the_shuffle = plan_of(plans.watch_word_concordance(spark, awkward_dir)).split("hashpartitioning(line_id")[1]
-    assert "Filter exists(" in before_the_shuffle.split("FileScan")[0]
+    assert re.search(r"Filter \(?exists\(", before_the_shuffle.split("FileScan")[0])
