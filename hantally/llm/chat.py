@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hantally.llm.expressions import let, or_empty, running
 
+SEGMENT_TURNS = 256
 PART_TYPES = ("text", "image", "audio", "document")
 PART_FIELDS = {
     "type": "string",
@@ -91,7 +92,7 @@ def format_chats(
     parts: Column | None = None,
     visitor: PartVisitor = PartVisitor(),
     loss_role: str = "assistant",
-    segment_turns: int = 256,
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
     """Format rows with a `conv_id`, a `turn` number, a `role` and an array of `parts`; by default just their `text`.
 
@@ -105,7 +106,7 @@ def format_chats(
     """
     parts = F.array(content_part("text", text=F.col("text"))) if parts is None else parts
     fragments = _fragments(or_empty("role"), F.coalesce(parts, F.array()), F.col("turn"), visitor, loss_role)
-    segment_no = ((F.col("turn") - F.pmod("turn", F.lit(segment_turns))) / segment_turns).cast("long")
+    segment_no = segment_number(segment_turns)
     segments = (
         turns.select("conv_id", segment_no.alias("segment_no"), F.struct("turn", fragments.alias("all")).alias("own"))
         .groupBy("conv_id", "segment_no")
@@ -114,6 +115,11 @@ def format_chats(
     return segments.select("conv_id", "segment_no", F.inline(F.array(let(F.col("fragments"), _assemble))))
 
 
+def segment_number(segment_turns: int = SEGMENT_TURNS) -> Column:
+    """The segment that a row's `turn` falls into; null for a turn without a number."""
+    return F.floor(F.col("turn") / segment_turns)
+
+
 def read_turns(formatted: Column) -> Column:
     """The `role` and `text` of each turn of a formatted segment. Placeholders stay in the text."""
 
