@@ -16,7 +16,6 @@ from hantally.llm.hamming import spanning_links
 from hantally.llm.rows import id_order, keep_rows
 from hantally.llm.words import split_words
 from hantally.operators.graphs import connected_components
-from hantally.operators.joins import Lookup
 from hantally.sources.storage import checkpoint
 
 SEED = 42
@@ -46,17 +45,25 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     Documents link if their fingerprints differ in at most `max_distance` bits; empty and null texts
     link like any other. `component_id` is the smallest `doc_id` that links lead to, and `keep_key`
     that row's key. Copies share a fingerprint and enter the search as one.
+
+    One fingerprint or one group may hold much of the corpus, so both are joined per `split`, the input
+    partition that a row came from.
     """
-    prints = checkpoint(docs.select(simhash("text", shingle_words).alias("node"), F.struct(*id_order()).alias("row")))
-    distinct = checkpoint(prints.groupBy("node").agg(F.min("row").alias("first")))
-    roots = connected_components(spanning_links(distinct.select("node"), max_distance))
-    rooted = checkpoint(distinct.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    leaders = Lookup.measure(firsts.selectExpr("root", "first.doc_id AS component_id", "first.row_key AS keep_key"))
-    of_fingerprint = Lookup.measure(leaders.join(rooted.select("node", "root"), ["root"]).drop("root"))
-    grouped = of_fingerprint.join(prints, ["node"])
-    return grouped.selectExpr("row.doc_id", "node AS fingerprint", "component_id", "keep_key")
+    split, row = F.spark_partition_id().alias("split"), F.struct(*id_order()).alias("row")
+    prints = checkpoint(docs.select(simhash("text", shingle_words).alias("node"), split, row))
+    roots = connected_components(spanning_links(checkpoint(prints.select("node").distinct()), max_distance))
+    rooted = checkpoint(
+        prints.groupBy("node", "split")
+        .agg(F.min("row").alias("first"))
+        .join(roots.hint("merge"), "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+    )
+    leaders = rooted.groupBy("root", "split").agg(F.expr("min(min(first)) OVER (PARTITION BY root) AS leader"))
+    return (
+        rooted.join(leaders.hint("merge"), ["root", "split"])
+        .join(prints.hint("merge"), ["node", "split"])
+        .selectExpr("row.doc_id", "node AS fingerprint", "leader.doc_id AS component_id", "leader.row_key AS keep_key")
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
