@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import batched, pairwise
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -17,20 +20,48 @@ from hantally.llm.vocabularies import BYTE_BPE, read_vocabulary
 ID_TYPE = np.dtype("<u4")
 
 _SLICE_BYTES = 2 << 20
-_MAX_KNOWN_CHUNKS = 600_000
-_MAX_KNOWN_BYTES = 32
-_CHUNKS_PER_CALL = 256
+_CHUNKS_PER_PART, _PARTS_PER_CALL = 64, 16
+# A worker remembers up to two million chunks that are shorter than a key and have no more ids than this.
+_SLOT_BITS, _KEY_BYTES, _MAX_IDS = 21, 24, 10
+# Row n fills a key from byte n on with 0xFF, which never occurs in UTF-8.
+_KEY_FILLERS = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8))
+_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+_BLANKS = b" \n"
+# Control characters, the space, the lead bytes of all other white space in UTF-8, and that of special tokens.
+_MAY_BE_BLANK = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3<"
 
 
-def _byte_class(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
+class _ChunkMemory:
+    """The ids of short chunks, in a table of fixed size where a new chunk takes over its slot."""
 
+    def __init__(self, largest_id: int):
+        self._keys = np.zeros((1 << _SLOT_BITS, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((1 << _SLOT_BITS, _MAX_IDS), np.min_scalar_type(largest_id))
+        self._n_ids = np.zeros(1 << _SLOT_BITS, np.uint8)
 
-_BLANK = _byte_class(b" \n")
-_STOP = _byte_class(b".,")
-_LOWER_CASE = _byte_class(b"abcdefghijklmnopqrstuvwxyz")
-# Control characters, the space, the lead bytes of all other white space in UTF-8, and that of special tokens.
-_MAY_BE_BLANK = _byte_class(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3<")
+    def ids_of(self, chunks: pa.DictionaryArray, encode: Callable[[pa.Array], Ragged]) -> Ragged:
+        """The ids of every chunk. `encode` gets the distinct ones that are not remembered."""
+        distinct = Ragged.of_texts(chunks.dictionary)
+        keys, is_short = _keys(distinct), distinct.lengths < _KEY_BYTES
+        hashes = reduce(lambda mixed, word: (mixed ^ mixed >> 32 ^ word) * _HASH_MULTIPLIER, keys.T, np.uint64(0))
+        slots = (hashes >> 64 - _SLOT_BITS).astype(np.intp)
+        is_known = is_short & (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+
+        n_ids, fresh = self._n_ids[slots[known]], encode(chunks.dictionary.take(new))
+        recalled = self._ids.take(slots[known], axis=0)[np.arange(_MAX_IDS, dtype=np.uint8) < n_ids[:, None]]
+        fitting = np.flatnonzero(is_short[new] & (fresh.lengths <= _MAX_IDS))
+        taken_over, firsts = np.unique(slots[new[fitting]], return_index=True)
+        self._remember(taken_over, keys[new[fitting[firsts]]], fresh.take(fitting[firsts]))
+
+        ids = Ragged.of_lengths(np.concatenate([recalled, fresh.values]), np.concatenate([n_ids, fresh.lengths]))
+        row_of_chunk = np.argsort(np.concatenate([known, new]), kind="stable")
+        return ids.take(row_of_chunk.take(chunks.indices.to_numpy()))
+
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, ids: Ragged) -> None:
+        self._keys[slots], self._n_ids[slots] = keys, ids.lengths
+        self._ids[np.repeat(slots, ids.lengths), ids.places()] = ids.values
 
 
 class Encoder:
@@ -46,10 +77,10 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._can_cut = _is_plain_byte_level(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
         vocabulary = self._tokenizer.get_vocab()
         self._widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._widths[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._memory = _ChunkMemory(len(self._widths) - 1)
 
     @classmethod
     def per_worker(cls, spark: SparkSession, tokenizer_path: str | None) -> PerWorker:
@@ -69,43 +100,43 @@ class Encoder:
     def _encode_in_chunks(self, strings: pa.Array) -> Ragged:
         texts = Ragged.of_texts(strings)
         cuts = _cuts(texts)
-        chunks = Ragged(texts.values, cuts).to_binary().dictionary_encode()
-        packed = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_TYPE.itemsize
-        ids = Ragged.of_lengths(np.frombuffer(b"".join(packed), ID_TYPE), lengths).take(chunks.indices.to_numpy())
+        ids = self._memory.ids_of(Ragged(texts.values, cuts).to_binary().dictionary_encode(), self._encode_new)
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, texts.offsets)])
 
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        """The packed ids of each chunk. A full memory forgets its newest entries, which tend to be the rarest."""
-        packed = list(map(self._known.get, chunks))
-        new = [i for i, ids in enumerate(packed) if ids is None]
-        while self._known and len(self._known) + len(new) > _MAX_KNOWN_CHUNKS:
-            self._known.popitem()
-        for i, ids in zip(new, self._encode_new([chunks[i] for i in new]) if new else []):
-            packed[i] = ids
-            if len(chunks[i]) <= _MAX_KNOWN_BYTES:
-                self._known[chunks[i]] = ids
-        return packed
-
-    def _encode_new(self, chunks: list[bytes]) -> np.ndarray:
-        """A token spells one byte per character, which tells where each chunk's ids end."""
-        words = [chunk.decode() for chunk in chunks]
-        calls = range(0, len(words), _CHUNKS_PER_CALL)
-        ids = np.concatenate([self._call_library(words[at : at + _CHUNKS_PER_CALL]) for at in calls])
-        chunk_ends = np.cumsum([0, *map(len, chunks)])
-        offsets = np.searchsorted(np.cumsum(self._widths[ids]), chunk_ends, side="right")
-        return Ragged(ids, offsets).to_binary().to_numpy(zero_copy_only=False)
+    def _encode_new(self, strings: pa.Array) -> Ragged:
+        """The library is faster on longer parts, so a chunk that opens with a cut of its own joins the one before.
+
+        A token spells one byte per character, which tells where each chunk's ids end.
+        """
+        chunks = Ragged.of_texts(strings)
+        first, second = _keys(chunks).view(np.uint8)[:, :2].T
+        joins = np.isin(first, list(_BLANKS)) & ~np.isin(second, [*_MAY_BE_BLANK, 0xFF])
+        joins[::_CHUNKS_PER_PART] = False
+        bounds, data = chunks.offsets[np.append(~joins, True)].tolist(), chunks.values.tobytes()
+        parts = [data[start:stop].decode() for start, stop in pairwise(bounds)] or [""]
+        ids = np.concatenate([self._call_library(list(some)) for some in batched(parts, _PARTS_PER_CALL)])
+        return Ragged(ids, np.searchsorted(np.cumsum(self._widths[ids]), chunks.offsets, side="right"))
 
     def _call_library(self, parts: list[str]) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE)
 
 
+def _keys(chunks: Ragged) -> np.ndarray:
+    """The first bytes of each chunk, filled up, as a row of 64-bit words."""
+    windows = np.lib.stride_tricks.sliding_window_view(np.pad(chunks.values, (0, _KEY_BYTES)), _KEY_BYTES)
+    return (windows[chunks.offsets[:-1]] | _KEY_FILLERS.take(chunks.lengths, axis=0, mode="clip")).view(np.uint64)
+
+
 def _cuts(texts: Ragged) -> np.ndarray:
     """Text ends, the last blank before something visible in the same text, and a stop or comma after a letter."""
-    data, is_cut = texts.values, np.zeros(len(texts.values) + 1, bool)
-    is_cut[:-2] = _BLANK.take(data[:-1]) & ~_MAY_BE_BLANK.take(data[1:])
-    is_cut[1:-1] |= _LOWER_CASE.take(data[:-1]) & _STOP.take(data[1:])
+    data, is_cut = texts.values.tobytes(), np.zeros(len(texts.values) + 1, bool)
+
+    def is_one_of(members: bytes) -> np.ndarray:
+        return np.frombuffer(data.translate(bytes(byte in members for byte in range(256))), bool)
+
+    is_cut[:-2] = is_one_of(_BLANKS)[:-1] & ~is_one_of(_MAY_BE_BLANK)[1:]
+    is_cut[1:-1] |= is_one_of(ascii_lowercase.encode())[:-1] & is_one_of(b".,")[1:]
     is_cut[texts.offsets - 1] = False
     is_cut[texts.offsets] = True
     return np.flatnonzero(is_cut)

@@ -16,11 +16,12 @@ from tests.llm.documents import ODD_TEXTS, by_id, docs_of, random_texts, with_cl
 
 @pytest.mark.parametrize("name", [BYTE_BPE, "word_bpe_49k.json"])
 def test_encoder_equals_the_library_also_when_it_forgets(monkeypatch, name):
-    monkeypatch.setattr(byte_bpe, "_MAX_KNOWN_CHUNKS", 500)
+    monkeypatch.setattr(byte_bpe, "_SLOT_BITS", 9)
     definition = read_vocabulary(None, name)
     encoder, library = Encoder(definition), Tokenizer.from_buffer(definition)
     pieces = [*"ast'.,1É中😀-   \n\n\t\r\x1c\x85\xa0   　", "'ll", "<|endoftext|>"]
-    for texts in [list(filter(None, ODD_TEXTS)), [""], *(random_texts(500, pieces, 25, seed) for seed in range(4))]:
+    batches = [list(filter(None, ODD_TEXTS)), [""], ["a"], ["a"], ["\0" * 30]]
+    for texts in batches + [random_texts(500, pieces, 25, seed) for seed in range(4)]:
         expected = [library.encode(text, add_special_tokens=False).ids + [7] for text in texts]
         assert [ids.tolist() for ids in encoder.encode(pa.array(texts), end_id=7)] == expected
 
