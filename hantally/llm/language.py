@@ -15,7 +15,6 @@ from hantally.llm.batches import PerWorker, Ragged, map_texts, task_text, text_r
 from hantally.llm.context_tree import MAX_ORDER, ContextTree, grams_of
 from hantally.llm.expressions import let, or_empty, with_fields
 from hantally.operators.joins import Lookup
-from hantally.operators.ranking import first_rows
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -35,8 +34,8 @@ def fit_languages(
 ) -> LanguageModel:
     """Count byte contexts in a bounded sample of the rows that have a `lang` and a `text` with a letter.
 
-    Each language contributes its first `max_documents` different texts in hash order, and no more
-    once those hold `max_bytes`. Texts are taken whole. The model has at most a gram per sampled byte.
+    Each language's texts are hashed into `max_documents` lots. One text is drawn from each lot, and no
+    more once those hold `max_bytes`. Texts are taken whole. The model has at most a gram per sampled byte.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}, got {order}")
@@ -87,10 +86,10 @@ def _sample(labelled: DataFrame, max_documents: int, max_bytes: int) -> DataFram
     """The training texts. They are drawn by their hashes, so that no other text is shuffled."""
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
     texts = usable.select("lang", task_text().alias("text"), F.xxhash64("text").alias("draw"))
-    sizes = texts.groupBy("lang", "draw").agg(F.max(F.octet_length("text")).alias("n_bytes"))
+    lots = texts.groupBy("lang", F.pmod("draw", F.lit(max_documents)))
+    drawn = lots.agg(F.min("draw").alias("draw"), F.min_by(F.octet_length("text"), "draw").alias("n_bytes"))
     bytes_before = F.sum("n_bytes").over(Window.partitionBy("lang").orderBy("draw")) - F.col("n_bytes")
-    drawn = first_rows(sizes, ["draw"], max_documents, by=["lang"]).withColumn("before", bytes_before)
-    chosen = Lookup.measure(drawn.where(F.col("before") < max_bytes).select("lang", "draw"))
+    chosen = Lookup.measure(drawn.withColumn("fits", bytes_before < max_bytes).where("fits").select("lang", "draw"))
     if (n_languages := chosen.table.select("lang").distinct().count()) > MAX_LANGUAGES:
         raise ValueError(f"lang has {n_languages} values; a model holds at most {MAX_LANGUAGES}")
     return chosen.join(texts, ["lang", "draw"], "left_semi").select("lang", "text").distinct()
