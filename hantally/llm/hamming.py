@@ -13,10 +13,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hantally.operators.graphs import connected_components
 from hantally.operators.joins import Lookup, shuffle_width
+from hantally.sources.storage import checkpoint
 
 MAX_DISTANCE = 10
 # The rows of the Hadamard matrix. Any two are 32 bits apart, so no pivot repeats what another tells.
@@ -29,9 +31,10 @@ _MAX_AGREEING_BLOCKS = 5
 def spanning_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 1024) -> DataFrame:
     """Links `a`, `b` that connect the same fingerprints as all pairs within `max_distance` do.
 
-    `fingerprints` is one column of distinct longs, and is read three times. A bucket of more than
-    `tile_size` is split into tiles, every two of which meet in a cell of their own; so no pair is
-    lost and no task holds a whole bucket. A cell returns fewer links than it has members.
+    `fingerprints` is one column of distinct longs, and is read several times. A bucket of more than
+    `tile_size` is split into tiles, so no task holds a whole bucket. Each tile is first linked on its
+    own, which already connects most of a large group of near copies. Only what that leaves open is then
+    compared across tiles; no link is lost, and such a group does not cost the square of its size.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}, got {max_distance}")
@@ -40,20 +43,14 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, tile_size: int =
     members = masked.select(F.xxhash64("mask", F.col("value").bitwiseAND(F.col("mask"))).alias("bucket"), "value")
 
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
-    members = Lookup.measure(sizes.where("n_tiles > 1")).join(members, ["bucket"], "left").fillna(1, "n_tiles")
-    cells = (
-        members.withColumn("tile", F.pmod(F.xxhash64("value"), "n_tiles"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-        .where("tile != other OR n_tiles = 1")
-        .select(F.xxhash64("bucket", F.least("tile", "other"), F.greatest("tile", "other")).alias("cell"), "value")
-    )
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell_ids, values in _whole_cells(batches):
-            yield pa.record_batch(_link_cells(cell_ids, values, max_distance), ["a", "b"])
-
-    by_cell = cells.repartition(shuffle_width(cells), "cell").sortWithinPartitions("cell")
-    return by_cell.mapInArrow(link, "a long, b long")
+    crowded = Lookup.measure(sizes.where("n_tiles > 1"))
+    own_tile = F.xxhash64("bucket", _tile_among("n_tiles")).alias("cell")
+    links = _link_within(crowded.join(members, ["bucket"], "left").select(own_tile, "value"), max_distance)
+    if not crowded.n_bytes:
+        return links
+    roots = connected_components(links)
+    cells = _open_cells(crowded.join(members, ["bucket"], "left_semi"), roots, tile_size)
+    return roots.toDF("a", "b").union(_link_within(cells, max_distance))
 
 
 def bucket_masks(max_distance: int, n_fingerprints: int) -> np.ndarray:
@@ -75,6 +72,47 @@ def pivot_table(values: np.ndarray) -> np.ndarray:
     return np.bitwise_count(values.view(np.uint64)[:, None] ^ PIVOTS).view(np.int8)
 
 
+def _tile_among(n_tiles: str) -> Column:
+    return F.pmod(F.xxhash64("bucket", "value"), n_tiles)
+
+
+def _open_cells(members: DataFrame, roots: DataFrame, tile_size: int) -> DataFrame:
+    """`cell` and `value`, such that every two members of a bucket that are not yet connected share a cell.
+
+    A bucket's largest component fills its main tiles, and all other members its loose tiles. A cell
+    is a loose tile with any other tile; main tiles have nothing to learn from each other.
+    """
+    rooted = members.join(roots.withColumnRenamed("node", "value").hint("merge"), "value", "left")
+    rooted = checkpoint(rooted.withColumn("root", F.coalesce("root", "value")))
+    components = rooted.groupBy("bucket", "root").count()
+    layouts = components.groupBy("bucket").agg(
+        F.max_by("root", "count").alias("main_root"),
+        F.ceil(F.max("count") / tile_size).alias("n_main"),
+        F.ceil((F.sum("count") - F.max("count")) / tile_size).alias("n_loose"),
+    )
+    is_main, n_loose = F.col("root") == F.col("main_root"), F.col("n_loose")
+    n_partners = F.when(is_main, n_loose).otherwise(n_loose + F.col("n_main"))
+    return (
+        Lookup.measure(layouts.where(n_loose > 0))
+        .join(rooted, ["bucket"])
+        .withColumn("tile", F.when(is_main, n_loose + _tile_among("n_main")).otherwise(_tile_among("n_loose")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        .where("tile != other")
+        .select(F.xxhash64("bucket", F.least("tile", "other"), F.greatest("tile", "other")).alias("cell"), "value")
+    )
+
+
+def _link_within(cells: DataFrame, max_distance: int) -> DataFrame:
+    """The links among the values of each `cell`, which are fewer than its members."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell_ids, values in _whole_cells(batches):
+            yield pa.record_batch(_link_cells(cell_ids, values, max_distance), ["a", "b"])
+
+    by_cell = cells.repartition(shuffle_width(cells), "cell").sortWithinPartitions("cell")
+    return by_cell.mapInArrow(link, "a long, b long")
+
+
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The sorted rows, regrouped so that no cell is split between two batches."""
     rest = np.empty((2, 0), np.int64)

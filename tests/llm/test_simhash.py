@@ -50,6 +50,23 @@ def test_links_connect_what_all_pairs_connect(spark, configure, distance, tile_s
     assert found == components(values, distance)
 
 
+def test_a_large_group_of_near_copies_does_not_meet_tile_by_tile(spark):
+    values = [(value,) for value in range(1 << 12)]
+    links = rows_of(spanning_links(frame(spark, values, "value bigint"), 4, tile_size=16))
+    assert set(lowest_reachable(len(values), set(links))) == {0}
+    assert len(links) < 2 * len(values)
+
+
+def test_lone_pairs_are_found_across_the_tiles_of_a_crowded_bucket(spark, as_if_large):
+    rng, free_bits = random.Random(0), [bit for bit in range(63) if bit % 6 > 1]
+    values = [sum(rng.getrandbits(1) << bit for bit in free_bits) for _ in range(150)]
+    # One flip in each of the other four blocks, so that a pair shares only the crowded bucket.
+    values += [value ^ 0b111100 for value in values]
+    links = rows_of(spanning_links(frame(spark, [(value,) for value in values], "value bigint"), 4, tile_size=16))
+    found = lowest_reachable(len(values), [(values.index(a), values.index(b)) for a, b in set(links)])
+    assert found == components(values) == [*range(150)] * 2
+
+
 @pytest.mark.parametrize("n_fingerprints, n_masks", [(10**6, 15), (10**9, 35), (10**11, 70)])
 def test_close_fingerprints_agree_under_a_mask(n_fingerprints, n_masks):
     masks, rng = bucket_masks(4, n_fingerprints).view(np.uint64).tolist(), random.Random(0)
