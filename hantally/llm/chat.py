@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hantally.llm.expressions import let, or_empty, running
+from hantally.operators.joins import Lookup
+from hantally.operators.ranking import number_rows
 
 SEGMENT_TURNS = 256
 PART_TYPES = ("text", "image", "audio", "document")
@@ -28,6 +30,7 @@ PART_FIELDS = {
     "pages": "int",
 }
 
+_SEGMENT = ("conv_id", "segment_no")
 _OPEN, _AFTER_ROLE, _CLOSE = "### ", ": ", "</turn>\n"
 # Applied in this order and undone in reverse. Every marker holds one of these characters.
 _TEXT_ESCAPES = (("&", "&amp;"), ("<", "&lt;"), ("#", "&num;"))
@@ -96,23 +99,21 @@ def format_chats(
 ) -> DataFrame:
     """Format rows with a `conv_id`, a `turn` number, a `role` and an array of `parts`; by default just their `text`.
 
-    The result has `conv_id`, `segment_no`, `formatted`, `loss_spans`, `attachments` and `expanded_tokens`.
-    A segment covers `segment_turns` turn numbers, so a conversation of any length is formatted in
-    parallel; its segments, in order, are its whole text. Spans count code points from 0 in their
-    segment, and loss falls on the text parts of `loss_role`.
+    The result has `conv_id`, `segment_no`, `slice_no`, `formatted`, `loss_spans`, `attachments` and
+    `expanded_tokens`. A segment covers `segment_turns` turn numbers. If repeated or missing numbers give
+    it more turns than that, it comes in several slices; otherwise `slice_no` is 0. So a conversation of
+    any length is formatted in parallel, and its rows, by segment and slice, are its whole text. Spans
+    count code points from 0 in their row, and loss falls on the text parts of `loss_role`.
 
     Null roles, texts and part lists are empty. Turns without a number come last, turns with the same
     number go by role and content, and repeated rows are repeated turns. A null `conv_id` is one conversation.
     """
     parts = F.array(content_part("text", text=F.col("text"))) if parts is None else parts
     fragments = _fragments(or_empty("role"), F.coalesce(parts, F.array()), F.col("turn"), visitor, loss_role)
-    segment_no = segment_number(segment_turns)
-    segments = (
-        turns.select("conv_id", segment_no.alias("segment_no"), F.struct("turn", fragments.alias("all")).alias("own"))
-        .groupBy("conv_id", "segment_no")
-        .agg(F.flatten(F.sort_array(F.collect_list("own"))["all"]).alias("fragments"))
-    )
-    return segments.select("conv_id", "segment_no", F.inline(F.array(let(F.col("fragments"), _assemble))))
+    segment_no = segment_number(segment_turns).alias("segment_no")
+    written = turns.select("conv_id", segment_no, F.struct("turn", fragments.alias("all")).alias("own"))
+    slices = _gather(written, segment_turns)
+    return slices.select(*_SEGMENT, "slice_no", F.inline(F.array(let(F.col("fragments"), _assemble))))
 
 
 def segment_number(segment_turns: int = SEGMENT_TURNS) -> Column:
@@ -137,6 +138,25 @@ def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     return _unescape(F.array_join(masked, ""), _TEXT_ESCAPES)
 
 
+def _gather(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Each slice's `fragments` in order. Only the turns of overfull segments are ranked, by a parallel sort."""
+    fragments = F.flatten(F.sort_array(F.collect_list("own"))["all"]).alias("fragments")
+
+    def unsliced(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_SEGMENT).agg(F.lit(0).cast("long").alias("slice_no"), fragments)
+
+    sizes = turns.groupBy(*_SEGMENT).count().toDF("full_id", "full_no", "n_turns")
+    overfull = Lookup.measure(sizes.where(F.col("n_turns") > max_turns))
+    if not overfull.n_bytes:
+        return unsliced(turns)
+    same_segment = F.expr("conv_id <=> full_id AND segment_no <=> full_no")
+    # The input partition breaks ties, so that even the copies of one turn spread over many ranges.
+    crowded = overfull.join(turns.withColumn("split", F.spark_partition_id()), same_segment, "left_semi")
+    slice_no = F.floor((F.col("rank_no") - 1) / max_turns).alias("slice_no")
+    sliced = number_rows(crowded, ["own", "split"], _SEGMENT).groupBy(*_SEGMENT, slice_no).agg(fragments)
+    return unsliced(overfull.join(turns, same_segment, "left_anti")).union(sliced)
+
+
 def _fragments(role: Column, parts: Column, turn: Column, visitor: PartVisitor, loss_role: str) -> Column:
     """A turn as the stretches of text that it is written in: its opening, each part, and its end."""
 

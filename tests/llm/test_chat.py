@@ -21,7 +21,7 @@ def read_back(segments):
     """Each conversation's turns and loss-bearing text."""
     found = {}
     turns, loss = read_turns(F.col("formatted")), read_loss_text(F.col("formatted"), F.col("loss_spans"))
-    in_order = segments.orderBy(F.asc_nulls_last("segment_no")).select("conv_id", turns, loss)
+    in_order = segments.orderBy(F.asc_nulls_last("segment_no"), "slice_no").select("conv_id", turns, loss)
     for conv_id, turns, loss in in_order.collect():
         earlier_turns, earlier_loss = found.get(conv_id, ([], ""))
         found[conv_id] = earlier_turns + turns, earlier_loss + loss
@@ -86,3 +86,15 @@ def test_a_very_long_conversation_is_formatted_in_segments_without_python(spark)
     assert shuffles_in(segments) == ["conv_id, segment_no"] and "Python" not in plan_of(segments)
     sizes = [size for (size,) in segments.select(F.size(read_turns(F.col("formatted")))).collect()]
     assert (sum(sizes), max(sizes)) == (20_000, 256)
+
+
+def test_turns_that_share_their_numbers_are_formatted_in_slices(spark, as_if_large):
+    numbered = sorted((i % 3, "assistant", f"text {i % 7}") for i in range(400))
+    turns = [*numbered, *[(None, "user", "again")] * 90]
+    rows = [(None, *turn) for turn in reversed(turns)] + [(1, 0, "user", "alone")]
+    slices = format_chats(frame(spark, rows, TURNS).repartition(5), segment_turns=16)
+    assert read_back(slices) == {
+        None: ([turn[1:] for turn in turns], "".join(text for *_, text in numbered)),
+        1: ([("user", "alone")], ""),
+    }
+    assert slices.agg(F.max(F.size(read_turns(F.col("formatted"))))).first()[0] == 16
