@@ -48,7 +48,7 @@ def top(spark: SparkSession, options: Namespace) -> None:
     """Save the whole ranking, and print its first words and the vocabulary size."""
     lines, dictionary = read_lines(spark, _input_path(options)), _dictionary(spark, options)
     words = word_count.top_words(lines, options.output, dictionary, options.length, options.limit, options.ascending)
-    _print_ranking(words)
+    _print_ranking(words, options.limit, options.output)
     first = words.first()
     log.info("vocabulary size: %d", first.vocabulary_size if first else 0)
 
@@ -61,7 +61,8 @@ def staged_rank(spark: SparkSession, options: Namespace) -> None:
 def staged_top(spark: SparkSession, options: Namespace) -> None:
     """Run both stages afresh, replacing earlier output, and print the top words."""
     folders, dictionary = (_input_path(options), options.counts, options.ranked), _dictionary(spark, options)
-    _print_ranking(staged.recount_top_words(spark, *folders, dictionary, options.length, options.limit))
+    words = staged.recount_top_words(spark, *folders, dictionary, options.length, options.limit)
+    _print_ranking(words, options.limit, options.ranked)
 
 
 def count_table(spark: SparkSession, options: Namespace) -> None:
@@ -90,7 +91,7 @@ def watch(spark: SparkSession, options: Namespace) -> None:
     """Keep the top words of a folder current as text files land in it."""
     job = streaming.FolderTopWords(spark, options.state, _dictionary(spark, options), options.limit)
     _run_stream(job, streaming.stream_text_files(spark, options.folder, options.max_batch_bytes), options)
-    _print_ranking(job.read())
+    _print_ranking(job.read(), options.limit, options.state)
 
 
 def follow_lines(spark: SparkSession, options: Namespace) -> None:
@@ -147,7 +148,7 @@ def build_parser() -> ArgumentParser:
     output, length, limit, order, stages = (ArgumentParser(add_help=False) for _ in range(5))
     output.add_argument("--output", required=True, help="a folder that does not exist yet")
     length.add_argument("--length", type=int, default=0, help="keep only words of this many characters; 0 for all")
-    limit.add_argument("--limit", type=int, default=50, help="how many words to list; 0 for all")
+    limit.add_argument("--limit", type=int, default=50, help="how many words to print; 0 saves all and prints none")
     order.add_argument("--ascending", action="store_true", help="rarest words first")
     stages.add_argument("--counts", required=True, help="the folder for the stored counts")
     stages.add_argument("--ranked", required=True, help="the folder for the ranked file")
@@ -222,6 +223,10 @@ def _run_stream(job: streaming.StreamJob, stream: DataFrame, options: Namespace)
         job.catch_up(stream)
 
 
-def _print_ranking(words: DataFrame) -> None:
+def _print_ranking(words: DataFrame, limit: int, folder: str) -> None:
+    """Print a top list. A whole vocabulary is too much for one process, and stays where it was saved."""
+    if limit == 0:
+        log.info("the whole ranking is in %s", folder)
+        return
     for (line,) in words.orderBy("rank_no").select(format_line("colon")).toLocalIterator():
         print(line)

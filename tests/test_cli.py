@@ -41,6 +41,12 @@ def test_top_words_are_printed(run, command):
     assert run(f"{command} --lexicon @/words.txt --limit 2") == (0, ["公司:2", "ipo:1"])
 
 
+def test_a_ranking_without_a_limit_is_saved_and_not_printed(run, tmp_path, caplog):
+    assert run("top --input @/texts --output @/out --lexicon @/words.txt --limit 0") == (0, [])
+    assert listed_lines(tmp_path / "out" / "colon") == ["公司:2", "ipo:1", "上市:1"]
+    assert f"the whole ranking is in {tmp_path}/out" in caplog.text
+
+
 def test_a_second_staged_ranking_into_the_same_folder_fails(run):
     command = "staged-rank --input @/texts --counts @/counts --ranked @/ranked"
     assert [run(command)[0] for _ in range(2)] == [0, 1]
