@@ -10,11 +10,12 @@ distributed throughout. Only matrices whose size the parameters bound are ever c
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from hantally.operators.dictionary import Dictionary
@@ -29,6 +30,8 @@ _ITSELF = ""
 _WORDS_PER_STEP = 256
 _WORDS_PER_TILE = 20_000
 _MAX_CELLS = 1 << 15
+_CELLS_PER_WORD = 2
+_TRIAL_WORDS = 256
 _TILE = ("cell", "query_tile", "member_tile")
 
 
@@ -79,32 +82,29 @@ def learn_vectors(
     return profiles.select(F.col("row").alias("word"), "cnt", project("cells.col", "cells.value").alias("vector"))
 
 
-def nearest_neighbours(vectors: DataFrame, min_count: int = 20, limit: int = 10, probes: int = 24) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, min_count: int = 20, limit: int = 10, probes: int = 24, recall: float = 0.95
+) -> DataFrame:
     """For every word that occurs `min_count` times or more, `limit` close words by cosine, closest first.
 
-    Every word is filed in the cells of its two nearest centres, and a frequent word searches the cells
-    of its nearest `probes`; more probes miss fewer true neighbours. A crowded cell is searched in tiles.
-    `vectors` is read more than once.
+    Every word is filed in the cells of its two nearest centres, and a frequent word searches its nearest
+    cells: at least `probes`, and as many more as an exact trial search shows it takes to find the share
+    `recall` of the true neighbours. A crowded cell is searched in tiles. `vectors` is read more than once.
     """
-    if min(limit, probes) < 1:
-        raise ValueError("limit and probes must be positive")
-    placed = checkpoint(vectors.withColumn("cells", _nearest_cells(vectors, probes)))
-    filed = placed.selectExpr("word", "vector", "explode(slice(cells, 1, 2)) AS cell")
+    if min(limit, probes) < 1 or not 0 <= recall <= 1:
+        raise ValueError("limit and probes must be positive, and recall from 0 to 1")
+    centres = _draw(vectors, min(_MAX_CELLS, math.isqrt(vectors.count())), seed=0)
+    trial = _draw(vectors.where(F.col("cnt") >= min_count), _TRIAL_WORDS, seed=1)
+    probes = max(probes, _probes_needed(vectors, centres, trial, limit, recall))
+    placed = checkpoint(vectors.withColumn("cells", _nearest_cells(vectors.sparkSession, centres, probes)))
+    filed = placed.selectExpr("word", "vector", f"explode(slice(cells, 1, {_CELLS_PER_WORD})) AS cell")
     asking = placed.where(F.col("cnt") >= min_count).selectExpr("word", "vector", "explode(cells) AS cell")
     loads = filed.unionByName(asking).groupBy("cell").agg(F.ceil(F.count("*") / _WORDS_PER_TILE).alias("n_tiles"))
     tiles = Lookup.measure(loads)
 
     def search(queries: pa.Table, members: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
-        if len(queries) and len(members):
-            matrix, others = _to_matrix(queries["vector"]), _to_matrix(members["vector"]).T
-            # One more than the limit, as a word may meet itself.
-            n_best = min(limit + 1, len(members))
-            for start in range(0, len(matrix), _WORDS_PER_STEP):
-                cosines = matrix[start : start + _WORDS_PER_STEP] @ others
-                rows, cols = np.arange(len(cosines)).repeat(n_best), np.argpartition(cosines, -n_best)[:, -n_best:]
-                found.append((start + rows, cols.ravel(), cosines[rows, cols.ravel()].round(9)))
-        rows, cols, cosines = map(np.concatenate, zip(*found))
+        # One more than the limit, as a word may meet itself.
+        rows, cols, cosines = _closest(queries["vector"], members["vector"], limit + 1)
         words, neighbours = queries["word"].take(rows), members["word"].take(cols)
         return pa.table({"word": words, "neighbour": neighbours, "cosine": cosines})
 
@@ -149,21 +149,60 @@ def _leading_axes(cells: DataFrame, n_columns: int, dimensions: int) -> np.ndarr
     return np.linalg.eigh(gram).eigenvectors[:, ::-1][:, :dimensions]
 
 
-def _nearest_cells(vectors: DataFrame, n_nearest: int) -> Column:
-    """The cells nearest to each `vector`, in order. Their centres are a random root-n of the n vectors."""
-    n_cells = min(_MAX_CELLS, math.isqrt(vectors.count()))
-    drawn = vectors.orderBy(F.xxhash64("word")).limit(n_cells).select("vector").toArrow()
-    centres = vectors.sparkSession.sparkContext.broadcast(drawn["vector"])
+def _draw(vectors: DataFrame, n_words: int, seed: int) -> pa.ChunkedArray:
+    """The vectors of that many random words."""
+    return vectors.orderBy(F.xxhash64("word", F.lit(seed))).limit(n_words).select("vector").toArrow()["vector"]
+
+
+def _closest(queries: pa.ChunkedArray, members: pa.Array | pa.ChunkedArray, n_best: int) -> list[np.ndarray]:
+    """The query's index, the member's index and the cosine, for the `n_best` members of each query."""
+    found, n_best = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))], min(n_best, len(members))
+    if len(queries) and len(members):
+        matrix, others = _to_matrix(queries), _to_matrix(members).T
+        for start in range(0, len(matrix), _WORDS_PER_STEP):
+            cosines = matrix[start : start + _WORDS_PER_STEP] @ others
+            rows, cols = np.arange(len(cosines)).repeat(n_best), np.argpartition(cosines, -n_best)[:, -n_best:]
+            found.append((start + rows, cols.ravel(), cosines[rows, cols.ravel()].round(9)))
+    return list(map(np.concatenate, zip(*found)))
+
+
+def _probes_needed(
+    vectors: DataFrame, centres: pa.ChunkedArray, trial: pa.ChunkedArray, limit: int, recall: float
+) -> int:
+    """How many cells the trial words must search to meet that share of their true neighbours among all words."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, cols, cosines = _closest(trial, batch["vector"], limit + 1)
+            yield pa.record_batch({"query": rows, "cosine": cosines, "vector": batch["vector"].take(cols)})
+
+    found = vectors.select("vector").mapInArrow(search, "query long, cosine double, vector array<double>")
+    true = first_rows(found, [F.desc("cosine")], limit + 1, by=["query"]).where("rank_no > 1").toArrow()
+    if not len(true):
+        return 0
+    search_order = np.argsort(_cells_by_distance(trial, centres, len(centres)))
+    filed_in = _cells_by_distance(true["vector"], centres, _CELLS_PER_WORD)
+    met_at = search_order[true["query"].to_numpy()[:, None], filed_in].min(axis=1) + 1
+    return int(np.quantile(met_at, recall, method="higher"))
+
+
+def _nearest_cells(spark: SparkSession, centres: pa.ChunkedArray, n_nearest: int) -> Column:
+    """The cells nearest to each `vector`, in order."""
+    shared = spark.sparkContext.broadcast(centres)
 
     @F.arrow_udf("array<long>")
     def nearest(batch: pa.Array) -> pa.Array:
-        away = -_to_matrix(centres.value).T
-        steps = np.split(_to_matrix(batch), range(_WORDS_PER_STEP, len(batch), _WORDS_PER_STEP))
-        return _to_lists(np.concatenate([np.argsort(step @ away)[:, :n_nearest].copy() for step in steps]))
+        return _to_lists(_cells_by_distance(batch, shared.value, n_nearest))
 
     return nearest("vector")
 
 
+def _cells_by_distance(vectors: pa.Array | pa.ChunkedArray, centres: pa.ChunkedArray, n_nearest: int) -> np.ndarray:
+    away = -_to_matrix(centres).T
+    steps = np.split(_to_matrix(vectors), range(_WORDS_PER_STEP, len(vectors), _WORDS_PER_STEP))
+    return np.concatenate([np.argsort(step @ away)[:, :n_nearest].copy() for step in steps])
+
+
 def _to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 

@@ -181,3 +181,11 @@ def test_recall_against_exact_search(spark):
     vectors = unit_vectors(8000, 24)
     found = {(word, neighbour) for word, _, neighbour, _ in neighbours_of(spark, vectors, 300)}
     assert np.mean([(word, neighbour) in found for word, _, neighbour, _ in exact_neighbours(vectors, 300, 10)]) > 0.9
+
+
+@pytest.mark.parametrize("recall", [0.6, 0.95])
+def test_the_search_widens_to_the_recall_that_is_asked_for(spark, recall):
+    vectors = unit_vectors(4000, 48)
+    found = {(word, other) for word, _, other, _ in neighbours_of(spark, vectors, 1000, probes=2, recall=recall)}
+    exact = {(word, other) for word, _, other, _ in exact_neighbours(vectors, 1000, 10)}
+    assert len(found & exact) / len(exact) == pytest.approx(recall, abs=0.04)
