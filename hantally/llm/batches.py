@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from hantally.llm.expressions import or_empty
 
 # Working arrays take tens of bytes per byte of text, so tasks work on this much text at a time.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 512 << 10
 
 
 @dataclass(frozen=True)
@@ -102,6 +102,15 @@ def text_runs(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def release_free_memory() -> None:
+    """Give freed pages back to the system.
+
+    A worker outlives its tasks, and the allocators of Arrow and of NumPy would each keep their own peak.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def gather(items: Iterable[Any], size: Callable[[Any], float], enough: int) -> Iterator[list]:
     """Consecutive items, up to and including the one with which their sizes reach `enough`."""
     members, total = [], 0
@@ -129,5 +138,6 @@ def map_texts(compute: Callable[[pa.Array], Sequence[Any]], schema: str, text: C
         for texts in batches:
             for run in text_runs(texts):
                 yield pa.StructArray.from_arrays(compute(texts[run]), fields.names)
+            release_free_memory()
 
     return apply(task_text(text))

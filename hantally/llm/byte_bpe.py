@@ -13,16 +13,15 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from hantally.llm.batches import PerWorker, Ragged, text_runs
+from hantally.llm.batches import PerWorker, Ragged, release_free_memory, text_runs
 from hantally.llm.vocabularies import BYTE_BPE, read_vocabulary
 
 # Columns of ids are binary, which Spark moves far faster than arrays: `numpy.frombuffer(value, ID_TYPE)`.
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 2 << 20
 _CHUNKS_PER_PART, _PARTS_PER_CALL = 64, 16
-# A worker remembers up to two million chunks that are shorter than a key and have no more ids than this.
-_SLOT_BITS, _KEY_BYTES, _MAX_IDS = 21, 24, 10
+# A worker remembers up to a million chunks that are shorter than a key and have no more ids than this.
+_SLOT_BITS, _KEY_BYTES, _MAX_IDS = 20, 24, 10
 # Row n fills a key from byte n on with 0xFF, which never occurs in UTF-8.
 _KEY_FILLERS = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8))
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -88,11 +87,12 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> Iterator[np.ndarray]:
         """The ids of each text, followed by `end_id` if there is one."""
-        for run in text_runs(texts, _SLICE_BYTES):
+        for run in text_runs(texts):
             ids = self._encode_in_chunks(texts[run]) if self._can_cut else self._encode_whole(texts[run])
             if end_id is not None:
                 ids = Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
             yield from ids.rows()
+        release_free_memory()
 
     def _encode_whole(self, texts: pa.Array) -> Ragged:
         return Ragged.of_rows([self._call_library([text]) for text in texts.to_pylist()])
