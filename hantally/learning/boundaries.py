@@ -21,7 +21,9 @@ from hantally.operators import cursors
 from hantally.operators.cursors import peek
 from hantally.operators.dictionary import Dictionary
 from hantally.operators.joins import Lookup
+from hantally.operators.lines import in_portions
 from hantally.operators.matching import attach_matches
+from hantally.sources.storage import checkpoint
 
 # The features that describe a gap, from coarse to fine.
 _DESCRIPTIONS = (
@@ -34,47 +36,58 @@ _KEYS = [f"xxhash64({level}, {features})" for level, features in enumerate(_DESC
 
 # The coarser estimate weighs as much as this many observed gaps.
 _PRIOR_GAPS = 2
+_REFINED = f"coalesce((n_cuts + {_PRIOR_GAPS} * p_cut) / (n_gaps + {_PRIOR_GAPS}), p_cut)"
 # Marks that can stand inside a word or number, each of which is a class of its own.
 _JOINERS = ".,&+-/%: "
+# Grouping a text's gaps takes about this many times the memory of grouping its tokens.
+_GAP_COST = 3
 
 
 @dataclass(frozen=True)
 class BoundaryModel:
-    """`counts` has, for the hashed `description` of a gap, its `n_gaps` and `n_cuts` in training."""
+    """`counts` has, for the hashed `description` of a gap, its `n_gaps` and `n_cuts` in training.
+
+    A description `is_fine` if it names the very characters. Only those keep multiplying with more text.
+    """
 
     counts: DataFrame
 
     @classmethod
     def train(cls, lines: DataFrame, labels: DataFrame, dictionary: Dictionary) -> BoundaryModel:
         """Learn from the `word_ends` in `labels`. Both tables have each `line_id` once."""
-        cuts = labels.selectExpr("line_id", "explode(array_distinct(word_ends)) AS position", "true AS is_cut")
+        cuts = labels.selectExpr("line_id", "coalesce(word_ends, array()) AS cut")
+        examples = checkpoint(lines.select("line_id", "text").join(cuts, "line_id"))
         return cls(
-            _describe_gaps(lines.join(labels, "line_id", "left_semi"), dictionary)
-            .join(cuts, ["line_id", "position"], "left")
+            _describe_gaps(in_portions(examples, cost=_GAP_COST), dictionary, labelled=True)
             .where("NOT is_last")
-            .selectExpr(f"explode(array({', '.join(_KEYS)})) AS description", "is_cut")
-            .groupBy("description")
+            .selectExpr(f"posexplode(array({', '.join(_KEYS)})) AS (level, description)", "is_cut")
+            .groupBy("description", F.expr(f"level = {len(_KEYS) - 1} AS is_fine"))
             .agg(F.count("*").alias("n_gaps"), F.count("is_cut").alias("n_cuts"))
         )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoundaryModel:
-        return cls(spark.read.schema("description bigint, n_gaps bigint, n_cuts bigint").parquet(path))
+        return cls(spark.read.schema("description bigint, is_fine boolean, n_gaps bigint, n_cuts bigint").parquet(path))
 
     def save(self, path: str) -> None:
         self.counts.write.parquet(path)
 
-    def segment(self, lines: DataFrame, dictionary: Dictionary) -> DataFrame:
-        """`line_id` and ascending `word_ends` of every line with text, ending with the text's length."""
-        counts = Lookup.measure(self.counts)
+    def segment(self, lines: DataFrame, dictionary: Dictionary, drawn_from: DataFrame | None = None) -> DataFrame:
+        """`line_id` and ascending `word_ends` of every line with text, ending with the text's length.
+
+        `drawn_from` is as for `in_portions`.
+        """
+        coarse = Lookup.measure(self.counts.where("is_fine IS NOT TRUE").drop("is_fine"))
+        fine = Lookup.measure(self.counts.where("is_fine IS NOT FALSE").drop("is_fine"))
+        gaps = _describe_gaps(in_portions(lines, drawn_from, _GAP_COST), dictionary)
         # Without any evidence, cut wherever no dictionary entry spans the gap.
-        gaps = _describe_gaps(lines, dictionary).selectExpr("*", "if(spanning = 0, 0.6D, 0.4D) AS p_cut")
-        refined = F.expr(f"coalesce((n_cuts + {_PRIOR_GAPS} * p_cut) / (n_gaps + {_PRIOR_GAPS}), p_cut)")
-        for key in _KEYS:
-            gaps = counts.join(gaps, F.expr(f"{key} = description"), "left")
-            gaps = gaps.withColumn("p_cut", refined).drop(*self.counts.columns)
+        gaps = gaps.selectExpr("*", "if(spanning = 0, 0.6D, 0.4D) AS p_cut")
+        for key in _KEYS[:-1]:
+            gaps = _refine(gaps, coarse, key).drop(*coarse.table.columns)
+        if not fine.is_broadcast:
+            return _cut_in_two_steps(gaps, *fine.split("n_gaps"))
         ends = F.sort_array(F.collect_list("position")).alias("word_ends")
-        return gaps.where("is_last OR p_cut > 0.5").groupBy("line_id").agg(ends)
+        return _refine(gaps, fine, _KEYS[-1]).where("is_last OR p_cut > 0.5").groupBy("line_id").agg(ends)
 
 
 def score_boundaries(predicted: DataFrame, labels: DataFrame) -> DataFrame:
@@ -100,11 +113,40 @@ def score_boundaries(predicted: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _describe_gaps(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """The features of the gap after each character `position` of each line."""
+def _refine(gaps: DataFrame, counts: Lookup, key: str) -> DataFrame:
+    return counts.join(gaps, F.expr(f"{key} = description"), "left").withColumn("p_cut", F.expr(_REFINED))
+
+
+def _cut_in_two_steps(gaps: DataFrame, common: Lookup, rare: Lookup) -> DataFrame:
+    """Decide most gaps where they lie, and shuffle only those between rare characters one by one."""
+    is_open = "description IS NULL AND NOT is_last"
+    open_gap = f"struct(array(position) AS ends, {_KEYS[-1]} AS description, p_cut)"
+    # A line's decided ends travel in one row without an estimate, which the line's id spreads over the tasks.
+    decided = "struct(ends, xxhash64(line_id) AS description, double(NULL) AS p_cut)"
+    return (
+        _refine(gaps, common, _KEYS[-1])
+        .groupBy("line_id")
+        .agg(
+            F.expr(f"collect_list(position) FILTER (WHERE NOT ({is_open}) AND (is_last OR p_cut > 0.5)) AS ends"),
+            F.expr(f"collect_list({open_gap}) FILTER (WHERE {is_open}) AS open_gaps"),
+        )
+        .selectExpr("line_id", f"inline(array({decided}) || open_gaps)")
+        .join(rare.table.hint("merge"), "description", "left")
+        .where(f"p_cut IS NULL OR {_REFINED} > 0.5")
+        .groupBy("line_id")
+        .agg(F.sort_array(F.flatten(F.collect_list("ends"))).alias("word_ends"))
+    )
+
+
+def _describe_gaps(lines: DataFrame, dictionary: Dictionary, labelled: bool = False) -> DataFrame:
+    """The features of the gap after each character `position` of each line.
+
+    `labelled` lines have an array `cut` of positions, at which `is_cut` is true; elsewhere it is null.
+    """
     # U+0130 is the one character that lower-casing makes longer, which would shift the positions.
     text = normalize(F.replace("text", F.lit("İ"), F.lit("i")))
-    opened = cursors.open_cursors(lines, text, dictionary.reach.map(lambda reach: max(reach, 2)), keep=["line_id"])
+    reach = dictionary.reach.map(lambda reach: max(reach, 2))
+    opened = cursors.open_cursors(lines, text, reach, keep=["line_id"], riders=["cut"] if labelled else [])
     # A cursor reports to the gap before it, the gap after it, and every other gap that its match touches.
     features = {
         "starting": "if(step = match_offset, least(size, 3), 0)",
@@ -113,13 +155,19 @@ def _describe_gaps(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
         "characters": f"if(step = 1, xxhash64({peek(0, 2)}), NULL)",
         "near_classes": f"if(step = 1, xxhash64({_class_of(peek(0))}, {_class_of(peek(1))}), NULL)",
         "far_classes": f"if(step = 1, xxhash64({_class_of(peek(-1))}, {_class_of(peek(2))}), NULL)",
-        "is_last": f"step = 1 AND length({peek(1)}) = 0",
+        "is_last": f"if(step = 1, length({peek(1)}) = 0, NULL)",
     }
+    position, is_cursor = "start_pos + step - 1", "true"
+    if labelled:
+        # A cut is a row of its own at step 0, where it adds nothing to the gap's other features.
+        position, is_cursor = f"coalesce(cut, {position})", "start_pos IS NOT NULL"
+        features["is_cut"] = "if(cut IS NULL, NULL, true)"
+    steps = f"if(size = 0, array(int({is_cursor})), sequence(match_offset, match_offset + size))"
     return (
-        attach_matches(opened, dictionary)
+        attach_matches(opened, dictionary, only=is_cursor)
         .selectExpr("*", "coalesce(length(match), 0) AS size")
-        .selectExpr("*", "explode(if(size = 0, array(1), sequence(match_offset, match_offset + size))) AS step")
-        .groupBy("line_id", F.expr("start_pos + step - 1 AS position"))
+        .selectExpr("*", f"explode({steps}) AS step")
+        .groupBy("line_id", F.expr(f"{position} AS position"))
         .agg(*(F.expr(f"max({feature}) AS {name}") for name, feature in features.items()))
         .where("position > 0")
     )

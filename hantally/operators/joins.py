@@ -38,7 +38,17 @@ class Lookup:
 
     @property
     def is_broadcast(self) -> bool:
-        return self.n_bytes <= int(self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        return self.n_bytes <= self._limit
+
+    @property
+    def _limit(self) -> int:
+        return int(self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+    def split(self, demand: str) -> tuple[Lookup, Lookup]:
+        """The rows with the highest `demand`, up to about half of what may be broadcast, and all the others."""
+        share = min(1, max(self._limit, 0) / 2 / max(self.n_bytes, 1))
+        is_common = F.col(demand) > max(self.table.approxQuantile(demand, [1 - share], 1e-4), default=0)
+        return Lookup.measure(self.table.where(is_common)), self.view(lambda table: table.where(~is_common))
 
     def view(self, reshape: Callable[[DataFrame], DataFrame]) -> Lookup:
         """The table in another shape, which must stay within the size that was checked."""

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hantally.functions.text import LINE_BREAK, is_blank, normalize
+from hantally.operators.joins import shuffle_width
+
+# The session setting for how much text a task takes when it groups tokens by line, in bytes.
+PORTION_SETTING = "spark.hantally.portionBytes"
+DEFAULT_PORTION_BYTES = 4 << 20
 
 
 def to_lines(table: DataFrame, text: Column | str, keep: Sequence[str] = ()) -> DataFrame:
@@ -35,6 +41,26 @@ def distinct_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return lines.groupBy("line_id").agg(F.count("*").alias("copies"), *columns)
 
 
+def in_portions(lines: DataFrame, drawn_from: DataFrame | None = None, cost: int = 1) -> DataFrame:
+    """The lines partitioned by `line_id`, with about the same amount of text per task at any input size.
+
+    Grouping by line holds a task's whole partition in memory, at many times the size of its text, which
+    adaptive execution cannot foresee. Work that needs `cost` times the usual memory gets smaller portions.
+    The text is measured first; name the table that the lines are `drawn_from` if that is cheaper to read.
+    """
+    n_portions = count_portions(lines if drawn_from is None else drawn_from, cost)
+    # Spark would take a shuffle of the session's own width for a repeat of the one before, and drop it.
+    return lines.repartition(n_portions + (n_portions == shuffle_width(lines)), "line_id")
+
+
+def count_portions(lines: DataFrame, cost: int = 1) -> int:
+    """How many portions the text makes; at least one per core."""
+    spark = lines.sparkSession
+    n_bytes = lines.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    portion_bytes = int(spark.conf.get(PORTION_SETTING, str(DEFAULT_PORTION_BYTES)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes * cost / portion_bytes))
+
+
 def dated_lines(lines: DataFrame) -> DataFrame:
     """The lines that have a publication time, with its calendar date as `pub_day`."""
     return lines.where(F.col("published_at").isNotNull()).withColumn("pub_day", F.to_date("published_at"))

@@ -36,7 +36,7 @@ def learned_word_boundaries(spark: SparkSession, data_dir: str, output: str | No
     training, held_out = split_labels(data.table("line_labels"), "word_ends")
 
     BoundaryModel.train(lines, training, dictionary).save(f"{output}/model")
-    predicted = BoundaryModel.load(spark, f"{output}/model").segment(lines, dictionary)
+    predicted = BoundaryModel.load(spark, f"{output}/model").segment(lines, dictionary, data.table("corpus_lines"))
     predicted = save_table(flag_held_out(predicted, held_out), f"{output}/predictions")
     _report(score_boundaries(predicted, held_out), f"{output}/scores")
     return predicted

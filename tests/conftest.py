@@ -46,6 +46,13 @@ def as_if_large(configure):
     )
 
 
+@pytest.fixture
+def n_portions(spark, configure):
+    """Makes a portion 100 bytes of text, and gives a number of portions that small inputs would not get otherwise."""
+    configure({"spark.hantally.portionBytes": "100"})
+    return spark.sparkContext.defaultParallelism + 9
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -61,6 +61,11 @@ def shuffles_in(rows):
     return [re.sub(r"#\d+L?", "", key) for key in keys]
 
 
+def portions_in(rows):
+    """The numbers of partitions that the plan deals lines into, and that adaptive execution leaves alone."""
+    return list(map(int, re.findall(r"hashpartitioning\(line_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan_of(rows))))
+
+
 def listed_lines(folder):
     """The lines of a folder's part files, in name order."""
     return b"".join(part.read_bytes() for part in sorted(Path(folder).glob("part-*"))).decode().split("\n")[:-1]
