@@ -12,7 +12,7 @@ from hantally.operators.counts import count_words
 from hantally.operators.cursors import decode, is_digit, is_han, is_numeral, open_cursors, peek
 from hantally.operators.dictionary import LEXICON, STOP_WORDS, UNIT_WORDS, Dictionary
 from hantally.operators.joins import grand_total, join_null_safe
-from hantally.operators.lines import distinct_lines
+from hantally.operators.lines import distinct_lines, in_portions
 from hantally.operators.matching import attach_matches, drop_covered, match_entries
 from hantally.operators.tokens import tokenize
 from hantally.sources.storage import checkpoint
@@ -59,8 +59,9 @@ def coverage_by(lines: DataFrame, dictionary: Dictionary, by: Sequence[str]) ->
 def entry_usage(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
     """For every lexicon entry: its matches, the lines that hold it and its latest publication day."""
     keep = ["line_id", "copies", "published_at"]
+    distinct = in_portions(distinct_lines(lines, ["published_at"]), drawn_from=lines)
     usage = (
-        match_entries(distinct_lines(lines, ["published_at"]), dictionary.only(LEXICON), keep)
+        match_entries(distinct, dictionary.only(LEXICON), keep)
         .groupBy("line_id", "word")
         .agg(F.sum("copies").alias("cnt"), F.max(F.to_date("published_at")).alias("last_day"))
         .groupBy("word")
