@@ -2,21 +2,75 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hantally.functions.alphabet import FIRST_HAN, LAST_HAN
 from hantally.functions.numbers import exact_product
 from hantally.functions.text import HAN_BYTES, han_runs, han_slice
+from hantally.operators import blocks
 from hantally.operators.joins import Lookup, grand_total
 from hantally.operators.ranking import first_rows
 from hantally.sources.storage import checkpoint
 
+_CHUNK_BYTES = 3 << 20
+# A start that would fill a bucket on its own comes about this often in the sample that looks for such starts.
+_SAMPLED_HITS = 200
+
 
 def count_grams(lines: DataFrame, shortest: int, longest: int) -> DataFrame:
     """`gram` and `cnt` for every string of `shortest` to `longest` Han characters, at every offset."""
     return _count_prefixes(_longest_grams(lines, shortest, longest), shortest, longest)
 
 
+def frequent_grams(lines: DataFrame, shortest: int, longest: int, min_count: int) -> DataFrame:
+    """The rows of `count_grams` with at least `min_count`, without ever making a row of a rarer gram.
+
+    Only the longest gram at each offset is shuffled, to the bucket of its `shortest` start, where all grams
+    with that start are then counted. A start that would crowd its bucket is spread over all of them, and its
+    grams are added up afterwards. A sample finds those starts; it decides where to count, never what.
+    """
+    texts = _raw_texts(lines)
+    n_buckets = blocks.count_buckets(lines, _most_characters(texts))
+    crowded = _crowded_starts(lines, shortest) if shortest < longest else []
+
+    def route(grams: np.ndarray) -> np.ndarray:
+        hashes = blocks.hash_keys(grams[:, :shortest])
+        is_spread = np.isin(hashes, crowded)
+        hashes[is_spread] = blocks.hash_keys(grams[is_spread])
+        return hashes
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes in _han_codes(batches, margin=longest):
+            places, room = _places(codes, shortest)
+            grams = sliding_window_view(codes, longest)[places] * (np.arange(longest) < room[:, None])
+            yield blocks.pack(grams, n_buckets, route=route)
+
+    def count(bucket: pa.Table) -> pa.Table:
+        grams, counts = blocks.unpack(bucket, np.uint16, longest)
+        needed, found = np.where(np.isin(blocks.hash_keys(grams[:, :shortest]), crowded), 1, min_count), []
+        for width in range(shortest, longest + 1):
+            numbers, examples = blocks.number_keys(grams[:, :width])
+            sums = np.bincount(numbers, counts).astype(np.int64)
+            is_kept = sums >= needed[examples]
+            found.append(pa.table({"gram": _spell(grams[examples[is_kept], :width]), "cnt": sums[is_kept]}))
+            # A gram is no more frequent than its start.
+            goes_on = is_kept[numbers] & grams[:, width : width + 1].any(axis=1)
+            grams, counts, needed = grams[goes_on], counts[goes_on], needed[goes_on]
+        return pa.concat_tables(found)
+
+    counted = blocks.exchange(texts, deal, n_buckets, count, "gram string, cnt bigint")
+    if len(crowded):
+        counted = counted.groupBy("gram").agg(F.sum("cnt").alias("cnt"))
+    return counted.where(F.col("cnt") >= min_count)
+
+
 def top_grams(lines: DataFrame, longest: int = 4, limit: int = 1000) -> DataFrame:
     """The most frequent grams of each length."""
     grams = count_grams(lines, 1, longest).withColumn("gram_length", F.length("gram"))
@@ -67,14 +121,8 @@ def propose_words(
 def closed_phrases(
     lines: DataFrame, lexicon: DataFrame, shortest: int = 5, longest: int = 16, min_count: int = 10
 ) -> DataFrame:
-    """Frequent long grams that no longer gram holds equally often, and whether the lexicon has them.
-
-    A gram is no more frequent than its start, so a first pass finds the frequent shortest grams and
-    the second only extends the offsets where one of them stands.
-    """
-    seeds = Lookup.measure(count_grams(lines, shortest, shortest).where(F.col("cnt") >= min_count).select("gram"))
-    seeded = seeds.join(_longest_grams(lines, shortest, longest), F.expr(f"left(longest_gram, {shortest}) = gram"))
-    frequent = checkpoint(_count_prefixes(seeded, shortest, longest).where(F.col("cnt") >= min_count))
+    """Frequent long grams that no longer gram holds equally often, and whether the lexicon has them."""
+    frequent = checkpoint(frequent_grams(lines, shortest, longest, min_count))
     # If any longer gram has the same count, so has one that is longer by a single character.
     absorbed = frequent.selectExpr("explode(array(left(gram, length(gram) - 1), substring(gram, 2))) AS gram", "cnt")
     return (
@@ -84,6 +132,50 @@ def closed_phrases(
     )
 
 
+def _raw_texts(lines: DataFrame) -> DataFrame:
+    return lines.where("text IS NOT NULL").selectExpr("binary(text) AS text")
+
+
+def _most_characters(texts: DataFrame) -> int:
+    """How many Han characters the texts have room for."""
+    return (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // HAN_BYTES
+
+
+def _crowded_starts(lines: DataFrame, width: int) -> np.ndarray:
+    """The hashes of the commonest grams of that width, if they seem to occur more often than a bucket holds."""
+    share = min(1.0, _SAMPLED_HITS / blocks.KEYS_PER_BUCKET)
+    counts = count_grams(lines.sample(share, seed=0), width, width)
+    crowded = counts.where(F.col("cnt") >= share * blocks.KEYS_PER_BUCKET).orderBy(F.desc("cnt")).take(10_000)
+    codes = np.frombuffer("".join(row.gram for row in crowded).encode("utf-16-le"), np.uint16)
+    return blocks.hash_keys(codes.reshape(-1, width))
+
+
+def _han_codes(batches: Iterator[pa.RecordBatch], margin: int) -> Iterator[np.ndarray]:
+    """Chunks of whole texts as code points, with 0 for all but Han, between texts and in a margin on both sides."""
+    pieces = (
+        batch.take(rows)
+        for batch in batches
+        for rows in blocks.steps(pc.binary_length(batch["text"]).to_numpy(), _CHUNK_BYTES)
+    )
+    for chunk in blocks.chunks(pieces, _CHUNK_BYTES):
+        text = b"\n".join(chunk["text"].to_pylist()).decode(errors="replace")
+        codes = np.frombuffer(text.encode("utf-16-le"), np.uint16)
+        yield np.pad(codes * ((codes >= ord(FIRST_HAN)) & (codes <= ord(LAST_HAN))), margin)
+
+
+def _places(codes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where `width` Han characters or more follow each other, and how many do from there."""
+    stops = np.flatnonzero(codes == 0)
+    room = np.repeat(stops, np.diff(stops, prepend=-1)) - np.arange(len(codes))
+    places = np.flatnonzero(room >= width)
+    return places, room[places]
+
+
+def _spell(grams: np.ndarray) -> pa.Array:
+    """Rows of code points, padded with 0, as strings."""
+    return pa.array(grams.astype(np.uint32).ravel().view(f"U{grams.shape[1]}"), pa.string())
+
+
 def _offsets(lines: DataFrame, room: int) -> DataFrame:
     """Every `offset` of every Han `run`, as bytes, from which `room` characters or more remain."""
     return (
