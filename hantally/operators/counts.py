@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hantally.operators.dictionary import Dictionary
+from hantally.operators.lines import in_portions
 from hantally.operators.ranking import check_not_negative
 from hantally.operators.tokens import tokenize
 
@@ -29,9 +30,14 @@ def word_frequencies(
     return count_words(tokenize(lines, dictionary, keep=by, shortest=length, longest=length or None), by)
 
 
-def word_and_line_frequencies(lines: DataFrame, dictionary: Dictionary, by: Sequence[str] = ()) -> DataFrame:
-    """`cnt` and `n_lines` per word, for lines with a unique `line_id` and their number of `copies`."""
-    tokens = tokenize(lines, dictionary, keep=["line_id", "copies", *by])
+def word_and_line_frequencies(
+    lines: DataFrame, dictionary: Dictionary, by: Sequence[str] = (), drawn_from: DataFrame | None = None
+) -> DataFrame:
+    """`cnt` and `n_lines` per word, for lines with a unique `line_id` and their number of `copies`.
+
+    `drawn_from` is as for `in_portions`.
+    """
+    tokens = tokenize(in_portions(lines, drawn_from), dictionary, keep=["line_id", "copies", *by])
     per_line = tokens.groupBy("line_id", *by, "word").agg(F.sum("copies").alias("cnt"))
     return per_line.groupBy(*by, "word").agg(F.sum("cnt").alias("cnt"), F.count("*").alias("n_lines"))
 

@@ -45,8 +45,9 @@ def corpus_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly each word spreads over the corpora, to tell stop-word candidates from jargon."""
     data = DataFolder(spark, data_dir)
-    lines = distinct_lines(data.table("corpus_lines"), keep=["corpus"])
-    return corpora.dispersion(word_and_line_frequencies(lines, data.dictionary(), by=["corpus"]))
+    delivered = data.table("corpus_lines")
+    lines = distinct_lines(delivered, keep=["corpus"])
+    return corpora.dispersion(word_and_line_frequencies(lines, data.dictionary(), by=["corpus"], drawn_from=delivered))
 
 
 def corpus_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
