@@ -62,7 +62,7 @@ class WordCounts(StreamJob):
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         seen = self.store.read_touched("seen", batch.selectExpr(_ID_BUCKET))
         new = distinct_lines(batch).join(seen, "line_id", "left_anti").withColumn("copies", F.lit(1))
-        counts = word_and_line_frequencies(new, self.dictionary)
+        counts = word_and_line_frequencies(new, self.dictionary, drawn_from=batch)
         return {"counts": counts, "seen": new.selectExpr("line_id", _ID_BUCKET)}
 
 
