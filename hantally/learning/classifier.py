@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hantally.operators.counts import word_frequencies
 from hantally.operators.dictionary import Dictionary
 from hantally.operators.joins import Lookup, grand_total, with_totals
+from hantally.operators.lines import in_portions
 from hantally.operators.tokens import tokenize
 from hantally.sources.storage import checkpoint
 
@@ -61,13 +62,13 @@ class TopicClassifier:
 
     def predict(self, lines: DataFrame, dictionary: Dictionary) -> DataFrame:
         """`line_id` and `topic` of every line. The topic is null without tokens or without training lines."""
-        tokens = tokenize(lines, dictionary, keep=["line_id"])
+        tokens = tokenize(in_portions(lines), dictionary, keep=["line_id"])
         evidence = Lookup.measure(Lookup.measure(self.priors).join(self.weights, ["topic"]))
         commonest = self.priors.where("prior = 0").agg(F.min("topic")).scalar()
         # Weights are positive, so of the topics that no token speaks for, only the commonest can win.
         topic = F.when(F.col("best.score") > 0, F.col("best.topic")).otherwise(commonest)
         predicted = (
-            evidence.join(tokens, ["word"], "left")
+            _weigh(tokens, evidence)
             .groupBy("line_id", "topic")
             .agg(F.expr("sum(weight) + max(prior) AS score"))
             .groupBy("line_id")
@@ -87,5 +88,30 @@ def score_topics(predicted: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def _weigh(tokens: DataFrame, evidence: Lookup) -> DataFrame:
+    """Rows of `line_id`, `topic`, `prior` and a `weight` to add up. An unknown word gives a null topic.
+
+    Of a model too large to broadcast, the common words still are, so only rare tokens are shuffled one by one.
+    """
+    if evidence.is_broadcast:
+        return evidence.join(tokens, ["word"], "left")
+    demand = F.sum("weight").over(Window.partitionBy("word"))
+    common, rare = Lookup.measure(evidence.table.withColumn("demand", demand)).split("demand")
+    rare = rare.table.select(*(F.col(name).alias(f"rare_{name}") for name in ("word", "topic", "weight", "prior")))
+    # The sums over common words only pass through the join, spread over the tasks by their line's id.
+    return (
+        common.join(tokens, ["word"], "left")
+        .groupBy("line_id", "topic", F.expr("if(topic IS NULL, word, NULL) AS word"))
+        .agg(F.sum("weight").alias("weight"), F.max("prior").alias("prior"), F.count("*").alias("cnt"))
+        .join(rare.hint("merge"), F.expr("coalesce(word, string(line_id)) = rare_word AND word IS NOT NULL"), "left")
+        .selectExpr(
+            "line_id",
+            "coalesce(topic, rare_topic) AS topic",
+            "coalesce(weight, cnt * rare_weight) AS weight",
+            "coalesce(prior, rare_prior) AS prior",
+        )
+    )
+
+
 def _millionths(value: Column) -> Column:
     return F.round(value * 1e6).cast("bigint")
