@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from hantally.sources.storage import checkpoint
 _CHUNK_BYTES = 3 << 20
 # A start that would fill a bucket on its own comes about this often in the sample that looks for such starts.
 _SAMPLED_HITS = 200
+_SIEVE_BITS = 1 << 27
 
 
 def count_grams(lines: DataFrame, shortest: int, longest: int) -> DataFrame:
@@ -91,7 +93,9 @@ def propose_words(
     `cohesion` says how many times more often a gram occurs than chance would join its two pieces,
     at its weakest split. The neighbours are gathered in a second pass, for the few grams that pass.
     """
-    frequent = checkpoint(count_grams(lines, 1, longest).where(F.col("cnt") >= min_count))
+    # Starts of one or two characters are too few to spread the longer grams over the buckets.
+    widths = [(first, last) for first, last in ((1, 1), (2, 2), (3, longest)) if first <= longest]
+    frequent = checkpoint(reduce(DataFrame.unionByName, (frequent_grams(lines, *each, min_count) for each in widths)))
     n_characters = grand_total(lines, F.length(F.array_join(han_runs("text"), "")))
     pieces = Lookup.measure(frequent.where(F.length("gram") < longest).selectExpr("gram AS piece", "cnt AS piece_cnt"))
 
@@ -204,18 +208,53 @@ def _count_prefixes(grams: DataFrame, shortest: int, longest: int) -> DataFrame:
 
 
 def _count_neighbours(lines: DataFrame, grams: Lookup, longest: int) -> DataFrame:
-    """How many different characters stand before and after each gram. A run's edge counts as one."""
-    offset, width = F.col("offset"), F.col("width")
-    widest = f"least({longest}, int(length(run) div {HAN_BYTES}) - offset)"
-    places = _offsets(lines, 2).selectExpr("*", f"explode(sequence(2, {widest})) AS width")
-    before = F.when(offset > 0, han_slice("run", offset - 1, 1)).otherwise("")
-    after = han_slice("run", offset + width, 1)
-    found = places.select(han_slice("run", offset, width).alias("gram"), F.array(before, after).alias("sides"))
-    # Spark would move a semi join in front of the slicing, where every row still holds its whole run.
+    """How many different characters stand before and after each gram, and a few others. A run's edge counts as one."""
+    texts = _raw_texts(lines)
+    n_buckets = blocks.count_buckets(lines, _most_characters(texts))
+    sieve = lines.sparkSession.sparkContext.broadcast(_sieve_for(grams.table, longest))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes in _han_codes(batches, margin=longest + 1):
+            for width in range(2, longest + 1):
+                around = sliding_window_view(codes, width + 2)
+                bits = blocks.hash_keys(around[:, 1:-1]) & _SIEVE_BITS - 1
+                around = around[np.flatnonzero(sieve.value[bits >> 6] >> (bits & 63) & 1)]
+                around = around[around[:, 1:-1].all(axis=1)]
+                # A key is the padded gram, the side and the neighbour, so even the commonest gram is spread out.
+                keys = np.zeros((2, len(around), longest + 2), np.uint16)
+                keys[:, :, :width], keys[1, :, -2], keys[:, :, -1] = around[:, 1:-1], 1, around[:, [0, -1]].T
+                yield blocks.pack(keys.reshape(-1, longest + 2), n_buckets)
+
+    def count(bucket: pa.Table) -> pa.Table:
+        keys, _ = blocks.add_up(*blocks.unpack(bucket, np.uint16, longest + 2))
+        numbers, examples = blocks.number_keys(keys[:, :longest])
+        before, after = (np.bincount(numbers[keys[:, -2] == side], minlength=len(examples)) for side in (0, 1))
+        return pa.table({"gram": _spell(keys[examples, :longest]), "before": before, "after": after})
+
     return (
-        grams.join(found, ["gram"])
-        .selectExpr("gram", "posexplode(sides) AS (side, neighbour)")
-        .distinct()
+        blocks.exchange(texts, deal, n_buckets, count, "gram string, before bigint, after bigint")
         .groupBy("gram")
-        .agg(F.expr("count_if(side = 0) AS left_variety"), F.expr("count_if(side = 1) AS right_variety"))
+        .agg(F.sum("before").alias("left_variety"), F.sum("after").alias("right_variety"))
+    )
+
+
+def _sieve_for(grams: DataFrame, longest: int) -> np.ndarray:
+    """A fixed number of bits, in which that of each gram's hash is set."""
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = np.array(batch["gram"].to_pylist(), f"U{longest}").view(np.uint32).reshape(-1, longest)
+            for width in range(2, longest + 1):
+                alike = codes[np.count_nonzero(codes, axis=1) == width, :width]
+                yield pa.record_batch({"bit": blocks.hash_keys(alike) & _SIEVE_BITS - 1})
+
+    found = (
+        grams.select("gram")
+        .mapInArrow(locate, "bit bigint")
+        .groupBy(F.expr("bit div 64 AS slot"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
+        .toArrow()
     )
+    sieve = np.zeros(_SIEVE_BITS // 64, np.int64)
+    sieve[found["slot"].to_numpy()] = found["bits"].to_numpy()
+    return sieve
