@@ -12,9 +12,11 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 KEYS_PER_BUCKET = 1_000_000
 _BUCKETS_PER_TASK = 4
+_SIEVE_BITS = 1 << 27
 
 
 def count_buckets(rows: DataFrame, n_keys: int) -> int:
@@ -29,6 +31,24 @@ def exchange(rows: DataFrame, deal: Callable, n_buckets: int, finish: Callable,
     return blocks.repartition(n_buckets // _BUCKETS_PER_TASK, "bucket").groupBy("bucket").applyInArrow(finish, schema)
 
 
+def sieve_for(hashes: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test of fixed size for use in tasks, which every `hash` of the table passes, and few others."""
+    found = (
+        hashes.selectExpr(f"pmod(hash, {_SIEVE_BITS}) AS bit")
+        .groupBy(F.expr("bit div 64 AS slot"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
+        .toArrow()
+    )
+    slots = np.zeros(_SIEVE_BITS // 64, "<i8")
+    slots[found["slot"].to_numpy()] = found["bits"].to_numpy()
+    shared = hashes.sparkSession.sparkContext.broadcast(slots.view(np.uint8))
+
+    def passes(values: np.ndarray) -> np.ndarray:
+        return (shared.value.take((values & _SIEVE_BITS - 1) >> 3) >> (values.astype(np.uint8) & 7) & 1).view(bool)
+
+    return passes
+
+
 def chunks(batches: Iterable[pa.RecordBatch | pa.Table], n_bytes: int) -> Iterator[pa.Table]:
     """The batches, joined until they reach that size."""
     held, size = [], 0
@@ -68,6 +88,10 @@ def number_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def add_up(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys and the sums of their weights, which are 1 by default."""
+    if weights is None and (n_bytes := keys.shape[1] * keys.itemsize) in (4, 8):
+        # Sorting plain numbers is several times faster than hashing them.
+        distinct, counts = np.unique(keys.ravel().view(f"u{n_bytes}"), return_counts=True)
+        return distinct.view(keys.dtype).reshape(-1, keys.shape[1]), counts.astype(np.float64)
     numbers, examples = number_keys(keys)
     return keys.take(examples, axis=0), np.bincount(numbers, weights).astype(np.float64)
 

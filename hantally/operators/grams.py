@@ -23,7 +23,6 @@ from hantally.sources.storage import checkpoint
 _CHUNK_BYTES = 3 << 20
 # A start that would fill a bucket on its own comes about this often in the sample that looks for such starts.
 _SAMPLED_HITS = 200
-_SIEVE_BITS = 1 << 27
 
 
 def count_grams(lines: DataFrame, shortest: int, longest: int) -> DataFrame:
@@ -211,14 +210,13 @@ def _count_neighbours(lines: DataFrame, grams: Lookup, longest: int) -> DataFram
     """How many different characters stand before and after each gram, and a few others. A run's edge counts as one."""
     texts = _raw_texts(lines)
     n_buckets = blocks.count_buckets(lines, _most_characters(texts))
-    sieve = lines.sparkSession.sparkContext.broadcast(_sieve_for(grams.table, longest))
+    may_be_wanted = blocks.sieve_for(_hash_grams(grams.table, longest))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for codes in _han_codes(batches, margin=longest + 1):
             for width in range(2, longest + 1):
                 around = sliding_window_view(codes, width + 2)
-                bits = blocks.hash_keys(around[:, 1:-1]) & _SIEVE_BITS - 1
-                around = around[np.flatnonzero(sieve.value[bits >> 6] >> (bits & 63) & 1)]
+                around = around[may_be_wanted(blocks.hash_keys(around[:, 1:-1]))]
                 around = around[around[:, 1:-1].all(axis=1)]
                 # A key is the padded gram, the side and the neighbour, so even the commonest gram is spread out.
                 keys = np.zeros((2, len(around), longest + 2), np.uint16)
@@ -238,23 +236,14 @@ def _count_neighbours(lines: DataFrame, grams: Lookup, longest: int) -> DataFram
     )
 
 
-def _sieve_for(grams: DataFrame, longest: int) -> np.ndarray:
-    """A fixed number of bits, in which that of each gram's hash is set."""
+def _hash_grams(grams: DataFrame, longest: int) -> DataFrame:
+    """The `hash` of each gram's code points."""
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = np.array(batch["gram"].to_pylist(), f"U{longest}").view(np.uint32).reshape(-1, longest)
             for width in range(2, longest + 1):
                 alike = codes[np.count_nonzero(codes, axis=1) == width, :width]
-                yield pa.record_batch({"bit": blocks.hash_keys(alike) & _SIEVE_BITS - 1})
-
-    found = (
-        grams.select("gram")
-        .mapInArrow(locate, "bit bigint")
-        .groupBy(F.expr("bit div 64 AS slot"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
-        .toArrow()
-    )
-    sieve = np.zeros(_SIEVE_BITS // 64, np.int64)
-    sieve[found["slot"].to_numpy()] = found["bits"].to_numpy()
-    return sieve
+                yield pa.record_batch({"hash": blocks.hash_keys(alike)})
+
+    return grams.select("gram").mapInArrow(apply, "hash bigint")

@@ -7,19 +7,29 @@ is one pass over the lines in which tasks add up their own counts, so only count
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from itertools import permutations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hantally.operators import blocks
 from hantally.operators.dictionary import Dictionary
 from hantally.operators.joins import Lookup, shuffle_width
-from hantally.operators.lines import distinct_lines
+from hantally.operators.lines import distinct_lines, in_portions
 from hantally.operators.ranking import number_rows
 from hantally.operators.tokens import tokenize
 from hantally.sources.storage import checkpoint
 
 # The work on a line with more frequent words than this is dealt out in slices of this many first words.
 _SLICE_WORDS = 32
+_CHUNK_BYTES = 8 << 20
+_PAIRS_PER_STEP = 3_000_000
+# Near the root of a sieve's size, so that no two pairs of this many words share a bit.
+_PAIR_STRIDE = 11_579
 
 
 def frequent_sets(lines: DataFrame, dictionary: Dictionary, min_lines: int = 5, one_in: int = 1000) -> DataFrame:
@@ -29,7 +39,7 @@ def frequent_sets(lines: DataFrame, dictionary: Dictionary, min_lines: int = 5,
     more take part.
     """
     baskets = checkpoint(
-        tokenize(distinct_lines(lines), dictionary, keep=["line_id"], shortest=2)
+        tokenize(in_portions(distinct_lines(lines), drawn_from=lines), dictionary, keep=["line_id"], shortest=2)
         .groupBy("line_id")
         .agg(F.collect_set("word").alias("words"))
     )
@@ -43,39 +53,88 @@ def frequent_sets(lines: DataFrame, dictionary: Dictionary, min_lines: int = 5,
     items = baskets.select("line_id", F.explode("words").alias("word"))
     words = Lookup.measure(number_rows(frequent(items, "word"), ["n_lines", "word"], name="id").drop("n_lines"))
     ids = words.join(items, ["word"]).groupBy("line_id").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    firsts = _first_words(checkpoint(ids))
+    ids = checkpoint(ids)
 
-    pairs = _spelled(frequent(firsts.selectExpr("a", "explode(later) AS b"), "a", "b"), words, "a", "b")
+    pairs = _spelled(frequent_pairs(ids, needed), words, "a", "b")
     pairs = Lookup.measure(pairs.where("NOT contains(word_a, word_b) AND NOT contains(word_b, word_a)"))
 
-    def narrowed(rows: DataFrame, member: str) -> DataFrame:
-        """Keep only the `later` words that are frequent together with the member."""
-        partners = pairs.view(lambda table: table.groupBy("a").agg(F.collect_list("b")).toDF(member, "partners"))
-        joined = partners.join(rows, [member])
-        return joined.withColumn("later", F.array_intersect("partners", "later")).drop("partners")
-
-    seconds = narrowed(firsts, "a").selectExpr("a", "later", "explode(if(size(later) > 1, later, NULL)) AS b")
-    triples = frequent(narrowed(seconds, "b").selectExpr("a", "b", "explode_outer(later) AS c").dropna(), "a", "b", "c")
+    triples = _spelled(frequent_triples(ids, pairs.table, needed), words, "a", "b", "c")
+    triples = triples.where(" AND ".join(f"NOT contains(word_{x}, word_{y})" for x, y in permutations("abc", 2)))
     return (
-        pairs.table.unionByName(_spelled(triples, words, "a", "b", "c"), allowMissingColumns=True)
+        pairs.table.unionByName(triples, allowMissingColumns=True)
         .selectExpr("sort_array(array_compact(array(word_a, word_b, word_c))) AS words", "n_lines")
         .selectExpr("words[0] AS word_a", "words[1] AS word_b", "coalesce(get(words, 2), '') AS word_c", "n_lines")
         .withColumn("support", F.col("n_lines") / max(n_baskets, 1))
     )
 
 
-def _first_words(baskets: DataFrame) -> DataFrame:
-    """Each word `a` of each line, with the line's `later` words."""
+def frequent_pairs(baskets: DataFrame, needed: int) -> DataFrame:
+    """`a`, `b` and `n_lines` for the pairs that `needed` baskets hold. `ids` are ascending and fit in 32 bits."""
+    return _count_sets(baskets, "ab", lambda ids, firsts, seconds: [(firsts, seconds)], needed)
+
+
+def frequent_triples(baskets: DataFrame, pairs: DataFrame, needed: int) -> DataFrame:
+    """Like `frequent_pairs`, with `c`. All frequent triples made of the `pairs` are found, and perhaps a few others."""
+    passes = blocks.sieve_for(pairs.selectExpr(f"a * {_PAIR_STRIDE} + b AS hash"))
+
+    def extend(ids: np.ndarray, firsts: np.ndarray, seconds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        strides = ids.astype(np.uint32) * _PAIR_STRIDE
+        is_pair = passes(strides[firsts] + ids[seconds])
+        firsts, seconds = firsts[is_pair], seconds[is_pair]
+        for left, right in _with_later(_count_later(np.bincount(firsts))):
+            is_triple = passes(strides[seconds[left]] + ids[seconds[right]])
+            yield firsts[left[is_triple]], seconds[left[is_triple]], seconds[right[is_triple]]
+
+    return _count_sets(baskets, "abc", extend, needed)
+
+
+def _count_sets(baskets: DataFrame, members: str, extend: Callable, needed: int) -> DataFrame:
+    """Count the sets that `extend` makes of the pairs in each basket. It takes and gives indexes into the ids."""
+    n_pairs, last_id = baskets.selectExpr("sum(bigint(size(ids)) * size(ids) div 2)", "max(array_max(ids))").first()
+    n_buckets = blocks.count_buckets(baskets, n_pairs or 0)
+    dtype = np.uint16 if (last_id or 0) < 1 << 16 else np.uint32
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in blocks.chunks(batches, _CHUNK_BYTES):
+            ids = pc.list_flatten(chunk["ids"]).to_numpy().astype(dtype)
+            sizes = pc.list_value_length(chunk["ids"]).to_numpy()
+            n_later = _count_later(sizes)
+            n_later[np.repeat(sizes, sizes) - n_later > _SLICE_WORDS] = 0
+            for places in (places for pairs in _with_later(n_later) for places in extend(ids, *pairs)):
+                yield blocks.pack(np.column_stack([ids[place] for place in places]), n_buckets)
+
+    def count(bucket: pa.Table) -> pa.Table:
+        sets, counts = blocks.add_up(*blocks.unpack(bucket, dtype, len(members)))
+        found = dict(zip(members, sets[counts >= needed].astype(np.int64).T))
+        return pa.table({**found, "n_lines": counts[counts >= needed].astype(np.int64)})
+
+    schema = ", ".join(f"{name} bigint" for name in (*members, "n_lines"))
+    return blocks.exchange(_slices(baskets), deal, n_buckets, count, schema)
+
+
+def _slices(baskets: DataFrame) -> DataFrame:
+    """A line's `ids` from the start of each slice of first words to the line's end."""
     slices = baskets.selectExpr("*", f"explode(sequence(1, size(ids), {_SLICE_WORDS})) AS start")
     is_long = F.size("ids") > _SLICE_WORDS
     return (
         slices.where(~is_long)
         .unionByName(slices.where(is_long).repartition(shuffle_width(baskets), "line_id", "start"))
-        .selectExpr("ids", "start", f"posexplode(slice(ids, start, {_SLICE_WORDS})) AS (place, a)")
-        .selectExpr("a", "slice(ids, start + place + 1, size(ids)) AS later")
+        .selectExpr("slice(ids, start, size(ids)) AS ids")
     )
 
 
+def _count_later(sizes: np.ndarray) -> np.ndarray:
+    """For the elements of groups of these sizes, how many follow in the same group."""
+    return np.repeat(np.cumsum(sizes), sizes) - np.arange(sizes.sum()) - 1
+
+
+def _with_later(n_later: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each index paired with the `n_later` next ones, a bounded number of pairs at a time."""
+    for firsts in blocks.steps(n_later, _PAIRS_PER_STEP):
+        n = n_later[firsts]
+        yield np.repeat(firsts, n), np.arange(n.sum()) + np.repeat(firsts + 1 + n - np.cumsum(n), n)
+
+
 def _spelled(sets: DataFrame, words: Lookup, *members: str) -> DataFrame:
     """Add `word_a` for the id in column `a`, and so on."""
     for member in members:
