@@ -3,8 +3,10 @@ from itertools import pairwise
 
 import numpy as np
 
+from hantally.operators import graphs
 from hantally.operators.graphs import connected_components, page_rank
 from hantally.operators.matrices import column_products
+from hantally.sources.storage import checkpoint
 from tests.compare import assert_same_rows, rows_of
 from tests.frames import frame
 
@@ -28,6 +30,15 @@ def test_page_rank_with_a_hub_that_is_cut_into_slices(spark):
     assert_same_rows(rows_of(result), list(zip(range(62), map(int, strength), scores.tolist())))
 
 
+def test_page_rank_iterates_on_a_row_per_block_of_nodes(spark, monkeypatch):
+    saved = []
+    monkeypatch.setattr(graphs, "checkpoint", lambda rows: saved.append(checkpoint(rows)) or saved[-1])
+    ring = frame(spark, [(node, (node + 1) % 100, 2) for node in range(100)], "a bigint, b bigint, weight bigint")
+    assert_same_rows(rows_of(page_rank(ring, iterations=2, slice_size=50)), [(node, 4, 1.0) for node in range(100)])
+    assert saved[-1].count() == 2
+    assert rows_of(page_rank(ring.limit(0), iterations=1)) == []
+
+
 def test_column_products_across_tiles(spark):
     rng = np.random.default_rng(0)
     matrix = rng.integers(1, 9, (60, 11)) * (rng.random((60, 11)) < 0.15)
