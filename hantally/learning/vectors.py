@@ -18,15 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from hantally.operators import blocks
 from hantally.operators.dictionary import Dictionary
 from hantally.operators.joins import Lookup, grand_total, shuffle_width
 from hantally.operators.matrices import column_products
-from hantally.operators.ranking import first_rows
-from hantally.operators.spans import Spans, relate_tokens
+from hantally.operators.ranking import first_rows, number_rows
+from hantally.operators.spans import Spans, relate_tokens, whole_lines
 from hantally.sources.storage import checkpoint
 
-# The context under which a word's own occurrences are counted.
-_ITSELF = ""
+_CHUNK_BYTES = 16 << 20
+# More than rounding can move a cosine.
+_SLACK = 1e-8
 _WORDS_PER_STEP = 256
 _WORDS_PER_TILE = 20_000
 _MAX_CELLS = 1 << 15
@@ -50,25 +52,31 @@ def learn_vectors(
     """
     if min(dimensions, n_columns, window) < 1:
         raise ValueError("dimensions, n_columns and window must be positive")
-    pairs = relate_tokens(lines, dictionary, lambda tokens: _pair_up(tokens, window), "a string, b string", shortest=2)
-    unordered = pairs.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    pairs = checkpoint(unordered.agg(F.count("*").alias("n")))
-    near = pairs.where(F.col("b") != _ITSELF).selectExpr(
-        "inline(array(struct(a AS word, b AS context), struct(b AS word, a AS context)))", "n"
+    sentences = relate_tokens(lines, dictionary, _standalone_words, "words array<string>", shortest=2)
+    sentences = checkpoint(sentences.withColumn("row_no", F.monotonically_increasing_id()))
+    tokens = sentences.selectExpr("row_no", "size(words) AS n_words", "words").selectExpr(
+        "row_no", "n_words", "posexplode(words) AS (place, word)"
+    )
+    company = F.expr(f"sum(least(place, {window}) + least(n_words - 1 - place, {window})) AS total")
+    counted = tokens.groupBy("word").agg(F.count("*").alias("cnt"), company).where("total > 0")
+    words = Lookup.measure(number_rows(counted, ["word"], name="row"))
+    near = _count_pairs(tokens, words, window).selectExpr(
+        "inline(array(struct(a AS row, b AS context), struct(b AS row, a AS context)))", "n"
+    )
+    described = words.view(lambda table: table.where(F.col("cnt") >= min_count))
+    of_context = words.view(
+        lambda table: table.selectExpr("row AS context", "total AS context_total", f"xxhash64(word, {seed}) AS hashed")
     )
-    own_counts = pairs.where(F.col("b") == _ITSELF).selectExpr("a AS word", "n AS cnt")
-    totals = Lookup.measure(near.groupBy("word").agg(F.sum("n").alias("total")).join(own_counts, "word"))
-    of_context = totals.view(lambda table: table.selectExpr("word AS context", "total AS context_total"))
 
     # Adding one keeps the information positive, and the weight damps pairs that met only once or twice.
-    information = F.log1p(F.col("n") / F.col("total") * grand_total(totals.table, "total") / F.col("context_total"))
-    hashed = F.xxhash64("context", F.lit(seed))
-    cells = checkpoint(
-        of_context.join(totals.join(near, ["word"]).where(F.col("cnt") >= min_count), ["context"])
-        .withColumn("value", F.signum(hashed) * F.log1p("n") * information)
-        .groupBy(F.col("word").alias("row"), "cnt", F.pmod(hashed, F.lit(n_columns)).alias("col"))
-        .agg(F.sum("value").alias("value"))
+    information = F.log1p(F.col("n") / F.col("total") * grand_total(words.table, "total") / F.col("context_total"))
+    terms = (
+        of_context.join(described.join(near, ["row"]), ["context"])
+        .withColumn("value", F.signum("hashed") * F.log1p("n") * information)
+        .selectExpr("int(row) AS row", f"int(pmod(hashed, {n_columns})) AS col", "value")
     )
+    profiles = checkpoint(_sum_rows(terms, _count_buckets(words)))
+    cells = profiles.selectExpr("row", "inline(arrays_zip(col, value))")
     axes = _leading_axes(cells, n_columns, dimensions)
 
     @F.arrow_udf("array<double>")
@@ -78,8 +86,8 @@ def learn_vectors(
         vectors = dense @ axes
         return _to_lists(vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-300))
 
-    profiles = cells.groupBy("row", "cnt").agg(F.collect_list(F.struct("col", "value")).alias("cells"))
-    return profiles.select(F.col("row").alias("word"), "cnt", project("cells.col", "cells.value").alias("vector"))
+    vectors = profiles.select("row", project("col", "value").alias("vector"))
+    return described.join(vectors, ["row"]).select("word", "cnt", "vector")
 
 
 def nearest_neighbours(
@@ -89,7 +97,8 @@ def nearest_neighbours(
 
     Every word is filed in the cells of its two nearest centres, and a frequent word searches its nearest
     cells: at least `probes`, and as many more as an exact trial search shows it takes to find the share
-    `recall` of the true neighbours. A crowded cell is searched in tiles. `vectors` is read more than once.
+    `recall` of the true neighbours. A crowded cell is searched in tiles. A word's own cells are searched first,
+    and the others only report words that are at least as close as those found there. `vectors` is read more than once.
     """
     if min(limit, probes) < 1 or not 0 <= recall <= 1:
         raise ValueError("limit and probes must be positive, and recall from 0 to 1")
@@ -98,13 +107,14 @@ def nearest_neighbours(
     probes = max(probes, _probes_needed(vectors, centres, trial, limit, recall))
     placed = checkpoint(vectors.withColumn("cells", _nearest_cells(vectors.sparkSession, centres, probes)))
     filed = placed.selectExpr("word", "vector", f"explode(slice(cells, 1, {_CELLS_PER_WORD})) AS cell")
-    asking = placed.where(F.col("cnt") >= min_count).selectExpr("word", "vector", "explode(cells) AS cell")
+    frequent = placed.where(F.col("cnt") >= min_count)
+    asking = frequent.selectExpr("word", "vector", "explode(cells) AS cell")
     loads = filed.unionByName(asking).groupBy("cell").agg(F.ceil(F.count("*") / _WORDS_PER_TILE).alias("n_tiles"))
     tiles = Lookup.measure(loads)
 
     def search(queries: pa.Table, members: pa.Table) -> pa.Table:
         # One more than the limit, as a word may meet itself.
-        rows, cols, cosines = _closest(queries["vector"], members["vector"], limit + 1)
+        rows, cols, cosines = _closest(queries["vector"], members["vector"], limit + 1, queries["floor"].to_numpy())
         words, neighbours = queries["word"].take(rows), members["word"].take(cols)
         return pa.table({"word": words, "neighbour": neighbours, "cosine": cosines})
 
@@ -115,10 +125,24 @@ def nearest_neighbours(
         rows = tiles.join(side, ["cell"]).selectExpr(*aliases, own_tile, all_tiles)
         return rows.repartition(shuffle_width(rows), *_TILE).groupBy(*_TILE)
 
+    def searched(queries: DataFrame, cells: str) -> DataFrame:
+        queries = queries.selectExpr("word", "vector", "floor", f"explode({cells}) AS cell")
+        return (
+            tiled(queries, "query_tile", "member_tile")
+            .cogroup(tiled(filed, "member_tile", "query_tile"))
+            .applyInArrow(search, "word string, neighbour string, cosine double")
+        )
+
+    floors = checkpoint(
+        searched(frequent.withColumn("floor", F.lit(-math.inf)), f"slice(cells, 1, {_CELLS_PER_WORD})")
+        .repartition("word")
+        .groupBy("word", "neighbour")
+        .agg(F.min("cosine").alias("cosine"))
+        .groupBy("word")
+        .agg((F.get(F.sort_array(F.collect_list("cosine"), asc=False), limit) - _SLACK).alias("floor"))
+    )
     best = (
-        tiled(asking, "query_tile", "member_tile")
-        .cogroup(tiled(filed, "member_tile", "query_tile"))
-        .applyInArrow(search, "word string, neighbour string, cosine double")
+        searched(frequent.join(floors, "word", "left").fillna(-math.inf, "floor"), "cells")
         .where("word != neighbour")
         .repartition("word")
         .dropDuplicates(["word", "neighbour"])
@@ -127,18 +151,60 @@ def nearest_neighbours(
     return ranked.select("word", "rank_no", "neighbour", "cosine")
 
 
-def _pair_up(tokens: Spans, window: int) -> list[pa.Array]:
-    """Each token with `_ITSELF`, and with the next `window` tokens of its line.
+def _standalone_words(tokens: Spans) -> list[pa.Array]:
+    """Each line's words in order.
 
     Tokens nested in longer ones are skipped; they would make a word's own pieces its closest company.
     """
     tokens = tokens.where(tokens.reached < tokens.ends)
-    words, lines = tokens.words, tokens.lines
-    pairs = [(words, pa.repeat(pa.scalar(_ITSELF, words.type), len(words)))]
-    for step in range(1, window + 1):
-        lefts = np.flatnonzero(lines[:-step] == lines[step:])
-        pairs.append((words.take(lefts), words.take(lefts + step)))
-    return [pa.concat_arrays(side) for side in zip(*pairs)]
+    starts = np.flatnonzero(np.diff(tokens.lines, prepend=-1, append=-2))
+    return [pa.ListArray.from_arrays(starts.astype(np.int32), tokens.words)]
+
+
+def _count_buckets(words: Lookup) -> int:
+    return blocks.count_buckets(words.table, words.table.agg(F.sum("total")).first()[0] or 0)
+
+
+def _count_pairs(tokens: DataFrame, words: Lookup, window: int) -> DataFrame:
+    """How often (`n`) the words with the numbers `a >= b` are at most `window` places apart in a line."""
+    n_buckets, numbered = _count_buckets(words), words.join(tokens, ["word"])
+    if not words.is_broadcast:
+        numbered = numbered.repartition("row_no").sortWithinPartitions("row_no", "place")
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in blocks.chunks(whole_lines(batches), _CHUNK_BYTES):
+            ids, lines, pairs = chunk["row"].to_numpy(), chunk["row_no"].to_numpy(), []
+            for step in range(1, window + 1):
+                lefts = np.flatnonzero(lines[:-step] == lines[step:])
+                a, b = ids[lefts], ids[lefts + step]
+                pairs.append(np.column_stack([np.maximum(a, b), np.minimum(a, b)]))
+            yield blocks.pack(np.concatenate(pairs), n_buckets)
+
+    def count(bucket: pa.Table) -> pa.Table:
+        pairs, counts = blocks.add_up(*blocks.unpack(bucket, np.int32, 2))
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "n": counts})
+
+    numbered = numbered.selectExpr("row_no", "int(row) AS row")
+    return blocks.exchange(numbered, deal, n_buckets, count, "a int, b int, n double")
+
+
+def _sum_rows(terms: DataFrame, n_buckets: int) -> DataFrame:
+    """Add up the `value` by `row` and `col`, and give each row an array of its columns and one of their values."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in blocks.chunks(batches, _CHUNK_BYTES):
+            cells = np.column_stack([chunk["row"].to_numpy(), chunk["col"].to_numpy()])
+            yield blocks.pack(cells, n_buckets, chunk["value"].to_numpy(), lambda keys: blocks.hash_keys(keys[:, :1]))
+
+    def gather(bucket: pa.Table) -> pa.Table:
+        cells, values = blocks.add_up(*blocks.unpack(bucket, np.int32, 2))
+        order = np.argsort(cells[:, 0])
+        rows, sizes = np.unique(cells[:, 0], return_counts=True)
+        starts = np.append(0, np.cumsum(sizes)).astype(np.int32)
+        cols, values = (pa.ListArray.from_arrays(starts, each[order]) for each in (cells[:, 1], values))
+        return pa.table({"row": rows, "col": cols, "value": values})
+
+    return blocks.exchange(terms, deal, n_buckets, gather, "row int, col array<int>, value array<double>")
 
 
 def _leading_axes(cells: DataFrame, n_columns: int, dimensions: int) -> np.ndarray:
@@ -154,15 +220,22 @@ def _draw(vectors: DataFrame, n_words: int, seed: int) -> pa.ChunkedArray:
     return vectors.orderBy(F.xxhash64("word", F.lit(seed))).limit(n_words).select("vector").toArrow()["vector"]
 
 
-def _closest(queries: pa.ChunkedArray, members: pa.Array | pa.ChunkedArray, n_best: int) -> list[np.ndarray]:
-    """The query's index, the member's index and the cosine, for the `n_best` members of each query."""
+def _closest(
+    queries: pa.ChunkedArray, members: pa.Array | pa.ChunkedArray, n_best: int, floors: np.ndarray | float = -math.inf
+) -> list[np.ndarray]:
+    """The query's index, the member's index and the cosine, for each query's `n_best` members from its floor up."""
+    floors = np.broadcast_to(floors, len(queries))
     found, n_best = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))], min(n_best, len(members))
     if len(queries) and len(members):
         matrix, others = _to_matrix(queries), _to_matrix(members).T
         for start in range(0, len(matrix), _WORDS_PER_STEP):
             cosines = matrix[start : start + _WORDS_PER_STEP] @ others
-            rows, cols = np.arange(len(cosines)).repeat(n_best), np.argpartition(cosines, -n_best)[:, -n_best:]
-            found.append((start + rows, cols.ravel(), cosines[rows, cols.ravel()].round(9)))
+            is_close = cosines >= floors[start : start + _WORDS_PER_STEP, None]
+            crowded = np.flatnonzero(np.count_nonzero(is_close, axis=1) > n_best)
+            is_close[crowded] = False
+            is_close[crowded[:, None], np.argpartition(cosines[crowded], -n_best)[:, -n_best:]] = True
+            rows, cols = np.divmod(np.flatnonzero(is_close), len(members))
+            found.append((start + rows, cols, cosines[rows, cols].round(9)))
     return list(map(np.concatenate, zip(*found)))
 
 
