@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from hantally.learning.dirichlet import fit_lda, infer_mixtures
 from hantally.operators.joins import Lookup
 from hantally.operators.ranking import number_rows
 from hantally.sources.storage import checkpoint
@@ -23,6 +21,9 @@ class ThemeModel:
 
     lda: LocalLDAModel
     vocabulary: Lookup
+    # The table that the model was fitted to and its vectors, which `mixtures` need not build again.
+    _fitted_counts: DataFrame | None = field(default=None, repr=False, compare=False)
+    _fitted_vectors: DataFrame | None = field(default=None, repr=False, compare=False)
 
     @classmethod
     def fit(
@@ -54,7 +55,8 @@ class ThemeModel:
         if size == 0:
             return None
         lda = LDA(k=n_themes, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
-        return cls(lda.fit(spread(checkpoint(_count_vectors(counts, vocabulary, size)))), vocabulary)
+        vectors = checkpoint(_count_vectors(counts, vocabulary, size))
+        return cls(fit_lda(lda, spread(vectors), size), vocabulary, counts, vectors)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ThemeModel:
@@ -74,17 +76,16 @@ class ThemeModel:
     def mixtures(self, counts: DataFrame) -> DataFrame:
         """The `weight` of each `theme` in every file; they sum to 1. A file without a known word gets the prior."""
         prior = self.lda.estimatedDocConcentration().toArray()
-        inferred = self.lda.transform(_count_vectors(counts, self.vocabulary, self.lda.vocabSize()))
-        known = inferred.select("file_path", vector_to_array("topicDistribution").alias("mixture"))
+        is_fitted = counts is self._fitted_counts
+        vectors = self._fitted_vectors if is_fitted else _count_vectors(counts, self.vocabulary, self.lda.vocabSize())
+        known = infer_mixtures(self.lda, vectors)
         weights = F.posexplode(F.coalesce("mixture", F.lit(prior / prior.sum()))).alias("theme", "weight")
         return counts.select("file_path").distinct().join(known, "file_path", "left").select("file_path", weights)
 
 
 def _count_vectors(counts: DataFrame, vocabulary: Lookup, size: int) -> DataFrame:
-    """Each file's counts as the sparse vector `features`."""
-    # Spark has no function that builds a sparse vector, but it parses one from its stored form.
-    stored_form = F.to_json(F.expr(f"struct(0 AS type, {size} AS size, terms.term AS indices, terms.cnt AS values)"))
-    vector = F.from_json(F.format_string('{"features":%s}', stored_form), StructType().add("features", VectorUDT()))
+    """Each file's counts as `features`, a sparse vector in the form in which MLlib stores one."""
+    vector = f"struct(0Y AS type, {size} AS size, terms.term AS indices, cast(terms.cnt AS array<double>) AS values)"
     return (
         vocabulary.join(counts, ["word"])
         .repartition("file_path")
@@ -92,5 +93,5 @@ def _count_vectors(counts: DataFrame, vocabulary: Lookup, size: int) -> DataFram
         .agg(F.sum("cnt").alias("cnt"))
         .groupBy("file_path")
         .agg(F.sort_array(F.collect_list(F.struct("term", "cnt"))).alias("terms"))
-        .select("file_path", vector["features"].alias("features"))
+        .selectExpr("file_path", f"{vector} AS features")
     )
