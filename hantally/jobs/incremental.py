@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Collection
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hantally.functions.numbers import checksum
-from hantally.operators.counts import merge_counts, screen_counts, word_frequencies
+from hantally.operators.counts import merge_counts, screen_counts, sum_if, word_frequencies
 from hantally.operators.dictionary import Dictionary
 from hantally.operators.files import file_lines, latest_changes
 from hantally.operators.joins import Lookup, shuffle_width
+from hantally.operators.lines import count_portions, portion_bytes
 from hantally.sources.storage import checkpoint
 from hantally.sources.store import StoredTable, TableStore
 from hantally.sources.tables import spread
@@ -20,6 +23,8 @@ from hantally.sources.tables import spread
 # Up to a few hundred corpora nearly all get a folder to themselves. Changing the number means rebuilding.
 CORPUS_BUCKETS = 4096
 _MIN_FILE_BUCKETS = 16
+# Counting by file holds a whole path with every word, so its portions of text are this many times smaller.
+_FILE_COST = 4
 _LOAD, _UNTIL = "load ", "received until "
 
 
@@ -156,7 +161,10 @@ class FileCounts:
         """Count a snapshot of the files, unless that is done already. By default a bucket is a shuffle partition."""
         if not self.store.has_applied("snapshot"):
             n_buckets = n_buckets or max(_MIN_FILE_BUCKETS, shuffle_width(files))
-            self._commit(_in_buckets(self._count(files), n_buckets), "snapshot", note=str(n_buckets))
+            counts = self._count(files, n_buckets, by_bucket=True)
+            # A dictionary that is too large to broadcast shuffles the tokens, which mixes the buckets again.
+            arranged = ["per_file"] if self.dictionary.is_broadcast else []
+            self._commit(counts, "snapshot", note=str(n_buckets), arranged=arranged)
 
     def apply(self, changes: DataFrame) -> bool:
         """Apply each path's latest change if it is newer than the last one applied. False if none is."""
@@ -170,21 +178,50 @@ class FileCounts:
             return False
         revisions = Lookup.measure(newer.select("bucket", "file_path", "revision"))
         outdated = revisions.join(self.store.read_touched("per_file", revisions.table), ["file_path"], "left_semi")
-        difference = _in_buckets(self._count(newer), n_buckets).unionByName(outdated.withColumn("cnt", -F.col("cnt")))
+        difference = self._count(newer, n_buckets).unionByName(outdated.withColumn("cnt", -F.col("cnt")))
         return self._commit(difference, "changes", revisions=revisions.table)
 
     def read(self) -> DataFrame:
         """The totals as of now. The result stays readable, and unchanged, after later updates."""
         return self.store.read("totals")
 
-    def _count(self, files: DataFrame) -> DataFrame:
-        return word_frequencies(spread(file_lines(files)), self.dictionary, by=["file_path"])
+    def _count(self, files: DataFrame, n_buckets: int, by_bucket: bool = False) -> DataFrame:
+        """Each file's counts and bucket, taken in portions that hold about as much text at any input size.
 
-    def _commit(self, per_file: DataFrame, source: str, note: str = "", **others: DataFrame) -> bool:
+        A small file's counts are larger than its text, so it goes to one portion whole and they are not shuffled.
+        `by_bucket` makes the number of those portions a multiple of `n_buckets`, so that each lies in one bucket.
+        A file larger than a portion is spread by line, and its counts are added up afterwards.
+        """
+        size = F.coalesce(F.octet_length("file_bytes"), F.lit(0))
+        is_large = size > portion_bytes(files) // _FILE_COST
+        small_bytes, large_bytes = files.agg(sum_if(~is_large, size), sum_if(is_large, size)).first()
+
+        n_portions = count_portions(files, _FILE_COST, small_bytes)
+        if by_bucket:
+            n_portions = n_buckets * math.ceil(n_portions / n_buckets)
+        portion = _path_bucket(n_portions).cast("int")
+        lines = spread(file_lines(files.where(~is_large))).repartitionById(n_portions, portion)
+        small = word_frequencies(lines.withColumn("portion", portion), self.dictionary, by=["portion", "file_path"])
+        counts = _in_buckets(small.drop("portion"), n_buckets)
+        if not large_bytes:
+            return counts
+
+        n_portions = count_portions(files, _FILE_COST, large_bytes)
+        lines = spread(file_lines(files.where(is_large))).repartition(n_portions, "file_path", "line_no")
+        large = _in_buckets(word_frequencies(lines, self.dictionary, by=["file_path"]), n_buckets)
+        return counts.unionByName(large.hint("rebalance", "bucket") if by_bucket else large)
+
+    def _commit(
+        self, per_file: DataFrame, source: str, note: str = "", arranged: Collection[str] = (), **others: DataFrame
+    ) -> bool:
         per_file = checkpoint(per_file)
         changes = {"per_file": per_file, "totals": per_file.select("word", "cnt"), **others}
-        return self.store.commit(changes, source, self.store.next_sequence(source), note)
+        return self.store.commit(changes, source, self.store.next_sequence(source), note, arranged)
+
+
+def _path_bucket(n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64("file_path"), F.lit(n_buckets))
 
 
 def _in_buckets(rows: DataFrame, n_buckets: int) -> DataFrame:
-    return rows.withColumn("bucket", F.pmod(F.xxhash64("file_path"), F.lit(n_buckets)))
+    return rows.withColumn("bucket", _path_bucket(n_buckets))

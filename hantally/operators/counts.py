@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hantally.operators.dictionary import Dictionary
+from hantally.operators.joins import shuffle_width
 from hantally.operators.lines import in_portions
 from hantally.operators.ranking import check_not_negative
 from hantally.operators.tokens import tokenize
@@ -35,11 +36,19 @@ def word_and_line_frequencies(
 ) -> DataFrame:
     """`cnt` and `n_lines` per word, for lines with a unique `line_id` and their number of `copies`.
 
-    `drawn_from` is as for `in_portions`.
+    `drawn_from` is as for `in_portions`. A task gets the lines of few groups, so it adds up most of their
+    counts before the shuffle. A word's groups end up together, which keeps later sums by word small too.
     """
-    tokens = tokenize(in_portions(lines, drawn_from), dictionary, keep=["line_id", "copies", *by])
-    per_line = tokens.groupBy("line_id", *by, "word").agg(F.sum("copies").alias("cnt"))
-    return per_line.groupBy(*by, "word").agg(F.sum("cnt").alias("cnt"), F.count("*").alias("n_lines"))
+    if not by:
+        return _count_words_and_lines(in_portions(lines, drawn_from), dictionary)
+    # Grouping rows that are partitioned already takes Spark two hash tables, so both steps get twice the tasks.
+    portions = in_portions(lines, drawn_from, cost=2, by=by)
+    return (
+        _count_words_and_lines(portions, dictionary, by=["portion", *by])
+        .repartition(2 * shuffle_width(lines), "word")
+        .groupBy(*by, "word")
+        .agg(F.sum("cnt").alias("cnt"), F.sum("n_lines").alias("n_lines"))
+    )
 
 
 def with_length(words: DataFrame, length: int) -> DataFrame:
@@ -81,3 +90,9 @@ def screen_counts(partial: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(cnt < 0, "negative_count")
     )
     return partial.where((word != "") & (cnt >= 0)), partial.withColumn("reason", reason).dropna(subset="reason")
+
+
+def _count_words_and_lines(lines: DataFrame, dictionary: Dictionary, by: Sequence[str] = ()) -> DataFrame:
+    tokens = tokenize(lines, dictionary, keep=["line_id", "copies", *by])
+    per_line = tokens.groupBy("line_id", *by, "word").agg(F.sum("copies").alias("cnt"))
+    return per_line.groupBy(*by, "word").agg(F.sum("cnt").alias("cnt"), F.count("*").alias("n_lines"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ from hantally.sources.storage import checkpoint
 _CHUNK_BYTES = 3 << 20
 # A start that would fill a bucket on its own comes about this often in the sample that looks for such starts.
 _SAMPLED_HITS = 200
+# Starts of one or two characters are too few to spread the longer grams over the buckets.
+_SHORTEST_START = 3
 
 
 def count_grams(lines: DataFrame, shortest: int, longest: int) -> DataFrame:
@@ -30,33 +32,47 @@ def count_grams(lines: DataFrame, shortest: int, longest: int) -> DataFrame:
     return _count_prefixes(_longest_grams(lines, shortest, longest), shortest, longest)
 
 
-def frequent_grams(lines: DataFrame, shortest: int, longest: int, min_count: int) -> DataFrame:
+def frequent_grams(
+    lines: DataFrame,
+    shortest: int,
+    longest: int,
+    min_count: int,
+    n_buckets: int | None = None,
+    every_character: bool = False,
+) -> DataFrame:
     """The rows of `count_grams` with at least `min_count`, without ever making a row of a rarer gram.
 
     Only the longest gram at each offset is shuffled, to the bucket of its `shortest` start, where all grams
     with that start are then counted. A start that would crowd its bucket is spread over all of them, and its
     grams are added up afterwards. A sample finds those starts; it decides where to count, never what.
+    Grams too short to serve as starts are counted in the same pass, in a band of buckets for each length.
+
+    The text is measured first unless `n_buckets` is given. `every_character` keeps the rare grams of length 1 too.
     """
     texts = _raw_texts(lines)
-    n_buckets = blocks.count_buckets(lines, _most_characters(texts))
-    crowded = _crowded_starts(lines, shortest) if shortest < longest else []
-
-    def route(grams: np.ndarray) -> np.ndarray:
-        hashes = blocks.hash_keys(grams[:, :shortest])
+    n_buckets = n_buckets or _count_buckets(lines)
+    start = min(max(shortest, _SHORTEST_START), longest)
+    bands = [*((width, width) for width in range(shortest, start)), (start, longest)]
+    all_buckets = n_buckets * len(bands)
+    crowded = _crowded_starts(lines, start) if start < longest else []
+
+    def route(band: int, grams: np.ndarray) -> np.ndarray:
+        hashes = blocks.hash_keys(grams[:, :start])
         is_spread = np.isin(hashes, crowded)
         hashes[is_spread] = blocks.hash_keys(grams[is_spread])
-        return hashes
+        return band * n_buckets + hashes % n_buckets
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for codes in _han_codes(batches, margin=longest):
-            places, room = _places(codes, shortest)
-            grams = sliding_window_view(codes, longest)[places] * (np.arange(longest) < room[:, None])
-            yield blocks.pack(grams, n_buckets, route=route)
+            for band, (first, last) in enumerate(bands):
+                yield blocks.pack(_grams_at_offsets(codes, first, last), all_buckets, route=partial(route, band))
 
     def count(bucket: pa.Table) -> pa.Table:
-        grams, counts = blocks.unpack(bucket, np.uint16, longest)
-        needed, found = np.where(np.isin(blocks.hash_keys(grams[:, :shortest]), crowded), 1, min_count), []
-        for width in range(shortest, longest + 1):
+        first, last = bands[bucket["bucket"][0].as_py() // n_buckets]
+        grams, counts = blocks.unpack(bucket, np.uint16, last)
+        least = 1 if every_character and last == 1 else min_count
+        needed, found = np.where(np.isin(blocks.hash_keys(grams[:, :start]), crowded), 1, least), []
+        for width in range(first, last + 1):
             numbers, examples = blocks.number_keys(grams[:, :width])
             sums = np.bincount(numbers, counts).astype(np.int64)
             is_kept = sums >= needed[examples]
@@ -66,10 +82,11 @@ def frequent_grams(lines: DataFrame, shortest: int, longest: int, min_count: int
             grams, counts, needed = grams[goes_on], counts[goes_on], needed[goes_on]
         return pa.concat_tables(found)
 
-    counted = blocks.exchange(texts, deal, n_buckets, count, "gram string, cnt bigint")
+    counted = blocks.exchange(texts, deal, all_buckets, count, "gram string, cnt bigint")
     if len(crowded):
         counted = counted.groupBy("gram").agg(F.sum("cnt").alias("cnt"))
-    return counted.where(F.col("cnt") >= min_count)
+    is_frequent = F.col("cnt") >= min_count
+    return counted.where(is_frequent | (F.length("gram") == 1) if every_character else is_frequent)
 
 
 def top_grams(lines: DataFrame, longest: int = 4, limit: int = 1000) -> DataFrame:
@@ -92,10 +109,10 @@ def propose_words(
     `cohesion` says how many times more often a gram occurs than chance would join its two pieces,
     at its weakest split. The neighbours are gathered in a second pass, for the few grams that pass.
     """
-    # Starts of one or two characters are too few to spread the longer grams over the buckets.
-    widths = [(first, last) for first, last in ((1, 1), (2, 2), (3, longest)) if first <= longest]
-    frequent = checkpoint(reduce(DataFrame.unionByName, (frequent_grams(lines, *each, min_count) for each in widths)))
-    n_characters = grand_total(lines, F.length(F.array_join(han_runs("text"), "")))
+    n_buckets = _count_buckets(lines)
+    counted = checkpoint(frequent_grams(lines, 1, longest, min_count, n_buckets, every_character=True))
+    n_characters = grand_total(counted.where("length(gram) = 1"))
+    frequent = counted.where(F.col("cnt") >= min_count)
     pieces = Lookup.measure(frequent.where(F.length("gram") < longest).selectExpr("gram AS piece", "cnt AS piece_cnt"))
 
     splits = (
@@ -114,7 +131,7 @@ def propose_words(
         .select("gram", "cnt", (observed.cast("double") / F.col("by_chance").cast("double")).alias("cohesion"))
     )
     return (
-        _count_neighbours(lines, candidates, longest)
+        _count_neighbours(lines, candidates, longest, n_buckets)
         .where(F.least("left_variety", "right_variety") >= min_variety)
         .join(candidates.table, "gram")
         .selectExpr("gram AS word", "cnt", "cohesion", "left_variety", "right_variety")
@@ -144,6 +161,11 @@ def _most_characters(texts: DataFrame) -> int:
     return (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // HAN_BYTES
 
 
+def _count_buckets(lines: DataFrame) -> int:
+    """Enough buckets for a key per Han character."""
+    return blocks.count_buckets(lines, _most_characters(_raw_texts(lines)))
+
+
 def _crowded_starts(lines: DataFrame, width: int) -> np.ndarray:
     """The hashes of the commonest grams of that width, if they seem to occur more often than a bucket holds."""
     share = min(1.0, _SAMPLED_HITS / blocks.KEYS_PER_BUCKET)
@@ -174,6 +196,12 @@ def _places(codes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return places, room[places]
 
 
+def _grams_at_offsets(codes: np.ndarray, shortest: int, longest: int) -> np.ndarray:
+    """The longest gram that fits at each offset, padded with 0."""
+    places, room = _places(codes, shortest)
+    return sliding_window_view(codes, longest)[places] * (np.arange(longest) < room[:, None])
+
+
 def _spell(grams: np.ndarray) -> pa.Array:
     """Rows of code points, padded with 0, as strings."""
     return pa.array(grams.astype(np.uint32).ravel().view(f"U{grams.shape[1]}"), pa.string())
@@ -206,10 +234,9 @@ def _count_prefixes(grams: DataFrame, shortest: int, longest: int) -> DataFrame:
     )
 
 
-def _count_neighbours(lines: DataFrame, grams: Lookup, longest: int) -> DataFrame:
+def _count_neighbours(lines: DataFrame, grams: Lookup, longest: int, n_buckets: int) -> DataFrame:
     """How many different characters stand before and after each gram, and a few others. A run's edge counts as one."""
     texts = _raw_texts(lines)
-    n_buckets = blocks.count_buckets(lines, _most_characters(texts))
     may_be_wanted = blocks.sieve_for(_hash_grams(grams.table, longest))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

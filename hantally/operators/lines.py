@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from hantally.operators.joins import shuffle_width
 # The session setting for how much text a task takes when it groups tokens by line, in bytes.
 PORTION_SETTING = "spark.hantally.portionBytes"
 DEFAULT_PORTION_BYTES = 4 << 20
+# Groups of lines are measured by their hash, so the table of sizes has at most this many rows for any input.
+_GROUP_SLOTS = 4096
 
 
 def to_lines(table: DataFrame, text: Column | str, keep: Sequence[str] = ()) -> DataFrame:
@@ -41,26 +44,55 @@ def distinct_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return lines.groupBy("line_id").agg(F.count("*").alias("copies"), *columns)
 
 
-def in_portions(lines: DataFrame, drawn_from: DataFrame | None = None, cost: int = 1) -> DataFrame:
+def in_portions(
+    lines: DataFrame, drawn_from: DataFrame | None = None, cost: int = 1, by: Sequence[str] = ()
+) -> DataFrame:
     """The lines partitioned by `line_id`, with about the same amount of text per task at any input size.
 
     Grouping by line holds a task's whole partition in memory, at many times the size of its text, which
     adaptive execution cannot foresee. Work that needs `cost` times the usual memory gets smaller portions.
     The text is measured first; name the table that the lines are `drawn_from` if that is cheaper to read.
+
+    With `by`, columns that both tables have, each group's lines go to as few tasks as its text needs.
+    The lines are then partitioned by a new column, `portion`, instead of by `line_id`.
     """
-    n_portions = count_portions(lines if drawn_from is None else drawn_from, cost)
+    measured = lines if drawn_from is None else drawn_from
+    if by:
+        return _in_group_portions(lines, measured, cost, by)
+    n_portions = count_portions(measured, cost)
     # Spark would take a shuffle of the session's own width for a repeat of the one before, and drop it.
     return lines.repartition(n_portions + (n_portions == shuffle_width(lines)), "line_id")
 
 
-def count_portions(lines: DataFrame, cost: int = 1) -> int:
-    """How many portions the text makes; at least one per core."""
-    spark = lines.sparkSession
-    n_bytes = lines.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    portion_bytes = int(spark.conf.get(PORTION_SETTING, str(DEFAULT_PORTION_BYTES)))
-    return max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes * cost / portion_bytes))
+def count_portions(lines: DataFrame, cost: int = 1, n_bytes: int | None = None) -> int:
+    """How many portions the text makes; at least one per core. It is measured unless `n_bytes` is given."""
+    if n_bytes is None:
+        n_bytes = lines.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes * cost / portion_bytes(lines)))
+
+
+def portion_bytes(rows: DataFrame) -> int:
+    """How much text the session puts into a portion of the usual cost."""
+    return int(rows.sparkSession.conf.get(PORTION_SETTING, str(DEFAULT_PORTION_BYTES)))
 
 
 def dated_lines(lines: DataFrame) -> DataFrame:
     """The lines that have a publication time, with its calendar date as `pub_day`."""
     return lines.where(F.col("published_at").isNotNull()).withColumn("pub_day", F.to_date("published_at"))
+
+
+def _in_group_portions(lines: DataFrame, measured: DataFrame, cost: int, by: Sequence[str]) -> DataFrame:
+    """Lay the groups' texts end to end and cut the whole evenly. A line's id picks its place within its group."""
+    slot = F.pmod(F.xxhash64(*by), F.lit(_GROUP_SLOTS)).alias("_slot")
+    sizes = measured.groupBy(slot).agg(F.expr("greatest(sum(octet_length(text)), 1) AS _size")).toArrow()
+    sizes = sizes.sort_by("_slot")
+    stretches = lines.sparkSession.createDataFrame(sizes.append_column("_end", pc.cumulative_sum(sizes["_size"])))
+    n_bytes = pc.sum(sizes["_size"]).as_py() or 1
+    n_portions = count_portions(measured, cost, n_bytes)
+    place = "coalesce(_end - _size + pmod(xxhash64(line_id), _size), 0)"
+    return (
+        lines.select("*", slot)
+        .join(F.broadcast(stretches), "_slot", "left")
+        .select(*lines.columns, F.expr(f"int({place} div {math.ceil(n_bytes / n_portions)}) AS portion"))
+        .repartitionById(n_portions, "portion")
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from copy import deepcopy
 from dataclasses import dataclass
 
@@ -75,8 +75,19 @@ class TableStore:
         """What each source noted with its last change."""
         return self._manifest()["notes"]
 
-    def commit(self, changes: Mapping[str, DataFrame], source: str, sequence: int = 0, note: str = "") -> bool:
-        """Merge changes into the named tables. Returns false, doing nothing, for a replay."""
+    def commit(
+        self,
+        changes: Mapping[str, DataFrame],
+        source: str,
+        sequence: int = 0,
+        note: str = "",
+        arranged: Collection[str] = (),
+    ) -> bool:
+        """Merge changes into the named tables. Returns false, doing nothing, for a replay.
+
+        The changes named in `arranged` are written as they are. They must be merged already, and each of
+        their tasks should hold rows of one partition, as it writes a file for every partition that it has.
+        """
         before = self._manifest()
         if before["applied"].get(source, -1) >= sequence:
             return False
@@ -84,7 +95,7 @@ class TableStore:
         for name, rows in changes.items():
             table = self.tables[name]
             parts = [] if table.replace else manifest["parts"].get(name, [])
-            parts = parts + self._write_parts(table, rows, f"{version}/{name}")
+            parts = parts + self._write_parts(table, rows, f"{version}/{name}", name in arranged)
             manifest["parts"][name] = self._fold_parts(table, parts, f"{version}/{name}-folded")
         manifest["applied"][source], manifest["notes"][source] = sequence, note
         if self._manifest() != before:
@@ -114,13 +125,14 @@ class TableStore:
         rows = reader.parquet(*(f"{self.folder.root}/{part['path']}" for part in parts))
         return rows.select(*StructType.fromDDL(table.schema).names)
 
-    def _write_parts(self, table: StoredTable, rows: DataFrame, path: str) -> list[dict]:
-        if table.merge:
-            rows = table.merge(rows)
-        if table.partition_by:
-            rows = rows.hint("rebalance", table.partition_by)
-        elif not table.merge:
-            rows = rows.hint("rebalance")
+    def _write_parts(self, table: StoredTable, rows: DataFrame, path: str, is_arranged: bool = False) -> list[dict]:
+        if not is_arranged:
+            if table.merge:
+                rows = table.merge(rows)
+            if table.partition_by:
+                rows = rows.hint("rebalance", table.partition_by)
+            elif not table.merge:
+                rows = rows.hint("rebalance")
         rows.write.parquet(path, partitionBy=table.partition_by)
 
         def part(partition: str) -> dict:

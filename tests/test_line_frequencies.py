@@ -1,10 +1,14 @@
+from collections import Counter
+
 import pytest
 
 from hantally import Dictionary
 from hantally.operators.counts import word_and_line_frequencies
-from hantally.operators.lines import distinct_lines
+from hantally.operators.lines import distinct_lines, in_portions
 from tests.compare import rows_of
-from tests.frames import lines_of, portions_in
+from tests.frames import frame, lines_of, portions_in, shuffles_in
+
+BY_CORPUS = "line_id bigint, corpus string, text string"
 
 
 @pytest.mark.parametrize("as_wide_as_the_session", [False, True])
@@ -14,3 +18,31 @@ def test_more_text_makes_more_tasks_rather_than_larger_ones(spark, configure, n_
     counts = word_and_line_frequencies(distinct_lines(lines_of(spark, ["abcd " * 20] * n_portions)), Dictionary())
     assert portions_in(counts) == [n_portions + as_wide_as_the_session]
     assert rows_of(counts) == [("abcd", 20 * n_portions, n_portions)]
+
+
+def test_small_groups_stay_together_and_a_large_one_is_spread(spark, configure):
+    configure({"spark.hantally.portionBytes": "2000"})
+    rows = [(n, "large" if n % 2 else f"small {n % 200}", "abcd efghi") for n in range(4000)]
+    portions = in_portions(frame(spark, rows, BY_CORPUS), by=["corpus"])
+    placed = rows_of(portions.selectExpr("spark_partition_id() AS task", "corpus"))
+    sizes = Counter(task for task, _ in placed)
+    assert len(placed) == 4000 and max(sizes.values()) <= 260
+    assert len(set(placed)) < 101 + len(sizes)
+
+
+def test_counts_by_group_keep_nulls_and_copies_and_are_shuffled_by_word(spark, n_portions):
+    odd = [(1, None, "a a b"), (1, None, "a a b"), (2, None, "a"), (3, "", "a"), (4, "mute", None), (5, "blank", "")]
+    rows = [*odd, (None, "no id", "b"), (None, "no id", "b"), *((n, "large", "a c c") for n in range(10, 110))]
+    delivered = frame(spark, rows, BY_CORPUS)
+    counts = word_and_line_frequencies(distinct_lines(delivered, ["corpus"]), Dictionary(), ["corpus"], delivered)
+    assert shuffles_in(counts) == ["word", "line_id"]
+    assert Counter(rows_of(counts)) == Counter(
+        [(None, "a", 5, 2), (None, "b", 2, 1), ("", "a", 1, 1), ("no id", "b", 2, 1)]
+        + [("large", "a", 100, 100), ("large", "c", 200, 100)]
+    )
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None, None)]])
+def test_groups_without_text_have_no_counts(spark, rows):
+    lines = distinct_lines(frame(spark, rows, BY_CORPUS), ["corpus"])
+    assert rows_of(word_and_line_frequencies(lines, Dictionary(), ["corpus"])) == []

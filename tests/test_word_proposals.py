@@ -1,6 +1,9 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
+from hantally.operators import blocks
 from hantally.operators.grams import propose_words
 from tests.compare import assert_same_rows, rows_of
 from tests.frames import lines_of, shuffles_in, words_of
@@ -27,3 +30,31 @@ def test_proposals_are_exact_without_shuffling_a_row_per_neighbour(spark):
     assert not any("neighbour" in keys for keys in shuffles_in(found))
     assert {len(row[0]) for row in expected} == {2, 3, 4}
     assert_same_rows(rows_of(found), expected)
+
+
+def test_all_lengths_and_the_character_total_share_one_pass(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    lines = lines_of(spark, ["子甲乙丑", "寅甲乙卯", "甲乙"] * 2)
+    found = propose_words(lines.mapInArrow(watch, lines.schema), words_of(spark, []), min_cohesion=1)
+    assert_same_rows(rows_of(found), [("甲乙", 6, 20 / 6, 3, 3)])
+    # The text is measured, sampled, counted, and searched for neighbours.
+    assert n_read.value == 4 * 6
+
+
+@pytest.mark.parametrize("keys_per_bucket", [10**6, 2])
+def test_rare_characters_and_repeated_rows_count_towards_cohesion(spark, monkeypatch, keys_per_bucket):
+    monkeypatch.setattr(blocks, "KEYS_PER_BUCKET", keys_per_bucket)
+    lines = lines_of(spark, ["子甲乙丑", "寅甲乙卯", "a甲乙𠀀", "鿿", "", None])
+    found = propose_words(lines.union(lines), words_of(spark, [None, ""]), min_cohesion=1)
+    assert_same_rows(rows_of(found), [("甲乙", 6, 22 / 6, 3, 3)])
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", "latin"]])
+def test_text_without_han_has_no_proposals(spark, texts):
+    assert rows_of(propose_words(lines_of(spark, texts), words_of(spark, []))) == []
