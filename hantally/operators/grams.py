new_word_candidates: measure and sample the text in one pass

Symptom: The text was read four times, two of them only to plan the counting.
Evidence: On 100,000 lines: 4 scans of the text, 488,431 rows read, 57.9 MB shuffled, 27 stages, largest task 132 MB.
Fix: One aggregation gives both the size of the text and the sample that finds crowded starts; frequent_phrases shares it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1427 -> 1352 s, shuffle 6.04 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 1.56 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5142 -> 4662 s, shuffle 29.44 -> 29.96 GB, spill 0.00 -> 0.00 GB, read 31.30 -> 9.39 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1321 -> 1297 s, shuffle 6.04 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 1.56 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -32,6 +32,21 @@ def count_grams(lines: DataFrame, shortest: int, longest: int) -> DataFrame:
     return _count_prefixes(_longest_grams(lines, shortest, longest), shortest, longest)
 
 
+def measure_and_sample(lines: DataFrame) -> DataFrame:
+    """The `text` and `n_bytes` of a few random lines, and one row without text for the `n_bytes` of all others.
+
+    So a single pass tells both how many buckets the grams need and which starts would crowd theirs.
+    """
+    # Grouping by the draw too keeps sampled lines with equal texts apart.
+    sampled = (F.when(F.col("draw") < _sampled_share(), F.col(name)).alias(name) for name in ("draw", "text"))
+    return checkpoint(
+        lines.select("text", F.octet_length("text").alias("n_bytes"), F.rand(seed=0).alias("draw"))
+        .groupBy(*sampled)
+        .agg(F.sum("n_bytes").alias("n_bytes"))
+        .drop("draw")
+    )
+
+
 def frequent_grams(
     lines: DataFrame,
     shortest: int,
@@ -39,6 +54,7 @@ def frequent_grams(
     min_count: int,
     n_buckets: int | None = None,
     every_character: bool = False,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of `count_grams` with at least `min_count`, without ever making a row of a rarer gram.
 
@@ -47,14 +63,16 @@ def frequent_grams(
     grams are added up afterwards. A sample finds those starts; it decides where to count, never what.
     Grams too short to serve as starts are counted in the same pass, in a band of buckets for each length.
 
-    The text is measured first unless `n_buckets` is given. `every_character` keeps the rare grams of length 1 too.
+    The text is measured and sampled first, unless its `sample` from `measure_and_sample` is given.
+    `every_character` keeps the rare grams of length 1 too.
     """
     texts = _raw_texts(lines)
-    n_buckets = n_buckets or _count_buckets(lines)
+    sample = measure_and_sample(lines) if sample is None else sample
+    n_buckets = n_buckets or _count_buckets(sample)
     start = min(max(shortest, _SHORTEST_START), longest)
     bands = [*((width, width) for width in range(shortest, start)), (start, longest)]
     all_buckets = n_buckets * len(bands)
-    crowded = _crowded_starts(lines, start) if start < longest else []
+    crowded = _crowded_starts(sample, start) if start < longest else []
 
     def route(band: int, grams: np.ndarray) -> np.ndarray:
         hashes = blocks.hash_keys(grams[:, :start])
@@ -109,8 +127,9 @@ def propose_words(
     `cohesion` says how many times more often a gram occurs than chance would join its two pieces,
     at its weakest split. The neighbours are gathered in a second pass, for the few grams that pass.
     """
-    n_buckets = _count_buckets(lines)
-    counted = checkpoint(frequent_grams(lines, 1, longest, min_count, n_buckets, every_character=True))
+    sample = measure_and_sample(lines)
+    n_buckets = _count_buckets(sample)
+    counted = checkpoint(frequent_grams(lines, 1, longest, min_count, n_buckets, every_character=True, sample=sample))
     n_characters = grand_total(counted.where("length(gram) = 1"))
     frequent = counted.where(F.col("cnt") >= min_count)
     pieces = Lookup.measure(frequent.where(F.length("gram") < longest).selectExpr("gram AS piece", "cnt AS piece_cnt"))
@@ -156,20 +175,24 @@ def _raw_texts(lines: DataFrame) -> DataFrame:
     return lines.where("text IS NOT NULL").selectExpr("binary(text) AS text")
 
 
-def _most_characters(texts: DataFrame) -> int:
-    """How many Han characters the texts have room for."""
-    return (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // HAN_BYTES
+def _sampled_share() -> float:
+    return min(1.0, _SAMPLED_HITS / blocks.KEYS_PER_BUCKET)
+
+
+def _most_characters(sample: DataFrame) -> int:
+    """How many Han characters the whole text has room for."""
+    return (sample.agg(F.sum("n_bytes")).first()[0] or 0) // HAN_BYTES
 
 
-def _count_buckets(lines: DataFrame) -> int:
+def _count_buckets(sample: DataFrame) -> int:
     """Enough buckets for a key per Han character."""
-    return blocks.count_buckets(lines, _most_characters(_raw_texts(lines)))
+    return blocks.count_buckets(sample, _most_characters(sample))
 
 
-def _crowded_starts(lines: DataFrame, width: int) -> np.ndarray:
+def _crowded_starts(sample: DataFrame, width: int) -> np.ndarray:
     """The hashes of the commonest grams of that width, if they seem to occur more often than a bucket holds."""
-    share = min(1.0, _SAMPLED_HITS / blocks.KEYS_PER_BUCKET)
-    counts = count_grams(lines.sample(share, seed=0), width, width)
+    share = _sampled_share()
+    counts = count_grams(sample, width, width)
     crowded = counts.where(F.col("cnt") >= share * blocks.KEYS_PER_BUCKET).orderBy(F.desc("cnt")).take(10_000)
     codes = np.frombuffer("".join(row.gram for row in crowded).encode("utf-16-le"), np.uint16)
     return blocks.hash_keys(codes.reshape(-1, width))

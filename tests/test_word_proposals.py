@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from hantally.operators import blocks
-from hantally.operators.grams import propose_words
+from hantally.operators.grams import measure_and_sample, propose_words
 from tests.compare import assert_same_rows, rows_of
 from tests.frames import lines_of, shuffles_in, words_of
 
@@ -43,8 +43,15 @@ def test_all_lengths_and_the_character_total_share_one_pass(spark):
     lines = lines_of(spark, ["子甲乙丑", "寅甲乙卯", "甲乙"] * 2)
     found = propose_words(lines.mapInArrow(watch, lines.schema), words_of(spark, []), min_cohesion=1)
     assert_same_rows(rows_of(found), [("甲乙", 6, 20 / 6, 3, 3)])
-    # The text is measured, sampled, counted, and searched for neighbours.
-    assert n_read.value == 4 * 6
+    # One pass measures and samples the text, one counts it, and one searches it for neighbours.
+    assert n_read.value == 3 * 6
+
+
+def test_the_sample_keeps_repeated_lines_apart_and_measures_all_text(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "KEYS_PER_BUCKET", 2000)
+    sample = rows_of(measure_and_sample(lines_of(spark, ["甲乙", "", None] * 1000)))
+    assert sum(n_bytes or 0 for _, n_bytes in sample) == 6000
+    assert 50 < sample.count(("甲乙", 6)) < 150
 
 
 @pytest.mark.parametrize("keys_per_bucket", [10**6, 2])
