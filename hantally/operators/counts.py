word_dispersion: shuffle the text once instead of twice

Symptom: All text was shuffled to combine copies of a line, and again to group the lines by corpus.
Evidence: On 100,000 lines: 46.5 MB of shuffle written and read, with two text shuffles of 9 MB; largest task 201 MB; 288,558 rows read.
Fix: Combine copies inside their corpus's portion, made smaller to leave room for the sort. If an id is in several corpora or has very many copies, they are still combined first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1450 -> 1152 s, shuffle 4.19 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.13 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 407 -> 295 MB; at 6 GB of input CPU 6711 -> 5357 s, shuffle 28.37 -> 13.75 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 6.78 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 407 -> 570 MB; with hot keys, at 1 GB of input CPU 1379 -> 1214 s, shuffle 4.19 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.13 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 407 -> 295 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hantally.operators.dictionary import Dictionary
 from hantally.operators.joins import shuffle_width
-from hantally.operators.lines import in_portions
+from hantally.operators.lines import distinct_in_portions, distinct_lines, in_portions
 from hantally.operators.ranking import check_not_negative
 from hantally.operators.tokens import tokenize
 
@@ -32,17 +32,28 @@ def word_frequencies(
 
 
 def word_and_line_frequencies(
-    lines: DataFrame, dictionary: Dictionary, by: Sequence[str] = (), drawn_from: DataFrame | None = None
+    lines: DataFrame,
+    dictionary: Dictionary,
+    by: Sequence[str] = (),
+    drawn_from: DataFrame | None = None,
+    combine_copies: bool = False,
 ) -> DataFrame:
     """`cnt` and `n_lines` per word, for lines with a unique `line_id` and their number of `copies`.
 
+    With `combine_copies` the lines are taken as delivered instead, and made distinct on their way to the tasks.
     `drawn_from` is as for `in_portions`. A task gets the lines of few groups, so it adds up most of their
     counts before the shuffle. A word's groups end up together, which keeps later sums by word small too.
     """
     if not by:
+        if combine_copies:
+            lines, drawn_from = distinct_lines(lines), lines
         return _count_words_and_lines(in_portions(lines, drawn_from), dictionary)
     # Grouping rows that are partitioned already takes Spark two hash tables, so both steps get twice the tasks.
-    portions = in_portions(lines, drawn_from, cost=2, by=by)
+    if combine_copies:
+        # These tasks also sort their lines to combine the copies, which leaves room for less text.
+        portions = distinct_in_portions(lines, by, cost=3)
+    else:
+        portions = in_portions(lines, drawn_from, cost=2, by=by)
     return (
         _count_words_and_lines(portions, dictionary, by=["portion", *by])
         .repartition(2 * shuffle_width(lines), "word")

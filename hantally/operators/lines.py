@@ -17,6 +17,8 @@ PORTION_SETTING = "spark.hantally.portionBytes"
 DEFAULT_PORTION_BYTES = 4 << 20
 # Groups of lines are measured by their hash, so the table of sizes has at most this many rows for any input.
 _GROUP_SLOTS = 4096
+# More copies of a line than this could crowd a portion, so they are combined before they are sent to it.
+_MOST_COPIES = 100
 
 
 def to_lines(table: DataFrame, text: Column | str, keep: Sequence[str] = ()) -> DataFrame:
@@ -34,14 +36,15 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return drop_blank(lines).withColumn("text", normalize("text"))
 
 
-def distinct_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def distinct_lines(lines: DataFrame, keep: Sequence[str] = (), within: Sequence[str] = ()) -> DataFrame:
     """One row per `line_id`, with the number of `copies` that were delivered.
 
     Copies are combined before the shuffle. The result is partitioned by `line_id` and tokenizing
     keeps it so, which lets later steps group a line's tokens without shuffling them.
+    Lines that are partitioned `within` columns on which all copies agree are not shuffled at all.
     """
     columns = (F.first(name).alias(name) for name in ("text", *keep))
-    return lines.groupBy("line_id").agg(F.count("*").alias("copies"), *columns)
+    return lines.groupBy(*within, "line_id").agg(F.count("*").alias("copies"), *columns)
 
 
 def in_portions(
@@ -64,6 +67,20 @@ def in_portions(
     return lines.repartition(n_portions + (n_portions == shuffle_width(lines)), "line_id")
 
 
+def distinct_in_portions(lines: DataFrame, by: Sequence[str], cost: int = 1) -> DataFrame:
+    """The `distinct_lines`, `in_portions` by group.
+
+    Copies meet in their portion and are combined there, so the text is shuffled once. It takes a shuffle
+    of its own to combine them only if some id is in several groups, or has very many copies.
+    """
+    slot = _group_slot(by)
+    is_irregular = (F.min(slot) != F.max(slot)) | (F.count("*") > _MOST_COPIES)
+    if lines.groupBy("line_id").agg(is_irregular.alias("is_irregular")).where("is_irregular").isEmpty():
+        portions = in_portions(lines.select("line_id", "text", *by), cost=cost, by=by)
+        return distinct_lines(portions, keep=by, within=["portion"])
+    return in_portions(distinct_lines(lines, keep=by), lines, cost, by)
+
+
 def count_portions(lines: DataFrame, cost: int = 1, n_bytes: int | None = None) -> int:
     """How many portions the text makes; at least one per core. It is measured unless `n_bytes` is given."""
     if n_bytes is None:
@@ -81,9 +98,13 @@ def dated_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("published_at").isNotNull()).withColumn("pub_day", F.to_date("published_at"))
 
 
+def _group_slot(by: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*by), F.lit(_GROUP_SLOTS))
+
+
 def _in_group_portions(lines: DataFrame, measured: DataFrame, cost: int, by: Sequence[str]) -> DataFrame:
     """Lay the groups' texts end to end and cut the whole evenly. A line's id picks its place within its group."""
-    slot = F.pmod(F.xxhash64(*by), F.lit(_GROUP_SLOTS)).alias("_slot")
+    slot = _group_slot(by).alias("_slot")
     sizes = measured.groupBy(slot).agg(F.expr("greatest(sum(octet_length(text)), 1) AS _size")).toArrow()
     sizes = sizes.sort_by("_slot")
     stretches = lines.sparkSession.createDataFrame(sizes.append_column("_end", pc.cumulative_sum(sizes["_size"])))

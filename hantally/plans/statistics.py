@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hantally.operators import corpora, distributions, timelines
 from hantally.operators.counts import summarize, word_and_line_frequencies
-from hantally.operators.lines import distinct_lines
 from hantally.operators.watching import concordance, watch_list
 from hantally.plans.inputs import DataFolder
 
@@ -46,8 +45,8 @@ def word_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly each word spreads over the corpora, to tell stop-word candidates from jargon."""
     data = DataFolder(spark, data_dir)
     delivered = data.table("corpus_lines")
-    lines = distinct_lines(delivered, keep=["corpus"])
-    return corpora.dispersion(word_and_line_frequencies(lines, data.dictionary(), by=["corpus"], drawn_from=delivered))
+    counts = word_and_line_frequencies(delivered, data.dictionary(), by=["corpus"], combine_copies=True)
+    return corpora.dispersion(counts)
 
 
 def corpus_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,3 +46,28 @@ def test_counts_by_group_keep_nulls_and_copies_and_are_shuffled_by_word(spark, n
 def test_groups_without_text_have_no_counts(spark, rows):
     lines = distinct_lines(frame(spark, rows, BY_CORPUS), ["corpus"])
     assert rows_of(word_and_line_frequencies(lines, Dictionary(), ["corpus"])) == []
+
+
+@pytest.mark.parametrize(
+    ("extra", "shuffles"),
+    [
+        ([], ["word"]),
+        ([(2, "another", "a"), (None, None, "b")], ["word", "line_id"]),
+        ([(6, "repeated", "a d")] * 500, ["word", "line_id"]),
+    ],
+    ids=["a few copies", "an id in two groups", "very many copies"],
+)
+def test_copies_are_combined_in_their_portion_unless_irregular(spark, extra, shuffles):
+    odd = [(1, None, "a a b"), (1, None, "a a b"), (2, None, "a"), (3, "", "a"), (4, "mute", None), (5, "blank", "")]
+    twice = [(None, "no id", "b"), *((n, "large", "a c c") for n in range(10, 110))] * 2
+    delivered = frame(spark, odd + twice + extra, BY_CORPUS)
+    counts = word_and_line_frequencies(delivered, Dictionary(), ["corpus"], combine_copies=True)
+    expected = word_and_line_frequencies(distinct_lines(delivered, ["corpus"]), Dictionary(), ["corpus"], delivered)
+    assert shuffles_in(counts) == shuffles
+    assert Counter(rows_of(counts)) == Counter(rows_of(expected))
+
+
+@pytest.mark.parametrize(("rows", "by"), [([], ["corpus"]), ([(1, None, None)], ["corpus"]), ([(1, None, "")], [])])
+def test_delivered_lines_without_text_have_no_counts(spark, rows, by):
+    delivered = frame(spark, rows, BY_CORPUS)
+    assert rows_of(word_and_line_frequencies(delivered, Dictionary(), by, combine_copies=True)) == []
