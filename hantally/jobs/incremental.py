refresh_changed_files: shuffle small files whole and cut lines afterwards

Symptom: Scanning tasks buffered one shuffle row per line, each with its file's path, which can spill on large splits.
Evidence: On 20,000 files the snapshot scan shuffled 418,770 rows and 35 MB, of 114.4 MB in all; largest task 101 MB; no spill at this size.
Fix: Send each small file to its portion whole and split it into lines there. Large files are still spread by line.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1471 -> 1056 s, shuffle 6.11 -> 1.02 GB, spill 1.21 -> 0.00 GB, read 0.61 -> 0.77 GB, longest task 51 -> 4 s, peak JVM execution memory of a task 924 -> 138 MB; at 6 GB of input CPU 5656 -> 3926 s, shuffle 32.33 -> 6.14 GB, spill 5.28 -> 0.00 GB, read 3.77 -> 4.59 GB, longest task 92 -> 5 s, peak JVM execution memory of a task 2101 -> 436 MB; with hot keys, at 1 GB of input CPU 1350 -> 1028 s, shuffle 6.11 -> 1.02 GB, spill 1.21 -> 0.00 GB, read 0.61 -> 0.77 GB, longest task 43 -> 4 s, peak JVM execution memory of a task 924 -> 138 MB.

@@ -200,7 +200,8 @@ class FileCounts:
         if by_bucket:
             n_portions = n_buckets * math.ceil(n_portions / n_buckets)
         portion = _path_bucket(n_portions).cast("int")
-        lines = spread(file_lines(files.where(~is_large))).repartitionById(n_portions, portion)
+        # A scanning task buffers all that it shuffles, and a file is smaller whole than as lines with a path each.
+        lines = file_lines(spread(files.where(~is_large)).repartitionById(n_portions, portion))
         small = word_frequencies(lines.withColumn("portion", portion), self.dictionary, by=["portion", "file_path"])
         counts = _in_buckets(small.drop("portion"), n_buckets)
         if not large_bytes:

@@ -10,7 +10,7 @@ from hantally import Dictionary
 from hantally.jobs.incremental import FileCounts
 from hantally.sources.tables import SCHEMAS
 from tests.compare import rows_of
-from tests.frames import dictionary_of, frame, shuffles_in
+from tests.frames import dictionary_of, frame, plan_of, shuffles_in
 
 DAY = datetime(2024, 1, 1)
 
@@ -32,6 +32,14 @@ def test_more_files_make_more_tasks_rather_than_larger_ones(spark, configure, tm
     assert dict(rows_of(stored.read())) == {"a": 2 * n_files, "b": n_files}
 
 
+def test_small_files_are_shuffled_once_and_before_they_are_cut_into_lines(spark, tmp_path):
+    files = files_of(spark, {"lines": b"a b\r\n\na", "unreadable": None, "empty": b"", None: b"c"})
+    counts = FileCounts(spark, str(tmp_path), Dictionary())._count(files.union(files), n_buckets=2)
+    _, before_shuffle = plan_of(counts).split("Exchange")
+    assert "Generate" not in before_shuffle
+    assert Counter(rows_of(counts.drop("bucket"))) == Counter([("lines", "a", 4), ("lines", "b", 2), (None, "c", 2)])
+
+
 def test_a_large_file_is_spread_by_line_and_stored_once(spark, configure, tmp_path):
     configure({"spark.hantally.portionBytes": "1000"})
     stored = FileCounts(spark, str(tmp_path), Dictionary())
